@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.arrays import best_columns, list_entries, ranges, starts_of
 from clickweave.functions.columns import PAIR, comparable, seeded_hash
 from clickweave.operators.lists import LIST_SIZE, keep_best, keep_first
-from clickweave.operators.skew import block_count, block_of, by_block, lookup_join, piece_of
-from clickweave.session import task_count
+from clickweave.operators.skew import block_count, block_of, by_block, lookup_join, piece_of, spread
 from clickweave.sources.scratch import materialize
 
 NEIGHBOURS = 40
@@ -93,10 +92,9 @@ def knn_scores(users: DataFrame, interactions: DataFrame, neighbours: DataFrame,
     """Each user's ``n`` best unseen nodes, scored by weight times similarity summed over their nodes."""
     history = lookup_join(interactions, users.select("cookie").distinct(), "cookie", "left_semi")
     lists = neighbours.groupBy("node").agg(F.collect_list(F.struct("neighbour", "similarity")).alias("kept"))
-    spread = history.repartition(task_count(users.sparkSession), *PAIR)
     # A node also casts a marker for itself, so one aggregation both sums scores and finds seen nodes.
     marker = F.array(F.struct(F.col("node").alias("neighbour"), F.lit(None).cast("double").alias("similarity")))
-    votes = lookup_join(spread, lists, "node", "left").select(
+    votes = lookup_join(spread(history, *PAIR), lists, "node", "left").select(
         "cookie", "weight", F.inline(F.coalesce(F.concat(marker, "kept"), marker))
     )
     scored = votes.groupBy("cookie", F.col("neighbour").alias("node")).agg(

@@ -18,8 +18,7 @@ from clickweave.functions.arrays import list_entries, ranks_within, to_matrix, u
 from clickweave.functions.columns import PAIR, norm, seeded_hash
 from clickweave.functions.search import NodeShard
 from clickweave.operators.lists import LIST_SIZE, keep_best, pad_lists
-from clickweave.operators.skew import block_count, block_of, by_block
-from clickweave.session import task_count
+from clickweave.operators.skew import block_count, block_of, by_block, spread
 
 METRICS = ("dot", "cosine")
 
@@ -124,9 +123,7 @@ class _Request:
 
 
 def _search_broadcast(users, nodes, seen, request, schema):
-    spark = users.sparkSession
-    shared = spark.sparkContext.broadcast(vars(request.shard(nodes.toArrow())))
-    users = users.repartition(task_count(spark), "cookie")
+    shared = users.sparkSession.sparkContext.broadcast(vars(request.shard(nodes.toArrow())))
     if seen is not None:
         searchable = seen.join(F.broadcast(nodes.select("node")), "node", "left_semi")
         users = users.join(_seen_lists(searchable, "cookie"), "cookie", "left")
@@ -135,7 +132,7 @@ def _search_broadcast(users, nodes, seen, request, schema):
         shard = NodeShard(**shared.value)
         return (request.answer(batch, shard) for batch in batches if batch.num_rows)
 
-    return users.mapInArrow(answer, schema)
+    return spread(users, "cookie").mapInArrow(answer, schema)
 
 
 def _search_sharded(users, nodes, seen, request, schema, n_shards):

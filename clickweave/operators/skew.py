@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import seeded_hash, seeded_uniform
+from clickweave.session import task_count
 
 # The most rows that are ever broadcast by hint; each use checks or limits its side first.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -23,13 +24,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Divide rows among all cores ahead of a step that computes or emits far more than it reads.
+
+    It partitions by a hash of the keys, because Spark drops a repartitioning by the keys themselves
+    after a join on them, even if it later runs that join as a broadcast in a single task.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One row per whole number from ``first`` to ``last``, with long ranges spread over tasks."""
     chunks = rows.where(first <= last).withColumn(
         "_from", F.explode(F.sequence(first.cast("long"), last.cast("long"), F.lit(_EXPANSION_CHUNK)))
     )
     numbers = F.sequence("_from", F.least(F.col("_from") + (_EXPANSION_CHUNK - 1), last))
-    return chunks.repartition(*chunks.columns).withColumn(name, F.explode(numbers)).drop("_from")
+    return spread(chunks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_from")
 
 
 def block_count(spark: SparkSession, work: int, max_per_block: int, min_per_block: int) -> int:
