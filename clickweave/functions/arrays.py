@@ -11,7 +11,7 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 def to_matrix(vectors: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
     """A writable matrix with one row for each of the equally long lists."""
-    values = np.asarray(pc.list_flatten(vectors)).astype(dtype)
+    values = list_values(vectors).astype(dtype)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
@@ -25,10 +25,30 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
-def list_entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row number and value of every element of a list column; null lists are empty."""
-    sizes = np.asarray(pc.list_value_length(lists).fill_null(0))
-    return np.repeat(np.arange(len(lists)), sizes), np.asarray(pc.list_flatten(lists))
+def list_values(lists: ArrowColumn) -> np.ndarray:
+    """The elements of all lists, one after the other."""
+    return np.asarray(pc.list_flatten(lists))
+
+
+def list_sizes(lists: ArrowColumn) -> np.ndarray:
+    """The length of each list; a null list is empty."""
+    return np.asarray(pc.list_value_length(lists).fill_null(0), dtype=np.int64)
+
+
+def list_rows(lists: ArrowColumn) -> np.ndarray:
+    """For each of the ``list_values``, the number of the list that it is in."""
+    return np.repeat(np.arange(len(lists)), list_sizes(lists))
+
+
+def packed_block(block: pa.Scalar, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """One row that holds a block's number and each of its columns as a list."""
+    lists = {name: to_lists(values, [len(values)]) for name, values in columns.items()}
+    return pa.table({"block": pa.array([block]), **lists})
+
+
+def sorted_by(table: pa.Table, *columns: str) -> pa.Table:
+    """Sorting makes a task's result independent of the order in which the shuffle delivered its rows."""
+    return table.sort_by([(column, "ascending") for column in columns])
 
 
 def positions_in(ids: ArrowColumn, known: ArrowColumn) -> np.ndarray:
@@ -36,6 +56,12 @@ def positions_in(ids: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     return np.asarray(pc.index_in(ids, value_set=known), dtype=np.int64)
 
 
+def numbered(ids: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in ascending order, and where each of ``ids`` stands among them."""
+    distinct = pc.unique(ids).sort()
+    return distinct, positions_in(ids, distinct)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of the consecutive runs of the given sizes begins."""
     return np.cumsum(sizes) - sizes
@@ -46,13 +72,18 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - starts_of(sizes), sizes)
 
 
+def ranks_within(rows: np.ndarray) -> np.ndarray:
+    """Count from 1 along each run of an ascending array of row numbers."""
+    return (np.arange(len(rows)) - starts_of(np.bincount(rows))[rows] + 1).astype(np.int32)
+
+
 def sum_rows(groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct group numbers, and the sum of the matrix rows in each group."""
     distinct, place = np.unique(groups, return_inverse=True)
     width = rows.shape[1]
-    cells = (place[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(cells, weights=rows.ravel(), minlength=len(distinct) * width)
-    return distinct, sums.reshape(-1, width).astype(rows.dtype)
+    sums = np.zeros((len(distinct), width), rows.dtype)
+    np.add.at(sums.ravel(), (place[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return distinct, sums
 
 
 def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +106,12 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[order], columns[order]
 
 
-def ranks_within(rows: np.ndarray) -> np.ndarray:
-    """Count from 1 along each run of an ascending array of row numbers."""
-    return (np.arange(len(rows)) - starts_of(np.bincount(rows))[rows] + 1).astype(np.int32)
-
-
 def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows scaled to length 1, and the divisors as a column. Zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     lengths[lengths == 0] = 1
     return matrix / lengths, lengths
+
+
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)

@@ -5,34 +5,35 @@ import numpy as np
 
 def softplus(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``ln(1 + exp(x))`` and its derivative, the logistic function, without overflow."""
-    small = np.exp(-np.abs(x))
-    return np.maximum(x, 0) + np.log1p(small), np.where(x >= 0, 1, small) / (1 + small)
+    value = np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))
+    return value, np.exp(x - value)
 
 
-def draw_offsets(batch_size: int, k: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Choose in-batch negatives: shared offsets, and whether each row steps over itself at each.
+def rival_scores(
+    users: np.ndarray, nodes: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Draw ``min(k, B // 2)`` other rows for each of a batch's B rows, and score their nodes.
 
-    The negative of row i at offset j is row ``offsets[j] + stepped[i, j]``.
+    All rows share one draw with a spare, so a single thin matrix product scores them. A row that was
+    drawn itself uses the spare instead. Returns the drawn rows, and scores with ``-inf`` for the unused one.
     """
-    offsets = np.sort(rng.choice(max(batch_size - 1, 1), min(k, batch_size // 2), replace=False))
-    return offsets, offsets >= np.arange(batch_size)[:, None]
+    rivals = rng.choice(len(users), min(k, len(users) // 2) + 1, replace=False)
+    unused = np.full(len(users), len(rivals) - 1)
+    unused[rivals] = np.arange(len(rivals))
+    scores = users @ nodes[rivals].T
+    scores[np.arange(len(users)), unused] = -np.inf
+    return rivals, scores
 
 
-def offset_scores(users: np.ndarray, nodes: np.ndarray, offsets: np.ndarray, stepped: np.ndarray) -> np.ndarray:
-    """Each row's inner products with its negatives, from two thin matrix products."""
-    return np.where(stepped, users @ nodes[offsets + 1].T, users @ nodes[offsets].T)
+def softmax_rows(logits: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Turn each row into probabilities in place, and return its log-sum-exp.
 
-
-def softmax_rows(logits: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-sum-exp and probabilities of each row, where column j stands for ``copies[j]`` equal ones."""
+    Column j stands for ``copies[j]`` equal columns.
+    """
     peak = logits.max(axis=1, keepdims=True)
-    shares = logits - peak
-    np.exp(shares, out=shares)
-    shares *= copies.astype(logits.dtype)
-    totals = shares.sum(axis=1, keepdims=True)
-    shares /= totals
-    return (peak + np.log(totals)).ravel(), shares
-
-
-def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left, right)
+    logits -= peak
+    np.exp(logits, out=logits)
+    logits *= copies.astype(logits.dtype)
+    totals = logits.sum(axis=1, keepdims=True)
+    logits /= totals
+    return (peak + np.log(totals)).ravel()

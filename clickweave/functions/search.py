@@ -5,57 +5,59 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from clickweave.functions.arrays import best_columns, starts_of, sum_rows
+from clickweave.functions.arrays import best_columns, ranges, starts_of, sum_rows
 from clickweave.functions.columns import SCORE_SCALE
 
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _SCORES_AT_ONCE = 1_000_000
+_PROBED_USERS = 1_024
 _CLUSTERING_STEPS = 6
+_CELL_NODES = 32
 
 
 @dataclass(frozen=True)
 class NodeShard:
-    """Node ids in ascending order with their vectors, optionally clustered into cells.
+    """Node ids in ascending order with their vectors, optionally grouped into cells of similar nodes.
 
-    A clustered shard scores a user only against the most promising cells, until ``budget`` nodes have
-    been looked at.
+    ``cells`` has one row of node positions per cell, filled up with -1. A shard with cells scores a user
+    only against the ``probes`` cells whose centroids score highest.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
-    cell_of: np.ndarray | None = None
+    cells: np.ndarray | None = None
     centroids: np.ndarray | None = None
-    budget: int = 0
+    probes: int = 0
 
     def clustered(self, sample: np.ndarray, k: int, recall: float) -> "NodeShard":
-        """Cluster by k-means, with the smallest budget that finds ``recall`` of the sample's top k."""
+        """Add cells, with the fewest probes that find ``recall`` of the sampled users' best ``k`` nodes."""
         if len(self.ids) <= k or not len(sample):
             return self
-        points = self.vectors.astype(np.float32)
-        centroids = points[:: math.isqrt(len(points))]
-        for _ in range(_CLUSTERING_STEPS):
-            nearest = (points @ centroids.T - (centroids**2).sum(axis=1) / 2).argmax(axis=1)
-            cells, sums = sum_rows(nearest, points)
-            cell_of = np.searchsorted(cells, nearest)
-            centroids = sums / np.bincount(cell_of)[:, None].astype(np.float32)
-        shard = replace(self, cell_of=cell_of, centroids=centroids)
+        cells = _cells(self.vectors.astype(np.float32))
+        cell_of = np.empty(len(self.ids), np.int64)
+        cell_of[cells[cells >= 0]] = np.nonzero(cells >= 0)[0]
+        sizes = np.bincount(cell_of)
+        centroids = sum_rows(cell_of, self.vectors)[1] / sizes[:, None]
         rows, best, _ = self.search(sample, k)
-        budget = np.quantile(shard._scanned_before(sample)[rows, cell_of[best]], recall)
-        return replace(shard, budget=max(k, int(budget) + 1))
+        turn = np.argsort(np.argsort(-(sample @ centroids.T), axis=1), axis=1)
+        for_recall = math.ceil(np.quantile(turn[rows, cell_of[best]], recall))
+        for_full_lists = np.searchsorted(np.cumsum(np.sort(sizes)), k)
+        return replace(self, cells=cells, centroids=centroids, probes=int(max(for_recall, for_full_lists)) + 1)
 
     def locate(self, rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turn (row, node id) entries, whose nodes are all in the shard, into (row, position)."""
-        return rows, np.searchsorted(self.ids, ids)
+        """Turn (user row, node id) entries into (user row, position), leaving out nodes of other shards."""
+        positions = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
+        here = self.ids[positions] == ids
+        return rows[here], positions[here]
 
-    def search(
-        self, users: np.ndarray, k: int, excluded: tuple[np.ndarray, np.ndarray] | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, users: np.ndarray, k: int, excluded: tuple[np.ndarray, np.ndarray] | None = None) -> Matches:
         """User row, node position and score of each user's best ``k`` nodes, best first.
 
-        ``excluded`` lists cells to leave out, by ascending row; it makes the search exhaustive.
+        ``excluded`` lists located entries to leave out, by ascending row; it makes the search exhaustive.
         """
-        probing = self.budget > 0 and excluded is None
-        width = self.budget + np.bincount(self.cell_of).max() if probing else len(self.ids)
-        step = max(256 if probing else 32, _SCORES_AT_ONCE // width)
+        probing = self.probes > 0 and excluded is None
+        step = _PROBED_USERS if probing else max(32, _SCORES_AT_ONCE // len(self.ids))
         parts = []
         for first in range(0, len(users), step):
             chunk = users[first : first + step]
@@ -63,7 +65,7 @@ class NodeShard:
             parts.append((rows + first, nodes, scores))
         return tuple(map(np.concatenate, zip(*parts)))
 
-    def _scan(self, users, k, excluded, first):
+    def _scan(self, users: np.ndarray, k: int, excluded: tuple[np.ndarray, np.ndarray] | None, first: int) -> Matches:
         scores = users @ self.vectors.T
         if excluded is not None:
             span = slice(*np.searchsorted(excluded[0], [first, first + len(users)]))
@@ -71,27 +73,28 @@ class NodeShard:
         rows, nodes = best_columns(scores, k)
         return rows, nodes, scores[rows, nodes]
 
-    def _probe(self, users, k):
-        sizes = np.bincount(self.cell_of)
-        members, first_member = np.argsort(self.cell_of, kind="stable"), starts_of(sizes)
-        offsets = self._scanned_before(users)
-        scores = np.full((len(users), self.budget + sizes.max()), -np.inf)
-        positions = np.empty(scores.shape, np.int32)
-        for cell, size in enumerate(sizes):
-            rows = np.flatnonzero(offsets[:, cell] < self.budget)
-            nodes = members[first_member[cell] : first_member[cell] + size]
-            slots = (rows * scores.shape[1] + offsets[rows, cell])[:, None] + np.arange(size)
-            scores.ravel()[slots] = users[rows] @ self.vectors[nodes].T
-            positions.ravel()[slots] = nodes
-        rows, slots = best_columns(scores, k)
-        nodes, scores = positions[rows, slots], scores[rows, slots]
-        order = np.lexsort((nodes, -np.rint(scores * SCORE_SCALE), rows))
-        return rows, nodes[order], scores[order]
-
-    def _scanned_before(self, users):
-        """For each user and cell, how many nodes lie in cells that the user prefers."""
-        order = np.argsort(-(users @ self.centroids.T), axis=1)
-        sizes = np.bincount(self.cell_of)[order]
-        offsets = np.empty_like(sizes)
-        np.put_along_axis(offsets, order, sizes.cumsum(axis=1) - sizes, axis=1)
-        return offsets
+    def _probe(self, users: np.ndarray, k: int) -> Matches:
+        probed = np.argpartition(users @ self.centroids.T, -self.probes, axis=1)[:, -self.probes :]
+        visits = np.split(np.argsort(probed, axis=None), np.cumsum(np.bincount(probed.ravel())))
+        scores = np.full((probed.size, _CELL_NODES), -np.inf)
+        for cell, slots in zip(self.cells, visits):
+            members = cell[cell >= 0]
+            scores[slots, : len(members)] = users[slots // self.probes] @ self.vectors[members].T
+        scores, rows = scores.reshape(len(users), -1), np.arange(len(users))[:, None]
+        best = np.argpartition(scores, -k, axis=1)[:, -k:]
+        nodes, scores = self.cells[probed[rows, best // _CELL_NODES], best % _CELL_NODES], scores[rows, best]
+        order = np.lexsort((nodes, -np.rint(scores * SCORE_SCALE)))
+        return np.repeat(rows, k), nodes[rows, order].ravel(), scores[rows, order].ravel()
+
+
+def _cells(points: np.ndarray) -> np.ndarray:
+    """Cluster by k-means, and cut each cluster into cells by descending vector length."""
+    centroids = points[:: math.isqrt(len(points))]
+    for _ in range(_CLUSTERING_STEPS):
+        nearest = (points @ centroids.T - (centroids**2).sum(axis=1) / 2).argmax(axis=1)
+        _, cluster, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+        centroids = sum_rows(cluster, points)[1] / sizes[:, None].astype(np.float32)
+    room = -(-sizes // _CELL_NODES) * _CELL_NODES
+    cells = np.full(room.sum(), -1)
+    cells[ranges(starts_of(room), sizes)] = np.lexsort((-np.linalg.norm(points, axis=1), cluster))
+    return cells.reshape(-1, _CELL_NODES)

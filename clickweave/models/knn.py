@@ -50,7 +50,7 @@ class ItemKnn(Estimator):
         interactions = materialize(combine(events, event_weight(self.contact_weight)))
         return NeighbourModel(
             interactions=interactions,
-            neighbours=item_neighbours(interactions, self.neighbours, self.weighting),
+            neighbours=materialize(item_neighbours(interactions, self.neighbours, self.weighting)),
             totals=node_weights(interactions),
             **self._identity(),
         )

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from clickweave.functions.columns import PAIR
 from clickweave.operators.skew import lookup_join
 
+MAX_INLINE_CODES = 1_000
 
-def flag_contacts(clicks: DataFrame, event_codes: DataFrame) -> DataFrame:
-    """Add ``is_contact`` and drop rows whose code is unknown. ``clicks`` may be a stream."""
-    flagged = clicks.join(event_codes.select("event", "is_contact"), "event")
-    return flagged.select(*clicks.columns, "is_contact")
+
+def flag_contacts(clicks: DataFrame, event_codes: DataFrame, max_inline: int = MAX_INLINE_CODES) -> DataFrame:
+    """Add ``is_contact`` and drop rows whose code is unknown. ``clicks`` may be a stream.
+
+    Up to ``max_inline`` codes become a predicate of the scan, so the log needs no join on its few hot codes.
+    """
+    event_codes = event_codes.select("event", "is_contact")
+    codes = event_codes.take(max_inline + 1)
+    if len(codes) > max_inline:
+        return clicks.join(event_codes, "event").select(*clicks.columns, "is_contact")
+    event = F.col("event")
+    is_contact_code = event.isin([code.event for code in codes if code.is_contact])
+    return clicks.where(event.isin([code.event for code in codes])).withColumn("is_contact", is_contact_code.cast("int"))
 
 
 def identified(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.columns import PAIR, comparable, without_nan
 from clickweave.operators.popularity import POOL_SIZE, rank_nodes
-from clickweave.operators.skew import expand_range
+from clickweave.operators.skew import bounded_join, expand_range
 
 LIST_SIZE = 40
 
@@ -81,36 +81,30 @@ def pad_lists(
     short if the pool runs out. No array here is longer than ``n + pool_size``.
     """
     keys = requests.columns
-    pool = pool.where(F.col("rank") <= pool_size)
-    in_order = pool.agg(F.sort_array(F.collect_list(F.struct("rank", "node")))["node"])
-    entries = (
-        listed.where(F.col("rank") <= n)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "node", "score"))).alias("entries"))
+    entries = listed.where(f"rank <= {n}").groupBy(*keys).agg(_in_rank_order("node", "score").alias("entries"))
+    pool_nodes = pool.where(f"rank <= {pool_size}").select("node")
+    in_pool = bounded_join(seen, pool_nodes, pool_size, "node", "left_semi")
+    lists = (
+        requests.join(entries, keys, "left")
+        .join(in_pool.groupBy("cookie").agg(F.collect_set("node").alias("seen")), "cookie", "left")
+        .selectExpr(*keys, "nvl(entries.node, array()) AS nodes", "nvl(entries.score, array()) AS scores", "seen")
     )
-    blocked = (
-        seen.join(F.broadcast(pool.select("node")), "node", "left_semi")
-        .groupBy("cookie")
-        .agg(F.collect_set("node").alias("blocked"))
-    )
-    lists = requests.join(entries, keys, "left").join(blocked, "cookie", "left")
-    lists = lists.select(
-        *keys,
-        F.coalesce("entries.node", F.array()).alias("nodes"),
-        F.coalesce("entries.score", F.array()).alias("scores"),
-        F.coalesce("blocked", F.array()).alias("blocked"),
-        in_order.scalar().alias("pool"),
-    )
-    within_reach = F.slice("pool", 1, n + F.size("blocked"))
-    padding = F.slice(F.array_except(within_reach, F.concat("nodes", "blocked")), 1, n - F.size("nodes"))
-    complete = F.when(F.size("nodes") < n, F.concat("nodes", padding)).otherwise(F.col("nodes"))
-    from_model = F.col("place") < F.size("scores")
-    return lists.select(*keys, "scores", F.posexplode(complete).alias("place", "node")).select(
+    return fill_lists(lists, pool, n, pool_size)
+
+
+def fill_lists(lists: DataFrame, pool: DataFrame, n: int = LIST_SIZE, pool_size: int = POOL_SIZE) -> DataFrame:
+    """``pad_lists``, without a shuffle, for lists that are rows with arrays ``nodes``, ``scores`` and ``seen``."""
+    keys = [column for column in lists.columns if column not in ("nodes", "scores", "seen")]
+    in_order = pool.where(f"rank <= {pool_size}").agg(_in_rank_order("node")["node"])
+    lists = lists.withColumns({"pool": in_order.scalar(), "seen": F.expr("nvl(seen, array())")})
+    padding = f"slice(array_except(slice(pool, 1, {n} + size(seen)), concat(nodes, seen)), 1, {n} - size(nodes))"
+    complete = f"if(size(nodes) < {n}, concat(nodes, {padding}), nodes)"
+    return lists.selectExpr(*keys, "scores", f"posexplode({complete}) AS (place, node)").selectExpr(
         *keys,
-        (F.col("place") + 1).alias("rank"),
+        "place + 1 AS rank",
         "node",
-        F.when(from_model, F.get("scores", "place")).otherwise(0.0).alias("score"),
-        F.when(from_model, "model").otherwise("popular").alias("source"),
+        "if(place < size(scores), scores[place], 0) AS score",
+        "if(place < size(scores), 'model', 'popular') AS source",
     )
 
 
@@ -139,3 +133,7 @@ def pad_from_all_nodes(
     earliest = F.min(F.struct("rank", "score", "source")).alias("entry")
     merged = padded.unionByName(reserve).groupBy(*PAIR).agg(earliest).select(*PAIR, "entry.*")
     return keep_first(merged, n, ["cookie"], ["rank"]).select(*padded.columns)
+
+
+def _in_rank_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("rank", *columns)))

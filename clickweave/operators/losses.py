@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.arrays import from_matrix, to_matrix, unit_rows
+from clickweave.functions.arrays import from_matrix, row_dots, sorted_by, to_matrix, unit_rows
 from clickweave.functions.columns import PAIR
-from clickweave.functions.losses import draw_offsets, offset_scores, row_dots, softmax_rows, softplus
+from clickweave.functions.losses import rival_scores, softmax_rows, softplus
 from clickweave.operators.batches import IN_BATCH_NEGATIVES, NEGATIVE_WEIGHT
 from clickweave.operators.embeddings import WIDTH, Embeddings, gram_matrix, score_pairs
 from clickweave.session import concurrently, task_count
@@ -31,15 +31,16 @@ def bce_loss(
 
     def measure(batch: pa.Table) -> pa.Table:
         rng = np.random.default_rng([seed, batch["batch"][0].as_py()])
-        batch = _sorted(batch).take(rng.permutation(batch.num_rows))
+        batch = sorted_by(batch, *PAIR)
         users, nodes = to_matrix(batch["user_vector"]), to_matrix(batch["node_vector"])
-        offsets, stepped = draw_offsets(batch.num_rows, k, rng)
+        rivals, scores = rival_scores(users, nodes, k, rng)
+        drawn = rivals[np.nonzero(scores > -np.inf)[1]].reshape(batch.num_rows, len(rivals) - 1)
         positive = np.asarray(batch["weight"]) * softplus(-row_dots(users, nodes))[0]
-        negative = softplus(offset_scores(users, nodes, offsets, stepped))[0].sum(axis=1) / max(len(offsets), 1)
+        negative = softplus(scores)[0].sum(axis=1) / max(len(rivals) - 1, 1)
         return _report(
             batch,
             positive.mean() + negative_weight * negative.mean(),
-            negatives=from_matrix(np.asarray(batch["node"])[offsets + stepped], np.int64),
+            negatives=from_matrix(np.asarray(batch["node"])[drawn], np.int64),
             positive_loss=positive,
             negative_loss=negative,
         )
@@ -52,14 +53,14 @@ def softmax_loss(batched: DataFrame, embeddings: Embeddings, temperature: float
     """The cross-entropy of each example's node among the nodes of its batch, on cosine / temperature."""
 
     def measure(batch: pa.Table) -> pa.Table:
-        batch = _sorted(batch)
+        batch = sorted_by(batch, *PAIR)
         _, first_user, user = np.unique(batch["cookie"], return_index=True, return_inverse=True)
         _, first_node, node = np.unique(batch["node"], return_index=True, return_inverse=True)
         users = unit_rows(to_matrix(batch["user_vector"].take(first_user)))[0]
         nodes = unit_rows(to_matrix(batch["node_vector"].take(first_node)))[0]
         logits = users / temperature @ nodes.T
         own = logits[user, node]
-        loss = softmax_rows(logits, np.bincount(node))[0][user] - own
+        loss = softmax_rows(logits, np.bincount(node))[user] - own
         return _report(batch, loss.mean(), logit=own, loss=loss)
 
     return _per_batch(batched, embeddings, measure, "logit double, loss double")
@@ -99,10 +100,6 @@ def _per_batch(batched: DataFrame, embeddings: Embeddings, measure, columns: str
     return examples.groupBy("batch").applyInArrow(measure, f"{keys}, {columns}, batch_loss double")
 
 
-def _sorted(batch: pa.Table) -> pa.Table:
-    return batch.sort_by([(key, "ascending") for key in PAIR])
-
-
 def _report(batch: pa.Table, batch_loss: float, **columns) -> pa.Table:
     keys = {key: batch[key] for key in (*PAIR, "batch")}
     return pa.table({**keys, **columns, "batch_loss": np.full(batch.num_rows, batch_loss)})

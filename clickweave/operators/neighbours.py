@@ -1,35 +1,24 @@
-"""Item-based collaborative filtering: node-to-node cosine similarity, and scores built on it.
+"""Item-based collaborative filtering: node-to-node cosine similarity, and scores built on it."""
 
-A self-join on the user would emit every pair of nodes in each history, which one crawler is enough to
-ruin. Instead the similarity matrix is cut into tiles of about equal work. A task receives the packed
-histories that touch its tile, adds up their products in memory and emits each node's best cells. Long
-histories are cut into column stripes, and a node too popular for one task is summed in pieces.
-"""
+import heapq
+from collections.abc import Iterator, Sequence
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.arrays import best_columns, list_entries, ranges, starts_of
-from clickweave.functions.columns import PAIR, comparable, seeded_hash
-from clickweave.operators.lists import LIST_SIZE, keep_best, keep_first
-from clickweave.operators.skew import block_count, block_of, by_block, lookup_join, piece_of, spread
+from clickweave.functions.columns import PAIR, comparable
+from clickweave.operators.lists import LIST_SIZE, keep_first
+from clickweave.operators.products import Tiling, top_products
+from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import materialize
 
 NEIGHBOURS = 40
 WEIGHTINGS = ("tfidf", "cosine")
 
-MAX_TILE_PRODUCTS = 8_000_000
-MAX_STRIPE_NODES = 65_536
-
-_CHUNK_NODES = 16
-_CHUNK_PRODUCTS = 250_000
+# The longest few histories beyond this many nodes are giants, which take a shortcut with the same result.
+GIANT_HISTORY = 10_000
+_MAX_GIANTS = 4
 
 
 def tfidf_weights(interactions: DataFrame) -> DataFrame:
@@ -46,68 +35,72 @@ def item_neighbours(
     k: int = NEIGHBOURS,
     weighting: str = "tfidf",
     *,
-    max_tile_products: int = MAX_TILE_PRODUCTS,
-    max_stripe_nodes: int = MAX_STRIPE_NODES,
+    tiling: Tiling = Tiling(),
+    giant_history: int = GIANT_HISTORY,
 ) -> DataFrame:
     """Each node's ``k`` most cosine-similar nodes among those that share a user with it, itself included.
 
     The result is exact: every user counts, however long the history. ``weighting`` is 'tfidf', which
-    damps very active users, or 'cosine', which takes the weights as they are. ``interactions`` is read
-    more than once.
+    damps very active users, or 'cosine', which takes the weights as they are. Weights must be positive,
+    and ``interactions`` is read more than once.
     """
-    entries = materialize(_unit_entries(interactions, weighting).select(*PAIR, "value", "degree", "work"))
-    total_work, longest = entries.agg(F.sum("degree"), F.max("degree")).first()
-    n_stripes = math.ceil((longest or 1) / max_stripe_nodes)
-    return _strongest(_sum_products(entries, entries, k, total_work or 0, n_stripes, max_tile_products), k)
+    entries = materialize(_unit_entries(interactions, weighting).select(*PAIR, "weight", "value", "degree"))
+    short = min(giant_history, tiling.max_stripe_columns)
+    long_histories = entries.where(f"degree > {short}").select("cookie", "degree").distinct()
+    longest = long_histories.orderBy(F.desc("degree"), "cookie").take(_MAX_GIANTS + 1)
+    giants = [user.cookie for user in longest[:_MAX_GIANTS] if user.degree > giant_history]
+    max_degree = max((user.degree for user in longest[len(giants) :]), default=short)
+    if not giants:
+        return _similarities(entries, entries, k, max_degree, tiling)
+    return _similarities_with_giants(entries, giants, k, max_degree, tiling)
 
 
 def approx_item_neighbours(interactions: DataFrame, k: int = NEIGHBOURS, leading: int = 256) -> DataFrame:
-    """TF-IDF ``item_neighbours`` at a cost that is linear, not quadratic, in a history's length.
+    """TF-IDF ``item_neighbours`` at a cost that is linear, not quadratic, in every history's length.
 
     Each user proposes only their ``leading`` nodes as neighbours: those in whose vectors they weigh
     most. What their other nodes add to the chosen pairs is then added exactly. So the similarities
     are true ones, and only the choice of pairs is approximate.
     """
-    entries = materialize(_unit_entries(interactions, "tfidf", leading).select(*PAIR, "value", "degree", "work"))
-    total_work = entries.agg(F.sum(F.least("degree", F.lit(leading)))).first()[0] or 0
-    long_histories = entries.where(F.col("degree") > leading)
-    leaders = keep_first(long_histories, leading, ["cookie"], [F.abs("value").desc(), "node"]).drop("rank")
-    proposed = entries.where(F.col("degree") <= leading).unionByName(leaders)
-    rest = long_histories.join(leaders, PAIR, "left_anti")
-
-    itself = rest.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("similarity"))
-    found = _strongest(_sum_products(entries, proposed, k, total_work, 1, MAX_TILE_PRODUCTS), k).drop("rank")
-    shortlist = materialize(_add_up(found.unionByName(itself)))
-    rest = rest.select("cookie", F.col("node").alias("neighbour"), F.col("value").alias("other"))
-    affected = shortlist.join(rest.select("neighbour").distinct(), "neighbour", "left_semi")
+    entries = materialize(_unit_entries(interactions, "tfidf").select(*PAIR, "value", "degree"))
+    long_histories = entries.where(f"degree > {leading}")
+    leaders = materialize(keep_first(long_histories, leading, ["cookie"], [F.abs("value").desc(), "node"]).drop("rank"))
+    found = _similarities(entries, entries.where(f"degree <= {leading}").unionByName(leaders), k, leading, Tiling())
+    if leaders.isEmpty():
+        return found
+
+    rest = long_histories.join(leaders, PAIR, "left_anti").selectExpr("cookie", "node AS neighbour", "value AS other")
+    itself = rest.selectExpr("neighbour AS node", "neighbour", "0D AS similarity")
+    shortlist = materialize(found.drop("rank")).unionByName(itself)
+    unfinished = lookup_join(shortlist, rest.select("neighbour").distinct(), "neighbour", "left_semi")
+    wanted = unfinished.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
     remainder = (
-        long_histories.join(affected, "node")
+        lookup_join(long_histories, wanted, "node")
+        .withColumn("neighbour", F.explode("neighbours"))
         .join(rest, ["cookie", "neighbour"])
-        .select("node", "neighbour", (F.col("value") * F.col("other")).alias("similarity"))
+        .selectExpr("node", "neighbour", "value * other AS similarity")
     )
-    return _strongest(shortlist.unionByName(remainder), k)
+    return _strongest(shortlist.unionByName(remainder), F.sum("similarity"), k)
 
 
-def knn_scores(users: DataFrame, interactions: DataFrame, neighbours: DataFrame, n: int = LIST_SIZE) -> DataFrame:
-    """Each user's ``n`` best unseen nodes, scored by weight times similarity summed over their nodes."""
-    history = lookup_join(interactions, users.select("cookie").distinct(), "cookie", "left_semi")
-    lists = neighbours.groupBy("node").agg(F.collect_list(F.struct("neighbour", "similarity")).alias("kept"))
-    # A node also casts a marker for itself, so one aggregation both sums scores and finds seen nodes.
-    marker = F.array(F.struct(F.col("node").alias("neighbour"), F.lit(None).cast("double").alias("similarity")))
-    votes = lookup_join(spread(history, *PAIR), lists, "node", "left").select(
-        "cookie", "weight", F.inline(F.coalesce(F.concat(marker, "kept"), marker))
-    )
-    scored = votes.groupBy("cookie", F.col("neighbour").alias("node")).agg(
-        F.sum(F.col("weight") * F.col("similarity")).alias("score"), F.max(F.isnull("similarity")).alias("seen")
-    )
-    return keep_best(scored.where(~F.col("seen")), n)
+def knn_scores(
+    users: DataFrame, interactions: DataFrame, neighbours: DataFrame, n: int = LIST_SIZE, tiling: Tiling = Tiling()
+) -> DataFrame:
+    """Each user's ``n`` best unseen nodes, scored by weight times similarity summed over their nodes.
 
+    ``neighbours`` is read more than once.
+    """
+    width = (neighbours.agg(F.max("rank")).first()[0] or 0) + 1
+    history = lookup_join(interactions, users.select("cookie").distinct(), "cookie", "left_semi")
+    history = materialize(history.selectExpr("cookie AS row", "node AS link", "weight AS value", f"{width} AS width"))
+    votes = neighbours.selectExpr("node AS link", "neighbour AS column", "similarity AS value")
+    # A node vetoes itself, which removes a user's seen nodes before the cut.
+    vetoes = history.select("link").distinct().selectExpr("link", "link AS column", "double('NaN') AS value")
+    return top_products(history, votes.unionByName(vetoes), n, width, tiling).toDF("cookie", "rank", "node", "score")
 
-def _unit_entries(interactions: DataFrame, weighting: str, partners: int | None = None) -> DataFrame:
-    """Matrix entries with unit-length ``value`` per node, the user's ``degree`` and the node's ``work``.
 
-    Work is the number of products in a node's row if each user contributes up to ``partners`` nodes.
-    """
+def _unit_entries(interactions: DataFrame, weighting: str) -> DataFrame:
+    """Matrix entries with a ``value`` of unit length per node, and the user's number of nodes as ``degree``."""
     if weighting not in WEIGHTINGS:
         raise ValueError(f"unknown weighting {weighting!r}; choose from {WEIGHTINGS}")
     degrees = interactions.groupBy("cookie").agg(F.count("*").alias("degree"))
@@ -115,86 +108,72 @@ def _unit_entries(interactions: DataFrame, weighting: str, partners: int | None
     if weighting == "tfidf":
         n_nodes = interactions.agg(F.count_distinct("node")).scalar()
         degrees = degrees.withColumn("idf", F.log(n_nodes / (F.col("degree") + 1)))
-        raw = F.sqrt("weight") * F.col("idf")
+        raw = F.expr("sqrt(weight) * idf")
     entries = lookup_join(interactions, degrees, "cookie").withColumn("raw", raw)
-    work = F.sum(F.least("degree", F.lit(partners))).alias("work")
-    nodes = entries.groupBy("node").agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("length"), work)
-    value = F.coalesce(F.try_divide("raw", "length"), F.lit(0.0))
-    return lookup_join(entries, nodes, "node").withColumn("value", value)
+    lengths = entries.groupBy("node").agg(F.expr("sqrt(sum(raw * raw)) AS length"))
+    return lookup_join(entries, lengths, "node").selectExpr("*", "coalesce(try_divide(raw, length), 0) AS value")
+
 
+def _similarities(entries: DataFrame, partners: DataFrame, k: int, max_partners: int, tiling: Tiling) -> DataFrame:
+    """The best neighbours of the nodes in ``entries`` among ``partners``, of which no user has over ``max_partners``."""
+    values = [name for name in ("value", "dense") if name in entries.columns]
+    left = entries.selectExpr("node AS row", "cookie AS link", *values, f"least(degree, {max_partners}) AS width")
+    right = partners.selectExpr("cookie AS link", "node AS column", *values)
+    return top_products(left, right, k, max_partners, tiling).toDF("node", "rank", "neighbour", "similarity")
 
-def _sum_products(
-    entries: DataFrame, partners: DataFrame, k: int, total_work: int, n_stripes: int, max_products: int
+
+def _similarities_with_giants(
+    entries: DataFrame, giants: Sequence, k: int, max_degree: int, tiling: Tiling
 ) -> DataFrame:
-    """Cells of entries-transposed times partners: a tile's best ``k``, or partial sums for a hot node."""
-    n_blocks = block_count(entries.sparkSession, total_work // n_stripes, max_products, _CHUNK_PRODUCTS)
-    pieces = F.least(F.ceil(F.col("work") / (n_stripes * max_products / 2)), F.lit(n_blocks))
-    rows = entries.withColumns(
-        {"block": block_of("node", n_blocks, piece_of("cookie", pieces)), "whole": pieces == 1}
-    )
-    columns = partners.withColumn("stripe", F.pmod(seeded_hash(0, "stripe", "node"), F.lit(n_stripes)))
-    # A user with many stripes joins each under a key of its own, which spreads the copying over tasks.
-    long_history = F.col("degree") > _CHUNK_NODES * n_stripes
-    all_stripes = F.when(long_history, F.sequence(F.lit(0), F.lit(n_stripes - 1))).otherwise(F.array(F.lit(0)))
-    rows = _pack(rows, "block", ["node", "value", "whole"], "row").withColumn("lane", F.explode(all_stripes))
-    columns = _pack(columns, "stripe", ["node", "value"], "column").withColumn(
-        "lane", F.when(long_history, F.col("stripe")).otherwise(0).cast("int")
-    )
-    tiles = rows.join(columns, ["cookie", "lane"]).select(
-        (F.col("block") * n_stripes + F.col("stripe")).cast("int").alias("tile"),
-        *(name for name in rows.columns + columns.columns if name.startswith(("row_", "column_"))),
-    )
+    """Exact neighbours without pairing up the nodes of the giants' histories.
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        cells = map(np.concatenate, zip(*_tile_cells(tile, k)))
-        return pa.table(list(cells), names=["node", "neighbour", "similarity"])
+    Each node carries its values for the giants as a short dense vector, which completes every pair that
+    an ordinary user links. A pair that only giants link can win only if its neighbour is a contender.
+    """
 
-    schema = "node bigint, neighbour bigint, similarity double"
-    return by_block(tiles, n_blocks * n_stripes, "tile").applyInArrow(multiply, schema)
+    def per_giant(column: str) -> Column:
+        return F.array(*(F.sum(F.when(F.col("cookie") == giant, F.col(column)).otherwise(0.0)) for giant in giants))
 
+    is_giant = F.col("cookie").isin(giants)
+    of_giants = entries.where(is_giant)
+    profiles = materialize(of_giants.groupBy("node").agg(per_giant("value").alias("dense"), per_giant("weight").alias("mix")))
+    ordinary = lookup_join(entries.where(~is_giant), profiles.drop("mix"), "node", "left")
+    ordinary = materialize(ordinary.withColumn("dense", F.coalesce("dense", F.lit([0.0] * len(giants)))))
+    contenders = materialize(_contenders(profiles, k))
+    by_giants = _similarities(of_giants, of_giants.join(contenders, "node"), k, contenders.count(), tiling)
+    by_others = _similarities(ordinary, ordinary, k, max_degree, tiling)
+    return _strongest(by_giants.unionByName(by_others), F.max("similarity"), k)
 
-def _pack(entries: DataFrame, part: str, fields: list[str], prefix: str) -> DataFrame:
-    packed = entries.groupBy("cookie", "degree", part).agg(F.collect_list(F.struct(*fields)).alias("packed"))
-    arrays = (F.col(f"packed.{field}").alias(f"{prefix}_{field}") for field in fields)
-    return packed.select("cookie", "degree", part, *arrays)
 
+def _contenders(profiles: DataFrame, k: int) -> DataFrame:
+    """The nodes that giants alone could make one of a node's ``k`` neighbours.
 
-def _tile_cells(tile: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Accumulate a tile's rows a few nodes at a time, in a dense array over the columns they touch."""
-    user, row_nodes = list_entries(tile["row_node"])
-    row_values, whole, column_nodes, column_values = (
-        np.asarray(pc.list_flatten(tile[name])) for name in ("row_value", "row_whole", "column_node", "column_value")
+    Nodes that the giants weigh in the same proportions have parallel vectors, so every node prefers the
+    longer of two, or in a tie the smaller id. A node is out once ``k`` such nodes beat it on both counts,
+    which leaves about ``k * ln(n)`` of n. Each partition is thinned first, and then what remains.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, smallest = None, []
+        for batch in batches:
+            kept = []
+            for mix, node in zip(batch["mix"].to_pylist(), batch["node"].to_pylist()):
+                if mix != current:
+                    current, smallest = mix, []
+                heapq.heappush(smallest, -node)
+                kept.append(len(smallest) <= k or heapq.heappop(smallest) != -node)
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    def thinned(nodes: DataFrame) -> DataFrame:
+        return nodes.sortWithinPartitions("mix", F.desc("length"), "node").mapInArrow(thin, nodes.schema)
+
+    nodes = profiles.selectExpr(
+        "node", "transform(mix, w -> w / array_max(mix)) AS mix", "array_max(transform(dense, v -> abs(v))) AS length"
     )
-    lengths = np.asarray(pc.list_value_length(tile["column_node"]), dtype=np.int64)
-    starts = starts_of(lengths)
-    for chunk in _similar_sized_chunks(row_nodes, lengths[user]):
-        nodes, first, row = np.unique(row_nodes[chunk], return_index=True, return_inverse=True)
-        sizes = lengths[user[chunk]]
-        partner = ranges(starts[user[chunk]], sizes)
-        column, neighbours = pd.factorize(column_nodes[partner], sort=True)
-        cell = np.repeat(row * len(neighbours), sizes) + column
-        sums = np.full((len(nodes), len(neighbours)), -np.inf)
-        sums.ravel()[cell] = 0
-        np.add.at(sums.ravel(), cell, np.repeat(row_values[chunk], sizes) * column_values[partner])
-        complete = whole[chunk[first]].all()
-        rows, columns = best_columns(sums, k) if complete else np.nonzero(sums > -np.inf)
-        yield nodes[rows].astype(np.int64), neighbours[columns].astype(np.int64), sums[rows, columns]
-
-
-def _similar_sized_chunks(nodes: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
-    """Entry numbers in chunks of a few whole nodes, with a bounded number of products in each."""
-    _, node, n_entries = np.unique(nodes, return_inverse=True, return_counts=True)
-    work = np.bincount(node, weights=products)
-    by_work = np.argsort(work, kind="stable")
-    load = np.cumsum(np.maximum(work[by_work] / _CHUNK_PRODUCTS, 1 / _CHUNK_NODES)).astype(np.int64)
-    cuts = starts_of(n_entries[by_work])[1:][np.diff(load) > 0]
-    return np.split(np.argsort(np.argsort(by_work)[node], kind="stable"), cuts)
-
-
-def _add_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("node", "neighbour").agg(F.sum("similarity").alias("similarity"))
-
-
-def _strongest(cells: DataFrame, k: int) -> DataFrame:
-    ranked = keep_first(_add_up(cells), k, ["node"], [comparable("similarity").desc(), "neighbour"])
+    return thinned(thinned(nodes).repartition("mix")).select("node")
+
+
+def _strongest(cells: DataFrame, similarity: Column, k: int) -> DataFrame:
+    merged = cells.groupBy("node", "neighbour").agg(similarity.alias("similarity"))
+    ranked = keep_first(merged, k, ["node"], [comparable("similarity").desc(), "neighbour"])
     return ranked.select("node", "rank", "neighbour", "similarity")

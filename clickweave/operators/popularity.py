@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.ordering import number_rows
-from clickweave.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from clickweave.operators.skew import MAX_BROADCAST_ROWS, bounded_join
 
 POOL_SIZE = 1_000
 TOP_NODES = 40_000
@@ -42,11 +42,7 @@ def keep_top_nodes(
     """
     leaders = popular_nodes(rows if ranked_by is None else ranked_by, n, count)
     leaders = leaders.select("node", F.col("rank").alias("node_rank"))
-    if n <= MAX_BROADCAST_ROWS:
-        kept = rows.join(F.broadcast(leaders), "node")
-    else:
-        kept = lookup_join(rows, leaders, "node")
-    return kept.select(*rows.columns, "node_rank")
+    return bounded_join(rows, leaders, n, "node").select(*rows.columns, "node_rank")
 
 
 def node_weights(interactions: DataFrame) -> DataFrame:

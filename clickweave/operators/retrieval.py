@@ -7,18 +7,19 @@ it. Otherwise blocks of users meet each shard in a shuffle and a window merges t
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.arrays import list_entries, ranks_within, to_matrix, unit_rows
-from clickweave.functions.columns import PAIR, norm, seeded_hash
+from clickweave.functions.arrays import list_rows, list_values, ranks_within, to_lists, to_matrix, unit_rows
+from clickweave.functions.columns import PAIR, seeded_hash
 from clickweave.functions.search import NodeShard
-from clickweave.operators.lists import LIST_SIZE, keep_best, pad_lists
-from clickweave.operators.skew import block_count, block_of, by_block, spread
+from clickweave.operators.lists import LIST_SIZE, fill_lists, keep_best, pad_lists
+from clickweave.operators.popularity import POOL_SIZE
+from clickweave.operators.skew import block_count, block_of, bounded_join, by_block, spread
 
 METRICS = ("dot", "cosine")
 
@@ -26,7 +27,7 @@ METRICS = ("dot", "cosine")
 MAX_SHARD_NODES = 100_000
 OVERFETCH = 3
 
-_MAX_BLOCK_USERS = 20_000
+_MAX_BLOCK_USERS = 100_000
 _MIN_BLOCK_USERS = 1_000
 _CALIBRATION_USERS = 256
 
@@ -47,6 +48,8 @@ class Search:
     def __post_init__(self):
         if self.metric not in METRICS:
             raise ValueError(f"unknown metric {self.metric!r}; choose from {METRICS}")
+        if not 0 < self.recall <= 1:
+            raise ValueError("recall must be above 0 and at most 1")
 
     def matrix(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(table["embedding"])
@@ -54,30 +57,20 @@ class Search:
 
 
 def nearest_nodes(
-    users: DataFrame,
-    nodes: DataFrame,
-    n: int = LIST_SIZE,
-    search: Search = Search(),
-    seen: DataFrame | None = None,
-    fetch: int | None = None,
+    users: DataFrame, nodes: DataFrame, n: int = LIST_SIZE, search: Search = Search(), seen: DataFrame | None = None
 ) -> DataFrame:
     """Each user's ``n`` best nodes as ``(cookie, rank, node, score)``, ties to the smaller node.
 
     ``users`` and ``nodes`` hold usable vectors. Pairs in ``seen`` are left out before the cut, however
-    many they are. With ``fetch``, only the unseen among a user's best ``fetch`` nodes qualify.
+    many they are, which takes an exact search.
     """
-    request = _Request(n, fetch if seen is not None else None, search, _calibration_sample(users, search))
-    schema = f"cookie {dict(users.dtypes)['cookie']}, rank int, node bigint, score double"
-    users, nodes = users.select("cookie", "embedding"), nodes.select(F.col("node").cast("long"), "embedding")
-    n_shards = math.ceil(nodes.count() / search.max_shard_nodes)
-    if n_shards == 0:
-        return users.sparkSession.createDataFrame([], schema)
-    if n_shards == 1:
-        return _search_broadcast(users, nodes, seen, request, schema)
-    if request.fetch is None:
-        return _search_sharded(users, nodes, seen, request, schema, n_shards)
-    fetched = _search_sharded(users, nodes, None, replace(request, n=fetch, fetch=None), schema, n_shards)
-    return keep_best(fetched.join(seen, PAIR, "left_anti"), n)
+    request = _Request(n, None, search, _calibration_sample(users, search) if seen is None else None)
+    n_nodes = nodes.count()
+    if not 0 < n_nodes <= search.max_shard_nodes:
+        return _search_sharded(users, nodes, n_nodes, request, seen)
+    if seen is not None:
+        users = _with_seen(users, bounded_join(seen, nodes.select("node"), n_nodes, "node", "left_semi"), "cookie")
+    return _as_rows(_search_broadcast(users, nodes, request))
 
 
 def recommend_with_padding(
@@ -90,12 +83,20 @@ def recommend_with_padding(
     overfetch: int = OVERFETCH,
 ) -> DataFrame:
     """Fetch ``overfetch * n`` nodes, drop the seen ones, keep ``n`` and pad short lists from the pool."""
-    listed = nearest_nodes(users, nodes, n, search, seen, fetch=overfetch * n)
-    return pad_lists(users.select("cookie"), listed, pool, seen, n)
+    sample, n_nodes = _calibration_sample(users, search), nodes.count()
+    if not 0 < n_nodes <= search.max_shard_nodes:
+        fetched = _search_sharded(users, nodes, n_nodes, _Request(overfetch * n, None, search, sample))
+        unseen = fetched.join(seen.select(*PAIR).distinct(), PAIR, "left_anti")
+        return pad_lists(users.select("cookie"), keep_best(unseen, n), pool, seen, n)
+    eligible = nodes.select("node").union(pool.where(f"rank <= {POOL_SIZE}").select("node"))
+    users = _with_seen(users, bounded_join(seen, eligible, n_nodes + POOL_SIZE, "node", "left_semi"), "cookie")
+    return fill_lists(_search_broadcast(users, nodes, _Request(n, overfetch * n, search, sample)), pool, n)
 
 
 @dataclass(frozen=True)
 class _Request:
+    """Asks for ``n`` unseen nodes per user: among the user's best ``fetch``, or without that among all."""
+
     n: int
     fetch: int | None
     search: Search
@@ -103,14 +104,14 @@ class _Request:
 
     def shard(self, nodes: pa.Table) -> NodeShard:
         nodes = nodes.sort_by("node")
-        shard = NodeShard(np.asarray(nodes["node"]), self.search.matrix(nodes))
+        shard = NodeShard(np.asarray(nodes["node"], dtype=np.int64), self.search.matrix(nodes))
         if self.sample is None:
             return shard
         return shard.clustered(self.sample, self.fetch or self.n, self.search.recall)
 
     def answer(self, users: pa.RecordBatch, shard: NodeShard) -> pa.RecordBatch:
-        vectors = self.search.matrix(users)
-        seen = shard.locate(*list_entries(users["seen"])) if "seen" in users.column_names else None
+        vectors, has_seen = self.search.matrix(users), "seen" in users.column_names
+        seen = shard.locate(list_rows(users["seen"]), list_values(users["seen"])) if has_seen else None
         if self.fetch is None:
             rows, nodes, scores = shard.search(vectors, self.n, seen)
         else:
@@ -118,51 +119,60 @@ class _Request:
             kept = np.flatnonzero(~np.isin(rows << 32 | nodes, seen[0] << 32 | seen[1], assume_unique=True))
             kept = kept[ranks_within(rows[kept]) <= self.n]
             rows, nodes, scores = rows[kept], nodes[kept], scores[kept]
-        columns = [users["cookie"].take(rows), ranks_within(rows), shard.ids[nodes], scores]
-        return pa.record_batch(columns, names=["cookie", "rank", "node", "score"])
+        sizes = np.bincount(rows, minlength=users.num_rows)
+        lists = {"cookie": users["cookie"], "nodes": to_lists(shard.ids[nodes], sizes), "scores": to_lists(scores, sizes)}
+        return pa.record_batch(lists | ({"seen": users["seen"]} if self.fetch else {}))
 
+    def schema(self, users: DataFrame) -> str:
+        lists = f"cookie {dict(users.dtypes)['cookie']}, nodes array<bigint>, scores array<double>"
+        return f"{lists}, seen array<bigint>" if self.fetch else lists
 
-def _search_broadcast(users, nodes, seen, request, schema):
-    shared = users.sparkSession.sparkContext.broadcast(vars(request.shard(nodes.toArrow())))
-    if seen is not None:
-        searchable = seen.join(F.broadcast(nodes.select("node")), "node", "left_semi")
-        users = users.join(_seen_lists(searchable, "cookie"), "cookie", "left")
+
+def _search_broadcast(users: DataFrame, nodes: DataFrame, request: _Request) -> DataFrame:
+    shared = users.sparkSession.sparkContext.broadcast(vars(request.shard(nodes.select("node", "embedding").toArrow())))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = NodeShard(**shared.value)
         return (request.answer(batch, shard) for batch in batches if batch.num_rows)
 
-    return spread(users, "cookie").mapInArrow(answer, schema)
+    return spread(users, "cookie").mapInArrow(answer, request.schema(users))
 
 
-def _search_sharded(users, nodes, seen, request, schema, n_shards):
+def _search_sharded(
+    users: DataFrame, nodes: DataFrame, n_nodes: int, request: _Request, seen: DataFrame | None = None
+) -> DataFrame:
+    n_shards = max(1, math.ceil(n_nodes / request.search.max_shard_nodes))
     n_groups = block_count(users.sparkSession, users.count(), _MAX_BLOCK_USERS, _MIN_BLOCK_USERS)
-    users = users.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    n_tiles, shard = n_groups * n_shards, block_of(F.col("node").cast("long"), n_shards)
+    users = users.selectExpr("cookie", "embedding", f"explode(sequence(0, {n_shards - 1})) AS shard")
     if seen is not None:
-        searchable = seen.join(nodes, "node", "left_semi").withColumn("shard", block_of("node", n_shards))
-        users = users.join(_seen_lists(searchable, "cookie", "shard"), ["cookie", "shard"], "left")
+        users = _with_seen(users, seen.join(nodes, "node", "left_semi").withColumn("shard", shard), "cookie", "shard")
     users = users.withColumn("block", block_of("cookie", n_groups) * n_shards + F.col("shard"))
-    tiles = F.sequence(block_of("node", n_shards), F.lit(n_groups * n_shards - 1), F.lit(n_shards))
-    nodes = nodes.withColumn("block", F.explode(tiles))
+    tiles = F.explode(F.sequence(shard, F.lit(n_tiles - 1), F.lit(n_shards)))
+    nodes = nodes.select("node", "embedding", tiles.alias("block"))
 
     def answer(block_users: pa.Table, block_nodes: pa.Table) -> pa.Table:
         if not (block_users.num_rows and block_nodes.num_rows):
             return pa.table({})
-        batch = block_users.combine_chunks().to_batches()[0]
-        return pa.Table.from_batches([request.answer(batch, request.shard(block_nodes))])
+        shard = request.shard(block_nodes)
+        return pa.Table.from_batches([request.answer(batch, shard) for batch in block_users.to_batches()])
+
+    winners = by_block(users, n_tiles).cogroup(by_block(nodes, n_tiles)).applyInArrow(answer, request.schema(users))
+    return keep_best(_as_rows(winners), request.n)
+
 
-    n_tiles = n_groups * n_shards
-    winners = by_block(users, n_tiles).cogroup(by_block(nodes, n_tiles)).applyInArrow(answer, schema)
-    return keep_best(winners, request.n)
+def _with_seen(users: DataFrame, seen: DataFrame, *keys: str) -> DataFrame:
+    """Add seen nodes as an array. Callers pass only those of one shard and the pool, which bounds its length."""
+    return users.join(seen.groupBy(*keys).agg(F.expr("collect_set(bigint(node)) AS seen")), list(keys), "left")
 
 
-def _seen_lists(searchable: DataFrame, *keys: str) -> DataFrame:
-    """Seen nodes as arrays. They are all in one shard, which bounds an array's length."""
-    return searchable.groupBy(*keys).agg(F.collect_set("node").alias("seen"))
+def _as_rows(lists: DataFrame) -> DataFrame:
+    entries = lists.selectExpr("cookie", "scores", "posexplode(nodes) AS (place, node)")
+    return entries.selectExpr("cookie", "place + 1 AS rank", "node", "scores[place] AS score")
 
 
 def _calibration_sample(users: DataFrame, search: Search) -> np.ndarray | None:
-    if search.recall >= 1:
+    if search.recall == 1:
         return None
-    drawn = users.where(norm("embedding") > 0).orderBy(seeded_hash(0, "calibration", "cookie"))
+    drawn = users.where("exists(embedding, x -> x != 0)").orderBy(seeded_hash(0, "calibration", "cookie"))
     return search.matrix(drawn.limit(_CALIBRATION_USERS).select("embedding").toArrow())

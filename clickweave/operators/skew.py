@@ -1,6 +1,7 @@
 """Joins, groupings and expansions that stay balanced when one key holds much of the data."""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,23 @@ _EXPANSION_CHUNK = 100_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with possibly hot keys to an aggregate that has one row per key.
+    """Join rows with possibly hot keys to an aggregate that has few rows per key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight out of a
-    shuffle. An aggregate on the join key does not, so it is rebalanced first. Spark then measures it,
-    and either broadcasts it or divides the hot key's rows among many tasks.
+    shuffle, and Spark skips the shuffle for an aggregate that is already partitioned by the key. Passing
+    the key through ``explode`` hides that partitioning. Spark then measures the aggregate, and either
+    broadcasts it or divides the hot key's rows among many tasks.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    for key in [on] if isinstance(on, str) else on:
+        lookup = lookup.withColumn(key, F.expr(f"explode(array({key}))"))
+    return rows.join(lookup, on, how)
+
+
+def bounded_join(rows: DataFrame, lookup: DataFrame, max_rows: int, on: str, how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a lookup known to have at most ``max_rows``, which is broadcast if those are few."""
+    if max_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return lookup_join(rows, lookup, on, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -42,28 +53,37 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     return spread(chunks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_from")
 
 
-def block_count(spark: SparkSession, work: int, max_per_block: int, min_per_block: int) -> int:
-    """Enough blocks to keep each within memory, and to use all cores if the work is worth it."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / min_per_block))
-    return max(1, worthwhile, math.ceil(work / max_per_block))
+@dataclass(frozen=True)
+class KeyLoad:
+    """How work is distributed over the values of ``key``, and which of them have too much for one task."""
 
+    key: str
+    total: int
+    n_keys: int
+    n_hot: int
+    hot: DataFrame
 
-def with_pieces(rows: DataFrame, key: str, max_rows: int, max_pieces: int = 2**31 - 1) -> tuple[DataFrame, bool]:
-    """Add ``pieces``: into how many parts each key is divided to have about ``max_rows`` in each.
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str, max_per_piece: int, cost: str = "1") -> "KeyLoad":
+        """A key is hot if the SQL expression ``cost`` sums to more than ``max_per_piece`` over its rows."""
+        loads = rows.groupBy(key).agg(F.expr(f"sum({cost}) AS load"))
+        is_hot = f"load > {max_per_piece}"
+        total, n_keys, n_hot = loads.selectExpr("coalesce(sum(load), 0)", "count(*)", f"count_if({is_hot})").first()
+        hot = loads.where(is_hot).selectExpr(key, f"ceil(load / {max_per_piece}) AS pieces")
+        return cls(key, total, n_keys, n_hot, hot)
 
-    Also tells whether any key is divided.
-    """
-    sizes = rows.groupBy(key).count().where(F.col("count") > max_rows)
-    pieces = F.least(F.ceil(F.col("count") / max_rows), F.lit(max_pieces))
-    hot = sizes.select(key, pieces.cast("int").alias("pieces"))
-    n_hot = hot.count() if max_pieces > 1 else 0
-    if n_hot == 0:
-        return rows.withColumn("pieces", F.lit(1)), False
-    if n_hot <= MAX_BROADCAST_ROWS:
-        marked = rows.join(F.broadcast(hot), key, "left")
-    else:
-        marked = lookup_join(rows, hot, key, "left")
-    return marked.fillna(1, ["pieces"]), True
+    def divide(self, rows: DataFrame, partner: str, max_pieces: int = 2**31 - 1) -> DataFrame:
+        """Add the number of ``pieces`` of each row's key, and the ``piece`` that its ``partner`` falls into."""
+        if not self.n_hot:
+            return rows.selectExpr("*", "1 AS pieces", "0 AS piece")
+        pieces = F.expr(f"int(least(coalesce(pieces, 1), {max_pieces}))")
+        divided = bounded_join(rows, self.hot, self.n_hot, self.key, "left").withColumn("pieces", pieces)
+        return divided.withColumn("piece", F.floor(lot(partner) * F.col("pieces")).cast("int"))
+
+    def place(self, rows: DataFrame, partner: str, n_blocks: int) -> DataFrame:
+        """``divide``, and add each row's ``block``. The pieces of a hot key take consecutive blocks."""
+        block = (block_of(self.key, n_blocks) + F.col("piece")) % n_blocks
+        return self.divide(rows, partner, n_blocks).withColumn("block", block)
 
 
 def lot(partner: str) -> Column:
@@ -71,14 +91,17 @@ def lot(partner: str) -> Column:
     return seeded_uniform(0, "piece", partner)
 
 
-def piece_of(partner: str, pieces: str | Column = "pieces") -> Column:
-    return F.floor(lot(partner) * (F.col(pieces) if isinstance(pieces, str) else pieces)).cast("int")
+def block_count(spark: SparkSession, work: int, max_per_block: int, min_per_block: int) -> int:
+    """Enough blocks to keep each within memory, and to use all cores if the work is worth it."""
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(work / max_per_block)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, math.ceil(work / min_per_block)))
 
 
-def block_of(key: str | Column, n_blocks: int, piece: Column | int = 0) -> Column:
-    """The block of a key. The pieces of a hot key take consecutive blocks."""
-    home = F.pmod(seeded_hash(0, "block", key), F.lit(n_blocks))
-    return ((home + piece) % n_blocks).cast("int")
+def block_of(key: str | Column, n_blocks: int) -> Column:
+    return F.pmod(seeded_hash(0, "block", key), F.lit(n_blocks)).cast("int")
 
 
 def by_block(rows: DataFrame, n_blocks: int, block: str = "block") -> GroupedData:

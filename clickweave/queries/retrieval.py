@@ -9,7 +9,7 @@ from clickweave.operators.retrieval import Search, nearest_nodes, recommend_with
 from clickweave.queries import common_sql as sql
 from clickweave.sources.inputs import Inputs
 
-_APPROXIMATE = Search(recall=0.98)
+_APPROXIMATE = Search(recall=0.97)
 
 
 def embedding_topk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.session import concurrently
 from clickweave.sources.files import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,3 +34,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent frames side by side."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return concurrently(spark, *(partial(materialize, frame) for frame in frames))

@@ -1,16 +1,18 @@
 """Implicit-feedback matrix factorisation by alternating least squares (Hu, Koren and Volinsky, 2008).
 
-MLlib's ALS scales the penalty by each id's number of ratings, takes only 32-bit ids and reports no
-loss. This one minimises the plain objective for ids of any type and measures it at every iteration.
+MLlib's ALS scales the penalty by each id's number of ratings, takes only 32-bit ids, puts all ratings of
+an id into one task and reports no loss. This one minimises the plain objective for ids of any type and
+measures it at every iteration.
 
-Each side is hashed into blocks. Half an iteration is one shuffle: every vector goes once to each
-block that holds one of its partners, and each block solves exactly for its own ids. An id with too
-many partners for one block is cut into pieces, whose normal equations are summed and then solved.
+Each side is hashed into blocks, whose pairs are packed once. Half an iteration is one shuffle: every vector
+goes once to each block that holds one of its partners, and each block solves exactly for its own ids. An id
+with too many partners for one block is cut into pieces, whose normal equations are summed and then solved.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +20,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.arrays import from_matrix, positions_in, starts_of, to_lists, to_matrix
+from clickweave.functions.arrays import (
+    from_matrix,
+    list_values,
+    numbered,
+    packed_block,
+    positions_in,
+    sorted_by,
+    starts_of,
+    to_lists,
+    to_matrix,
+)
 from clickweave.functions.columns import PAIR, random_vector
 from clickweave.operators.embeddings import Embeddings, gram_matrix
 from clickweave.operators.losses import ALS_REGULARIZATION
 from clickweave.operators.reduction import sum_summaries
-from clickweave.operators.skew import block_count, block_of, by_block, piece_of, with_pieces
-from clickweave.sources.scratch import materialize
+from clickweave.operators.skew import KeyLoad, block_count, by_block
+from clickweave.session import concurrently
+from clickweave.sources.scratch import materialize, materialize_all
 
 MAX_BLOCK_PAIRS = 500_000
 
+_PARTNER = {"cookie": "node", "node": "cookie"}
 _MIN_BLOCK_PAIRS = 10_000
-_NUMBERS_AT_ONCE = 500_000
+_NUMBERS_AT_ONCE = 200_000
 # Up to this many blocks send their Gram matrices to each other within the shuffle, which lets several
-# half-steps run as one job. More blocks than that sum them in a tree after every half-step.
+# half-steps run between checkpoints. More blocks than that sum them in a tree after every half-step.
 _MAX_CHAINED_BLOCKS = 32
-_MAX_CHAINED_STEPS = 6
+_MAX_CHAINED_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -62,47 +76,89 @@ def factorise(
     """
     if iterations < 1 or regularization <= 0:
         raise ValueError("iterations and regularization must be positive")
-    n_pairs, n_users, confidence = interactions.agg(F.count("*"), F.count_distinct("cookie"), F.sum("weight")).first()
-    n_blocks = block_count(interactions.sparkSession, n_pairs, max_block_pairs, _MIN_BLOCK_PAIRS)
-    edges, has_pieces = _blocked_edges(interactions, n_blocks, max_block_pairs // 4)
-    state = materialize(
-        edges.groupBy(F.col("node").alias("id"))
-        .agg(F.collect_set("cookie_block").alias("blocks"))
-        .withColumn("embedding", random_vector(seed, "factors", "id", width, 1 / math.sqrt(width)))
-        .withColumn("sums", F.lit(None).cast("array<double>"))
+    spark = interactions.sparkSession
+    users, nodes, confidence = concurrently(
+        spark,
+        *(partial(KeyLoad.measure, interactions, key, max_block_pairs // 4) for key in PAIR),
+        lambda: interactions.agg(F.sum("weight")).first()[0],
     )
-    gram, n_nodes = gram_matrix(state, width)
-    chained = n_blocks <= _MAX_CHAINED_BLOCKS and not any(has_pieces.values())
-    vectors, objectives = {}, np.zeros(iterations)
+    n_blocks = block_count(spark, users.total, max_block_pairs, _MIN_BLOCK_PAIRS)
+    edges = _place(_place(interactions.select(*PAIR, "weight"), users, n_blocks), nodes, n_blocks)
+    state, *blocks = materialize_all(_first_state(edges, width, seed), *(_pack(edges, key, n_blocks) for key in PAIR))
+
+    gram, vectors, objectives = gram_matrix(state, width)[0], {}, np.zeros(iterations)
+    chained = n_blocks <= _MAX_CHAINED_BLOCKS and not (users.n_hot or nodes.n_hot)
     for number in range(2 * iterations):
-        key, iteration = PAIR[number % 2], number // 2
-        step = _HalfStep(key, iteration, iterations, n_blocks, regularization, gram)
-        state, gram = step.solve(edges, state), np.zeros_like(gram)
+        iteration, side = divmod(number, 2)
+        step = _HalfStep(PAIR[side], iteration, iterations, n_blocks, regularization, gram)
+        state, gram = step.solve(blocks[side], state), np.zeros_like(gram)
         if chained and iteration < iterations - 1 and (number + 1) % _MAX_CHAINED_STEPS:
             continue
         state = materialize(state)
-        if has_pieces[key]:
+        if (users, nodes)[side].n_hot:
             state = step.solve_pieces(state)
         gram, gathered = step.gather(state)
         objectives += gathered
-        state = state.where(F.isnotnull("id"))
-        vectors[key] = state.select(F.col("id").alias(key), "embedding")
+        state = state.where("id IS NOT NULL")
+        vectors[step.key] = state.selectExpr(f"id AS {step.key}", "embedding")
+
     embeddings = Embeddings(vectors["cookie"], vectors["node"])
-    if not n_pairs:
+    if not users.total:
         return Factorisation(embeddings, [], None)
-    scale = confidence + n_users * n_nodes - n_pairs
+    scale = confidence + users.n_keys * nodes.n_keys - users.total
     return Factorisation(embeddings, (objectives / scale).tolist(), confidence / scale)
 
 
-def _blocked_edges(pairs: DataFrame, n_blocks: int, max_piece: int) -> tuple[DataFrame, dict[str, bool]]:
-    """Pairs with the block of each end and whether that end is whole there; and which sides have pieces."""
-    edges, has_pieces = pairs.select(*PAIR, F.col("weight").cast("double")), {}
-    for key, partner in (PAIR, PAIR[::-1]):
-        edges, has_pieces[key] = with_pieces(edges, key, max_piece, n_blocks)
-        edges = edges.withColumns(
-            {f"{key}_block": block_of(key, n_blocks, piece_of(partner)), f"{key}_whole": F.col("pieces") == 1}
-        ).drop("pieces")
-    return materialize(edges), has_pieces
+def _place(edges: DataFrame, load: KeyLoad, n_blocks: int) -> DataFrame:
+    """Add the block of one end of each pair, and whether that end is whole there."""
+    placed = load.place(edges, _PARTNER[load.key], n_blocks)
+    return placed.selectExpr(*edges.columns, f"block AS {load.key}_block", f"pieces = 1 AS {load.key}_whole")
+
+
+def _first_state(edges: DataFrame, width: int, seed: int) -> DataFrame:
+    routes = edges.groupBy(F.col("node").alias("id")).agg(F.collect_set("cookie_block").alias("blocks"))
+    embedding = random_vector(seed, "factors", "id", width, 1 / math.sqrt(width))
+    return routes.withColumns({"embedding": embedding, "sums": F.lit(None).cast("array<double>")})
+
+
+def _pack(edges: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    """One row per block of side ``key``, so that no iteration has to sort or index the pairs again.
+
+    It lists the block's ``ids``, whole ones first, each with its degree and the blocks that need its vector;
+    the distinct ``partners``; and for each pair in that order, the partner's place and the confidence.
+    """
+
+    def pack(pairs: pa.Table) -> pa.Table:
+        pairs = sorted_by(pairs, "divided", "id", "partner")
+        ids, (partners, place) = pc.unique(pairs["id"]), numbered(pairs["partner"])
+        row = positions_in(pairs["id"], ids)
+        degrees = np.bincount(row)
+        owner, route = np.divmod(np.unique(row * n_blocks + np.asarray(pairs["route"])), n_blocks)
+        return packed_block(
+            pairs["block"][0],
+            ids=ids,
+            divided=np.asarray(pairs["divided"])[starts_of(degrees)],
+            degrees=degrees,
+            routes=to_lists(route.astype(np.int32), np.bincount(owner)),
+            partners=partners,
+            places=place.astype(np.int32),
+            confidences=np.asarray(pairs["weight"], dtype=np.float64),
+        )
+
+    partner, types = _PARTNER[key], dict(edges.dtypes)
+    own = edges.selectExpr(
+        f"{key}_block AS block",
+        f"{key} AS id",
+        f"NOT {key}_whole AS divided",
+        f"{partner} AS partner",
+        f"{partner}_block AS route",
+        "weight",
+    )
+    schema = (
+        f"block int, ids array<{types[key]}>, divided array<boolean>, degrees array<bigint>, routes array<array<int>>, "
+        f"partners array<{types[partner]}>, places array<int>, confidences array<double>"
+    )
+    return by_block(own, n_blocks).applyInArrow(pack, schema)
 
 
 @dataclass(frozen=True)
@@ -122,70 +178,56 @@ class _HalfStep:
     regularization: float
     gram: np.ndarray
 
-    def solve(self, edges: DataFrame, state: DataFrame) -> DataFrame:
-        partner = "node" if self.key == "cookie" else "cookie"
-        own = edges.selectExpr(
-            f"{self.key}_block AS block",
-            f"{self.key} AS id",
-            f"{self.key}_whole AS whole",
-            f"{partner} AS partner",
-            f"{partner}_block AS partner_block",
-            "weight AS confidence",
-        )
-        sent = state.selectExpr("explode(blocks) AS block", "id", "embedding", "sums")
-        schema = f"id {dict(edges.dtypes)[self.key]}, embedding array<float>, sums array<double>, blocks array<int>"
-
-        def solve_block(block: tuple, pairs: pa.Table, received: pa.Table) -> pa.Table:
-            return self._solve_block(block[0].as_py(), pairs, received)
+    def solve(self, blocks: DataFrame, state: DataFrame) -> DataFrame:
+        def solve_block(block: pa.Table, received: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(list(self._solve_block(block, received))).combine_chunks()
 
-        return by_block(own, self.n_blocks).cogroup(by_block(sent, self.n_blocks)).applyInArrow(solve_block, schema)
+        id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+        sent = state.selectExpr("explode(blocks) AS block", "id", "embedding", "sums")
+        return (
+            by_block(blocks.toDF(*blocks.columns), self.n_blocks)
+            .cogroup(by_block(sent, self.n_blocks))
+            .applyInArrow(solve_block, f"id {id_type}, embedding array<float>, sums array<double>, blocks array<int>")
+        )
 
     def solve_pieces(self, state: DataFrame) -> DataFrame:
         def solve_id(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums, blocks = 0, np.empty(0, np.int32)
             for batch in pieces:
-                sums, blocks = sums + _sum_of_sums(batch), np.union1d(blocks, pc.list_flatten(batch["blocks"]))
+                sums, blocks = sums + _sum_of_sums(batch), np.union1d(blocks, list_values(batch["blocks"]))
             matrix, rest = self._split(sums)
             target, confidence = rest[:-1], rest[-1]
             vector = np.linalg.solve(matrix + self._base(self.gram), target)
             yield _state_rows(batch["id"][:1], pa.array([blocks]), vectors=vector[None])
             yield self._summary(batch["id"].type, vector[None], confidence - vector @ target)
 
-        is_piece = F.isnotnull("id") & F.isnotnull("sums")
+        is_piece = F.expr("id IS NOT NULL AND sums IS NOT NULL")
         solved = state.where(is_piece).groupBy("id").applyInArrow(solve_id, state.schema)
         return state.where(~is_piece).unionByName(materialize(solved))
 
     def gather(self, state: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        summaries = state.where(F.isnull("id")).select("sums")
+        summaries = state.where("id IS NULL").select("sums")
         return self._split(sum_summaries(summaries, _sum_of_sums, (self.gram.size + self.iterations,)))
 
-    def _solve_block(self, block: int, pairs: pa.Table, received: pa.Table) -> pa.Table:
+    def _solve_block(self, block: pa.Table, received: pa.Table) -> Iterator[pa.RecordBatch]:
+        is_first = received["block"][0].as_py() == 0
         summaries = _sum_of_sums(received.filter(pc.is_null(received["id"])))
         gram, earlier = self._split(np.append(self.gram, np.zeros(self.iterations)) + summaries)
-        received = received.filter(pc.is_valid(received["id"])).sort_by("id")
-        partners = to_matrix(received["embedding"]).reshape(-1, len(gram))
-
-        pairs = pairs.sort_by([("whole", "descending"), ("id", "ascending"), ("partner", "ascending")])
-        partner, confidence = positions_in(pairs["partner"], received["id"]), np.asarray(pairs["confidence"])
-        ids = pc.unique(pairs["id"])
-        row = positions_in(pairs["id"], ids)
-        degrees = np.bincount(row)
-        starts = starts_of(degrees)
-        n_whole = np.count_nonzero(np.asarray(pairs["whole"])[starts])
-        routes = np.unique(row * self.n_blocks + np.asarray(pairs["partner_block"]))
-        blocks = to_lists((routes % self.n_blocks).astype(np.int32), np.bincount(routes // self.n_blocks))
-
-        vectors, error = _least_squares(self._base(gram), partners, partner, confidence, degrees[:n_whole])
-        rows = [
-            _state_rows(ids[:n_whole], blocks[:n_whole], vectors=vectors),
-            self._summary(ids.type, vectors, error, passed_on=earlier if block == 0 else 0),
-        ]
+        received = received.filter(pc.is_valid(received["id"]))
+        in_order = positions_in(pc.list_flatten(block["partners"]), received["id"])
+        partners = to_matrix(received["embedding"].take(in_order)).reshape(-1, len(gram))
+
+        ids, routes = (pc.list_flatten(block[name]).combine_chunks() for name in ("ids", "routes"))
+        degrees, places, confidences = (list_values(block[name]) for name in ("degrees", "places", "confidences"))
+        n_whole, starts = np.count_nonzero(~list_values(block["divided"])), starts_of(degrees)
+        vectors, error = _least_squares(self._base(gram), partners, places, confidences, degrees[:n_whole])
+        yield _state_rows(ids[:n_whole], routes[:n_whole], vectors=vectors)
+        yield self._summary(ids.type, vectors, error, passed_on=earlier if is_first else 0)
         for piece in range(n_whole, len(ids)):
             span = slice(starts[piece], starts[piece] + degrees[piece])
-            y, c = partners[partner[span]], confidence[span]
+            y, c = partners[places[span]], confidences[span]
             sums = np.concatenate([((y.T * (c - 1)) @ y).ravel(), c @ y, [c.sum()]])
-            rows.append(_state_rows(ids[piece : piece + 1], blocks[piece : piece + 1], sums=sums[None]))
-        return pa.Table.from_batches(rows).combine_chunks()
+            yield _state_rows(ids[piece : piece + 1], routes[piece : piece + 1], sums=sums[None])
 
     def _summary(
         self, id_type: pa.DataType, vectors: np.ndarray, error: float, passed_on: np.ndarray | int = 0

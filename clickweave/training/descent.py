@@ -1,9 +1,9 @@
 """Mini-batch gradient training of user and node vectors, with no parameters held in one place.
 
 A Spark job per mini-batch would be far too slow, so this is local SGD. The examples are hashed into
-blocks by user. In an epoch each block receives a copy of the vectors that it needs and runs through
-its own reshuffled mini-batches; a second shuffle then averages the copies of each id. A user with too
-many examples for one block is divided among several. The state is checkpointed after every epoch.
+blocks by user and packed once. In an epoch each block receives a copy of the vectors that it needs and
+runs through its own reshuffled mini-batches; a second shuffle then averages the copies of each id. A user
+with too many examples for one block is divided among several. The state is checkpointed after every epoch.
 
 Steps follow Adagrad with one accumulator per vector, which adds one number to a row in the shuffle.
 """
@@ -19,10 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.arrays import from_matrix, positions_in, starts_of, sum_rows, to_lists, to_matrix
+from clickweave.functions.arrays import (
+    from_matrix,
+    list_values,
+    numbered,
+    packed_block,
+    positions_in,
+    row_dots,
+    sorted_by,
+    starts_of,
+    sum_rows,
+    to_lists,
+    to_matrix,
+)
 from clickweave.functions.columns import PAIR, dot
 from clickweave.operators.embeddings import Embeddings
-from clickweave.operators.skew import block_count, block_of, by_block, lot, piece_of, with_pieces
+from clickweave.operators.skew import KeyLoad, block_count, block_of, by_block, lot
+from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize
 from clickweave.training.objectives import Batch, Objective, UnseenNodes
 
@@ -80,15 +93,20 @@ def descend(examples: DataFrame, start: Embeddings, objective: Objective, schedu
     """
     if schedule.epochs < 1 or schedule.damping <= 0:
         raise ValueError("epochs and damping must be positive")
-    n_examples, n_nodes = examples.agg(F.count("*"), F.count_distinct("node")).first()
+    spark = examples.sparkSession
+    users, n_nodes = concurrently(
+        spark,
+        lambda: KeyLoad.measure(examples, "cookie", schedule.max_block_examples // 4),
+        examples.select("node").distinct().count,
+    )
     smallest = max(_MIN_BLOCK_EXAMPLES, schedule.batch_size)
-    n_blocks = block_count(examples.sparkSession, n_examples, schedule.max_block_examples, smallest)
+    n_blocks = block_count(spark, users.total, schedule.max_block_examples, smallest)
     n_pools = max(1, min(n_blocks, math.ceil(n_nodes / schedule.max_pool_nodes)))
     trainer = _Trainer(objective, schedule, n_blocks, n_pools, n_nodes)
-    blocked = materialize(trainer.place(examples))
-    states = [trainer.first_state(blocked, start)]
+    blocks = materialize(trainer.pack(users.place(examples, "node", n_blocks)))
+    states = [trainer.first_state(blocks, start)]
     for number in range(1, schedule.epochs + 1):
-        states.append(materialize(trainer.run_epoch(number, blocked, states[-1])))
+        states.append(materialize(trainer.run_epoch(number, blocks, states[-1])))
     return Trajectory(states[1:])
 
 
@@ -110,18 +128,28 @@ class _Trainer:
     n_pools: int
     n_nodes: int
 
-    def place(self, examples: DataFrame) -> DataFrame:
-        values = [
-            (F.col(name) if name in examples.columns else F.lit(1)).cast("float").alias(name)
-            for name in ("weight", "target")
-        ]
-        divided, _ = with_pieces(examples, "cookie", self.schedule.max_block_examples // 4, self.n_blocks)
-        block = block_of("cookie", self.n_blocks, piece_of("node")).alias("block")
-        return divided.select(block, *PAIR, *values, piece_of("node").alias("piece"), "pieces")
-
-    def first_state(self, blocked: DataFrame, start: Embeddings) -> DataFrame:
+    def pack(self, placed: DataFrame) -> DataFrame:
+        """One row per block: its distinct ``cookies`` and ``nodes``, and its examples as places among them."""
+
+        def pack_block(examples: pa.Table) -> pa.Table:
+            examples, columns = sorted_by(examples, *PAIR, "target", "weight"), {}
+            for key in PAIR:
+                ids, places = numbered(examples[key])
+                columns |= {f"{key}s": ids, f"{key}_place": places.astype(np.int32)}
+            values = {name: np.asarray(examples[name]) for name in ("weight", "target", "piece", "pieces")}
+            return packed_block(examples["block"][0], **columns, **values)
+
+        types = dict(placed.dtypes)
+        values = [f"float({name if name in types else 1}) AS {name}" for name in ("weight", "target")]
+        ids = ", ".join(f"{key}s array<{types[key]}>, {key}_place array<int>" for key in PAIR)
+        schema = f"block int, {ids}, weight array<float>, target array<float>, piece array<int>, pieces array<int>"
+        examples = placed.selectExpr("block", *PAIR, *values, "piece", "pieces")
+        return by_block(examples, self.n_blocks).applyInArrow(pack_block, schema)
+
+    def first_state(self, blocks: DataFrame, start: Embeddings) -> DataFrame:
         def side(vectors: DataFrame, key: str) -> DataFrame:
-            routes = blocked.groupBy(key).agg(F.collect_set("block").alias("blocks"))
+            members = blocks.selectExpr("block", f"explode({key}s) AS {key}")
+            routes = members.groupBy(key).agg(F.collect_list("block").alias("blocks"))
             return routes.join(vectors.select(key, F.col("embedding").cast("array<float>")), key)
 
         sides = start.map(side)
@@ -132,72 +160,71 @@ class _Trainer:
         state = sides.users.unionByName(nodes, allowMissingColumns=True)
         return state.withColumn("squares", F.lit(self.schedule.damping).cast("float"))
 
-    def run_epoch(self, number: int, blocked: DataFrame, state: DataFrame) -> DataFrame:
-        types = dict(blocked.dtypes)
+    def run_epoch(self, number: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
+        types = dict(state.dtypes)
         shared = f"cookie {types['cookie']}, node {types['node']}, embedding array<float>, squares float, loss double"
-        copies = state.select(F.explode("blocks").alias("block"), *PAIR, "embedding", "squares")
+        copies = state.selectExpr("explode(blocks) AS block", *PAIR, "embedding", "squares")
         if self.objective.samples_unseen:
-            in_pool = F.isnotnull("node") & (self._pool() == F.col("block") % self.n_pools)
+            in_pool = F.isnotnull("node") & (self._pool() == F.expr(f"block % {self.n_pools}"))
             copies = copies.withColumn("lot", F.when(in_pool, lot("node")))
 
-        def train(vectors: pa.Table, examples: pa.Table) -> pa.Table:
-            return self._train_block(number, vectors, examples)
+        def train(vectors: pa.Table, block: pa.Table) -> pa.Table:
+            return self._train_block(number, vectors, block)
 
-        blocks = by_block(copies, self.n_blocks).cogroup(by_block(blocked.toDF(*blocked.columns), self.n_blocks))
-        trained = blocks.applyInArrow(train, f"{shared}, block int, visits float")
-        homed = trained.withColumn("home", block_of(F.struct(*PAIR), self.n_blocks))
+        paired = by_block(copies, self.n_blocks).cogroup(by_block(blocks.toDF(*blocks.columns), self.n_blocks))
+        trained = paired.applyInArrow(train, f"{shared}, block int, visits float")
+        homed = trained.withColumn("home", block_of(F.expr("struct(cookie, node)"), self.n_blocks))
         return by_block(homed, self.n_blocks, "home").applyInArrow(_average_copies, f"{shared}, blocks array<int>")
 
     def _pool(self) -> Column:
         return block_of("node", self.n_pools)
 
-    def _train_block(self, epoch: int, vectors: pa.Table, examples: pa.Table) -> pa.Table:
-        vectors, examples = _sorted(vectors, *PAIR), _sorted(examples, *PAIR, "target", "weight")
+    def _train_block(self, epoch: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
+        vectors = sorted_by(vectors, *PAIR)
         matrix, squares = to_matrix(vectors["embedding"], np.float32), np.asarray(vectors["squares"]).copy()
         visits, loss = np.zeros_like(squares), np.zeros(len(squares))
         rng = np.random.default_rng([self.schedule.seed, epoch, vectors["block"][0].as_py()])
-        for batch in self._batches(vectors, examples, rng):
+        for batch in self._batches(vectors, block, rng):
             batch_loss, touched, gradients = self.objective.gradient(matrix, batch, rng)
             rows, gradients = sum_rows(touched, gradients)
-            squares[rows] += np.square(gradients).mean(axis=1)
+            squares[rows] += row_dots(gradients, gradients) / matrix.shape[1]
             matrix[rows] -= self.schedule.learning_rate / np.sqrt(squares[rows, None]) * gradients
             visits[rows] += 1
             loss[0] += batch_loss
         changed = {"embedding": from_matrix(matrix), "squares": squares, "loss": loss, "visits": visits}
         return pa.table({name: vectors[name] for name in (*PAIR, "block")} | changed)
 
-    def _batches(self, vectors: pa.Table, examples: pa.Table, rng: np.random.Generator) -> Iterator[Batch]:
-        if not examples.num_rows:
+    def _batches(self, vectors: pa.Table, block: pa.Table, rng: np.random.Generator) -> Iterator[Batch]:
+        if not block.num_rows:
             return
-        users, nodes = (positions_in(examples[key], vectors[key]) for key in PAIR)
-        weights, targets, pieces = (np.asarray(examples[name]) for name in ("weight", "target", "pieces"))
+        users, nodes = (
+            positions_in(pc.list_flatten(block[f"{key}s"]), vectors[key])[list_values(block[f"{key}_place"])]
+            for key in PAIR
+        )
+        weights, targets, piece, pieces = (list_values(block[name]) for name in ("weight", "target", "piece", "pieces"))
         unseen = None
         if self.objective.samples_unseen:
             lots = np.asarray(vectors["lot"])
             pool = np.argsort(lots)[: np.count_nonzero(~np.isnan(lots))]
-            piece = np.asarray(examples["piece"])
             low, high = (np.searchsorted(lots[pool], edge / pieces) for edge in (piece, piece + 1))
             unseen = UnseenNodes(users, nodes, pool, low, high)
-        n_batches = math.ceil(examples.num_rows / self.schedule.batch_size)
-        for chosen in np.array_split(rng.permutation(examples.num_rows), n_batches):
+        for chosen in np.array_split(rng.permutation(len(users)), math.ceil(len(users) / self.schedule.batch_size)):
+            chosen.sort()
             yield Batch(chosen, users[chosen], nodes[chosen], weights[chosen], targets[chosen], unseen, self.n_nodes)
 
 
 def _average_copies(copies: pa.Table) -> pa.Table:
     """Merge the copies of each id, weighting each by the number of steps that it took."""
-    copies = _sorted(copies, *PAIR, "block")
+    copies = sorted_by(copies, *PAIR, "block")
     cookie, node = (positions_in(copies[key], pc.unique(copies[key])) for key in PAIR)
     _, owner, sizes = np.unique(cookie << 32 | node, return_inverse=True, return_counts=True)
     visits = np.asarray(copies["visits"]) + 1e-9
     share = visits / np.bincount(owner, weights=visits)[owner]
+    weighted = to_matrix(copies["embedding"], np.float32) * share.astype(np.float32)[:, None]
     merged = {
-        "embedding": from_matrix(sum_rows(owner, to_matrix(copies["embedding"]) * share[:, None])[1]),
+        "embedding": from_matrix(sum_rows(owner, weighted)[1]),
         "squares": np.bincount(owner, weights=np.asarray(copies["squares"]) * share).astype(np.float32),
         "loss": np.bincount(owner, weights=copies["loss"]),
         "blocks": to_lists(np.asarray(copies["block"]), sizes),
     }
     return pa.table({key: copies[key].take(starts_of(sizes)) for key in PAIR} | merged)
-
-
-def _sorted(table: pa.Table, *columns: str) -> pa.Table:
-    return table.sort_by([(column, "ascending") for column in columns])

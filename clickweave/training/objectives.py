@@ -9,8 +9,8 @@ from typing import ClassVar
 
 import numpy as np
 
-from clickweave.functions.arrays import ranks_within, unit_rows
-from clickweave.functions.losses import draw_offsets, offset_scores, row_dots, softmax_rows, softplus
+from clickweave.functions.arrays import ranks_within, row_dots, unit_rows
+from clickweave.functions.losses import rival_scores, softmax_rows, softplus
 
 Gradient = tuple[float, np.ndarray, np.ndarray]
 
@@ -108,16 +108,14 @@ class InBatchLogistic(Objective):
 
     def gradient(self, vectors, batch, rng):
         users, nodes = vectors[batch.users], vectors[batch.nodes]
-        offsets, stepped = draw_offsets(len(users), self.negatives, rng)
+        rivals, scores = rival_scores(users, nodes, self.negatives, rng)
         own_loss, own_slope = softplus(-row_dots(users, nodes))
-        other_loss, other_slope = softplus(offset_scores(users, nodes, offsets, stepped))
-        share = self.negative_weight / max(len(offsets), 1)
+        rival_loss, push = softplus(scores)
+        share = self.negative_weight / max(len(rivals) - 1, 1)
         pull = (batch.weights * own_slope)[:, None]
-        push = np.hstack([other_slope * ~stepped, other_slope * stepped])
-        others = np.concatenate([offsets, offsets + 1])
-        gradients = [share * (push @ nodes[others]) - pull * nodes, -pull * users, share * (push.T @ users)]
-        loss = (batch.weights @ own_loss + share * other_loss.sum()) / len(users)
-        return loss, np.concatenate([batch.users, batch.nodes, batch.nodes[others]]), np.vstack(gradients)
+        gradients = [share * (push @ nodes[rivals]) - pull * nodes, -pull * users, share * (push.T @ users)]
+        loss = (batch.weights @ own_loss + share * rival_loss.sum()) / len(users)
+        return loss, np.concatenate([batch.users, batch.nodes, batch.nodes[rivals]]), np.vstack(gradients)
 
 
 @dataclass(frozen=True)
@@ -132,13 +130,14 @@ class InBatchSoftmax(Objective):
         rows = np.concatenate([user_rows, node_rows])
         units, lengths = unit_rows(vectors[rows])
         users, nodes = np.split(units, [len(user_rows)])
-        logits = users / self.temperature @ nodes.T
-        log_totals, slope = softmax_rows(logits, np.bincount(node))
+        slope = users / self.temperature @ nodes.T
+        own_logits = slope[user, node]
+        log_totals = softmax_rows(slope, np.bincount(node))
         slope *= np.bincount(user)[:, None].astype(slope.dtype)
         np.subtract.at(slope, (user, node), 1)
         toward = np.vstack([slope @ nodes, slope.T @ users]) / self.temperature
         gradients = (toward - units * row_dots(units, toward)[:, None]) / lengths
-        return (log_totals[user] - logits[user, node]).mean(), rows, gradients
+        return (log_totals[user] - own_logits).mean(), rows, gradients
 
 
 @dataclass(frozen=True)
