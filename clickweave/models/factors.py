@@ -30,11 +30,14 @@ from clickweave.operators.popularity import keep_top_nodes, popular_nodes
 from clickweave.operators.retrieval import OVERFETCH, Search, nearest_nodes, recommend_with_padding
 from clickweave.operators.sampling import VALIDATION_USERS, validation_pairs
 from clickweave.session import concurrently
-from clickweave.sources.scratch import materialize
+from clickweave.sources.scratch import materialize, materialize_all
 from clickweave.training import objectives
 from clickweave.training.als import factorise
 from clickweave.training.descent import Schedule, Trajectory, descend
 
+# The model type of bare exported vectors.
+VECTORS = "vectors"
+
 
 @dataclass(frozen=True, kw_only=True)
 class VectorModel(Recommender):
@@ -54,7 +57,7 @@ class VectorModel(Recommender):
     search_recall: float = 1.0
 
     @classmethod
-    def of(cls, embeddings: Embeddings, model_type: str = "vectors", **options) -> "VectorModel":
+    def of(cls, embeddings: Embeddings, model_type: str = VECTORS, **options) -> "VectorModel":
         return cls(user_vectors=embeddings.users, node_vectors=embeddings.nodes, model_type=model_type, **options)
 
     @property
@@ -265,7 +268,8 @@ class HardNegativeTuning(GradientEstimator):
         start = start.usable(self.width)
         pairs = start.covering(pair_counts(events))
         pairs = materialize(keep_top_nodes(pairs, self.top_nodes, "n_events") if self.top_nodes else pairs)
-        start = start.restricted_to(pairs).map(lambda vectors, _: materialize(vectors))
+        start = start.restricted_to(pairs)
+        start = Embeddings(*materialize_all(start.users, start.nodes))
         mined = hard_negatives(pairs, start, self.negatives)
         trajectory = self._descend(materialize(labelled_union(pairs, mined, self.negative_weight, "n_events")), start)
         pool = popular_nodes(pairs, count="n_events")

@@ -22,7 +22,8 @@ def flag_contacts(clicks: DataFrame, event_codes: DataFrame, max_inline: int = M
         return clicks.join(event_codes, "event").select(*clicks.columns, "is_contact")
     event = F.col("event")
     is_contact_code = event.isin([code.event for code in codes if code.is_contact])
-    return clicks.where(event.isin([code.event for code in codes])).withColumn("is_contact", is_contact_code.cast("int"))
+    known = clicks.where(event.isin([code.event for code in codes]))
+    return known.withColumn("is_contact", is_contact_code.cast("int"))
 
 
 def identified(events: DataFrame) -> DataFrame:

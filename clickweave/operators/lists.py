@@ -1,6 +1,7 @@
 """Ranked lists: cutting them, cleaning delivered ones and padding short ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def for_each_run(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     return rows.select(F.explode(F.lit(sorted(runs)).cast("array<string>")).alias("run_name"), "*")
 
 
+def stack_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, with each table's name in a new first column."""
+    labelled = (table.select(F.lit(name).alias(column), "*") for name, table in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def same_list_for_all(users: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
     """Give every user the first ``n`` rows of one ``(rank, node, score)`` list."""
     entries = ranked.where(F.col("rank") <= n).agg(F.collect_list(F.struct("rank", "node", "score")))

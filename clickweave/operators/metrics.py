@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import PAIR
@@ -22,14 +22,14 @@ def recall_at_k(
     """
     sizes = truth.groupBy("cookie").agg(F.count("*").alias("n_truth"))
     credits = lookup_join(truth, sizes, "cookie").select(*PAIR, (1 / F.col("n_truth")).alias("credit"))
-    ranked = predictions.groupBy(*by, *PAIR).agg(F.min("rank").alias("rank"))
     cuts = []
     for k in ks:
         earned = F.when(F.col("rank") <= k, F.col("credit"))
         total = F.coalesce(F.sum(earned), F.lit(0.0))
         cuts.append(F.struct(F.lit(k).alias("k"), F.count(earned).alias("n_hits"), total.alias("earned")))
     return (
-        ranked.join(credits, PAIR, "left")
+        _by_truth_pair(predictions, credits, "credit", by)
+        .agg(F.min("rank").alias("rank"))
         .groupBy(*by)
         .agg(F.array(*cuts).alias("cuts"))
         .select(*by, F.inline("cuts"))
@@ -58,8 +58,7 @@ def bucket_recall(
     """Micro recall in each of the three buckets, for each group of ``by``; null where there is no truth."""
     classed = lookup_join(truth, buckets.select("node", "bucket"), "node")
     per_bucket = F.array(*(F.count_if(F.col("bucket") == name) for name in BUCKETS))
-    found = predictions.select(*by, *PAIR).distinct().join(classed, PAIR, "left")
-    counts = found.groupBy(*by).agg(per_bucket.alias("n_hits"))
+    counts = _by_truth_pair(predictions, classed, "bucket", by).count().groupBy(*by).agg(per_bucket.alias("n_hits"))
     return (
         counts.withColumns({"bucket": F.lit(list(BUCKETS)), "n_truth": classed.agg(per_bucket).scalar()})
         .select(*by, F.inline(F.arrays_zip("bucket", "n_truth", "n_hits")))
@@ -106,3 +105,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         negatives.alias("n_negative"),
         F.try_divide(own_wins, positives.cast("double") * negatives).alias("auc"),
     )
+
+
+def _by_truth_pair(predictions: DataFrame, truth: DataFrame, detail: str, by: Sequence[str]) -> GroupedData:
+    """Group predictions by the truth pair that they hit. All misses form one group, with a null ``detail``."""
+    hit = (F.when(F.isnotnull(detail), F.col(key)).alias(f"hit_{key}") for key in PAIR)
+    return predictions.join(truth, PAIR, "left").groupBy(*by, *hit, detail)

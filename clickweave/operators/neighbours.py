@@ -115,7 +115,7 @@ def _unit_entries(interactions: DataFrame, weighting: str) -> DataFrame:
 
 
 def _similarities(entries: DataFrame, partners: DataFrame, k: int, max_partners: int, tiling: Tiling) -> DataFrame:
-    """The best neighbours of the nodes in ``entries`` among ``partners``, of which no user has over ``max_partners``."""
+    """The best neighbours for ``entries`` among ``partners``, of which no user has more than ``max_partners``."""
     values = [name for name in ("value", "dense") if name in entries.columns]
     left = entries.selectExpr("node AS row", "cookie AS link", *values, f"least(degree, {max_partners}) AS width")
     right = partners.selectExpr("cookie AS link", "node AS column", *values)
@@ -136,7 +136,8 @@ def _similarities_with_giants(
 
     is_giant = F.col("cookie").isin(giants)
     of_giants = entries.where(is_giant)
-    profiles = materialize(of_giants.groupBy("node").agg(per_giant("value").alias("dense"), per_giant("weight").alias("mix")))
+    profile = per_giant("value").alias("dense"), per_giant("weight").alias("mix")
+    profiles = materialize(of_giants.groupBy("node").agg(*profile))
     ordinary = lookup_join(entries.where(~is_giant), profiles.drop("mix"), "node", "left")
     ordinary = materialize(ordinary.withColumn("dense", F.coalesce("dense", F.lit([0.0] * len(giants)))))
     contenders = materialize(_contenders(profiles, k))

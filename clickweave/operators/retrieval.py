@@ -120,8 +120,8 @@ class _Request:
             kept = kept[ranks_within(rows[kept]) <= self.n]
             rows, nodes, scores = rows[kept], nodes[kept], scores[kept]
         sizes = np.bincount(rows, minlength=users.num_rows)
-        lists = {"cookie": users["cookie"], "nodes": to_lists(shard.ids[nodes], sizes), "scores": to_lists(scores, sizes)}
-        return pa.record_batch(lists | ({"seen": users["seen"]} if self.fetch else {}))
+        lists = {"nodes": to_lists(shard.ids[nodes], sizes), "scores": to_lists(scores, sizes)}
+        return pa.record_batch({"cookie": users["cookie"]} | lists | ({"seen": users["seen"]} if self.fetch else {}))
 
     def schema(self, users: DataFrame) -> str:
         lists = f"cookie {dict(users.dtypes)['cookie']}, nodes array<bigint>, scores array<double>"

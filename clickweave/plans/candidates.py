@@ -1,20 +1,19 @@
-"""First-stage jobs: train and evaluate a model, serve saved models, and compare models."""
+"""First-stage jobs: train and evaluate a model, fit one for serving, and compare models."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickweave.models.base import Estimator, Recommender
 from clickweave.models.factors import Als, GradientEstimator, VectorModel
 from clickweave.models.popular import PopularByPlace
-from clickweave.models.presets import load_model, preset
+from clickweave.models.presets import preset
 from clickweave.operators.embeddings import WIDTH, Embeddings
 from clickweave.operators.events import with_places
-from clickweave.operators.interactions import pair_counts
-from clickweave.operators.lists import LIST_SIZE
+from clickweave.operators.interactions import seen_pairs
+from clickweave.operators.lists import LIST_SIZE, stack_labelled
 from clickweave.operators.metrics import bucket_recall, recall_at_k
 from clickweave.operators.popularity import popular_nodes, popularity_buckets
 from clickweave.operators.retrieval import METRICS
@@ -23,7 +22,7 @@ from clickweave.plans.runs import Evaluation, Run, measure_recall
 from clickweave.session import concurrently
 from clickweave.sources import versions
 from clickweave.sources.inputs import Inputs
-from clickweave.sources.scratch import materialize
+from clickweave.sources.scratch import materialize, materialize_all
 from clickweave.sources.vectors import export_embeddings, import_embeddings
 
 
@@ -101,15 +100,6 @@ def training_events(inputs: Inputs, estimator: Estimator, events: DataFrame) ->
     return events
 
 
-def serve_saved_models(
-    spark: SparkSession, model_paths: Mapping[str, str], users: DataFrame, n: int = LIST_SIZE
-) -> DataFrame:
-    """Restore each model from its type and path, and list its recommendations under that type."""
-    return _labelled(
-        "model", {name: load_model(spark, path, name).recommend(users, n) for name, path in model_paths.items()}
-    )
-
-
 def compare_models(
     spark: SparkSession,
     data_dir: str,
@@ -120,16 +110,14 @@ def compare_models(
     """Fit the models side by side on one split, and report their recall in one set of popularity buckets."""
     inputs = Inputs(spark, data_dir)
     split = inputs.split(holdout_days)
-    truth, buckets = concurrently(
-        spark, lambda: materialize(split.truth()), lambda: materialize(popularity_buckets(split.train))
-    )
+    truth, buckets = materialize_all(split.truth(), popularity_buckets(split.train))
 
     def evaluate(estimator: Estimator) -> DataFrame:
         model = estimator.fit(training_events(inputs, estimator, split.train))
         return materialize(bucket_recall(truth, model.recommend(truth, n), buckets))
 
     reports = concurrently(spark, *(partial(evaluate, estimator) for estimator in estimators.values()))
-    return _labelled("model", dict(zip(estimators, reports)))
+    return stack_labelled("model", dict(zip(estimators, reports)))
 
 
 def evaluate_vectors(
@@ -143,16 +131,14 @@ def evaluate_vectors(
     """The recall of an earlier run's vectors on today's split, under each metric, with no training."""
     embeddings = import_embeddings(spark, vectors_path, width)
     split = Inputs(spark, data_dir).split(holdout_days)
-    truth, pairs, pool = concurrently(
-        spark, *(partial(materialize, table) for table in (split.truth(), pair_counts(split.train), popular_nodes(split.train)))
-    )
+    truth, pairs, pool = materialize_all(split.truth(), seen_pairs(split.train), popular_nodes(split.train))
 
     def evaluate(metric: str) -> DataFrame:
         model = VectorModel.of(embeddings, width=width, seen=pairs, pool=pool, metric=metric)
         return materialize(recall_at_k(truth, model.recommend(truth, n), [n]).drop("k"))
 
     reports = concurrently(spark, *(partial(evaluate, metric) for metric in METRICS))
-    return _labelled("metric", dict(zip(METRICS, reports)))
+    return stack_labelled("metric", dict(zip(METRICS, reports)))
 
 
 def _starting_vectors(spark: SparkSession, estimator: Estimator, path: str | None) -> Embeddings | None:
@@ -161,7 +147,3 @@ def _starting_vectors(spark: SparkSession, estimator: Estimator, path: str | Non
     if not isinstance(estimator, GradientEstimator):
         raise ValueError(f"a {estimator.model_type!r} model cannot continue from saved vectors")
     return import_embeddings(spark, path, estimator.width)
-
-
-def _labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (table.select(F.lit(name).alias(column), "*") for name, table in tables.items()))

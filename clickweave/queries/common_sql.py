@@ -135,6 +135,27 @@ scored AS (
 )"""
 
 
+def popular_lists(name: str, events: str, requested: str) -> str:
+    """``name``: the 40 nodes with the most rows of ``events``, for each requested user."""
+    return f"""
+{name} AS (
+    WITH {pool(events, 40)}
+    SELECT cookie, rank, node, n_events::DOUBLE AS score FROM (SELECT DISTINCT cookie FROM {requested}), pool
+)"""
+
+
+def tfidf_lists(name: str, events: str, requested: str) -> str:
+    """``name``: neighbour scores padded by total weight, for each requested user who occurs in ``events``."""
+    known = f"SELECT DISTINCT cookie FROM {requested} SEMI JOIN pairs USING (cookie)"
+    return f"""
+{name} AS (
+    WITH {matrix(events)}, {neighbour_scores(requested)},
+    pool AS (SELECT node, row_number() OVER (ORDER BY sum(weight) DESC, node) AS rank FROM pairs GROUP BY node),
+    {padded("complete", known, "scored", "pairs")}
+    SELECT cookie, rank, node, score FROM complete
+)"""
+
+
 def node_features(events: str) -> str:
     """``categories``, ``node_counts``, ``shares``, ``node_table`` and ``user_shares`` from ``events``."""
     return f"""
@@ -149,7 +170,10 @@ node_counts AS (
 ),
 shares AS (
     SELECT *, n_contacts / nullif(sum(n_contacts) OVER (), 0) AS category_contact_share
-    FROM (SELECT category, sum(n_contacts)::BIGINT AS n_contacts FROM categories JOIN node_counts USING (node) GROUP BY ALL)
+    FROM (
+        SELECT category, sum(n_contacts)::BIGINT AS n_contacts
+        FROM categories JOIN node_counts USING (node) GROUP BY ALL
+    )
 ),
 node_table AS (
     SELECT node, category, node_view_contact_rate, category_contact_share

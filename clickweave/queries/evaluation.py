@@ -13,7 +13,7 @@ from clickweave.operators.popularity import popularity_buckets
 from clickweave.operators.sampling import validation_pairs
 from clickweave.queries import common_sql as sql
 from clickweave.sources.inputs import Inputs
-from clickweave.sources.scratch import materialize
+from clickweave.sources.scratch import materialize, materialize_all
 
 _RUNS = "(SELECT DISTINCT run_name FROM candidate_lists)"
 _BUCKET_NAMES = "(VALUES ('high'), ('medium'), ('low')) AS names(bucket)"
@@ -29,7 +29,8 @@ hits AS (
 def recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's macro recall at 40, and at 120, which is the ceiling for a reranker."""
     inputs = Inputs(spark, data_dir)
-    return metrics.recall_at_k(inputs.split().truth(), delivered_lists(inputs.candidates, 120), [40, 120], ["run_name"])
+    truth = materialize(inputs.split().truth())
+    return metrics.recall_at_k(truth, delivered_lists(inputs.candidates, 120), [40, 120], ["run_name"])
 
 
 RUN_RECALL_SQL = f"""WITH {sql.SPLIT},
@@ -60,7 +61,8 @@ def bucket_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's micro recall on popular, middling and rare nodes."""
     inputs = Inputs(spark, data_dir)
     split = inputs.split()
-    return metrics.bucket_recall(split.truth(), inputs.candidates, popularity_buckets(split.train), ["run_name"])
+    truth, buckets = materialize_all(split.truth(), popularity_buckets(split.train))
+    return metrics.bucket_recall(truth, inputs.candidates, buckets, ["run_name"])
 
 
 BUCKET_RECALL_SQL = f"""{_WITH_HITS}
@@ -86,7 +88,7 @@ GROUP BY bucket"""
 def sampled_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seen and random unseen pairs of 100 users, scored by the saved vectors, with their pooled ROC AUC."""
     inputs = Inputs(spark, data_dir)
-    pairs = materialize(seen_pairs(inputs.embeddings.covering(inputs.events)))
+    pairs = materialize(inputs.embeddings.covering(seen_pairs(inputs.events)))
     scored = materialize(score_pairs(validation_pairs(pairs), inputs.embeddings))
     return scored.withColumn("auc", metrics.roc_auc(scored).select("auc").scalar())
 
@@ -131,7 +133,7 @@ def softmax_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved vectors' implicit-feedback objective over all user-node combinations of the log."""
     inputs = Inputs(spark, data_dir)
-    matrix = materialize(training_matrix(inputs.embeddings.covering(inputs.events)))
+    matrix = materialize(inputs.embeddings.covering(training_matrix(inputs.events)))
     return losses.als_objective(matrix, inputs.embeddings)
 
 
@@ -157,4 +159,4 @@ SELECT * EXCLUDE (mass), (squared_error + penalty) / mass AS loss FROM totals"""
 
 
 def _examples(inputs: Inputs) -> DataFrame:
-    return materialize(training_examples(inputs.embeddings.covering(inputs.events)))
+    return materialize(inputs.embeddings.covering(training_examples(inputs.events)))

@@ -14,6 +14,11 @@ def sample_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_active_users(Inputs(spark, data_dir).split().train)
 
 
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 users of the log, each equally likely however active."""
+    return sampling.sample_users(Inputs(spark, data_dir).events)
+
+
 def validation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seen nodes of 100 random users, and equally many random unseen ones for each."""
     return sampling.validation_pairs(Inputs(spark, data_dir).events)

@@ -27,6 +27,14 @@ SELECT node, sum(weight) AS total_weight, row_number() OVER (ORDER BY sum(weight
 FROM pairs GROUP BY node"""
 
 
+def node_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's exact number of distinct users over the whole log."""
+    return popularity.node_reach(Inputs(spark, data_dir).events)
+
+
+NODE_REACH_SQL = f"WITH {sql.EVENTS} SELECT node, count(DISTINCT cookie) AS freq FROM log GROUP BY node"
+
+
 def popularity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training node's distinct users, and its class: high, medium or low."""
     return popularity.popularity_buckets(Inputs(spark, data_dir).split().train)

@@ -1,5 +1,7 @@
 """Checking, splitting and cleaning the event log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from clickweave.operators import events, interactions, popularity, split
 from clickweave.operators.indexing import IdIndex
 from clickweave.plans.preparation import prepare_split, profile_inputs
 from clickweave.queries import common_sql as sql
+from clickweave.session import concurrently
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize, scratch_folder
 from clickweave.sources.tables import CORE_TABLES, SCHEMAS
@@ -47,6 +50,14 @@ def week_index(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEK_INDEX_SQL = f"SELECT *, {sql.WEEK} AS week FROM clickstream"
 
 
+def attach_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with a known code, and whether it is a contact."""
+    return Inputs(spark, data_dir).flagged
+
+
+FLAGGED_EVENTS_SQL = f"WITH {sql.EVENTS} SELECT * FROM flagged"
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with a known code, flagged and labelled as train or as part of the last 14 days."""
     return split.with_split(Inputs(spark, data_dir).flagged)
@@ -56,6 +67,33 @@ TIME_SPLIT_SQL = f"""WITH {sql.SPLIT}
 SELECT *, CASE WHEN event_date <= (SELECT instant FROM cutoff) THEN 'train' ELSE 'holdout' END AS split FROM flagged"""
 
 
+def novel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-node pairs that first occur in the last 14 days: what users discovered."""
+    periods = Inputs(spark, data_dir).split()
+    return split.novel_pairs(periods.holdout, periods.train)
+
+
+NOVEL_PAIRS_SQL = f"WITH {sql.SPLIT} SELECT cookie, node FROM holdout EXCEPT SELECT cookie, node FROM train"
+
+
+def contact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversions: every event in which a user contacted a seller."""
+    return split.contact_events(Inputs(spark, data_dir).flagged)
+
+
+CONTACT_EVENTS_SQL = f"{FLAGGED_EVENTS_SQL} WHERE is_contact = 1"
+
+
+def warm_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the last 14 days whose user and node were both known before."""
+    periods = Inputs(spark, data_dir).split()
+    return split.warm_only(periods.holdout, periods.train)
+
+
+WARM_EVENTS_SQL = f"""WITH {sql.SPLIT}
+SELECT * FROM holdout WHERE cookie IN (SELECT cookie FROM train) AND node IN (SELECT node FROM train)"""
+
+
 def eval_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new contacts of known users with known nodes in the last 14 days."""
     return Inputs(spark, data_dir).split().truth()
@@ -98,7 +136,8 @@ def dedupe_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FIRST_OF_PAIR = """
-QUALIFY row_number() OVER (PARTITION BY cookie, node ORDER BY is_contact, event_date DESC, item NULLS LAST, event) = 1"""
+QUALIFY row_number() OVER (PARTITION BY cookie, node ORDER BY is_contact, event_date DESC, item NULLS LAST, event) = 1
+"""
 
 DEDUPE_PAIRS_SQL = f"WITH {sql.EVENTS} SELECT * FROM log {_FIRST_OF_PAIR}"
 
@@ -112,6 +151,18 @@ TOP_NODE_EVENTS_SQL = f"""WITH {sql.EVENTS}, {sql.pool("log", 40000)}
 SELECT log.*, rank AS node_rank FROM log JOIN pool USING (node)"""
 
 
+def event_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its weight, a contact counting ten times, and that weight doubled from week 4 on."""
+    inputs, weight = Inputs(spark, data_dir), interactions.event_weight()
+    weights = {"weight": weight, "weight_boosted": interactions.recency_boost(weight)}
+    return inputs.with_week(inputs.flagged).withColumns(weights)
+
+
+EVENT_WEIGHTS_SQL = f"""WITH {sql.EVENTS}
+SELECT *, (1 + 9 * is_contact)::DOUBLE AS weight, weight * if(week >= 4, 2, 1) AS weight_boosted
+FROM (SELECT *, {sql.WEEK} AS week FROM flagged)"""
+
+
 def interaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's summed, recency-boosted and strongest-event weight."""
     inputs = Inputs(spark, data_dir)
@@ -147,7 +198,7 @@ FROM kept SEMI JOIN pool USING (node)"""
 def id_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense numbers for users and nodes, as they come back from encoding all pairs and decoding them."""
     pairs = materialize(interactions.seen_pairs(Inputs(spark, data_dir).events))
-    users, nodes = (IdIndex.build(pairs, key) for key in PAIR)
+    users, nodes = concurrently(spark, *(partial(IdIndex.build, pairs, key) for key in PAIR))
     encoded = nodes.encode(users.encode(pairs)).select(users.column, nodes.column)
 
     def decoded(index: IdIndex) -> DataFrame:
@@ -162,7 +213,8 @@ def id_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ID_INDEX_SQL = f"""WITH {sql.EVENTS}
-SELECT side, id, row_number() OVER (PARTITION BY side ORDER BY id) - 1 AS idx, count(*) OVER (PARTITION BY side) AS n_ids
+SELECT side, id, row_number() OVER (PARTITION BY side ORDER BY id) - 1 AS idx,
+       count(*) OVER (PARTITION BY side) AS n_ids
 FROM (SELECT 'cookie' AS side, cookie AS id FROM log UNION SELECT 'node', node FROM log)"""
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.models.factors import VECTORS
 from clickweave.models.ranker import FeatureSource, Ranker
-from clickweave.plans.ranking import VECTORS, RankingSetup, build_ranking_dataset, stored_or_built, train_ranker
+from clickweave.plans.ranking import RankingSetup, build_ranking_dataset, stored_or_built, train_ranker
 from clickweave.queries import common_sql as sql
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import scratch_folder

@@ -6,6 +6,7 @@ from clickweave.operators import lists
 from clickweave.operators.interactions import seen_pairs
 from clickweave.operators.popularity import popular_nodes
 from clickweave.operators.retrieval import Search, nearest_nodes, recommend_with_padding
+from clickweave.operators.skew import lookup_join
 from clickweave.queries import common_sql as sql
 from clickweave.sources.inputs import Inputs
 
@@ -95,7 +96,7 @@ def _requested_vectors(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 
 def _requested_history(inputs: Inputs) -> DataFrame:
-    return seen_pairs(inputs.events.join(inputs.table("test_users"), "cookie", "left_semi"))
+    return lookup_join(seen_pairs(inputs.events), inputs.requested_users, "cookie", "left_semi")
 
 
 def _recommend(inputs: Inputs, search: Search) -> DataFrame:

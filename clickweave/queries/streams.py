@@ -2,25 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators.events import flag_contacts
 from clickweave.queries import common_sql as sql
 from clickweave.sources.scratch import scratch_folder
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
-from clickweave.streaming.source import read_click_stream
+from clickweave.streaming.source import read_event_stream
 
 
 def stream_flagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving events with a known code, flagged and appended to a table."""
-    return jobs.append_events(_events(spark, data_dir), scratch_folder(spark)).result()
-
-
-FLAGGED_EVENTS_SQL = f"WITH {sql.EVENTS} SELECT * FROM flagged"
+    return jobs.append_events(read_event_stream(spark, data_dir), scratch_folder(spark)).result()
 
 
 def stream_interaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted user-node matrix."""
-    return jobs.maintain_interactions(_events(spark, data_dir), scratch_folder(spark)).result()
+    return jobs.maintain_interactions(read_event_stream(spark, data_dir), scratch_folder(spark)).result()
 
 
 INTERACTION_TOTALS_SQL = f"""WITH {sql.EVENTS}
@@ -29,12 +25,12 @@ SELECT cookie, node, count(*) AS n_events, sum(1 + 9 * is_contact)::DOUBLE AS we
 
 def stream_popular_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 nodes with the most events."""
-    return jobs.maintain_popular_nodes(_events(spark, data_dir), scratch_folder(spark)).result()
+    return jobs.maintain_popular_nodes(read_event_stream(spark, data_dir), scratch_folder(spark)).result()
 
 
 def stream_seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user-node pair, written once when it first arrives."""
-    return jobs.append_new_pairs(_events(spark, data_dir), scratch_folder(spark)).result()
+    return jobs.append_new_pairs(read_event_stream(spark, data_dir), scratch_folder(spark)).result()
 
 
 SEEN_PAIRS_SQL = f"WITH {sql.EVENTS} SELECT DISTINCT cookie, node FROM log"
@@ -42,30 +38,26 @@ SEEN_PAIRS_SQL = f"WITH {sql.EVENTS} SELECT DISTINCT cookie, node FROM log"
 
 def stream_dedupe_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event per user-node pair, whatever the order of arrival."""
-    return jobs.maintain_deduped_pairs(_events(spark, data_dir), scratch_folder(spark)).result()
+    return jobs.maintain_deduped_pairs(read_event_stream(spark, data_dir), scratch_folder(spark)).result()
 
 
 def stream_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reranker's node features."""
-    catalogue = read_table(spark, data_dir, "cat_features")
-    return jobs.maintain_node_features(_events(spark, data_dir), catalogue, scratch_folder(spark)).result()
+    events, catalogue = read_event_stream(spark, data_dir), read_table(spark, data_dir, "cat_features")
+    return jobs.maintain_node_features(events, catalogue, scratch_folder(spark)).result()
 
 
 def stream_user_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's contact share per category."""
-    catalogue = read_table(spark, data_dir, "cat_features")
-    return jobs.maintain_user_category_share(_events(spark, data_dir), catalogue, scratch_folder(spark)).result()
+    events, catalogue = read_event_stream(spark, data_dir), read_table(spark, data_dir, "cat_features")
+    return jobs.maintain_user_category_share(events, catalogue, scratch_folder(spark)).result()
 
 
 def stream_candidate_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the delivered candidates, raised as views and contacts arrive."""
-    candidates = read_table(spark, data_dir, "candidate_lists")
-    return jobs.maintain_candidate_targets(_events(spark, data_dir), candidates, scratch_folder(spark)).result()
+    events, candidates = read_event_stream(spark, data_dir), read_table(spark, data_dir, "candidate_lists")
+    return jobs.maintain_candidate_targets(events, candidates, scratch_folder(spark)).result()
 
 
 CANDIDATE_TARGETS_SQL = f"""WITH {sql.EVENTS}
 {sql.labelled("(SELECT DISTINCT cookie, node FROM candidate_lists)", "log")}"""
-
-
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flag_contacts(read_click_stream(spark, data_dir), read_table(spark, data_dir, "event_codes"))

@@ -38,6 +38,12 @@ def complete_versions(spark: SparkSession, path: str) -> Iterator[tuple[int, str
             yield number, folder
 
 
+def numbered_version(spark: SparkSession, path: str, number: int) -> str | None:
+    """The folder of the finished version with that number, if any."""
+    markers = files.matching(spark, files.join_path(path, f"v{number:08d}-*", MARKER))
+    return max((marker.removesuffix(f"/{MARKER}") for marker in markers), default=None)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder that holds the finished contents of ``path``, if any.
 
@@ -64,6 +70,12 @@ def publish(frame: DataFrame, path: str, number: int | None = None) -> DataFrame
     return stored
 
 
+def publish_once(frame: DataFrame, path: str, number: int) -> None:
+    """``publish``, unless that version is already there."""
+    if numbered_version(frame.sparkSession, path, number) is None:
+        publish(frame, path, number)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(require_version(spark, path))
 

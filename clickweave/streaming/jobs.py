@@ -10,19 +10,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweave.functions.columns import PAIR
 from clickweave.operators import features
-from clickweave.operators.events import dedupe_pairs, identified
+from clickweave.operators.events import identified
 from clickweave.operators.interactions import CONTACT_WEIGHT, event_weight
 from clickweave.operators.popularity import POOL_SIZE, popular_nodes
 from clickweave.sources import versions
 from clickweave.sources.files import join_path
 from clickweave.sources.scratch import materialize
-from clickweave.streaming.tables import BatchTable
+from clickweave.streaming import tables
 
 
 @dataclass(frozen=True)
@@ -39,48 +39,60 @@ class RunningJob:
 
 
 def append_events(events: DataFrame, path: str, interval: str | None = None) -> RunningJob:
-    """Append the events to a Parquet table, exactly once."""
-    folder = join_path(path, "events")
-    query = _start(events.writeStream.format("parquet").option("path", folder), path, interval)
-    return RunningJob(query, lambda: events.sparkSession.read.schema(events.schema).parquet(folder))
+    """Append the events to the Parquet table at ``path``, exactly once."""
+    query = _start(events.writeStream.format("parquet").option("path", path), path, interval)
+    return RunningJob(query, lambda: events.sparkSession.read.schema(events.schema).parquet(path))
+
+
+def append_new_pairs(events: DataFrame, path: str, interval: str | None = None) -> RunningJob:
+    """Append each user-node pair once, with the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every event of a hot pair to one task. An aggregate combines them
+    first; a pair is new when the first and the last batch to touch it have the same timestamp. A batch's
+    timestamp is part of the checkpoint, so a replay finds the same pairs.
+    """
+    stamped = identified(events).withColumn("batch_time", F.current_timestamp())
+    pairs = stamped.groupBy(*PAIR).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    writer = pairs.where("is_new").select(*PAIR).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, batch_id: _publish_stateful(batch, path, batch_id))
+    return RunningJob(_start(writer, path, interval), partial(read_new_pairs, events.sparkSession, path))
+
+
+def read_new_pairs(spark: SparkSession, path: str, after_batch: int = -1) -> DataFrame:
+    """The pairs that ``append_new_pairs`` has written, optionally only those of later batches."""
+    batches = dict(versions.complete_versions(spark, path))
+    later = [folder for number, folder in batches.items() if number > after_batch]
+    return spark.read.parquet(*later) if later else versions.read_published(spark, path).limit(0)
 
 
 def maintain_interactions(
     events: DataFrame, path: str, interval: str | None = None, contact_weight: float = CONTACT_WEIGHT
 ) -> RunningJob:
     """Upsert each pair's ``n_events`` and summed ``weight``."""
-    rows = identified(events).select(
-        *PAIR, F.lit(1).cast("long").alias("n_events"), event_weight(contact_weight).alias("weight")
-    )
-    merge = partial(_sum_by, PAIR)
-    return _upsert(rows, merge, BatchTable(events.sparkSession, path, merge), interval)
+    table = tables.interaction_table(events.sparkSession, path)
+    rows = identified(events).select(*PAIR, F.expr("1L AS n_events"), event_weight(contact_weight).alias("weight"))
+    return _upsert(rows, table.merge, table, interval)
 
 
 def maintain_deduped_pairs(events: DataFrame, path: str, interval: str | None = None) -> RunningJob:
     """Upsert each pair's preferred event; a late one replaces the stored one only if it ranks before it."""
-    return _upsert(identified(events), dedupe_pairs, BatchTable(events.sparkSession, path, dedupe_pairs), interval)
+    table = tables.deduped_pair_table(events.sparkSession, path)
+    return _upsert(identified(events), table.merge, table, interval)
 
 
 def maintain_user_category_share(
     events: DataFrame, catalogue: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
     """Upsert each user's counts and contact share per category."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return features.with_user_share(_sum_by(["cookie", "category"], rows.drop("user_category_contact_share")))
-
     summarise = partial(features.user_category_share, catalogue=catalogue)
-    return _upsert(events, summarise, BatchTable(events.sparkSession, path, merge), interval)
+    return _upsert(events, summarise, tables.user_category_table(events.sparkSession, path), interval)
 
 
 def maintain_candidate_targets(
     events: DataFrame, candidates: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
     """Start every distinct candidate at ``target`` 0 and raise it as views and contacts arrive."""
-    table = BatchTable(
-        events.sparkSession, path, lambda rows: rows.groupBy(*PAIR).agg(F.max("target").alias("target"))
-    )
-    pairs = materialize(candidates.select(*PAIR).distinct())
+    table, pairs = tables.target_table(events.sparkSession, path), materialize(candidates.select(*PAIR).distinct())
     table.seed(pairs.withColumn("target", F.lit(0)))
     return _upsert(events, lambda batch: features.pair_targets(batch).join(pairs, PAIR, "left_semi"), table, interval)
 
@@ -89,64 +101,48 @@ def maintain_node_features(
     events: DataFrame, catalogue: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
     """Keep counts per node, and publish the whole feature table after each batch, as all shares move."""
-    spark, published = events.sparkSession, join_path(path, "features")
-    counts = BatchTable(spark, join_path(path, "counts"), partial(_sum_by, ["node"]))
+    counts = tables.node_count_table(events.sparkSession, join_path(path, "counts"))
     categories = materialize(features.node_category(catalogue))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts.add(features.node_counts(batch), batch_id)
-        versions.publish(features.node_features_from_counts(counts.read(), categories), published, batch_id)
+        counts.upsert(features.node_counts(batch), batch_id)
+        versions.publish_once(features.node_features_from_counts(counts.read(), categories), path, batch_id)
 
     query = _start(events.writeStream.foreachBatch(update), path, interval)
-    return RunningJob(query, partial(versions.read_published, spark, published))
+    return RunningJob(query, partial(versions.read_published, events.sparkSession, path))
 
 
-def maintain_popular_nodes(
-    events: DataFrame, path: str, interval: str | None = None, n: int = POOL_SIZE
-) -> RunningJob:
+def maintain_popular_nodes(events: DataFrame, path: str, interval: str | None = None, n: int = POOL_SIZE) -> RunningJob:
     """Publish the ``n`` nodes with the most events after each batch.
 
     Spark's state holds every node's count. Counts only grow, so the new leaders are among the previous
     leaders and the nodes that this batch touched.
     """
-    spark, published = events.sparkSession, join_path(path, "pool")
+    spark = events.sparkSession
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        earlier = (folder for number, folder in versions.complete_versions(spark, published) if number < batch_id)
-        if previous := next(earlier, None):
-            contenders = changed.unionByName(spark.read.parquet(previous).drop("rank"))
-            changed = contenders.groupBy("node").agg(F.max("n_events").alias("n_events"))
-        versions.publish(popular_nodes(changed, n, count="n_events"), published, batch_id)
+        if batch_id:
+            previous = spark.read.parquet(versions.numbered_version(spark, path, batch_id - 1)).drop("rank")
+            changed = changed.unionByName(previous).groupBy("node").agg(F.max("n_events").alias("n_events"))
+        _publish_stateful(popular_nodes(changed, n, count="n_events"), path, batch_id)
 
     counts = identified(events).groupBy("node").agg(F.count("*").alias("n_events"))
     query = _start(counts.writeStream.outputMode("update").foreachBatch(update), path, interval)
-    return RunningJob(query, partial(versions.read_published, spark, published))
-
+    return RunningJob(query, partial(versions.read_published, spark, path))
 
-def append_new_pairs(events: DataFrame, path: str, interval: str | None = None) -> RunningJob:
-    """Append each user-node pair once, with the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every event of a hot pair to one task. An aggregate combines them
-    first; a pair is new when the first and the last batch to touch it have the same timestamp.
-    """
-    table = BatchTable(events.sparkSession, path)
-    stamped = identified(events).withColumn("batch_time", F.current_timestamp())
-    pairs = stamped.groupBy(*PAIR).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    writer = pairs.where("is_new").select(*PAIR).writeStream.outputMode("update").foreachBatch(table.add)
-    return RunningJob(_start(writer, path, interval), table.read)
+def _publish_stateful(rows: DataFrame, path: str, batch_id: int) -> None:
+    # A replayed batch has to be computed again even if it was published, or Spark's state would miss it.
+    versions.publish(rows, path, batch_id)
 
 
 def _upsert(
-    events: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: BatchTable, interval: str | None
+    events: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: tables.KeyedTable, interval: str | None
 ) -> RunningJob:
-    writer = events.writeStream.foreachBatch(lambda batch, batch_id: table.add(summarise(batch), batch_id))
+    writer = events.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(summarise(batch), batch_id))
     return RunningJob(_start(writer, table.path, interval), table.read)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", join_path(path, "checkpoint")).start()
-
-
-def _sum_by(keys: list[str], rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+    return writer.option("checkpointLocation", join_path(path, "_checkpoint")).start()

@@ -4,8 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.operators.events import flag_contacts
 from clickweave.sources import files
-from clickweave.sources.tables import SCHEMAS, check_schema, conform, table_path
+from clickweave.sources.tables import SCHEMAS, check_schema, conform, read_table, table_path
+
+# A long backlog is worked off, and committed, in batches of at most this size.
+MAX_BATCH_BYTES = 100 * 2**30
 
 
 def read_click_stream(spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -13,10 +17,16 @@ def read_click_stream(spark: SparkSession, data_dir: str, max_files_per_batch: i
     path, declared = table_path(spark, data_dir, "clickstream"), SCHEMAS["clickstream"]
     stored = spark.read.parquet(path).schema if files.list_names(spark, path) else declared
     check_schema("clickstream", stored, declared)
-    reader = spark.readStream.schema(stored)
+    limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        limit = {"maxFilesPerTrigger": max_files_per_batch}
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return conform(reader.parquet(path), declared)
+    return conform(spark.readStream.schema(stored).options(**limit).parquet(path), declared)
+
+
+def read_event_stream(spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The streamed clicks that have a known code, with their ``is_contact``."""
+    clicks = read_click_stream(spark, data_dir, max_files_per_batch)
+    return flag_contacts(clicks, read_table(spark, data_dir, "event_codes"))

@@ -1,52 +1,98 @@
-"""Parquet tables that a stream updates batch by batch.
-
-A batch is published under its own number, so replaying it after a stop changes nothing. Writing one
-costs as much as the batch, not as the table.
-"""
+"""Keyed Parquet tables that a stream upserts into. Any job can open one by its path and read it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice, takewhile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweave.functions.columns import PAIR
+from clickweave.operators.events import dedupe_pairs
+from clickweave.operators.features import with_user_share
 from clickweave.sources import versions
-from clickweave.sources.files import join_path
 
 
 @dataclass(frozen=True)
-class BatchTable:
-    """The latest snapshot plus the batches since, which ``merge`` reduces to one row per key.
+class KeyedTable:
+    """A table with one row per key, stored as parts that ``merge`` combines when they are read.
+
+    Rewriting the table for every batch would cost as much as the table. Instead a batch is published as a
+    part under its own number, so replaying it changes nothing. Every tenth part takes in the nine before
+    it, every hundredth the 99 before it and so on, which keeps the parts to read few.
 
-    ``merge`` must accept its own output, as sums and maxima do. Every ``snapshot_every`` batches its
-    result is stored, which bounds what a reader has to merge. Without ``merge``, rows only accumulate.
+    ``merge`` reduces rows to one per key and must accept its own output, as sums and maxima do.
     """
 
     spark: SparkSession
     path: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 50
+    merge: Callable[[DataFrame], DataFrame]
+    fan_in: int = 10
 
     def seed(self, rows: DataFrame) -> None:
         """Set the rows that precede the first batch, unless that was done before."""
-        if not self._latest_snapshot():
-            versions.publish(rows, join_path(self.path, "snapshots"), 0)
+        versions.publish_once(rows, self.path, 0)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge in a batch that has one row per key. Batch ids count from 0 without gaps."""
         number = batch_id + 1
-        versions.publish(rows, join_path(self.path, "batches"), number)
-        if self.merge and number % self.snapshot_every == 0:
-            versions.publish(self.read(), join_path(self.path, "snapshots"), number)
+        if earlier := self._parts(number - 1, after=number - self._span(number)):
+            rows = self.merge(rows.unionByName(self.spark.read.schema(rows.schema).parquet(*earlier)))
+        versions.publish_once(rows, self.path, number)
 
     def read(self) -> DataFrame:
-        snapshot = self._latest_snapshot()
-        covered = snapshot[0][0] if snapshot else 0
-        batches = versions.complete_versions(self.spark, join_path(self.path, "batches"))
-        folders = [folder for _, folder in [*snapshot, *takewhile(lambda batch: batch[0] > covered, batches)]]
-        if not folders:
+        latest = next(versions.complete_versions(self.spark, self.path), None)
+        if latest is None:
             raise FileNotFoundError(f"no batch has been stored at {self.path}")
-        rows = self.spark.read.parquet(*folders)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+        seed = versions.numbered_version(self.spark, self.path, 0)
+        parts = self._parts(latest[0], after=0) + ([seed] if seed else [])
+        rows = self.spark.read.parquet(*parts)
+        return self.merge(rows) if len(parts) > 1 else rows
+
+    def _parts(self, last: int, after: int) -> list[str]:
+        """The folders that together hold the batches numbered above ``after`` and up to ``last``."""
+        folders = []
+        while last > after:
+            folder = versions.numbered_version(self.spark, self.path, last)
+            if folder is None:
+                raise FileNotFoundError(f"part {last} is missing from {self.path}")
+            folders.append(folder)
+            last -= self._span(last)
+        return folders
+
+    def _span(self, number: int) -> int:
+        """How many batches the part holds."""
+        return self.fan_in * self._span(number // self.fan_in) if number % self.fan_in == 0 else 1
+
+
+def interaction_table(spark: SparkSession, path: str) -> KeyedTable:
+    """``n_events`` and ``weight`` by user and node."""
+    return KeyedTable(spark, path, partial(_sum_by, PAIR))
+
+
+def deduped_pair_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The preferred event by user and node."""
+    return KeyedTable(spark, path, dedupe_pairs)
+
+
+def user_category_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Counts and contact share by user and category."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return with_user_share(_sum_by(["cookie", "category"], rows.drop("user_category_contact_share")))
+
+    return KeyedTable(spark, path, merge)
+
+
+def target_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The highest ``target`` so far by user and node."""
+    return KeyedTable(spark, path, lambda rows: rows.groupBy(*PAIR).agg(F.max("target").alias("target")))
+
+
+def node_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """``n_contacts`` and ``n_views`` by node."""
+    return KeyedTable(spark, path, partial(_sum_by, ["node"]))
+
 
-    def _latest_snapshot(self) -> list[tuple[int, str]]:
-        return list(islice(versions.complete_versions(self.spark, join_path(self.path, "snapshots")), 1))
+def _sum_by(keys: list[str], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
