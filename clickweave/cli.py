@@ -8,9 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from clickweave.functions.columns import WIDTH
 from clickweave.models.factors import VECTORS
 from clickweave.models.presets import PRESETS, preset
-from clickweave.operators.embeddings import WIDTH
 from clickweave.operators.lists import LIST_SIZE
 from clickweave.operators.sampling import RANKER_SAMPLE_EVENTS
 from clickweave.operators.split import HOLDOUT_DAYS

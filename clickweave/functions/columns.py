@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 PAIR = ["cookie", "node"]
 
+# The usual number of values in a vector.
+WIDTH = 64
+
 # Scores are compared at nine decimals, so the order of a floating-point sum cannot break a tie.
 SCORE_SCALE = 1e9
 
@@ -41,10 +44,16 @@ def is_usable_vector(vector: str | Column, width: int) -> Column:
     return complete & (F.size(vector) == width) & bounded
 
 
-def dot(left: str | Column, right: str | Column) -> Column:
-    """Inner product of two vectors, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str) -> Column:
+    """Inner product of two equally wide vector columns, in double precision.
+
+    Spark interprets lambdas but compiles plain arithmetic, so the usual width is written out, which is four
+    times as fast. Keeping the loop beside it also makes Spark split that sum into methods small enough for
+    the JVM to compile.
+    """
+    written_out = " + ".join(f"double({left}[{place}]) * double({right}[{place}])" for place in range(WIDTH))
+    loop = f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, product) -> total + product)"
+    return F.expr(f"if(size({left}) = {WIDTH}, {written_out}, {loop})")
 
 
 def norm(vector: str | Column) -> Column:
@@ -54,10 +63,9 @@ def norm(vector: str | Column) -> Column:
 
 def random_vector(seed: int, purpose: str, key: str | Column, width: int, scale: float) -> Column:
     """``width`` pseudo-random floats between ``-scale`` and ``scale``, fixed by the key."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda place: ((seeded_uniform(seed, purpose, key, place) * 2 - 1) * scale).cast("float"),
-    )
+    # The key enters as the array's elements. Spark's optimizer can lose track of a column that a lambda captures.
+    copies = F.array_repeat(seeded_hash(seed, purpose, key), width)
+    return F.transform(copies, lambda number, place: (F.xxhash64(number, place) * (scale / 2**63)).cast("float"))
 
 
 def _column(value: str | Column) -> Column:

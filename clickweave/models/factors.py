@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clickweave.functions.columns import PAIR
+from clickweave.functions.columns import PAIR, WIDTH
 from clickweave.models.base import Estimator, Recommender
 from clickweave.operators.batches import (
     BATCH_SIZE,
@@ -14,7 +14,7 @@ from clickweave.operators.batches import (
     hard_negatives,
     labelled_union,
 )
-from clickweave.operators.embeddings import WIDTH, Embeddings, random_start, warm_start
+from clickweave.operators.embeddings import Embeddings, random_start, warm_start
 from clickweave.operators.events import identified
 from clickweave.operators.interactions import (
     CONTACT_WEIGHT,

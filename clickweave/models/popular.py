@@ -9,8 +9,9 @@ from clickweave.functions.columns import PAIR
 from clickweave.models.base import Estimator, Recommender
 from clickweave.operators.events import identified
 from clickweave.operators.interactions import seen_pairs
-from clickweave.operators.lists import keep_best, keep_first, pad_lists, same_list_for_all
+from clickweave.operators.lists import keep_first, pad_lists, same_list_for_all
 from clickweave.operators.popularity import POOL_SIZE, popular_nodes
+from clickweave.operators.products import VETO, top_products
 from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import materialize
 
@@ -49,9 +50,16 @@ class PlaceModel(Recommender):
     pool: DataFrame
 
     def _recommend(self, users, n):
-        votes = lookup_join(self.user_places, users, "cookie", "left_semi").join(self.place_nodes, "place")
-        scored = votes.groupBy(*PAIR).agg(F.sum(F.col("visits") * F.col("share")).alias("score"))
-        return pad_lists(users, keep_best(scored.join(self.seen, PAIR, "left_anti"), n), self.pool, self.seen, n)
+        visits = lookup_join(self.user_places, users, "cookie", "left_semi")
+        seen = lookup_join(self.seen, users, "cookie", "left_semi")
+        # Each seen node acts as one more place, whose only entry vetoes that node before the cut.
+        own_place, width = "'node=' || node AS link", self.settings["place_size"]
+        votes = visits.selectExpr("cookie AS row", "place AS link", "double(visits) AS value", f"{width} AS width")
+        votes = votes.unionByName(seen.selectExpr("cookie AS row", own_place, "1D AS value", "1 AS width"))
+        vetoes = seen.select("node").distinct().selectExpr(own_place, "node AS column", f"{VETO} AS value")
+        shares = self.place_nodes.selectExpr("place AS link", "node AS column", "share AS value")
+        best = top_products(materialize(votes), shares.unionByName(vetoes), n, width)
+        return pad_lists(users, best.toDF("cookie", "rank", "node", "score"), self.pool, seen, n)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -68,17 +76,17 @@ class PopularByPlace(Estimator):
     model_type = "popular-by-place"
 
     def fit(self, events: DataFrame) -> PlaceModel:
-        events = identified(events)
-        location, category = (F.concat(F.lit(f"{name}="), name) for name in ("location", "category"))
-        places = F.array_compact(F.array(location, category, F.concat(location, F.lit("/"), category)))
-        visits = materialize(events.select(*PAIR, F.explode(places).alias("place")).distinct())
+        totals = materialize(identified(events).groupBy(*PAIR, "location", "category").count())
+        location, category = "'location=' || location", "'category=' || category"
+        place = f"explode(array({location}, {category}, {location} || '/' || {category})) AS place"
+        visits = materialize(totals.selectExpr(*PAIR, place).where("place IS NOT NULL").distinct())
         counts = visits.groupBy("place", "node").agg(F.count("*").alias("visits"))
-        totals = counts.groupBy("place").agg((F.sum("visits") + self.smoothing).alias("total"))
-        leaders = keep_first(counts, self.place_size, ["place"], [F.desc("visits"), "node"]).join(totals, "place")
+        sizes = counts.groupBy("place").agg((F.sum("visits") + self.smoothing).alias("size"))
+        leaders = keep_first(counts, self.place_size, ["place"], [F.desc("visits"), "node"]).join(sizes, "place")
         return PlaceModel(
             user_places=visits.groupBy("cookie", "place").agg(F.count("*").alias("visits")),
-            place_nodes=leaders.select("place", "node", (F.col("visits") / F.col("total")).alias("share")),
-            seen=seen_pairs(events),
-            pool=popular_nodes(events),
+            place_nodes=leaders.selectExpr("place", "node", "visits / size AS share"),
+            seen=seen_pairs(totals),
+            pool=popular_nodes(totals, count="count"),
             **self._identity(),
         )

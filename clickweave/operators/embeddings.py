@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import from_matrix, to_matrix
-from clickweave.functions.columns import PAIR, dot, is_usable_vector, norm, random_vector
+from clickweave.functions.columns import PAIR, WIDTH, dot, is_usable_vector, norm, random_vector
 from clickweave.operators.reduction import sum_summaries
 from clickweave.session import concurrently
 
-WIDTH = 64
-
 # Random starting vectors have about this length.
 _START_LENGTH = 0.1
 

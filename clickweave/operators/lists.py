@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import PAIR, comparable, without_nan
+from clickweave.operators.indexing import IdIndex
 from clickweave.operators.popularity import POOL_SIZE, rank_nodes
 from clickweave.operators.skew import bounded_join, expand_range
 
 LIST_SIZE = 40
-
-# Reports that repeat their rows for each run accept this many runs at a time.
-MAX_RUNS = 10_000
+MAX_INLINE_RUNS = 1_000
 
 
 def keep_first(rows: DataFrame, n: int, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -53,12 +52,14 @@ def delivered_lists(candidates: DataFrame, n: int, seen: DataFrame | None = None
     return keep_first(nodes, n, by, ["slot", "node"]).select(*by, "rank", "node", "score")
 
 
-def for_each_run(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Repeat ``rows`` under each ``run_name`` of ``candidates``."""
-    runs = [run.run_name for run in candidates.select("run_name").distinct().take(MAX_RUNS + 1)]
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs; report on them in parts")
-    return rows.select(F.explode(F.lit(sorted(runs)).cast("array<string>")).alias("run_name"), "*")
+def for_each_run(rows: DataFrame, candidates: DataFrame, max_inline: int = MAX_INLINE_RUNS) -> DataFrame:
+    """Repeat ``rows`` under each ``run_name`` of ``candidates``: from a literal if runs are few, else by number."""
+    runs = [run.run_name for run in candidates.select("run_name").distinct().take(max_inline + 1)]
+    if len(runs) <= max_inline:
+        return rows.select(F.explode(F.lit(sorted(runs)).cast("array<string>")).alias("run_name"), "*")
+    index = IdIndex.build(candidates, "run_name")
+    numbered = expand_range(rows, F.lit(0), F.lit(index.size() - 1), index.column)
+    return index.decode(numbered).select("run_name", *rows.columns)
 
 
 def stack_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import from_matrix, row_dots, sorted_by, to_matrix, unit_rows
-from clickweave.functions.columns import PAIR
+from clickweave.functions.columns import PAIR, WIDTH
 from clickweave.functions.losses import rival_scores, softmax_rows, softplus
 from clickweave.operators.batches import IN_BATCH_NEGATIVES, NEGATIVE_WEIGHT
-from clickweave.operators.embeddings import WIDTH, Embeddings, gram_matrix, score_pairs
+from clickweave.operators.embeddings import Embeddings, gram_matrix, score_pairs
 from clickweave.session import concurrently, task_count
 
 ALS_REGULARIZATION = 0.01

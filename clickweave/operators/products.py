@@ -33,6 +33,9 @@ from clickweave.operators.lists import keep_first
 from clickweave.operators.skew import KeyLoad, block_count, block_of, by_block
 from clickweave.sources.scratch import materialize
 
+# The SQL for a value that rules out every cell that it reaches.
+VETO = "double('NaN')"
+
 _CHUNK_PRODUCTS = 100_000
 _MIN_TILE_PRODUCTS = 250_000
 
@@ -50,8 +53,8 @@ def top_products(left: DataFrame, right: DataFrame, k: int, max_width: int, tili
 
     ``left`` is ``(row, link, value, width)`` and ``right`` is ``(link, column, value)``. ``width`` bounds the
     number of the link's entries in ``right``, and ``max_width`` bounds them all. Only cells that some link
-    reaches compete, and a NaN value vetoes the cells that it reaches. If both sides have a ``dense`` vector,
-    one per row and one per column, its inner product is added to each cell.
+    reaches compete, unless a ``VETO`` reaches them too. If both sides have a ``dense`` vector, one per row and
+    one per column, their inner product is added to each cell.
 
     The result is ``(row, rank, column, value)``, ordered at nine decimals with ties to the smaller column.
     ``left`` is read more than once.

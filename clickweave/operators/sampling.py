@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.columns import PAIR, seeded_hash
 from clickweave.operators.indexing import IdIndex
 from clickweave.operators.ordering import number_rows, preceding_total
-from clickweave.operators.skew import expand_range, lookup_join
+from clickweave.operators.skew import bounded_join, expand_range, lookup_join
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def sample_active_users(events: DataFrame, n: int = RANKER_SAMPLE_EVENTS, seed:
 
 def validation_pairs(events: DataFrame, n_users: int = VALIDATION_USERS, seed: int = 0) -> DataFrame:
     """For sampled users, every seen node (``label`` 1) and as many random unseen ones (``label`` 0)."""
-    chosen = events.join(sample_users(events, n_users, seed), "cookie", "left_semi")
+    chosen = bounded_join(events, sample_users(events, n_users, seed), n_users, "cookie", "left_semi")
     seen, nodes = concurrently(
         events.sparkSession,
         lambda: materialize(chosen.select(*PAIR).distinct()),

@@ -6,11 +6,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.functions.columns import WIDTH
 from clickweave.models.base import Estimator, Recommender
 from clickweave.models.factors import Als, GradientEstimator, VectorModel
 from clickweave.models.popular import PopularByPlace
 from clickweave.models.presets import preset
-from clickweave.operators.embeddings import WIDTH, Embeddings
+from clickweave.operators.embeddings import Embeddings
 from clickweave.operators.events import with_places
 from clickweave.operators.interactions import seen_pairs
 from clickweave.operators.lists import LIST_SIZE, stack_labelled

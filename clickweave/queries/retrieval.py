@@ -64,7 +64,7 @@ def popular_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's list for each requested user: its unseen delivered nodes, padded to 40 with popular ones."""
     inputs = Inputs(spark, data_dir)
     users, seen = inputs.requested_users, _requested_history(inputs)
-    listed = lists.delivered_lists(inputs.candidates.join(users, "cookie", "left_semi"), lists.LIST_SIZE, seen)
+    listed = lists.delivered_lists(lookup_join(inputs.candidates, users, "cookie", "left_semi"), lists.LIST_SIZE, seen)
     return lists.pad_lists(lists.for_each_run(users, inputs.candidates), listed, popular_nodes(inputs.events), seen)
 
 

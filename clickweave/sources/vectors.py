@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from clickweave.operators.embeddings import WIDTH, Embeddings
+from clickweave.functions.columns import WIDTH
+from clickweave.operators.embeddings import Embeddings
 from clickweave.session import concurrently
 from clickweave.sources import versions
 from clickweave.sources.files import join_path

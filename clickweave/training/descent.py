@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import (
     from_matrix,
+    list_sizes,
     list_values,
     numbered,
     packed_block,
@@ -41,13 +42,18 @@ from clickweave.training.objectives import Batch, Objective, UnseenNodes
 
 MAX_BLOCK_EXAMPLES = 500_000
 MAX_POOL_NODES = 65_536
+MAX_COPIES = 2_048
 
 _MIN_BLOCK_EXAMPLES = 10_000
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. ``damping`` is the accumulators' starting value."""
+    """How long and how fast to train. ``damping`` is the accumulators' starting value.
+
+    The maxima bound one task: its examples, the nodes that it draws negatives from, and the copies of one
+    vector that it averages.
+    """
 
     epochs: int
     batch_size: int
@@ -56,6 +62,7 @@ class Schedule:
     seed: int = 0
     max_block_examples: int = MAX_BLOCK_EXAMPLES
     max_pool_nodes: int = MAX_POOL_NODES
+    max_copies: int = MAX_COPIES
 
 
 @dataclass(frozen=True)
@@ -115,7 +122,7 @@ class _Trainer:
     """The two shuffles of an epoch.
 
     A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares``, the
-    ``blocks`` that need it, and a share of the last epoch's ``loss``.
+    ``blocks`` that need it, its ``visits`` in the last epoch and a share of that epoch's ``loss``.
 
     For objectives that sample unseen nodes, the nodes are hashed into ``n_pools`` pools and each block
     also receives one whole pool. A divided user draws only from the nodes that fall into the block's
@@ -161,20 +168,28 @@ class _Trainer:
         return state.withColumn("squares", F.lit(self.schedule.damping).cast("float"))
 
     def run_epoch(self, number: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        types = dict(state.dtypes)
-        shared = f"cookie {types['cookie']}, node {types['node']}, embedding array<float>, squares float, loss double"
         copies = state.selectExpr("explode(blocks) AS block", *PAIR, "embedding", "squares")
         if self.objective.samples_unseen:
-            in_pool = F.isnotnull("node") & (self._pool() == F.expr(f"block % {self.n_pools}"))
-            copies = copies.withColumn("lot", F.when(in_pool, lot("node")))
+            copies = copies.withColumn("lot", self._pool_lot())
 
         def train(vectors: pa.Table, block: pa.Table) -> pa.Table:
             return self._train_block(number, vectors, block)
 
+        ids = ", ".join(f"{key} {dict(state.dtypes)[key]}" for key in PAIR)
+        schema = f"{ids}, embedding array<float>, squares float, visits double, loss double, blocks array<int>"
         paired = by_block(copies, self.n_blocks).cogroup(by_block(blocks.toDF(*blocks.columns), self.n_blocks))
-        trained = paired.applyInArrow(train, f"{shared}, block int, visits float")
-        homed = trained.withColumn("home", block_of(F.expr("struct(cookie, node)"), self.n_blocks))
-        return by_block(homed, self.n_blocks, "home").applyInArrow(_average_copies, f"{shared}, blocks array<int>")
+        trained = paired.applyInArrow(train, schema)
+        if self.n_blocks > self.schedule.max_copies:
+            trained = self._average(trained, schema, salt=f"blocks[0] div {self.schedule.max_copies}")
+        return self._average(trained, schema)
+
+    def _average(self, copies: DataFrame, schema: str, salt: str = "0") -> DataFrame:
+        homed = copies.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
+        return by_block(homed, self.n_blocks, "home").applyInArrow(_average_copies, schema)
+
+    def _pool_lot(self) -> Column:
+        """The lot of a node that is in the receiving block's pool, else null."""
+        return F.when(F.isnotnull("node") & (self._pool() == F.expr(f"block % {self.n_pools}")), lot("node"))
 
     def _pool(self) -> Column:
         return block_of("node", self.n_pools)
@@ -182,7 +197,7 @@ class _Trainer:
     def _train_block(self, epoch: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
         vectors = sorted_by(vectors, *PAIR)
         matrix, squares = to_matrix(vectors["embedding"], np.float32), np.asarray(vectors["squares"]).copy()
-        visits, loss = np.zeros_like(squares), np.zeros(len(squares))
+        visits, loss = np.zeros((2, len(squares)))
         rng = np.random.default_rng([self.schedule.seed, epoch, vectors["block"][0].as_py()])
         for batch in self._batches(vectors, block, rng):
             batch_loss, touched, gradients = self.objective.gradient(matrix, batch, rng)
@@ -191,8 +206,11 @@ class _Trainer:
             matrix[rows] -= self.schedule.learning_rate / np.sqrt(squares[rows, None]) * gradients
             visits[rows] += 1
             loss[0] += batch_loss
-        changed = {"embedding": from_matrix(matrix), "squares": squares, "loss": loss, "visits": visits}
-        return pa.table({name: vectors[name] for name in (*PAIR, "block")} | changed)
+        if not np.isfinite(matrix).all():
+            raise FloatingPointError(f"vectors overflowed in epoch {epoch}; check the starting vectors and the rate")
+        blocks = from_matrix(np.asarray(vectors["block"])[:, None], np.int32)
+        changed = {"embedding": from_matrix(matrix), "squares": squares, "visits": visits, "loss": loss}
+        return pa.table({key: vectors[key] for key in PAIR} | changed | {"blocks": blocks})
 
     def _batches(self, vectors: pa.Table, block: pa.Table, rng: np.random.Generator) -> Iterator[Batch]:
         if not block.num_rows:
@@ -215,7 +233,7 @@ class _Trainer:
 
 def _average_copies(copies: pa.Table) -> pa.Table:
     """Merge the copies of each id, weighting each by the number of steps that it took."""
-    copies = sorted_by(copies, *PAIR, "block")
+    copies = sorted_by(copies.append_column("first", pc.list_element(copies["blocks"], 0)), *PAIR, "first")
     cookie, node = (positions_in(copies[key], pc.unique(copies[key])) for key in PAIR)
     _, owner, sizes = np.unique(cookie << 32 | node, return_inverse=True, return_counts=True)
     visits = np.asarray(copies["visits"]) + 1e-9
@@ -224,7 +242,8 @@ def _average_copies(copies: pa.Table) -> pa.Table:
     merged = {
         "embedding": from_matrix(sum_rows(owner, weighted)[1]),
         "squares": np.bincount(owner, weights=np.asarray(copies["squares"]) * share).astype(np.float32),
+        "visits": np.bincount(owner, weights=visits),
         "loss": np.bincount(owner, weights=copies["loss"]),
-        "blocks": to_lists(np.asarray(copies["block"]), sizes),
+        "blocks": to_lists(list_values(copies["blocks"]), np.bincount(owner, weights=list_sizes(copies["blocks"]))),
     }
     return pa.table({key: copies[key].take(starts_of(sizes)) for key in PAIR} | merged)

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from clickweave.operators.embeddings import random_start
 from clickweave.operators.interactions import seen_pairs
@@ -64,6 +65,22 @@ def test_divided_users_and_pools_train_reproducibly(spark, market):
     assert seen_beats_unseen(*both_sides(first.embeddings.stacked()), market.seen()) > 0.75
 
 
+def test_averaging_in_two_steps_gives_the_same_vectors(spark):
+    pairs = spark.range(600).selectExpr("id % 100 AS cookie", "id % 7 AS node")
+    direct, salted = (
+        descend(pairs, random_start(pairs, 4), objectives.Bpr(), schedule).embeddings.nodes
+        for schedule in (Schedule(2, 16, 0.1, max_block_examples=80, max_copies=copies) for copies in (100, 3))
+    )
+    np.testing.assert_allclose(*([vector for _, vector in rows_of(nodes)] for nodes in (direct, salted)), atol=1e-5)
+
+
+def test_overflowing_vectors_stop_the_training(spark):
+    pairs = spark.range(4).selectExpr("id AS cookie", "id AS node")
+    start = random_start(pairs).map(lambda side, key: side.selectExpr(key, "array(1e30, 1e30) AS embedding"))
+    with pytest.raises(PythonException, match="overflowed in epoch 1"):
+        descend(pairs, start, objectives.InBatchLogistic(), Schedule(1, 4, 0.1))
+
+
 def test_a_divided_user_who_has_seen_everything_adds_no_loss(spark):
     pairs = spark.range(200).selectExpr("1L AS cookie", "id AS node")
     start = random_start(pairs, 4)

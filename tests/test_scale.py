@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import features, skew
 from clickweave.operators.events import frequent_pairs
-from clickweave.operators.lists import top_n_per_user
+from clickweave.operators.lists import for_each_run, top_n_per_user
 from clickweave.operators.ordering import number_rows, preceding_total
 from clickweave.operators.reduction import sum_summaries
 from clickweave.sources.inputs import Inputs
@@ -46,6 +46,12 @@ def test_lists_are_cut_before_their_shuffle(skewed):
     assert "row_number(), 40, Partial" in final_plan(top_n_per_user(skewed))
 
 
+def test_rows_are_repeated_for_any_number_of_runs(spark):
+    rows, runs = spark.range(3), spark.range(20).selectExpr("'run ' || id % 5 AS run_name")
+    expected = [(f"run {run}", row) for run in range(5) for row in range(3)]
+    assert rows_of(for_each_run(rows, runs)) == rows_of(for_each_run(rows, runs, max_inline=2)) == expected
+
+
 def test_a_hot_key_is_spread_over_blocks(spark):
     pairs = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 2000) AS cookie", "id AS node")
     load = skew.KeyLoad.measure(pairs, "cookie", 500)
