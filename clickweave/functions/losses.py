@@ -25,15 +25,9 @@ def rival_scores(
     return rivals, scores
 
 
-def softmax_rows(logits: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """Turn each row into probabilities in place, and return its log-sum-exp.
-
-    Column j stands for ``copies[j]`` equal columns.
-    """
-    peak = logits.max(axis=1, keepdims=True)
-    logits -= peak
+def exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Replace each row by its exponentials relative to the row's maximum, and return the maxima."""
+    peaks = logits.max(axis=1)
+    logits -= peaks[:, None]
     np.exp(logits, out=logits)
-    logits *= copies.astype(logits.dtype)
-    totals = logits.sum(axis=1, keepdims=True)
-    logits /= totals
-    return (peak + np.log(totals)).ravel()
+    return peaks

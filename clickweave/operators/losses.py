@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import from_matrix, row_dots, sorted_by, to_matrix, unit_rows
 from clickweave.functions.columns import PAIR, WIDTH
-from clickweave.functions.losses import rival_scores, softmax_rows, softplus
+from clickweave.functions.losses import exponentiate, rival_scores, softplus
 from clickweave.operators.batches import IN_BATCH_NEGATIVES, NEGATIVE_WEIGHT
 from clickweave.operators.embeddings import Embeddings, gram_matrix, score_pairs
 from clickweave.session import concurrently, task_count
@@ -60,7 +60,8 @@ def softmax_loss(batched: DataFrame, embeddings: Embeddings, temperature: float
         nodes = unit_rows(to_matrix(batch["node_vector"].take(first_node)))[0]
         logits = users / temperature @ nodes.T
         own = logits[user, node]
-        loss = softmax_rows(logits, np.bincount(node))[user] - own
+        peaks = exponentiate(logits)
+        loss = peaks[user] - own + np.log(logits @ np.bincount(node))[user]
         return _report(batch, loss.mean(), logit=own, loss=loss)
 
     return _per_batch(batched, embeddings, measure, "logit double, loss double")

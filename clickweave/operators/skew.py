@@ -106,4 +106,5 @@ def block_of(key: str | Column, n_blocks: int) -> Column:
 
 def by_block(rows: DataFrame, n_blocks: int, block: str = "block") -> GroupedData:
     """Group by a block number, giving every block a task of its own."""
-    return rows.repartitionById(n_blocks, block).groupBy(block)
+    # Renaming gives the columns new identities, so that two views of one table can be cogrouped.
+    return rows.toDF(*rows.columns).repartitionById(n_blocks, block).groupBy(block)

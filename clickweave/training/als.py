@@ -185,7 +185,7 @@ class _HalfStep:
         id_type = blocks.schema["ids"].dataType.elementType.simpleString()
         sent = state.selectExpr("explode(blocks) AS block", "id", "embedding", "sums")
         return (
-            by_block(blocks.toDF(*blocks.columns), self.n_blocks)
+            by_block(blocks, self.n_blocks)
             .cogroup(by_block(sent, self.n_blocks))
             .applyInArrow(solve_block, f"id {id_type}, embedding array<float>, sums array<double>, blocks array<int>")
         )

@@ -2,7 +2,7 @@
 
 A Spark job per mini-batch would be far too slow, so this is local SGD. The examples are hashed into
 blocks by user and packed once. In an epoch each block receives a copy of the vectors that it needs and
-runs through its own reshuffled mini-batches; a second shuffle then averages the copies of each id. A user
+runs through its own reshuffled mini-batches; a second shuffle then merges the copies of each id. A user
 with too many examples for one block is divided among several. The state is checkpointed after every epoch.
 
 Steps follow Adagrad with one accumulator per vector, which adds one number to a row in the shuffle.
@@ -16,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import (
@@ -28,7 +28,6 @@ from clickweave.functions.arrays import (
     positions_in,
     row_dots,
     sorted_by,
-    starts_of,
     sum_rows,
     to_lists,
     to_matrix,
@@ -38,6 +37,7 @@ from clickweave.operators.embeddings import Embeddings
 from clickweave.operators.skew import KeyLoad, block_count, block_of, by_block, lot
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize
+from clickweave.training.merging import REPORT_COLUMNS, add_reports, apply_reports
 from clickweave.training.objectives import Batch, Objective, UnseenNodes
 
 MAX_BLOCK_EXAMPLES = 500_000
@@ -45,6 +45,7 @@ MAX_POOL_NODES = 65_536
 MAX_COPIES = 2_048
 
 _MIN_BLOCK_EXAMPLES = 10_000
+_STATE_COLUMNS = "squares double, loss double, blocks array<int>, embedding array<float>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Schedule:
     """How long and how fast to train. ``damping`` is the accumulators' starting value.
 
     The maxima bound one task: its examples, the nodes that it draws negatives from, and the copies of one
-    vector that it averages.
+    vector that it merges.
     """
 
     epochs: int
@@ -122,7 +123,8 @@ class _Trainer:
     """The two shuffles of an epoch.
 
     A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares``, the
-    ``blocks`` that need it, its ``visits`` in the last epoch and a share of that epoch's ``loss``.
+    ``blocks`` that need it, and a share of the last epoch's ``loss``. The first of those blocks is the
+    keeper, which passes the row on to the merge; the others report only how they moved the vector.
 
     For objectives that sample unseen nodes, the nodes are hashed into ``n_pools`` pools and each block
     also receives one whole pool. A divided user draws only from the nodes that fall into the block's
@@ -165,27 +167,32 @@ class _Trainer:
             pooled_in = F.sequence(self._pool(), F.lit(self.n_blocks - 1), F.lit(self.n_pools))
             nodes = nodes.withColumn("blocks", F.array_union("blocks", pooled_in))
         state = sides.users.unionByName(nodes, allowMissingColumns=True)
-        return state.withColumn("squares", F.lit(self.schedule.damping).cast("float"))
+        return state.withColumn("squares", F.lit(float(self.schedule.damping)))
 
     def run_epoch(self, number: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        copies = state.selectExpr("explode(blocks) AS block", *PAIR, "embedding", "squares")
+        copies = state.selectExpr("*", "posexplode(blocks) AS (turn, block)").selectExpr(
+            "block", *PAIR, "embedding", "squares", "if(turn = 0, blocks, array()) AS blocks"
+        )
         if self.objective.samples_unseen:
             copies = copies.withColumn("lot", self._pool_lot())
 
         def train(vectors: pa.Table, block: pa.Table) -> pa.Table:
             return self._train_block(number, vectors, block)
 
+        def merge(reports: pa.Table) -> pa.Table:
+            return apply_reports(add_reports(reports), self.schedule.learning_rate)
+
         ids = ", ".join(f"{key} {dict(state.dtypes)[key]}" for key in PAIR)
-        schema = f"{ids}, embedding array<float>, squares float, visits double, loss double, blocks array<int>"
-        paired = by_block(copies, self.n_blocks).cogroup(by_block(blocks.toDF(*blocks.columns), self.n_blocks))
-        trained = paired.applyInArrow(train, schema)
+        paired = by_block(copies, self.n_blocks).cogroup(by_block(blocks, self.n_blocks))
+        reports = paired.applyInArrow(train, f"{ids}, {REPORT_COLUMNS}")
         if self.n_blocks > self.schedule.max_copies:
-            trained = self._average(trained, schema, salt=f"blocks[0] div {self.schedule.max_copies}")
-        return self._average(trained, schema)
+            salted = self._by_id(reports, salt=f"source div {self.schedule.max_copies}")
+            reports = salted.applyInArrow(add_reports, f"{ids}, {REPORT_COLUMNS}")
+        return self._by_id(reports).applyInArrow(merge, f"{ids}, {_STATE_COLUMNS}")
 
-    def _average(self, copies: DataFrame, schema: str, salt: str = "0") -> DataFrame:
-        homed = copies.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
-        return by_block(homed, self.n_blocks, "home").applyInArrow(_average_copies, schema)
+    def _by_id(self, reports: DataFrame, salt: str = "0") -> GroupedData:
+        homed = reports.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
+        return by_block(homed, self.n_blocks, "home")
 
     def _pool_lot(self) -> Column:
         """The lot of a node that is in the receiving block's pool, else null."""
@@ -196,21 +203,31 @@ class _Trainer:
 
     def _train_block(self, epoch: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
         vectors = sorted_by(vectors, *PAIR)
-        matrix, squares = to_matrix(vectors["embedding"], np.float32), np.asarray(vectors["squares"]).copy()
-        visits, loss = np.zeros((2, len(squares)))
+        start, start_squares = to_matrix(vectors["embedding"], np.float32), np.asarray(vectors["squares"])
+        matrix, squares, loss = start.copy(), start_squares.copy(), np.zeros(len(start))
         rng = np.random.default_rng([self.schedule.seed, epoch, vectors["block"][0].as_py()])
         for batch in self._batches(vectors, block, rng):
             batch_loss, touched, gradients = self.objective.gradient(matrix, batch, rng)
             rows, gradients = sum_rows(touched, gradients)
             squares[rows] += row_dots(gradients, gradients) / matrix.shape[1]
-            matrix[rows] -= self.schedule.learning_rate / np.sqrt(squares[rows, None]) * gradients
-            visits[rows] += 1
+            matrix[rows] -= (self.schedule.learning_rate / np.sqrt(squares[rows, None])).astype(np.float32) * gradients
             loss[0] += batch_loss
-        if not np.isfinite(matrix).all():
+        if not (np.isfinite(matrix).all() and np.isfinite(squares).all()):
             raise FloatingPointError(f"vectors overflowed in epoch {epoch}; check the starting vectors and the rate")
-        blocks = from_matrix(np.asarray(vectors["block"])[:, None], np.int32)
-        changed = {"embedding": from_matrix(matrix), "squares": squares, "visits": visits, "loss": loss}
-        return pa.table({key: vectors[key] for key in PAIR} | changed | {"blocks": blocks})
+
+        is_keeper, has_moved = list_sizes(vectors["blocks"]) > 0, (matrix != start).any(axis=1)
+        weight = np.sqrt(squares) * has_moved
+        report = {
+            "source": vectors["block"],
+            "blocks": vectors["blocks"].cast(pa.list_(pa.int32())),
+            "embedding": to_lists(start[is_keeper].ravel(), is_keeper * start.shape[1]),
+            "weighted_move": from_matrix((matrix - start) * weight.astype(np.float32)[:, None]),
+            "weight": weight,
+            "squares": squares - start_squares * ~is_keeper,
+            "loss": loss,
+        }
+        reports = pa.table({key: vectors[key] for key in PAIR} | report)
+        return reports.filter(is_keeper | has_moved | (loss != 0))
 
     def _batches(self, vectors: pa.Table, block: pa.Table, rng: np.random.Generator) -> Iterator[Batch]:
         if not block.num_rows:
@@ -229,21 +246,3 @@ class _Trainer:
         for chosen in np.array_split(rng.permutation(len(users)), math.ceil(len(users) / self.schedule.batch_size)):
             chosen.sort()
             yield Batch(chosen, users[chosen], nodes[chosen], weights[chosen], targets[chosen], unseen, self.n_nodes)
-
-
-def _average_copies(copies: pa.Table) -> pa.Table:
-    """Merge the copies of each id, weighting each by the number of steps that it took."""
-    copies = sorted_by(copies.append_column("first", pc.list_element(copies["blocks"], 0)), *PAIR, "first")
-    cookie, node = (positions_in(copies[key], pc.unique(copies[key])) for key in PAIR)
-    _, owner, sizes = np.unique(cookie << 32 | node, return_inverse=True, return_counts=True)
-    visits = np.asarray(copies["visits"]) + 1e-9
-    share = visits / np.bincount(owner, weights=visits)[owner]
-    weighted = to_matrix(copies["embedding"], np.float32) * share.astype(np.float32)[:, None]
-    merged = {
-        "embedding": from_matrix(sum_rows(owner, weighted)[1]),
-        "squares": np.bincount(owner, weights=np.asarray(copies["squares"]) * share).astype(np.float32),
-        "visits": np.bincount(owner, weights=visits),
-        "loss": np.bincount(owner, weights=copies["loss"]),
-        "blocks": to_lists(list_values(copies["blocks"]), np.bincount(owner, weights=list_sizes(copies["blocks"]))),
-    }
-    return pa.table({key: copies[key].take(starts_of(sizes)) for key in PAIR} | merged)

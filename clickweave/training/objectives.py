@@ -9,8 +9,8 @@ from typing import ClassVar
 
 import numpy as np
 
-from clickweave.functions.arrays import ranks_within, row_dots, unit_rows
-from clickweave.functions.losses import rival_scores, softmax_rows, softplus
+from clickweave.functions.arrays import ranks_within, row_dots, sum_rows, unit_rows
+from clickweave.functions.losses import exponentiate, rival_scores, softplus
 
 Gradient = tuple[float, np.ndarray, np.ndarray]
 
@@ -130,14 +130,18 @@ class InBatchSoftmax(Objective):
         rows = np.concatenate([user_rows, node_rows])
         units, lengths = unit_rows(vectors[rows])
         users, nodes = np.split(units, [len(user_rows)])
-        slope = users / self.temperature @ nodes.T
-        own_logits = slope[user, node]
-        log_totals = softmax_rows(slope, np.bincount(node))
-        slope *= np.bincount(user)[:, None].astype(slope.dtype)
-        np.subtract.at(slope, (user, node), 1)
-        toward = np.vstack([slope @ nodes, slope.T @ users]) / self.temperature
+        odds = users / self.temperature @ nodes.T
+        own_logits = odds[user, node]
+        peaks = exponentiate(odds)
+        # Repeated users and nodes are scored once, and weighted by their number of examples.
+        user_copies, node_copies = (np.bincount(ids).astype(units.dtype)[:, None] for ids in (user, node))
+        totals = odds @ node_copies
+        scale = user_copies / totals
+        expected = np.vstack([scale * (odds @ (node_copies * nodes)), node_copies * (odds.T @ (scale * users))])
+        observed = np.vstack([sum_rows(user, nodes[node])[1], sum_rows(node, users[user])[1]])
+        toward = (expected - observed) / self.temperature
         gradients = (toward - units * row_dots(units, toward)[:, None]) / lengths
-        return (log_totals[user] - own_logits).mean(), rows, gradients
+        return (peaks[user] - own_logits + np.log(totals[user, 0])).mean(), rows, gradients
 
 
 @dataclass(frozen=True)

@@ -65,7 +65,16 @@ def test_divided_users_and_pools_train_reproducibly(spark, market):
     assert seen_beats_unseen(*both_sides(first.embeddings.stacked()), market.seen()) > 0.75
 
 
-def test_averaging_in_two_steps_gives_the_same_vectors(spark):
+def test_many_blocks_learn_nearly_as_much_as_one(spark, market):
+    pairs, quality = materialize(seen_pairs(Inputs(spark, market.path).events)), []
+    for block_size in (100_000, 300):
+        schedule = Schedule(3, 256, 0.04, damping=50_000.0, max_block_examples=block_size)
+        learned = descend(pairs, random_start(pairs, 16), objectives.InBatchSoftmax(0.2), schedule).embeddings
+        quality.append(seen_beats_unseen(*both_sides(learned.stacked()), market.seen()))
+    assert quality[1] > quality[0] - 0.05 > 0.75
+
+
+def test_merging_in_two_steps_gives_the_same_vectors(spark):
     pairs = spark.range(600).selectExpr("id % 100 AS cookie", "id % 7 AS node")
     direct, salted = (
         descend(pairs, random_start(pairs, 4), objectives.Bpr(), schedule).embeddings.nodes

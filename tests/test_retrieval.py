@@ -55,6 +55,12 @@ def test_sharded_search_with_padding(market, inputs, vectors):
     assert_same_rows(found.toArrow(), market.table(retrieval.PADDED_RECOMMENDATIONS_SQL))
 
 
+def test_sharded_search_of_two_sides_stored_in_one_table(spark):
+    table = spark.range(1, 7).selectExpr("id AS cookie", "id AS node", "array(float(id)) AS embedding")
+    found = nearest_nodes(table.where("cookie = 1"), table.where("node > 1"), 2, Search(max_shard_nodes=2))
+    assert rows_of(found) == [(1, 1, 6, 6.0), (1, 2, 5, 5.0)]
+
+
 def test_padding_makes_up_for_seen_nodes_among_the_fetched(market, inputs, vectors):
     rows = recommend_with_padding(*vectors, inputs.events, popular_nodes(inputs.events), overfetch=1).collect()
     seen, pool = market.seen(), market.commonest("log", 1_000)
