@@ -16,6 +16,7 @@ def to_matrix(vectors: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:
+    """One list for each row of the matrix."""
     n_rows, width = matrix.shape
     return to_lists(np.ascontiguousarray(matrix, dtype=dtype).ravel(), np.full(n_rows, width))
 
@@ -114,4 +115,5 @@ def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of corresponding rows."""
     return np.einsum("ij,ij->i", left, right)

@@ -222,6 +222,8 @@ class TwoTower(GradientEstimator):
 
 @dataclass(frozen=True, kw_only=True)
 class LogisticTwoTower(TwoTower):
+    """Pulls each example's vectors together, and pushes its user away from ``negatives`` nodes of the batch."""
+
     negatives: int = IN_BATCH_NEGATIVES
     negative_weight: float = NEGATIVE_WEIGHT
     model_type = "two-tower-bce"

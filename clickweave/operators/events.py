@@ -32,6 +32,7 @@ def identified(events: DataFrame) -> DataFrame:
 
 
 def is_contact() -> Column:
+    """Whether a flagged event is a contact."""
     return F.col("is_contact") != 0
 
 
@@ -41,10 +42,12 @@ def event_time() -> Column:
 
 
 def log_start(clicks: DataFrame) -> datetime | None:
+    """The time of the oldest event, if there is any."""
     return clicks.agg(F.min(event_time())).first()[0]
 
 
 def log_end(clicks: DataFrame) -> datetime | None:
+    """The time of the newest event, if there is any."""
     return clicks.agg(F.max(event_time())).first()[0]
 
 

@@ -63,11 +63,13 @@ def user_category_share(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def user_category_counts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Events and contacts per user and category of the event's item."""
     items = catalogue.where(F.isnotnull("category")).select("item", "category")
     return event_counts(events.where(F.isnotnull("cookie")).join(items, "item"), "cookie", "category")
 
 
 def with_user_share(counts: DataFrame) -> DataFrame:
+    """Add the contact share to the result of ``user_category_counts``."""
     return counts.withColumn("user_category_contact_share", F.col("n_contacts") / F.col("n_events"))
 
 

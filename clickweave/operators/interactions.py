@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.columns import PAIR
 from clickweave.operators.events import dedupe_pairs, identified, is_contact
 from clickweave.operators.popularity import keep_top_nodes
+from clickweave.operators.skew import expand_range
 
 CONTACT_WEIGHT = 10.0
 NEIGHBOUR_CONTACT_WEIGHT = 2.0
@@ -51,10 +52,12 @@ def event_counts(events: DataFrame, *keys: str) -> DataFrame:
 
 
 def pair_counts(events: DataFrame) -> DataFrame:
+    """``n_events`` and ``n_contacts`` per user-node pair."""
     return event_counts(identified(events), *PAIR)
 
 
 def seen_pairs(events: DataFrame) -> DataFrame:
+    """The distinct user-node pairs with an event of any kind."""
     return identified(events).select(*PAIR).distinct()
 
 
@@ -106,12 +109,13 @@ def training_examples(
     """Weighted examples for gradient training, on the nodes that lead before any deduplication.
 
     With ``dedupe`` a pair is one example, which weighs as a contact only if it has no other events.
+    Without, every event is one, and equal examples are numbered in a ``copy`` column.
     """
+    events = identified(events)
     if dedupe:
-        only_contacts = F.col("n_contacts") == F.col("n_events")
-        examples = pair_counts(events).withColumn("is_contact", only_contacts.cast("int"))
+        examples = pair_counts(events).selectExpr(*PAIR, "int(n_contacts = n_events) AS is_contact")
     else:
-        examples = identified(events)
+        examples = expand_range(events.groupBy(*PAIR, "is_contact").count(), F.lit(1), F.col("count"), "copy")
     if top_nodes:
-        examples = keep_top_nodes(examples, top_nodes, ranked_by=identified(events))
-    return examples.select(*PAIR, event_weight(contact_weight).alias("weight"))
+        examples = keep_top_nodes(examples, top_nodes, ranked_by=events)
+    return examples.select(*PAIR, event_weight(contact_weight).alias("weight"), *([] if dedupe else ["copy"]))

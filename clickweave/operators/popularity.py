@@ -46,6 +46,7 @@ def keep_top_nodes(
 
 
 def node_weights(interactions: DataFrame) -> DataFrame:
+    """``total_weight``, the summed weight of each node's interactions."""
     return interactions.groupBy("node").agg(F.sum("weight").alias("total_weight"))
 
 

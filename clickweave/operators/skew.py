@@ -72,7 +72,7 @@ class KeyLoad:
         hot = loads.where(is_hot).selectExpr(key, f"ceil(load / {max_per_piece}) AS pieces")
         return cls(key, total, n_keys, n_hot, hot)
 
-    def divide(self, rows: DataFrame, partner: str, max_pieces: int = 2**31 - 1) -> DataFrame:
+    def divide(self, rows: DataFrame, partner: str | Column, max_pieces: int = 2**31 - 1) -> DataFrame:
         """Add the number of ``pieces`` of each row's key, and the ``piece`` that its ``partner`` falls into."""
         if not self.n_hot:
             return rows.selectExpr("*", "1 AS pieces", "0 AS piece")
@@ -80,13 +80,13 @@ class KeyLoad:
         divided = bounded_join(rows, self.hot, self.n_hot, self.key, "left").withColumn("pieces", pieces)
         return divided.withColumn("piece", F.floor(lot(partner) * F.col("pieces")).cast("int"))
 
-    def place(self, rows: DataFrame, partner: str, n_blocks: int) -> DataFrame:
+    def place(self, rows: DataFrame, partner: str | Column, n_blocks: int) -> DataFrame:
         """``divide``, and add each row's ``block``. The pieces of a hot key take consecutive blocks."""
         block = (block_of(self.key, n_blocks) + F.col("piece")) % n_blocks
         return self.divide(rows, partner, n_blocks).withColumn("block", block)
 
 
-def lot(partner: str) -> Column:
+def lot(partner: str | Column) -> Column:
     """The number in [0, 1) by which a partner id chooses among the pieces of a hot key."""
     return seeded_uniform(0, "piece", partner)
 
@@ -101,6 +101,7 @@ def block_count(spark: SparkSession, work: int, max_per_block: int, min_per_bloc
 
 
 def block_of(key: str | Column, n_blocks: int) -> Column:
+    """The block, from 0, that a key hashes to."""
     return F.pmod(seeded_hash(0, "block", key), F.lit(n_blocks)).cast("int")
 
 

@@ -44,6 +44,7 @@ def time_split(flagged: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Split:
 
 
 def split_at(flagged: DataFrame, cutoff: datetime | None) -> Split:
+    """Split at a given instant, which itself belongs to training."""
     events = identified(flagged)
     return Split(events.where(_up_to(cutoff)), events.where(~_up_to(cutoff)), cutoff)
 
@@ -55,6 +56,7 @@ def with_split(flagged: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFram
 
 
 def contact_events(events: DataFrame) -> DataFrame:
+    """The flagged events that are contacts."""
     return events.where(is_contact())
 
 

@@ -75,4 +75,5 @@ class Evaluation:
 
 
 def measure_recall(truth: DataFrame, recommendations: DataFrame, k: int) -> float | None:
+    """Macro recall at ``k`` as a number; ``None`` without truth."""
     return recall_at_k(truth, recommendations, [k]).first().recall

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.models.factors import VECTORS
 from clickweave.models.ranker import FeatureSource, Ranker
-from clickweave.plans.ranking import RankingSetup, build_ranking_dataset, stored_or_built, train_ranker
+from clickweave.plans.ranking import RankingSetup, build_ranking_dataset, delivered_ranking_dataset, train_ranker
 from clickweave.queries import common_sql as sql
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import scratch_folder
@@ -32,10 +32,7 @@ late AS (SELECT * FROM train WHERE event_date > (SELECT instant - INTERVAL 14 DA
 
 def ranking_dataset_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct delivered candidates with features and labels, as read back from their stored copy."""
-    inputs = Inputs(spark, data_dir)
-    return stored_or_built(
-        spark, scratch_folder(spark), lambda: FeatureSource(inputs.flagged, inputs.catalogue).dataset(inputs.candidates)
-    )
+    return delivered_ranking_dataset(spark, data_dir, scratch_folder(spark))
 
 
 DELIVERED_DATASET_SQL = f"""WITH {sql.EVENTS},

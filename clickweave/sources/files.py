@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
+    """Join with slashes, which unlike ``pathlib`` keeps a scheme such as ``hdfs://`` intact."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 

@@ -41,6 +41,7 @@ class InputError(ValueError):
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder of ``data_dir`` that holds the table."""
     for file_name in (f"{name}.parquet", f"{name}.pq", name, *_OTHER_NAMES.get(name, ())):
         path = files.join_path(data_dir, file_name)
         if files.exists(spark, path):
@@ -69,6 +70,7 @@ def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> None:
+    """Raise an ``InputError`` that names the first missing or wrongly typed column."""
     found = {field.name.lower(): field.dataType for field in stored}
     for field in declared:
         if field.name not in found:

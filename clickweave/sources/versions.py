@@ -26,6 +26,7 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> st
 
 
 def mark_complete(spark: SparkSession, version: str) -> None:
+    """Make a fully written version visible to readers."""
     files.write_text(spark, files.join_path(version, MARKER), "")
 
 
@@ -56,6 +57,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def require_version(spark: SparkSession, path: str) -> str:
+    """``current_version``, which must exist."""
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"nothing finished is stored at {path}")
@@ -77,6 +79,7 @@ def publish_once(frame: DataFrame, path: str, number: int) -> None:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table."""
     return spark.read.parquet(require_version(spark, path))
 
 
@@ -88,6 +91,7 @@ def publish_json(spark: SparkSession, path: str, name: str, document: dict) -> N
 
 
 def read_json(spark: SparkSession, path: str, name: str) -> dict:
+    """The JSON file called ``name`` in the current version of ``path``."""
     return json.loads(files.read_text(spark, files.join_path(require_version(spark, path), name)))
 
 

@@ -39,7 +39,8 @@ from clickweave.operators.skew import KeyLoad, block_count, by_block
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize, materialize_all
 
-MAX_BLOCK_PAIRS = 500_000
+# Bounds a block's pairs times the width, and so the size of the vectors that one task receives.
+MAX_BLOCK_NUMBERS = 24_000_000
 
 _PARTNER = {"cookie": "node", "node": "cookie"}
 _MIN_BLOCK_PAIRS = 10_000
@@ -68,7 +69,7 @@ def factorise(
     iterations: int = 10,
     regularization: float = ALS_REGULARIZATION,
     seed: int = 0,
-    max_block_pairs: int = MAX_BLOCK_PAIRS,
+    max_block_pairs: int | None = None,
 ) -> Factorisation:
     """Factorise ``(cookie, node, weight)`` pairs, taking the weight as the confidence.
 
@@ -76,10 +77,10 @@ def factorise(
     """
     if iterations < 1 or regularization <= 0:
         raise ValueError("iterations and regularization must be positive")
-    spark = interactions.sparkSession
+    spark, max_block_pairs = interactions.sparkSession, max_block_pairs or MAX_BLOCK_NUMBERS // width
     users, nodes, confidence = concurrently(
         spark,
-        *(partial(KeyLoad.measure, interactions, key, max_block_pairs // 4) for key in PAIR),
+        *(partial(KeyLoad.measure, interactions, key, max_block_pairs // 3) for key in PAIR),
         lambda: interactions.agg(F.sum("weight")).first()[0],
     )
     n_blocks = block_count(spark, users.total, max_block_pairs, _MIN_BLOCK_PAIRS)
@@ -214,11 +215,11 @@ class _HalfStep:
         summaries = _sum_of_sums(received.filter(pc.is_null(received["id"])))
         gram, earlier = self._split(np.append(self.gram, np.zeros(self.iterations)) + summaries)
         received = received.filter(pc.is_valid(received["id"]))
-        in_order = positions_in(pc.list_flatten(block["partners"]), received["id"])
-        partners = to_matrix(received["embedding"].take(in_order)).reshape(-1, len(gram))
+        partners = list_values(received["embedding"]).reshape(-1, len(gram))
+        places = positions_in(pc.list_flatten(block["partners"]), received["id"])[list_values(block["places"])]
 
         ids, routes = (pc.list_flatten(block[name]).combine_chunks() for name in ("ids", "routes"))
-        degrees, places, confidences = (list_values(block[name]) for name in ("degrees", "places", "confidences"))
+        degrees, confidences = list_values(block["degrees"]), list_values(block["confidences"])
         n_whole, starts = np.count_nonzero(~list_values(block["divided"])), starts_of(degrees)
         vectors, error = _least_squares(self._base(gram), partners, places, confidences, degrees[:n_whole])
         yield _state_rows(ids[:n_whole], routes[:n_whole], vectors=vectors)

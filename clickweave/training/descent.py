@@ -97,6 +97,7 @@ class Trajectory:
 def descend(examples: DataFrame, start: Embeddings, objective: Objective, schedule: Schedule) -> Trajectory:
     """Train on ``(cookie, node)`` examples, with optional ``weight`` and ``target``.
 
+    Repeated pairs should be told apart by a ``copy`` number, which lets them go to different blocks.
     ``start`` must hold a vector for every id of the examples, which are read more than once.
     """
     if schedule.epochs < 1 or schedule.damping <= 0:
@@ -111,7 +112,8 @@ def descend(examples: DataFrame, start: Embeddings, objective: Objective, schedu
     n_blocks = block_count(spark, users.total, schedule.max_block_examples, smallest)
     n_pools = max(1, min(n_blocks, math.ceil(n_nodes / schedule.max_pool_nodes)))
     trainer = _Trainer(objective, schedule, n_blocks, n_pools, n_nodes)
-    blocks = materialize(trainer.pack(users.place(examples, "node", n_blocks)))
+    partner = F.struct("node", "copy") if "copy" in examples.columns and not objective.samples_unseen else "node"
+    blocks = materialize(trainer.pack(users.place(examples, partner, n_blocks)))
     states = [trainer.first_state(blocks, start)]
     for number in range(1, schedule.epochs + 1):
         states.append(materialize(trainer.run_epoch(number, blocks, states[-1])))
@@ -123,7 +125,7 @@ class _Trainer:
     """The two shuffles of an epoch.
 
     A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares``, the
-    ``blocks`` that need it, and a share of the last epoch's ``loss``. The first of those blocks is the
+    ``blocks`` that need it, and a share of the last epoch's ``loss``. One of those blocks is the
     keeper, which passes the row on to the merge; the others report only how they moved the vector.
 
     For objectives that sample unseen nodes, the nodes are hashed into ``n_pools`` pools and each block
@@ -158,7 +160,8 @@ class _Trainer:
     def first_state(self, blocks: DataFrame, start: Embeddings) -> DataFrame:
         def side(vectors: DataFrame, key: str) -> DataFrame:
             members = blocks.selectExpr("block", f"explode({key}s) AS {key}")
-            routes = members.groupBy(key).agg(F.collect_list("block").alias("blocks"))
+            # Sorting ensures that a recomputed task names the same keeper.
+            routes = members.groupBy(key).agg(F.sort_array(F.collect_list("block")).alias("blocks"))
             return routes.join(vectors.select(key, F.col("embedding").cast("array<float>")), key)
 
         sides = start.map(side)
@@ -170,8 +173,9 @@ class _Trainer:
         return state.withColumn("squares", F.lit(float(self.schedule.damping)))
 
     def run_epoch(self, number: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        copies = state.selectExpr("*", "posexplode(blocks) AS (turn, block)").selectExpr(
-            "block", *PAIR, "embedding", "squares", "if(turn = 0, blocks, array()) AS blocks"
+        keeper = "blocks[int(pmod(xxhash64(cookie, node), size(blocks)))]"
+        copies = state.selectExpr("*", "explode(blocks) AS block").selectExpr(
+            "block", *PAIR, "embedding", "squares", f"if(block = {keeper}, blocks, array()) AS blocks"
         )
         if self.objective.samples_unseen:
             copies = copies.withColumn("lot", self._pool_lot())

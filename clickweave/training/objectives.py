@@ -4,6 +4,7 @@
 them. Gradients are those of the summed loss, so they do not shrink as batches grow.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -55,11 +56,13 @@ class Batch:
     n_nodes: int = 0
 
 
-class Objective:
+class Objective(ABC):
+    """A loss. One that ``samples_unseen`` finds a source of negatives in ``Batch.unseen``."""
+
     samples_unseen: ClassVar[bool] = False
 
-    def gradient(self, vectors: np.ndarray, batch: Batch, rng: np.random.Generator) -> Gradient:
-        raise NotImplementedError
+    @abstractmethod
+    def gradient(self, vectors: np.ndarray, batch: Batch, rng: np.random.Generator) -> Gradient: ...
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from clickweave.operators.embeddings import random_start
-from clickweave.operators.interactions import seen_pairs
+from clickweave.operators.interactions import seen_pairs, training_examples
 from clickweave.queries import training
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
@@ -83,6 +83,13 @@ def test_merging_in_two_steps_gives_the_same_vectors(spark):
     np.testing.assert_allclose(*([vector for _, vector in rows_of(nodes)] for nodes in (direct, salted)), atol=1e-5)
 
 
+def test_the_copies_of_a_hot_pair_are_trained_in_many_blocks(spark):
+    log = spark.range(900).selectExpr(*(f"if(id < 300, 0, id) AS {key}" for key in ("cookie", "node")), "0 is_contact")
+    examples, schedule = training_examples(log, dedupe=False), Schedule(1, 32, 0.1, max_block_examples=120)
+    (state,) = descend(examples, random_start(examples, 4), objectives.InBatchLogistic(), schedule).states
+    assert state.where("cookie = 0").first().blocks == list(range(8))
+
+
 def test_overflowing_vectors_stop_the_training(spark):
     pairs = spark.range(4).selectExpr("id AS cookie", "id AS node")
     start = random_start(pairs).map(lambda side, key: side.selectExpr(key, "array(1e30, 1e30) AS embedding"))

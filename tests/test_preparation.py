@@ -53,7 +53,8 @@ def test_matrix_and_examples_prune_and_deduplicate_in_opposite_orders(spark):
     log = make_events(spark, *[(1, 10, 0, 0)] * 3, (1, 20, 1, 0), (2, 20, 0, 0))
     assert rows_of(interactions.training_matrix(log, dedupe=True, top_nodes=1)) == [(1, 20, 10), (2, 20, 1)]
     assert rows_of(interactions.training_examples(log, top_nodes=1)) == [(1, 10, 1)]
-    assert rows_of(interactions.training_examples(log, dedupe=False, top_nodes=1)) == [(1, 10, 1)] * 3
+    repeated = interactions.training_examples(log, dedupe=False, top_nodes=1)
+    assert rows_of(repeated) == [(1, 10, 1, copy) for copy in (1, 2, 3)]
 
 
 def test_recency_boost_starts_in_week_four_and_needs_weeks(spark):
