@@ -3,10 +3,11 @@
 import argparse
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.functions.columns import WIDTH
 from clickweave.models.factors import VECTORS
@@ -16,6 +17,7 @@ from clickweave.operators.sampling import RANKER_SAMPLE_EVENTS
 from clickweave.operators.split import HOLDOUT_DAYS
 from clickweave.plans import candidates, preparation, ranking, serving
 from clickweave.session import build_session
+from clickweave.sources import versions
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
 from clickweave.streaming.source import read_event_stream
@@ -116,6 +118,7 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
         ranker_path=args.ranker,
         n=args.list_size,
         vector_width=args.vector_width,
+        search_recall=args.search_recall,
     )
 
 
@@ -126,6 +129,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(*sources, args.output, args.interval).query.awaitTermination()
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the result of a ready-made analysis, and show its first rows."""
+    versions.publish(args.query(spark, args.data_dir), args.output).show()
+
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The function that ``MODULE.FUNCTION`` names in ``clickweave.queries``."""
+    try:
+        return pkgutil.resolve_name(f"clickweave.queries.{name}")
+    except (AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"there is no analysis called {name!r}") from None
+
+
 def _setup(args: argparse.Namespace) -> ranking.RankingSetup:
     return ranking.RankingSetup(
         leak_free=args.leak_free,
@@ -164,6 +180,8 @@ _OPTIONS = {
     "sample-events": {"type": int, "default": RANKER_SAMPLE_EVENTS, "help": "events drawn to pick users; 0 takes all"},
     "holdout-days": {"type": int, "default": HOLDOUT_DAYS},
     "list-size": {"type": int, "default": LIST_SIZE},
+    "search-recall": {"type": float, "default": 1.0, "help": "below 1, search vectors approximately"},
+    "query": {"required": True, "type": _query, "help": "such as preparation.truth_funnel"},
     "table": {"required": True, "choices": list(_STREAMS)},
     "interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
 }
@@ -190,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compare-models", _compare_models, "presets", *evaluation)
     add("build-ranking-dataset", _build_ranking_dataset, "output", *ranker_data)
     add("train-ranker", _train_ranker, "run-name", "output", "dataset", "set", *ranker_data)
-    add("recommend", _recommend, "output", "ranker", "list-size", *first_stage)
+    add("recommend", _recommend, "output", "ranker", "list-size", "search-recall", *first_stage)
     add("stream", _stream, "table", "output", "interval")
+    add("analyse", _analyse, "query", "output")
     return parser

@@ -74,12 +74,16 @@ def with_user_share(counts: DataFrame) -> DataFrame:
 
 
 def enrich_candidates(candidates: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add the context features to every candidate row, with 0 for whatever is undefined.
+    """Add the context features to every candidate row, with 0 for whatever is undefined."""
+    return attach_features(candidates, node_features(events, catalogue), user_category_share(events, catalogue))
+
+
+def attach_features(candidates: DataFrame, nodes: DataFrame, users: DataFrame) -> DataFrame:
+    """``enrich_candidates`` from the results of ``node_features`` and ``user_category_share``.
 
     Zeros are filled in last, so a node without a category never borrows the figures of category 0.
     """
-    nodes = node_features(events, catalogue).where(F.isnotnull("category"))
-    users = user_category_share(events, catalogue).drop("n_events", "n_contacts")
+    nodes, users = nodes.where(F.isnotnull("category")), users.drop("n_events", "n_contacts")
     enriched = lookup_join(lookup_join(candidates, nodes, "node", "left"), users, ["cookie", "category"], "left")
     return (
         enriched.withColumn("score", without_nan("score"))

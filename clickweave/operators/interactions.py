@@ -7,6 +7,7 @@ from clickweave.functions.columns import PAIR
 from clickweave.operators.events import dedupe_pairs, identified, is_contact
 from clickweave.operators.popularity import keep_top_nodes
 from clickweave.operators.skew import expand_range
+from clickweave.sources.scratch import materialize
 
 CONTACT_WEIGHT = 10.0
 NEIGHBOUR_CONTACT_WEIGHT = 2.0
@@ -94,8 +95,11 @@ def training_matrix(
     else:
         pairs = events.groupBy(*PAIR).agg(F.count("*").alias("n_events"), F.sum(weight).alias("weight"))
     pairs = pairs.where(F.col("n_events") >= min_pair_events)
-    if top_nodes:
+    if top_nodes and (dedupe or min_pair_events > 1):
+        pairs = materialize(pairs.select(*PAIR, "weight", "n_events"))
         pairs = keep_top_nodes(pairs, top_nodes, count=None if dedupe else "n_events")
+    elif top_nodes:
+        pairs = keep_top_nodes(pairs, top_nodes, ranked_by=events)
     return pairs.select(*PAIR, "weight")
 
 

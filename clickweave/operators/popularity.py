@@ -75,7 +75,7 @@ def approx_popularity_buckets(events: DataFrame, sketch_bits: int = 12) -> DataF
     """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("cookie", sketch_bits))
     reach = events.groupBy("node").agg(F.greatest(estimate, F.lit(1)).alias("freq"))
-    return _classify(reach, [F.percentile_approx("freq", q) for q in BUCKET_QUANTILES])
+    return _classify(reach, [F.percentile_approx("freq", q, accuracy=1_000) for q in BUCKET_QUANTILES])
 
 
 def _classify(reach: DataFrame, cuts: list[Column]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.models.factors import VECTORS
-from clickweave.models.ranker import FeatureSource, Ranker
+from clickweave.models.ranker import Ranker
 from clickweave.plans.ranking import RankingSetup, build_ranking_dataset, delivered_ranking_dataset, train_ranker
 from clickweave.queries import common_sql as sql
 from clickweave.sources.inputs import Inputs

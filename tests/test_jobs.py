@@ -1,5 +1,7 @@
 import json
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickweave.cli import main
@@ -10,6 +12,7 @@ from clickweave.queries import candidate_jobs, ranking, serving
 from clickweave.queries import common_sql as sql
 from clickweave.sources import versions
 from clickweave.sources.vectors import import_embeddings
+from tests.marketplace import CALL, END, VIEW
 from tests.support import assert_same_rows, best_nodes, grouped, ranked_lists, rows_of, vectors_of
 
 
@@ -113,6 +116,14 @@ def test_reranking_chooses_among_the_candidates_and_raises_recall(spark, market,
     assert before < rows[0].recall == pytest.approx(market.recall(lists))
 
 
+def test_the_holdout_cannot_change_a_leak_free_dataset(spark, market, tmp_path):
+    edited = shutil.copytree(market.path, tmp_path / "edited")
+    all_contacts = f"if(event_date > '{END}'::TIMESTAMP - INTERVAL 14 DAY AND event = {VIEW}, {CALL}, event) AS event"
+    pq.write_table(market.table(f"SELECT * REPLACE ({all_contacts}) FROM clickstream"), edited / "clickstream.parquet")
+    dataset = ranking.ranking_dataset_leak_free(spark, edited)
+    assert_same_rows(dataset.toArrow(), market.table(ranking.LEAK_FREE_DATASET_SQL))
+
+
 def test_two_stages_serve_the_requested_users(spark, market):
     rows = serving.two_stage_serving_job(spark, market.path).collect()
     candidates = unseen_by_saved_vectors(market, {user for (user,) in market.rows("FROM test_users")}, 120, "log")
@@ -144,3 +155,4 @@ def test_the_command_line_chains_the_jobs(spark, market, tmp_path, capsys):
     pool = rows_of(versions.read_published(spark, tmp_path / "pool"))
     assert [node for _, node, _ in pool] == market.commonest("log", 1_000)
     assert "clean_params" in run("profile", "")
+    assert "warm_cookie" in run("analyse", f"--query preparation.truth_funnel --output {tmp_path}/funnel")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from clickweave.models.ranker import FeatureSource, Ranker
+from clickweave.operators.lists import distinct_candidates
 from clickweave.queries import ranking
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
@@ -44,8 +45,8 @@ def test_an_interaction_of_features_is_learned_despite_an_overlong_list(spark):
 
 def test_bare_candidates_and_their_dataset_give_the_same_saved_ranker(spark, market, tmp_path):
     inputs, settings = Inputs(spark, market.path), Boosting(trees=1, depth=1)
-    source = FeatureSource(inputs.flagged, inputs.catalogue)
-    dataset = materialize(source.dataset(inputs.candidates))
+    source = FeatureSource.of(inputs.flagged, inputs.catalogue)
+    dataset = materialize(source.dataset(distinct_candidates(inputs.candidates)))
     Ranker.fit(inputs.candidates, source, settings).save(spark, tmp_path)
     rankers = Ranker.load(spark, tmp_path), Ranker.fit(dataset, settings=settings)
     restored, direct = (rows_of(ranker.rerank(dataset, 1_000), "cookie", "node", "rank") for ranker in rankers)
