@@ -34,7 +34,7 @@ from clickweave.functions.arrays import (
 )
 from clickweave.functions.columns import PAIR, dot
 from clickweave.operators.embeddings import Embeddings
-from clickweave.operators.skew import KeyLoad, block_count, block_of, by_block, lot
+from clickweave.operators.skew import KeyLoad, block_count, by_block, lot
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize
 from clickweave.training.merging import REPORT_COLUMNS, add_reports, apply_reports
@@ -125,12 +125,13 @@ class _Trainer:
     """The two shuffles of an epoch.
 
     A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares``, the
-    ``blocks`` that need it, and a share of the last epoch's ``loss``. One of those blocks is the
+    ``blocks`` with its examples, and a share of the last epoch's ``loss``. One of those blocks is the
     keeper, which passes the row on to the merge; the others report only how they moved the vector.
 
     For objectives that sample unseen nodes, the nodes are hashed into ``n_pools`` pools and each block
-    also receives one whole pool. A divided user draws only from the nodes that fall into the block's
-    piece, because only for those does the block know what the user has seen.
+    also receives one whole pool, to stand for the nodes that it lacks. Pools are drawn anew in every epoch,
+    or users would learn to dislike their block's pool. A divided user draws only from the nodes that fall
+    into the block's piece, because only for those does the block know what the user has seen.
     """
 
     objective: Objective
@@ -165,21 +166,10 @@ class _Trainer:
             return routes.join(vectors.select(key, F.col("embedding").cast("array<float>")), key)
 
         sides = start.map(side)
-        nodes = sides.nodes
-        if self.objective.samples_unseen:
-            pooled_in = F.sequence(self._pool(), F.lit(self.n_blocks - 1), F.lit(self.n_pools))
-            nodes = nodes.withColumn("blocks", F.array_union("blocks", pooled_in))
-        state = sides.users.unionByName(nodes, allowMissingColumns=True)
+        state = sides.users.unionByName(sides.nodes, allowMissingColumns=True)
         return state.withColumn("squares", F.lit(float(self.schedule.damping)))
 
     def run_epoch(self, number: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        keeper = "blocks[int(pmod(xxhash64(cookie, node), size(blocks)))]"
-        copies = state.selectExpr("*", "explode(blocks) AS block").selectExpr(
-            "block", *PAIR, "embedding", "squares", f"if(block = {keeper}, blocks, array()) AS blocks"
-        )
-        if self.objective.samples_unseen:
-            copies = copies.withColumn("lot", self._pool_lot())
-
         def train(vectors: pa.Table, block: pa.Table) -> pa.Table:
             return self._train_block(number, vectors, block)
 
@@ -187,7 +177,7 @@ class _Trainer:
             return apply_reports(add_reports(reports), self.schedule.learning_rate)
 
         ids = ", ".join(f"{key} {dict(state.dtypes)[key]}" for key in PAIR)
-        paired = by_block(copies, self.n_blocks).cogroup(by_block(blocks, self.n_blocks))
+        paired = by_block(self._copies(number, state), self.n_blocks).cogroup(by_block(blocks, self.n_blocks))
         reports = paired.applyInArrow(train, f"{ids}, {REPORT_COLUMNS}")
         if self.n_blocks > self.schedule.max_copies:
             salted = self._by_id(reports, salt=f"source div {self.schedule.max_copies}")
@@ -198,12 +188,16 @@ class _Trainer:
         homed = reports.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
         return by_block(homed, self.n_blocks, "home")
 
-    def _pool_lot(self) -> Column:
-        """The lot of a node that is in the receiving block's pool, else null."""
-        return F.when(F.isnotnull("node") & (self._pool() == F.expr(f"block % {self.n_pools}")), lot("node"))
-
-    def _pool(self) -> Column:
-        return block_of("node", self.n_pools)
+    def _copies(self, epoch: int, state: DataFrame) -> DataFrame:
+        """A row for each vector and block that needs it."""
+        keeper = "blocks[int(pmod(xxhash64(cookie, node), size(blocks)))]"
+        columns = ["block", *PAIR, "embedding", "squares", F.expr(f"if(block = {keeper}, blocks, array()) AS blocks")]
+        if not self.objective.samples_unseen:
+            return state.selectExpr("*", "explode(blocks) AS block").select(*columns)
+        pool = f"int(pmod(xxhash64(node, {epoch}), {self.n_pools}))"
+        receivers = f"array_union(blocks, sequence({pool}, {self.n_blocks - 1}, {self.n_pools}))"
+        copies = state.selectExpr("*", f"explode(if(node IS NULL, blocks, {receivers})) AS block")
+        return copies.select(*columns, F.when(F.isnotnull("node"), lot("node")).alias("lot"))
 
     def _train_block(self, epoch: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
         vectors = sorted_by(vectors, *PAIR)
@@ -244,9 +238,7 @@ class _Trainer:
         unseen = None
         if self.objective.samples_unseen:
             lots = np.asarray(vectors["lot"])
-            pool = np.argsort(lots)[: np.count_nonzero(~np.isnan(lots))]
-            low, high = (np.searchsorted(lots[pool], edge / pieces) for edge in (piece, piece + 1))
-            unseen = UnseenNodes(users, nodes, pool, low, high)
+            unseen = UnseenNodes(users, nodes, lots, piece / pieces, (piece + 1) / pieces, self.n_pools)
         for chosen in np.array_split(rng.permutation(len(users)), math.ceil(len(users) / self.schedule.batch_size)):
             chosen.sort()
             yield Batch(chosen, users[chosen], nodes[chosen], weights[chosen], targets[chosen], unseen, self.n_nodes)

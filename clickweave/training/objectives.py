@@ -17,30 +17,49 @@ Gradient = tuple[float, np.ndarray, np.ndarray]
 
 
 class UnseenNodes:
-    """Draws, for an example, a node of the block's pool that its user has not seen.
+    """Draws, for an example of a block, a node that its user has not seen.
 
-    ``pool`` lists vector rows, and each example may draw from its stretch ``low:high`` of the list.
-    Draws are uniform and need no retries: the r-th unseen place is r plus the seen places before it.
+    Nodes are vector rows. Residents occur in the block's examples. Guests are a sample of all other nodes
+    and count ``guest_weight`` times each, so every unseen node is equally likely. Each node has a number in
+    ``lots`` (NaN marks a user's row), and an example draws among the lots from its ``low`` to its ``high``.
+    Draws need no retries: the r-th unseen resident is at r plus the number of seen ones before it.
     """
 
-    def __init__(self, users: np.ndarray, nodes: np.ndarray, pool: np.ndarray, low: np.ndarray, high: np.ndarray):
-        place = np.full(max(nodes.max(), pool.max(initial=0)) + 1, -1)
-        place[pool] = np.arange(len(pool))
-        pooled = place[nodes] >= 0
-        self._origin = users * (len(pool) + 1)
-        seen = np.unique(self._origin[pooled] + place[nodes[pooled]])
-        owners = seen // (len(pool) + 1)
+    def __init__(
+        self,
+        users: np.ndarray,
+        nodes: np.ndarray,
+        lots: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        guest_weight: int = 1,
+    ):
+        by_lot = np.argsort(lots)[: np.count_nonzero(~np.isnan(lots))]
+        is_resident = np.isin(by_lot, nodes)
+        residents, guests = by_lot[is_resident], by_lot[~is_resident]
+        self._nodes, self._guest_weight = np.concatenate([residents, guests]), guest_weight
+
+        place = np.empty(len(lots), np.int64)
+        place[residents] = np.arange(len(residents))
+        self._origin = users * (len(residents) + 1)
+        seen = np.unique(self._origin + place[nodes])
+        owners = seen // (len(residents) + 1)
         self._gaps = seen - (ranks_within(owners) - 1)
-        self._first = np.searchsorted(owners, users)
-        self._pool, self._low = np.append(pool, 0), low
-        self._free = high - low - (np.searchsorted(owners, users, side="right") - self._first)
+        self._first_seen, seen_end = np.searchsorted(owners, [users, users + 1])
+
+        self._first_resident, residents_end = np.searchsorted(lots[residents], [low, high])
+        self._first_guest, guests_end = np.searchsorted(lots[guests], [low, high]) + len(residents)
+        self._n_residents = residents_end - self._first_resident - (seen_end - self._first_seen)
+        self._n_choices = self._n_residents + guest_weight * (guests_end - self._first_guest)
 
     def draw(self, examples: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """A vector row for each example, and whether there was anything to draw."""
-        free = self._free[examples]
-        nth = self._low[examples] + rng.integers(np.maximum(free, 1))
-        skipped = np.searchsorted(self._gaps, self._origin[examples] + nth, side="right") - self._first[examples]
-        return self._pool[nth + skipped], free > 0
+        n_choices = self._n_choices[examples]
+        choice = rng.integers(np.maximum(n_choices, 1))
+        nth, beyond = self._first_resident[examples] + choice, choice - self._n_residents[examples]
+        skipped = np.searchsorted(self._gaps, self._origin[examples] + nth, side="right") - self._first_seen[examples]
+        places = np.where(beyond < 0, nth + skipped, self._first_guest[examples] + beyond // self._guest_weight)
+        return self._nodes.take(places, mode="clip"), n_choices > 0
 
 
 @dataclass(frozen=True)

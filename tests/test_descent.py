@@ -22,15 +22,17 @@ OBJECTIVES = [
 ]
 
 
-def unseen_nodes(users: np.ndarray, nodes: np.ndarray, pool: np.ndarray) -> objectives.UnseenNodes:
-    return objectives.UnseenNodes(users, nodes, pool, np.zeros_like(users), np.full_like(users, len(pool)))
+def unseen_nodes(users: np.ndarray, nodes: np.ndarray, n_rows: int, guest_weight: int = 1) -> objectives.UnseenNodes:
+    """A sampler for a block whose first vector rows are its users."""
+    lots = np.where(np.arange(n_rows) > users.max(), np.random.default_rng(0).random(n_rows), np.nan)
+    return objectives.UnseenNodes(users, nodes, lots, np.zeros(len(users)), np.ones(len(users)), guest_weight)
 
 
 @pytest.mark.parametrize("objective", OBJECTIVES, ids=lambda objective: type(objective).__name__)
 def test_gradients_match_finite_differences(objective):
     users, nodes = np.array([0, 0, 1, 1, 2, 2, 2]), np.array([3, 4, 3, 5, 6, 3, 4])
     weights, targets = np.array([1, 10, 1, 1, 0.1, 1, 2]), np.array([1, 1, 0, 1, 0, 1, 0])
-    unseen = unseen_nodes(users, nodes, np.arange(3, 9))
+    unseen = unseen_nodes(users, nodes, 9)
     batch = objectives.Batch(np.arange(7), users, nodes, weights, targets, unseen, n_nodes=50)
     vectors = np.random.default_rng(0).normal(size=(9, 4))
 
@@ -46,11 +48,12 @@ def test_gradients_match_finite_differences(objective):
 
 
 def test_negatives_are_uniform_over_the_unseen_nodes():
-    users, nodes = np.array([0, 0, *[1] * 5]), np.array([3, 6, 2, 3, 4, 5, 6])
-    sampler, rng = unseen_nodes(users, nodes, np.array([6, 2, 5, 3, 4])), np.random.default_rng(0)
-    drawn, possible = sampler.draw(np.zeros(3_000, int), rng)
+    users, nodes, rng = np.array([0, 0, *[1] * 5]), np.array([3, 6, 2, 3, 4, 5, 6]), np.random.default_rng(0)
+    drawn, possible = unseen_nodes(users, nodes, 7).draw(np.zeros(3_000, int), rng)
     assert possible.all() and Counter(drawn.tolist()) == pytest.approx({2: 1_000, 4: 1_000, 5: 1_000}, abs=100)
-    assert not sampler.draw(np.array([2]), rng)[1].any()
+    assert not unseen_nodes(users, nodes, 7).draw(np.array([2]), rng)[1].any()
+    drawn, _ = unseen_nodes(users, nodes, 8, guest_weight=3).draw(np.zeros(6_000, int), rng)
+    assert Counter(drawn.tolist()) == pytest.approx({2: 1_000, 4: 1_000, 5: 1_000, 7: 3_000}, abs=100)
 
 
 def test_divided_users_and_pools_train_reproducibly(spark, market):
