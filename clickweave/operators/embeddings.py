@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.arrays import from_matrix, to_matrix
 from clickweave.functions.columns import PAIR, WIDTH, dot, is_usable_vector, norm, random_vector
 from clickweave.operators.reduction import sum_summaries
+from clickweave.operators.skew import spread
 from clickweave.session import concurrently
 
 # Random starting vectors have about this length.
@@ -88,9 +89,7 @@ def gram_matrix(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 def random_start(pairs: DataFrame, width: int = WIDTH, seed: int = 0) -> Embeddings:
     """Short random vectors for the users and nodes of ``pairs``."""
-    return Embeddings(
-        *(pairs.select(key).distinct().withColumn("embedding", _fresh_vector(key, width, seed)) for key in PAIR)
-    )
+    return Embeddings(*(_ids(pairs, key).withColumn("embedding", _fresh_vector(key, width, seed)) for key in PAIR))
 
 
 def cold_start(pairs: DataFrame, width: int = WIDTH, seed: int = 0) -> Embeddings:
@@ -110,20 +109,17 @@ def warm_start(pairs: DataFrame, saved: Embeddings, width: int = WIDTH, seed: in
     """
 
     def side(vectors: DataFrame, key: str) -> DataFrame:
-        return (
-            pairs.select(key)
-            .distinct()
-            .join(vectors, key, "left")
-            .select(
-                key,
-                F.when(F.isnull("embedding"), "new").otherwise("saved").alias("source"),
-                F.coalesce("embedding", _fresh_vector(key, width, seed)).alias("embedding"),
-            )
-        )
+        source = F.when(F.isnull("embedding"), "new").otherwise("saved").alias("source")
+        embedding = F.coalesce("embedding", _fresh_vector(key, width, seed)).alias("embedding")
+        return _ids(pairs, key).join(vectors, key, "left").select(key, source, embedding)
 
     return saved.usable(width).map(side)
 
 
+def _ids(pairs: DataFrame, key: str) -> DataFrame:
+    return spread(pairs.select(key).distinct(), key)
+
+
 def _fresh_vector(key: str, width: int, seed: int) -> Column:
     return random_vector(seed, key, key, width, _START_LENGTH * math.sqrt(3 / width))
 

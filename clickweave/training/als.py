@@ -35,16 +35,16 @@ from clickweave.functions.columns import PAIR, random_vector
 from clickweave.operators.embeddings import Embeddings, gram_matrix
 from clickweave.operators.losses import ALS_REGULARIZATION
 from clickweave.operators.reduction import sum_summaries
-from clickweave.operators.skew import KeyLoad, block_count, by_block
+from clickweave.operators.skew import KeyLoad, block_count, by_block, spread
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize, materialize_all
+from clickweave.training.least_squares import normal_equations, solve_ids
 
 # Bounds a block's pairs times the width, and so the size of the vectors that one task receives.
 MAX_BLOCK_NUMBERS = 24_000_000
 
 _PARTNER = {"cookie": "node", "node": "cookie"}
 _MIN_BLOCK_PAIRS = 10_000
-_NUMBERS_AT_ONCE = 200_000
 # Up to this many blocks send their Gram matrices to each other within the shuffle, which lets several
 # half-steps run between checkpoints. More blocks than that sum them in a tree after every half-step.
 _MAX_CHAINED_BLOCKS = 32
@@ -119,7 +119,7 @@ def _place(edges: DataFrame, load: KeyLoad, n_blocks: int) -> DataFrame:
 def _first_state(edges: DataFrame, width: int, seed: int) -> DataFrame:
     routes = edges.groupBy(F.col("node").alias("id")).agg(F.collect_set("cookie_block").alias("blocks"))
     embedding = random_vector(seed, "factors", "id", width, 1 / math.sqrt(width))
-    return routes.withColumns({"embedding": embedding, "sums": F.lit(None).cast("array<double>")})
+    return spread(routes, "id").withColumns({"embedding": embedding, "sums": F.lit(None).cast("array<double>")})
 
 
 def _pack(edges: DataFrame, key: str, n_blocks: int) -> DataFrame:
@@ -221,13 +221,13 @@ class _HalfStep:
         ids, routes = (pc.list_flatten(block[name]).combine_chunks() for name in ("ids", "routes"))
         degrees, confidences = list_values(block["degrees"]), list_values(block["confidences"])
         n_whole, starts = np.count_nonzero(~list_values(block["divided"])), starts_of(degrees)
-        vectors, error = _least_squares(self._base(gram), partners, places, confidences, degrees[:n_whole])
+        vectors, error = solve_ids(self._base(gram), partners, places, confidences, degrees[:n_whole])
         yield _state_rows(ids[:n_whole], routes[:n_whole], vectors=vectors)
         yield self._summary(ids.type, vectors, error, passed_on=earlier if is_first else 0)
         for piece in range(n_whole, len(ids)):
             span = slice(starts[piece], starts[piece] + degrees[piece])
-            y, c = partners[places[span]], confidences[span]
-            sums = np.concatenate([((y.T * (c - 1)) @ y).ravel(), c @ y, [c.sum()]])
+            matrix, target = normal_equations(partners, places[span], confidences[span])
+            sums = np.concatenate([matrix.ravel(), target, [confidences[span].sum()]])
             yield _state_rows(ids[piece : piece + 1], routes[piece : piece + 1], sums=sums[None])
 
     def _summary(
@@ -247,36 +247,6 @@ class _HalfStep:
         return gram + self.regularization * np.eye(len(gram))
 
 
-def _least_squares(
-    base: np.ndarray, partners: np.ndarray, partner: np.ndarray, confidence: np.ndarray, degrees: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Solve ``(base + Y'(C - I)Y) x = Y'c`` for each run of pairs, and sum the minima reached.
-
-    Whitening by ``base`` turns it into the identity. An id with fewer partners than dimensions, as most
-    are, then needs only a system the size of its history. Ids of like degree are solved together.
-    """
-    width = len(base)
-    whitening = np.linalg.inv(np.linalg.cholesky(base))
-    whitened, starts = partners @ whitening.T, starts_of(degrees)
-    solutions, error = np.empty((len(degrees), width)), 0.0
-    size_class = np.ceil(3 * np.log2(degrees))
-    for level in np.unique(size_class):
-        members = np.flatnonzero(size_class == level)
-        length = degrees[members].max()
-        for ids in np.array_split(members, min(len(members), len(members) * length * width // _NUMBERS_AT_ONCE + 1)):
-            filled = np.arange(length) < degrees[ids, None]
-            places = np.where(filled, starts[ids, None] + np.arange(length), 0)
-            y, c = whitened[partner[places]], (confidence[places] * filled)[..., None]
-            extra, target = c - filled[..., None], y.mT @ c
-            if length < width:
-                x = y.mT @ np.linalg.solve(np.eye(length) + extra * (y @ y.mT), c)
-            else:
-                x = np.linalg.solve(np.eye(width) + y.mT @ (extra * y), target)
-            solutions[ids] = x[..., 0]
-            error += c.sum() - (x * target).sum()
-    return solutions @ whitening, error
-
-
 def _state_rows(
     ids: pa.Array, blocks: pa.Array, vectors: np.ndarray | None = None, sums: np.ndarray | None = None
 ) -> pa.RecordBatch:
