@@ -11,6 +11,8 @@ from clickweave.sources.files import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -41,3 +43,18 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     spark = frames[0].sparkSession
     shared_folder(spark)
     return concurrently(spark, *(partial(materialize, frame) for frame in frames))
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, which is smaller than a checkpoint and can be read by column.
+
+    Once the table is written, the shuffle files that led to it are released.
+    """
+    spark = frame.sparkSession
+    folder, before = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(folder)
