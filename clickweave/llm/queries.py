@@ -23,7 +23,7 @@ WITH texts AS (
     VALUES ('mit', ['under', 'the', 'mit', 'license']), ('apache-2', ['apache', 'license', 'version', '2']),
            ('cc-by-nc', ['cc', 'by', 'nc'])
 ), places AS (
-    SELECT doc_id, label, unnest(list_filter(range(len(words)), p -> words[p + 1:p + len(phrase)] = phrase)) AS start
+    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda p: words[p + 1:p + len(phrase)] = phrase)) AS start
     FROM texts, phrases WHERE list_has_all(words, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base, min(start) AS first_word,
@@ -67,7 +67,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_SIGNALS_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), tokens AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
