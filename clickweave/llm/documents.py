@@ -12,6 +12,9 @@ from clickweave.sources.tables import read_table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BENCHMARK = "item_id long, text string"
 
+# The fields of ``document_key``. A join on them can reuse an aggregate's partitioning; one on the struct cannot.
+KEY_FIELDS = ["id", "digest"]
+
 WHITESPACE = r"[\x20\x09-\x0D]"
 
 
