@@ -6,7 +6,8 @@ from clickweave.operators.lists import distinct_candidates
 from clickweave.queries import ranking
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
-from clickweave.training.boosting import Boosting, list_derivatives
+from clickweave.training import boosting
+from clickweave.training.boosting import Boosting, boost, list_derivatives
 from tests.support import grouped, ranked_lists, rows_of
 
 
@@ -43,6 +44,42 @@ def test_an_interaction_of_features_is_learned_despite_an_overlong_list(spark):
     assert ordered_share(held_out, "incoming_score") < 0.55 and ordered_share(held_out, "score") > 0.95
 
 
+def random_lists(spark, n_rows: int, cookie: str, target: str, features: list[str]):
+    columns = [f"pmod(xxhash64(id, '{name}'), 1000) / 1000 AS {name}" for name in features]
+    rows = spark.range(n_rows, numPartitions=1).selectExpr(f"{cookie} AS cookie", "id AS node", *columns)
+    return materialize(rows.selectExpr("*", f"{target} AS target"))
+
+
+def assert_same_trees(left, right) -> None:
+    assert [tree.features for tree in left.trees] == [tree.features for tree in right.trees]
+    np.testing.assert_allclose(*([tree.leaves for tree in forest.trees] for forest in (left, right)), atol=1e-12)
+    assert all(any(tree.leaves) for tree in left.trees)
+
+
+def test_every_tree_has_fresh_gradients_whatever_is_checkpointed(spark, monkeypatch):
+    dataset, passes = random_lists(spark, 2_000, "id div 20", "int(a > 0.7)", ["score", "a"]), []
+    summed = boosting.sum_summaries
+    monkeypatch.setattr(boosting, "sum_summaries", lambda *arguments: passes.append(1) or summed(*arguments))
+    forest = boost(dataset, ["score", "a"], Boosting(depth=2))
+    assert len(passes) == len(forest.trees) == 50
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    assert boost(dataset, ["score", "a"], Boosting(trees=6, depth=2)).trees == forest.trees[:6]
+
+
+def test_a_list_in_pieces_has_the_gradients_of_the_whole_list(spark):
+    dataset = random_lists(spark, 50_000, "1", "if(node = 7, 10, 0)", ["score", "a"])
+    settings = (Boosting(trees=2, depth=2, max_list_rows=rows) for rows in (10_000, 50_000))
+    assert_same_trees(*(boost(dataset, ["score", "a"], each) for each in settings))
+
+
+def test_every_feature_competes_however_the_gradients_are_summed(spark):
+    features = list("abcdefghi")
+    dataset = random_lists(spark, 3_000, "id div 30", "int(i > 0.5) + int(h > 0.8)", features)
+    assert all({7, 8} <= set(tree.features) for tree in boost(dataset, features, Boosting(trees=2, depth=4)).trees)
+    settings = (Boosting(trees=2, depth=3, max_grid_cells=cells) for cells in (0, 512))
+    assert_same_trees(*(boost(dataset, features[-3:], each) for each in settings))
+
+
 def test_bare_candidates_and_their_dataset_give_the_same_saved_ranker(spark, market, tmp_path):
     inputs, settings = Inputs(spark, market.path), Boosting(trees=1, depth=1)
     source = FeatureSource.of(inputs.flagged, inputs.catalogue)
