@@ -1,11 +1,12 @@
-"""Mini-batch gradient training of user and node vectors, with no parameters held in one place.
+"""Synchronous data-parallel training of user and node vectors, with no parameters held in one place.
 
-A Spark job per mini-batch would be far too slow, so this is local SGD. The examples are hashed into
-blocks by user and packed once. In an epoch each block receives a copy of the vectors that it needs and
-runs through its own reshuffled mini-batches; a second shuffle then merges the copies of each id. A user
-with too many examples for one block is divided among several. The state is checkpointed after every epoch.
+The examples are hashed into blocks by user and packed once; a user with too many for one block is divided among
+several. Each epoch deals them anew into ``steps_per_epoch`` steps. In a step, every block receives the current
+vectors that it needs and sums the gradients of its mini-batches. A second shuffle adds those up per id and
+moves the vector. All gradients of a step are taken at the same vectors, so the number of blocks changes only the
+random draws, and it follows from the number of examples alone. The state is checkpointed after every step.
 
-Steps follow Adagrad with one accumulator per vector, which adds one number to a row in the shuffle.
+Steps follow Adagrad with one accumulator per vector.
 """
 
 import math
@@ -16,44 +17,44 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import (
     from_matrix,
-    list_sizes,
+    list_rows,
     list_values,
     numbered,
     packed_block,
     positions_in,
-    row_dots,
     sorted_by,
     sum_rows,
-    to_lists,
     to_matrix,
 )
 from clickweave.functions.columns import PAIR, dot
 from clickweave.operators.embeddings import Embeddings
-from clickweave.operators.skew import KeyLoad, block_count, by_block, lot
+from clickweave.operators.skew import KeyLoad, by_block, spread
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize
+from clickweave.sources.tables import conform
 from clickweave.training.merging import REPORT_COLUMNS, add_reports, apply_reports
 from clickweave.training.objectives import Batch, Objective, UnseenNodes
 
 MAX_BLOCK_EXAMPLES = 500_000
-MAX_POOL_NODES = 65_536
+POOL_NODES = 65_536
 MAX_COPIES = 2_048
 
-_MIN_BLOCK_EXAMPLES = 10_000
-_STATE_COLUMNS = "squares double, loss double, blocks array<int>, embedding array<float>"
+# Small data is still cut into up to this many blocks, as long as each gets this many examples.
+_FEW_BLOCKS = 8
+_MIN_BLOCK_EXAMPLES = 32_768
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How long and how fast to train. ``damping`` is the accumulators' starting value.
 
-    The maxima bound one task: its examples, the nodes that it draws negatives from, and the copies of one
-    vector that it merges.
+    The last three bound one task: its examples, the nodes that it is dealt as negatives, and the copies of one
+    vector that it sends out or adds up.
     """
 
     epochs: int
@@ -61,83 +62,89 @@ class Schedule:
     learning_rate: float
     damping: float = 1e-8
     seed: int = 0
+    steps_per_epoch: int = 2
     max_block_examples: int = MAX_BLOCK_EXAMPLES
-    max_pool_nodes: int = MAX_POOL_NODES
+    pool_nodes: int = POOL_NODES
     max_copies: int = MAX_COPIES
 
 
 @dataclass(frozen=True)
 class Trajectory:
-    """The checkpointed state after each epoch. Epochs are numbered from 1."""
+    """The sum of each epoch's batch losses, and the kept states by the number of their epoch, from 1."""
 
-    states: list[DataFrame]
+    losses: list[float]
+    states: dict[int, DataFrame]
 
     @property
     def embeddings(self) -> Embeddings:
         """The vectors after the last epoch."""
-        return Embeddings(*(self.states[-1].where(F.isnotnull(key)).select(key, "embedding") for key in PAIR))
-
-    def losses(self) -> DataFrame:
-        """The sum of each epoch's batch losses, as ``(epoch, loss)``."""
-        return self._all_epochs().groupBy("epoch").agg(F.sum("loss").alias("loss"))
+        state = self.states[len(self.losses)]
+        return Embeddings(*(state.where(F.isnotnull(key)).select(key, "embedding") for key in PAIR))
 
     def scores(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` once for each ``epoch``, with their inner product after it as ``score``."""
-        states = self._all_epochs()
+        """``pairs`` once for each kept ``epoch``, with their inner product after it as ``score``."""
+        epochs = (state.withColumn("epoch", F.lit(number)) for number, state in self.states.items())
+        states = reduce(DataFrame.unionByName, epochs)
         users = states.selectExpr("epoch AS epoch", "cookie AS cookie", "embedding AS user_vector")
         nodes = states.selectExpr("epoch AS epoch", "node AS node", "embedding AS node_vector")
         joined = pairs.join(users, "cookie").join(nodes, ["epoch", "node"])
         return joined.select("epoch", *pairs.columns, dot("user_vector", "node_vector").alias("score"))
 
-    def _all_epochs(self) -> DataFrame:
-        numbered = (state.withColumn("epoch", F.lit(number)) for number, state in enumerate(self.states, 1))
-        return reduce(DataFrame.unionByName, numbered)
-
 
-def descend(examples: DataFrame, start: Embeddings, objective: Objective, schedule: Schedule) -> Trajectory:
+def descend(
+    examples: DataFrame, start: Embeddings, objective: Objective, schedule: Schedule, keep_epochs: bool = False
+) -> Trajectory:
     """Train on ``(cookie, node)`` examples, with optional ``weight`` and ``target``.
 
     Repeated pairs should be told apart by a ``copy`` number, which lets them go to different blocks.
-    ``start`` must hold a vector for every id of the examples, which are read more than once.
+    ``start`` must hold a vector for every id of the examples, which are read more than once. Only the last
+    state is kept, unless ``keep_epochs``.
     """
-    if schedule.epochs < 1 or schedule.damping <= 0:
-        raise ValueError("epochs and damping must be positive")
-    spark = examples.sparkSession
+    if min(schedule.epochs, schedule.steps_per_epoch, schedule.damping) <= 0:
+        raise ValueError("epochs, steps_per_epoch and damping must be positive")
     users, n_nodes = concurrently(
-        spark,
+        examples.sparkSession,
         lambda: KeyLoad.measure(examples, "cookie", schedule.max_block_examples // 4),
         examples.select("node").distinct().count,
     )
-    smallest = max(_MIN_BLOCK_EXAMPLES, schedule.batch_size)
-    n_blocks = block_count(spark, users.total, schedule.max_block_examples, smallest)
-    n_pools = max(1, min(n_blocks, math.ceil(n_nodes / schedule.max_pool_nodes)))
-    trainer = _Trainer(objective, schedule, n_blocks, n_pools, n_nodes)
-    partner = F.struct("node", "copy") if "copy" in examples.columns and not objective.samples_unseen else "node"
-    blocks = materialize(trainer.pack(users.place(examples, partner, n_blocks)))
-    states = [trainer.first_state(blocks, start)]
-    for number in range(1, schedule.epochs + 1):
-        states.append(materialize(trainer.run_epoch(number, blocks, states[-1])))
-    return Trajectory(states[1:])
+    few = min(_FEW_BLOCKS, math.ceil(users.total / _MIN_BLOCK_EXAMPLES))
+    n_blocks = max(1, few, math.ceil(users.total / schedule.max_block_examples))
+    trainer = _Trainer(objective, schedule, n_blocks, n_nodes)
+    placed = users.place(examples, F.struct("node", "copy") if "copy" in examples.columns else "node", n_blocks)
+    blocks = materialize(trainer.pack(placed))
+    state = trainer.first_state(blocks, start)
+    if objective.samples_unseen and users.n_hot:
+        watchers = placed.where("pieces > 1").groupBy("node").agg(F.collect_set("cookie").alias("seen_by"))
+        nodes = state.where("node IS NOT NULL").join(watchers, "node", "left")
+        state = state.where("node IS NULL").unionByName(nodes, allowMissingColumns=True)
+
+    state, losses, states = materialize(conform(state, state.schema.toNullable())), [0.0] * schedule.epochs, {}
+    for epoch in range(1, schedule.epochs + 1):
+        for step in range(schedule.steps_per_epoch):
+            observed = Observation()
+            moved = trainer.run_step(epoch, step, blocks, state).observe(observed, F.sum("loss").alias("loss"))
+            state = materialize(moved.drop("loss"))
+            losses[epoch - 1] += observed.get["loss"] or 0.0
+        states = (states if keep_epochs else {}) | {epoch: state}
+    return Trajectory(losses, states)
 
 
 @dataclass(frozen=True)
 class _Trainer:
-    """The two shuffles of an epoch.
+    """The two shuffles of a step.
 
-    A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares``, the
-    ``blocks`` with its examples, and a share of the last epoch's ``loss``. One of those blocks is the
-    keeper, which passes the row on to the merge; the others report only how they moved the vector.
+    A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares`` and the
+    ``blocks`` with its examples.
 
-    For objectives that sample unseen nodes, the nodes are hashed into ``n_pools`` pools and each block
-    also receives one whole pool, to stand for the nodes that it lacks. Pools are drawn anew in every epoch,
-    or users would learn to dislike their block's pool. A divided user draws only from the nodes that fall
-    into the block's piece, because only for those does the block know what the user has seen.
+    Objectives that sample unseen nodes do so in two stages, the same for every user and size of catalogue. Each
+    step deals every block a new uniform sample of ``pool_nodes`` of all nodes, and an example draws among those
+    that its user has not seen. A block holds only part of a divided user's history, so nodes carry the divided
+    users that they were ``seen_by``.
     """
 
     objective: Objective
     schedule: Schedule
     n_blocks: int
-    n_pools: int
     n_nodes: int
 
     def pack(self, placed: DataFrame) -> DataFrame:
@@ -148,20 +155,18 @@ class _Trainer:
             for key in PAIR:
                 ids, places = numbered(examples[key])
                 columns |= {f"{key}s": ids, f"{key}_place": places.astype(np.int32)}
-            values = {name: np.asarray(examples[name]) for name in ("weight", "target", "piece", "pieces")}
+            values = {name: np.asarray(examples[name]) for name in ("weight", "target")}
             return packed_block(examples["block"][0], **columns, **values)
 
         types = dict(placed.dtypes)
         values = [f"float({name if name in types else 1}) AS {name}" for name in ("weight", "target")]
         ids = ", ".join(f"{key}s array<{types[key]}>, {key}_place array<int>" for key in PAIR)
-        schema = f"block int, {ids}, weight array<float>, target array<float>, piece array<int>, pieces array<int>"
-        examples = placed.selectExpr("block", *PAIR, *values, "piece", "pieces")
-        return by_block(examples, self.n_blocks).applyInArrow(pack_block, schema)
+        schema = f"block int, {ids}, weight array<float>, target array<float>"
+        return by_block(placed.selectExpr("block", *PAIR, *values), self.n_blocks).applyInArrow(pack_block, schema)
 
     def first_state(self, blocks: DataFrame, start: Embeddings) -> DataFrame:
         def side(vectors: DataFrame, key: str) -> DataFrame:
             members = blocks.selectExpr("block", f"explode({key}s) AS {key}")
-            # Sorting ensures that a recomputed task names the same keeper.
             routes = members.groupBy(key).agg(F.sort_array(F.collect_list("block")).alias("blocks"))
             return routes.join(vectors.select(key, F.col("embedding").cast("array<float>")), key)
 
@@ -169,76 +174,74 @@ class _Trainer:
         state = sides.users.unionByName(sides.nodes, allowMissingColumns=True)
         return state.withColumn("squares", F.lit(float(self.schedule.damping)))
 
-    def run_epoch(self, number: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        def train(vectors: pa.Table, block: pa.Table) -> pa.Table:
-            return self._train_block(number, vectors, block)
+    def run_step(self, epoch: int, step: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
+        """The next state, with each row's share of the step's ``loss``."""
+
+        def differentiate(vectors: pa.Table, block: pa.Table) -> pa.Table:
+            return self._block_gradients(epoch, step, vectors, block) if block.num_rows else pa.table({})
 
-        def merge(reports: pa.Table) -> pa.Table:
-            return apply_reports(add_reports(reports), self.schedule.learning_rate)
+        def move(rows: pa.Table, reports: pa.Table) -> pa.Table:
+            return apply_reports(rows, reports, self.schedule.learning_rate)
 
-        ids = ", ".join(f"{key} {dict(state.dtypes)[key]}" for key in PAIR)
-        paired = by_block(self._copies(number, state), self.n_blocks).cogroup(by_block(blocks, self.n_blocks))
-        reports = paired.applyInArrow(train, f"{ids}, {REPORT_COLUMNS}")
+        schema = ", ".join([*(f"{key} {dict(state.dtypes)[key]}" for key in PAIR), REPORT_COLUMNS])
+        copies = by_block(self._copies(epoch, step, state), self.n_blocks)
+        reports = copies.cogroup(by_block(blocks, self.n_blocks)).applyInArrow(differentiate, schema)
         if self.n_blocks > self.schedule.max_copies:
             salted = self._by_id(reports, salt=f"source div {self.schedule.max_copies}")
-            reports = salted.applyInArrow(add_reports, f"{ids}, {REPORT_COLUMNS}")
-        return self._by_id(reports).applyInArrow(merge, f"{ids}, {_STATE_COLUMNS}")
+            reports = salted.applyInArrow(add_reports, schema)
+        moved = state.schema.toNullable().add("loss", "double")
+        return self._by_id(state).cogroup(self._by_id(reports)).applyInArrow(move, moved)
 
-    def _by_id(self, reports: DataFrame, salt: str = "0") -> GroupedData:
-        homed = reports.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
+    def _by_id(self, rows: DataFrame, salt: str = "0") -> GroupedData:
+        homed = rows.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
         return by_block(homed, self.n_blocks, "home")
 
-    def _copies(self, epoch: int, state: DataFrame) -> DataFrame:
-        """A row for each vector and block that needs it."""
-        keeper = "blocks[int(pmod(xxhash64(cookie, node), size(blocks)))]"
-        columns = ["block", *PAIR, "embedding", "squares", F.expr(f"if(block = {keeper}, blocks, array()) AS blocks")]
-        if not self.objective.samples_unseen:
-            return state.selectExpr("*", "explode(blocks) AS block").select(*columns)
-        pool = f"int(pmod(xxhash64(node, {epoch}), {self.n_pools}))"
-        receivers = f"array_union(blocks, sequence({pool}, {self.n_blocks - 1}, {self.n_pools}))"
-        copies = state.selectExpr("*", f"explode(if(node IS NULL, blocks, {receivers})) AS block")
-        return copies.select(*columns, F.when(F.isnotnull("node"), lot("node")).alias("lot"))
-
-    def _train_block(self, epoch: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
-        vectors = sorted_by(vectors, *PAIR)
-        start, start_squares = to_matrix(vectors["embedding"], np.float32), np.asarray(vectors["squares"])
-        matrix, squares, loss = start.copy(), start_squares.copy(), np.zeros(len(start))
-        rng = np.random.default_rng([self.schedule.seed, epoch, vectors["block"][0].as_py()])
-        for batch in self._batches(vectors, block, rng):
+    def _copies(self, epoch: int, step: int, state: DataFrame) -> DataFrame:
+        """A row for each vector and block that needs it, and whether it is ``dealt`` to the block as a negative."""
+        n_pools, limit = max(1, math.ceil(self.n_nodes / self.schedule.pool_nodes)), self.schedule.max_copies
+        pool = f"int(pmod(xxhash64(node, {self.schedule.seed}, {epoch}, {step}), {n_pools}))"
+        if self.objective.samples_unseen:
+            receivers = f"array_union(blocks, sequence({pool}, {self.n_blocks - 1}, {n_pools}))"
+            is_dealt = f"node IS NOT NULL AND {pool} < {self.n_blocks}"
+            state = state.withColumn("blocks", F.expr(f"if({is_dealt}, {receivers}, blocks)"))
+        if self.n_blocks > limit:
+            portions = f"transform(sequence(1, size(blocks), {limit}), first -> slice(blocks, first, {limit}))"
+            state = spread(state.withColumn("blocks", F.expr(f"explode({portions})")), *PAIR, "blocks")
+        copies = state.withColumn("block", F.explode("blocks")).drop("blocks", "squares")
+        return copies.withColumn("dealt", F.expr(f"node IS NOT NULL AND block % {n_pools} = {pool}"))
+
+    def _block_gradients(self, epoch: int, step: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
+        vectors, number = sorted_by(vectors, *PAIR), block["block"][0].as_py()
+        matrix = to_matrix(vectors["embedding"], np.float32)
+        total, loss = np.zeros_like(matrix), np.zeros(len(matrix))
+        dealer, rng = (np.random.default_rng([self.schedule.seed, epoch, number, part]) for part in (0, 1 + step))
+        for batch in self._batches(vectors, block, step, dealer):
             batch_loss, touched, gradients = self.objective.gradient(matrix, batch, rng)
             rows, gradients = sum_rows(touched, gradients)
-            squares[rows] += row_dots(gradients, gradients) / matrix.shape[1]
-            matrix[rows] -= (self.schedule.learning_rate / np.sqrt(squares[rows, None])).astype(np.float32) * gradients
+            total[rows] += gradients
             loss[0] += batch_loss
-        if not (np.isfinite(matrix).all() and np.isfinite(squares).all()):
+        if not (np.isfinite(total).all() and np.isfinite(loss[0])):
             raise FloatingPointError(f"vectors overflowed in epoch {epoch}; check the starting vectors and the rate")
+        report = {"source": vectors["block"], "gradient": from_matrix(total), "loss": loss}
+        return pa.table({key: vectors[key] for key in PAIR} | report).filter(total.any(axis=1) | (loss != 0))
 
-        is_keeper, has_moved = list_sizes(vectors["blocks"]) > 0, (matrix != start).any(axis=1)
-        weight = np.sqrt(squares) * has_moved
-        report = {
-            "source": vectors["block"],
-            "blocks": vectors["blocks"].cast(pa.list_(pa.int32())),
-            "embedding": to_lists(start[is_keeper].ravel(), is_keeper * start.shape[1]),
-            "weighted_move": from_matrix((matrix - start) * weight.astype(np.float32)[:, None]),
-            "weight": weight,
-            "squares": squares - start_squares * ~is_keeper,
-            "loss": loss,
-        }
-        reports = pa.table({key: vectors[key] for key in PAIR} | report)
-        return reports.filter(is_keeper | has_moved | (loss != 0))
-
-    def _batches(self, vectors: pa.Table, block: pa.Table, rng: np.random.Generator) -> Iterator[Batch]:
-        if not block.num_rows:
-            return
+    def _batches(self, vectors: pa.Table, block: pa.Table, step: int, dealer: np.random.Generator) -> Iterator[Batch]:
+        """The step's share of the block's examples. ``dealer`` shuffles them alike for all steps of an epoch."""
         users, nodes = (
             positions_in(pc.list_flatten(block[f"{key}s"]), vectors[key])[list_values(block[f"{key}_place"])]
             for key in PAIR
         )
-        weights, targets, piece, pieces = (list_values(block[name]) for name in ("weight", "target", "piece", "pieces"))
-        unseen = None
-        if self.objective.samples_unseen:
-            lots = np.asarray(vectors["lot"])
-            unseen = UnseenNodes(users, nodes, lots, piece / pieces, (piece + 1) / pieces, self.n_pools)
-        for chosen in np.array_split(rng.permutation(len(users)), math.ceil(len(users) / self.schedule.batch_size)):
-            chosen.sort()
-            yield Batch(chosen, users[chosen], nodes[chosen], weights[chosen], targets[chosen], unseen, self.n_nodes)
+        weights, targets = list_values(block["weight"]), list_values(block["target"])
+        unseen = _unseen_nodes(vectors, users, nodes) if self.objective.samples_unseen else None
+        share = dealer.permutation(len(users))[step :: self.schedule.steps_per_epoch]
+        n_batches = math.ceil(len(share) / self.schedule.batch_size)
+        for chosen in (np.sort(share[first::n_batches]) for first in range(n_batches)):
+            yield Batch(users[chosen], nodes[chosen], weights[chosen], targets[chosen], unseen, self.n_nodes)
+
+
+def _unseen_nodes(vectors: pa.Table, users: np.ndarray, nodes: np.ndarray) -> UnseenNodes:
+    if "seen_by" in vectors.column_names:
+        watchers = np.asarray(pc.index_in(pc.list_flatten(vectors["seen_by"]), vectors["cookie"]).fill_null(-1))
+        users = np.append(users, watchers[watchers >= 0])
+        nodes = np.append(nodes, list_rows(vectors["seen_by"])[watchers >= 0])
+    return UnseenNodes(users, nodes, np.asarray(vectors["dealt"]))

@@ -1,65 +1,39 @@
-"""Combining what several blocks learned about the same vector in one epoch.
-
-Averaging the copies would let a vector learn only as much as it does in one block, so training would stall
-as the data, and with it the number of blocks, grows. Adding up the moves would overshoot. Instead they are
-combined as if their gradients had made one Adagrad step together, within a limit on the step's length.
-"""
+"""Adding up the gradients that several blocks found for the same vector, and moving it."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from clickweave.functions.arrays import (
-    from_matrix,
-    list_sizes,
-    list_values,
-    positions_in,
-    sorted_by,
-    sum_rows,
-    to_lists,
-    to_matrix,
-)
+from clickweave.functions.arrays import from_matrix, positions_in, row_dots, sorted_by, sum_rows, to_matrix
 from clickweave.functions.columns import PAIR
 
-# What a block reports for an id. All but ``source``, the block's number, add up over the id's reports, and
-# an empty list counts as zero. One block reports the ``embedding`` and ``blocks`` that the epoch began with.
-REPORT_COLUMNS = (
-    "source int, embedding array<float>, blocks array<int>, "
-    "weighted_move array<float>, weight double, squares double, loss double"
-)
-
-# A combined move is no longer than this many full Adagrad steps, unless the average move already is.
-_MAX_STEPS = 2
+# What a block reports for an id. ``source`` is the block's number; the others add up over the id's reports.
+REPORT_COLUMNS = "source int, gradient array<float>, loss double"
 
 
 def add_reports(reports: pa.Table) -> pa.Table:
     """One report per id. The result can be added to other reports again."""
     reports = sorted_by(reports, *PAIR, "source")
-    cookie, node = (positions_in(reports[key], pc.unique(reports[key])) for key in PAIR)
-    _, first, owner = np.unique(cookie << 32 | node, return_index=True, return_inverse=True)
-    width = max(list_sizes(reports[name]).max() for name in ("embedding", "weighted_move"))
-
-    def vector_sums(name: str) -> pa.Array:
-        sums = np.zeros((len(first), width), np.float32)
-        owners, totals = sum_rows(owner[list_sizes(reports[name]) > 0], list_values(reports[name]).reshape(-1, width))
-        sums[owners] = totals
-        return from_matrix(sums)
-
-    return pa.table(
-        {name: reports[name].take(first) for name in (*PAIR, "source")}
-        | {name: vector_sums(name) for name in ("embedding", "weighted_move")}
-        | {name: np.bincount(owner, reports[name]) for name in ("weight", "squares", "loss")}
-        | {"blocks": to_lists(list_values(reports["blocks"]), np.bincount(owner, list_sizes(reports["blocks"])))}
-    )
-
-
-def apply_reports(totals: pa.Table, learning_rate: float) -> pa.Table:
-    """Move each ``embedding`` by its id's complete report."""
-    vectors, weighted_moves = (to_matrix(totals[name], np.float32) for name in ("embedding", "weighted_move"))
-    tiny = np.finfo(np.float32).tiny
-    as_one_step = 1 / np.sqrt(np.asarray(totals["squares"]))
-    as_average = 1 / np.maximum(np.asarray(totals["weight"]), tiny)
-    lengths = np.maximum(np.linalg.norm(weighted_moves, axis=1).astype(np.float64), tiny)
-    at_limit = _MAX_STEPS * learning_rate * np.sqrt(vectors.shape[1]) / lengths
-    vectors += np.minimum(as_one_step, np.maximum(as_average, at_limit))[:, None] * weighted_moves
-    return totals.select([*PAIR, "squares", "loss", "blocks"]).append_column("embedding", from_matrix(vectors))
+    owners = _first_rows(reports, reports)
+    first, gradients = sum_rows(owners, to_matrix(reports["gradient"]))
+    totals = {"gradient": from_matrix(gradients), "loss": np.bincount(owners, reports["loss"])[first]}
+    return pa.table({name: reports[name].take(first) for name in (*PAIR, "source")} | totals)
+
+
+def apply_reports(state: pa.Table, reports: pa.Table, learning_rate: float) -> pa.Table:
+    """Move each ``embedding`` by one Adagrad step on its summed gradients, and add its reported ``loss``."""
+    vectors, squares = to_matrix(state["embedding"]), np.asarray(state["squares"]).copy()
+    loss = np.zeros(len(state))
+    if reports.num_rows:
+        totals = add_reports(reports)
+        rows, gradients = _first_rows(totals, state), to_matrix(totals["gradient"])
+        squares[rows] += row_dots(gradients, gradients) / vectors.shape[1]
+        vectors[rows] -= learning_rate * gradients / np.sqrt(squares[rows, None])
+        loss[rows] = totals["loss"]
+    changed = {"embedding": from_matrix(vectors), "squares": squares, "loss": loss}
+    return pa.table({name: state[name] for name in state.column_names if name != "home"} | changed)
+
+
+def _first_rows(rows: pa.Table, known: pa.Table) -> np.ndarray:
+    """For each row, which names a user or else a node, the first row of ``known`` with the same id."""
+    users, nodes = (positions_in(rows[key], known[key]) for key in PAIR)
+    return np.where(rows["cookie"].is_valid(), users, nodes)

@@ -10,63 +10,39 @@ from typing import ClassVar
 
 import numpy as np
 
-from clickweave.functions.arrays import ranks_within, row_dots, sum_rows, unit_rows
+from clickweave.functions.arrays import ranks_within, row_dots, starts_of, sum_rows, unit_rows
 from clickweave.functions.losses import exponentiate, rival_scores, softplus
 
 Gradient = tuple[float, np.ndarray, np.ndarray]
 
 
 class UnseenNodes:
-    """Draws, for an example of a block, a node that its user has not seen.
+    """Draws, uniformly among the vector rows marked as ``dealt``, a node that a user has not seen.
 
-    Nodes are vector rows. Residents occur in the block's examples. Guests are a sample of all other nodes
-    and count ``guest_weight`` times each, so every unseen node is equally likely. Each node has a number in
-    ``lots`` (NaN marks a user's row), and an example draws among the lots from its ``low`` to its ``high``.
-    Draws need no retries: the r-th unseen resident is at r plus the number of seen ones before it.
+    ``users`` and ``nodes`` are the rows of the seen pairs. Draws need no retries: the r-th unseen node is at r
+    plus the number of seen ones before it.
     """
 
-    def __init__(
-        self,
-        users: np.ndarray,
-        nodes: np.ndarray,
-        lots: np.ndarray,
-        low: np.ndarray,
-        high: np.ndarray,
-        guest_weight: int = 1,
-    ):
-        by_lot = np.argsort(lots)[: np.count_nonzero(~np.isnan(lots))]
-        is_resident = np.isin(by_lot, nodes)
-        residents, guests = by_lot[is_resident], by_lot[~is_resident]
-        self._nodes, self._guest_weight = np.concatenate([residents, guests]), guest_weight
-
-        place = np.empty(len(lots), np.int64)
-        place[residents] = np.arange(len(residents))
-        self._origin = users * (len(residents) + 1)
-        seen = np.unique(self._origin + place[nodes])
-        owners = seen // (len(residents) + 1)
-        self._gaps = seen - (ranks_within(owners) - 1)
-        self._first_seen, seen_end = np.searchsorted(owners, [users, users + 1])
-
-        self._first_resident, residents_end = np.searchsorted(lots[residents], [low, high])
-        self._first_guest, guests_end = np.searchsorted(lots[guests], [low, high]) + len(residents)
-        self._n_residents = residents_end - self._first_resident - (seen_end - self._first_seen)
-        self._n_choices = self._n_residents + guest_weight * (guests_end - self._first_guest)
-
-    def draw(self, examples: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A vector row for each example, and whether there was anything to draw."""
-        n_choices = self._n_choices[examples]
-        choice = rng.integers(np.maximum(n_choices, 1))
-        nth, beyond = self._first_resident[examples] + choice, choice - self._n_residents[examples]
-        skipped = np.searchsorted(self._gaps, self._origin[examples] + nth, side="right") - self._first_seen[examples]
-        places = np.where(beyond < 0, nth + skipped, self._first_guest[examples] + beyond // self._guest_weight)
-        return self._nodes.take(places, mode="clip"), n_choices > 0
+    def __init__(self, users: np.ndarray, nodes: np.ndarray, dealt: np.ndarray):
+        self._nodes = np.append(np.flatnonzero(dealt), 0)
+        self._stride, places = len(self._nodes), np.cumsum(dealt) - 1
+        seen = np.unique((users * self._stride + places[nodes])[dealt[nodes]])
+        self._gaps = seen - (ranks_within(seen // self._stride) - 1)
+        self._n_seen = np.bincount(seen // self._stride, minlength=len(dealt))
+        self._first_seen = starts_of(self._n_seen)
+
+    def draw(self, users: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """A vector row for each of ``users``, and whether there was anything to draw."""
+        n_choices = self._stride - 1 - self._n_seen[users]
+        nth = rng.integers(np.maximum(n_choices, 1))
+        skipped = np.searchsorted(self._gaps, users * self._stride + nth, side="right") - self._first_seen[users]
+        return self._nodes[nth + skipped], n_choices > 0
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Examples by their numbers in the block, with the vector rows of their users and nodes."""
+    """Examples by the vector rows of their users and nodes."""
 
-    examples: np.ndarray
     users: np.ndarray
     nodes: np.ndarray
     weights: np.ndarray
@@ -91,7 +67,7 @@ class Bpr(Objective):
     samples_unseen: ClassVar[bool] = True
 
     def gradient(self, vectors, batch, rng):
-        rivals, drawn = batch.unseen.draw(batch.examples, rng)
+        rivals, drawn = batch.unseen.draw(batch.users, rng)
         loss, slope = softplus(row_dots(vectors[batch.users], vectors[rivals] - vectors[batch.nodes]))
         return (loss * drawn).mean(), *_push_apart(vectors, batch, rivals, slope * drawn)
 
@@ -112,7 +88,7 @@ class Warp(Objective):
         rivals, weights = np.zeros_like(batch.nodes), np.zeros_like(bar)
         searching, loss = np.arange(len(users)), 0.0
         for attempt in range(1, self.max_draws + 1):
-            candidates, drawn = batch.unseen.draw(batch.examples[searching], rng)
+            candidates, drawn = batch.unseen.draw(batch.users[searching], rng)
             excess = row_dots(users[searching], vectors[candidates]) - bar[searching]
             found = drawn & (excess > 0)
             weight = np.log(max(1, (batch.n_nodes - 1) // attempt))

@@ -22,10 +22,9 @@ OBJECTIVES = [
 ]
 
 
-def unseen_nodes(users: np.ndarray, nodes: np.ndarray, n_rows: int, guest_weight: int = 1) -> objectives.UnseenNodes:
+def unseen_nodes(users: np.ndarray, nodes: np.ndarray, n_rows: int) -> objectives.UnseenNodes:
     """A sampler for a block whose first vector rows are its users."""
-    lots = np.where(np.arange(n_rows) > users.max(), np.random.default_rng(0).random(n_rows), np.nan)
-    return objectives.UnseenNodes(users, nodes, lots, np.zeros(len(users)), np.ones(len(users)), guest_weight)
+    return objectives.UnseenNodes(users, nodes, np.arange(n_rows) > users.max())
 
 
 @pytest.mark.parametrize("objective", OBJECTIVES, ids=lambda objective: type(objective).__name__)
@@ -33,7 +32,7 @@ def test_gradients_match_finite_differences(objective):
     users, nodes = np.array([0, 0, 1, 1, 2, 2, 2]), np.array([3, 4, 3, 5, 6, 3, 4])
     weights, targets = np.array([1, 10, 1, 1, 0.1, 1, 2]), np.array([1, 1, 0, 1, 0, 1, 0])
     unseen = unseen_nodes(users, nodes, 9)
-    batch = objectives.Batch(np.arange(7), users, nodes, weights, targets, unseen, n_nodes=50)
+    batch = objectives.Batch(users, nodes, weights, targets, unseen, n_nodes=50)
     vectors = np.random.default_rng(0).normal(size=(9, 4))
 
     def evaluate(at: np.ndarray) -> objectives.Gradient:
@@ -51,20 +50,20 @@ def test_negatives_are_uniform_over_the_unseen_nodes():
     users, nodes, rng = np.array([0, 0, *[1] * 5]), np.array([3, 6, 2, 3, 4, 5, 6]), np.random.default_rng(0)
     drawn, possible = unseen_nodes(users, nodes, 7).draw(np.zeros(3_000, int), rng)
     assert possible.all() and Counter(drawn.tolist()) == pytest.approx({2: 1_000, 4: 1_000, 5: 1_000}, abs=100)
-    assert not unseen_nodes(users, nodes, 7).draw(np.array([2]), rng)[1].any()
-    drawn, _ = unseen_nodes(users, nodes, 8, guest_weight=3).draw(np.zeros(6_000, int), rng)
-    assert Counter(drawn.tolist()) == pytest.approx({2: 1_000, 4: 1_000, 5: 1_000, 7: 3_000}, abs=100)
+    assert not unseen_nodes(users, nodes, 7).draw(np.array([1]), rng)[1].any()
+    drawn, _ = objectives.UnseenNodes(users, nodes, np.isin(range(8), [3, 4, 7])).draw(np.zeros(2_000, int), rng)
+    assert Counter(drawn.tolist()) == pytest.approx({4: 1_000, 7: 1_000}, abs=100)
 
 
 def test_divided_users_and_pools_train_reproducibly(spark, market):
     pairs = materialize(seen_pairs(Inputs(spark, market.path).events))
-    schedule = Schedule(3, 128, 0.3, damping=0.1, max_block_examples=1_200, max_pool_nodes=200)
+    schedule = Schedule(3, 128, 0.3, damping=0.1, max_block_examples=1_200, pool_nodes=200)
     first, second = (
         descend(examples, random_start(pairs, 16), objectives.Bpr(), schedule)
         for examples in (pairs, pairs.repartition(3))
     )
     assert rows_of(first.embeddings.stacked()) == rows_of(second.embeddings.stacked())
-    assert np.all(np.diff([loss for _, loss in rows_of(first.losses())]) < 0)
+    assert np.all(np.diff(first.losses) < 0)
     assert seen_beats_unseen(*both_sides(first.embeddings.stacked()), market.seen()) > 0.75
 
 
@@ -77,6 +76,24 @@ def test_many_blocks_learn_nearly_as_much_as_one(spark, market):
     assert quality[1] > quality[0] - 0.05 > 0.75
 
 
+def test_without_random_draws_the_blocks_do_not_change_the_vectors(spark):
+    examples = spark.range(1_280).selectExpr("id % 97 AS cookie", "id % 31 AS node", "int(id % 3 = 0) AS target")
+    schedules = (Schedule(2, 8, 0.1, 0.1, steps_per_epoch=1, max_block_examples=size) for size in (1_280, 160, 20))
+    start, objective = random_start(examples, 4), objectives.LabelledLogistic()
+    learned = (descend(examples, start, objective, schedule).embeddings.nodes for schedule in schedules)
+    one, *many = ([vector for _, vector in rows_of(nodes)] for nodes in learned)
+    np.testing.assert_allclose(many, [one, one], atol=1e-6)
+
+
+def test_the_number_of_cores_does_not_change_the_vectors(spark, monkeypatch):
+    pairs, results = spark.range(70_000).selectExpr("id div 20 AS cookie", "id % 501 AS node"), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trajectory = descend(pairs, random_start(pairs, 4), objectives.Warp(), Schedule(1, 1_024, 0.1))
+        results.append(rows_of(trajectory.embeddings.stacked()))
+    assert results[0] == results[1]
+
+
 def test_merging_in_two_steps_gives_the_same_vectors(spark):
     pairs = spark.range(600).selectExpr("id % 100 AS cookie", "id % 7 AS node")
     direct, salted = (
@@ -89,7 +106,7 @@ def test_merging_in_two_steps_gives_the_same_vectors(spark):
 def test_the_copies_of_a_hot_pair_are_trained_in_many_blocks(spark):
     log = spark.range(900).selectExpr(*(f"if(id < 300, 0, id) AS {key}" for key in ("cookie", "node")), "0 is_contact")
     examples, schedule = training_examples(log, dedupe=False), Schedule(1, 32, 0.1, max_block_examples=120)
-    (state,) = descend(examples, random_start(examples, 4), objectives.InBatchLogistic(), schedule).states
+    (state,) = descend(examples, random_start(examples, 4), objectives.InBatchLogistic(), schedule).states.values()
     assert state.where("cookie = 0").first().blocks == list(range(8))
 
 
@@ -104,7 +121,7 @@ def test_a_divided_user_who_has_seen_everything_adds_no_loss(spark):
     pairs = spark.range(200).selectExpr("1L AS cookie", "id AS node")
     start = random_start(pairs, 4)
     trajectory = descend(pairs, start, objectives.Bpr(), Schedule(1, 16, 0.3, max_block_examples=60))
-    assert rows_of(trajectory.losses()) == [(1, 0.0)]
+    assert trajectory.losses == [0.0]
     assert vectors_of(trajectory.embeddings.users)[1] == pytest.approx(vectors_of(start.users)[1])
 
 
