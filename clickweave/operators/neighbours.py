@@ -1,24 +1,28 @@
 """Item-based collaborative filtering: node-to-node cosine similarity, and scores built on it."""
 
-import heapq
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.columns import PAIR, comparable
+from clickweave.functions.arrays import ranks_within, to_matrix
+from clickweave.functions.columns import PAIR, comparable, norm
 from clickweave.operators.lists import LIST_SIZE, keep_first
 from clickweave.operators.products import VETO, Tiling, top_products
+from clickweave.operators.retrieval import nearest_nodes
 from clickweave.operators.skew import lookup_join
-from clickweave.sources.scratch import materialize
+from clickweave.sources.scratch import materialize, materialize_all
 
 NEIGHBOURS = 40
 WEIGHTINGS = ("tfidf", "cosine")
 
-# The longest few histories beyond this many nodes are giants, which take a shortcut with the same result.
-GIANT_HISTORY = 10_000
-_MAX_GIANTS = 4
+# A history beyond this many nodes may be a giant, which takes a shortcut with the same result.
+GIANT_HISTORY = 4_000
+# Giants are one column each of a dense matrix, in which about this many steps cost as much as one sparse product.
+_DENSE_ADVANTAGE = 64
+_MAX_DENSE_COLUMNS = 1_024
 
 
 def tfidf_weights(interactions: DataFrame) -> DataFrame:
@@ -47,40 +51,60 @@ def item_neighbours(
     entries = materialize(_unit_entries(interactions, weighting).select(*PAIR, "weight", "value", "degree"))
     short = min(giant_history, tiling.max_stripe_columns)
     long_histories = entries.where(f"degree > {short}").select("cookie", "degree").distinct()
-    longest = long_histories.orderBy(F.desc("degree"), "cookie").take(_MAX_GIANTS + 1)
-    giants = [user.cookie for user in longest[:_MAX_GIANTS] if user.degree > giant_history]
-    max_degree = max((user.degree for user in longest[len(giants) :]), default=short)
-    if not giants:
+    longest = long_histories.orderBy(F.desc("degree"), "cookie").take(_MAX_DENSE_COLUMNS + 1)
+    degrees, n_giants = [user.degree for user in longest[:_MAX_DENSE_COLUMNS] if user.degree > giant_history], 0
+    if degrees:
+        n_products, n_nodes = entries.agg(F.sum(F.col("degree").cast("double")), F.count_distinct("node")).first()
+        n_giants = int(planned_work(degrees, n_products, n_nodes).argmin())
+    max_degree = max((user.degree for user in longest[n_giants:]), default=short)
+    if not n_giants:
         return _similarities(entries, entries, k, max_degree, tiling)
-    return _similarities_with_giants(entries, giants, k, max_degree, tiling)
+    return _similarities_with_giants(entries, [user.cookie for user in longest[:n_giants]], k, max_degree, tiling)
 
 
-def approx_item_neighbours(interactions: DataFrame, k: int = NEIGHBOURS, leading: int = 256) -> DataFrame:
+def planned_work(degrees: Sequence[int], n_products: float, n_nodes: int) -> np.ndarray:
+    """The most work, in sparse products, if the first 0, 1, 2, ... of these histories are treated as giants."""
+    lengths = np.array([0, *degrees], np.float64)
+    columns = np.arange(len(lengths)) / _DENSE_ADVANTAGE
+    sparse = (n_products - np.cumsum(lengths**2)) * (1 + columns)
+    return sparse + np.minimum(np.cumsum(lengths), n_nodes) ** 2 * (1 + columns) / _DENSE_ADVANTAGE
+
+
+def approx_item_neighbours(
+    interactions: DataFrame, k: int = NEIGHBOURS, leading: int = 96, tolerance: float = 0.05
+) -> DataFrame:
     """TF-IDF ``item_neighbours`` at a cost that is linear, not quadratic, in every history's length.
 
-    Each user proposes only their ``leading`` nodes as neighbours: those in whose vectors they weigh
-    most. What their other nodes add to the chosen pairs is then added exactly. So the similarities
-    are true ones, and only the choice of pairs is approximate.
+    Each user proposes only their ``leading`` nodes as neighbours: those in whose vectors they weigh most. A pair
+    then lacks the users who did not propose its neighbour. By Cauchy-Schwarz, that is at most the length of their
+    part of the neighbour's vector, times that of all long histories in the node's. Only pairs for which this
+    exceeds ``tolerance`` are completed, so no similarity is further than that below the true one.
     """
     entries = materialize(_unit_entries(interactions, "tfidf").select(*PAIR, "value", "degree"))
     long_histories = entries.where(f"degree > {leading}")
     leaders = materialize(keep_first(long_histories, leading, ["cookie"], [F.abs("value").desc(), "node"]).drop("rank"))
-    found = _similarities(entries, entries.where(f"degree <= {leading}").unionByName(leaders), k, leading, Tiling())
-    if leaders.isEmpty():
-        return found
-
     rest = long_histories.join(leaders, PAIR, "left_anti").selectExpr("cookie", "node AS neighbour", "value AS other")
-    itself = rest.selectExpr("neighbour AS node", "neighbour", "0D AS similarity")
-    shortlist = materialize(found.drop("rank")).unionByName(itself)
-    unfinished = lookup_join(shortlist, rest.select("neighbour").distinct(), "neighbour", "left_semi")
-    wanted = unfinished.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
+    squares = long_histories.selectExpr("node", "value * value AS long", "value * value AS unproposed").unionByName(
+        leaders.selectExpr("node", "0D AS long", "-value * value AS unproposed")
+    )
+    found, masses = materialize_all(
+        _similarities(entries, entries.where(f"degree <= {leading}").unionByName(leaders), k, leading, Tiling()),
+        squares.groupBy("node").agg(F.sum("long").alias("long"), F.sum("unproposed").alias("unproposed")),
+    )
+
+    limit = tolerance**2
+    doubtful = masses.where(f"unproposed > {limit}").selectExpr("node AS neighbour", "unproposed")
+    unfinished = lookup_join(found.where("node != neighbour"), doubtful, "neighbour")
+    unfinished = unfinished.join(masses.select("node", "long"), "node").where(f"long * unproposed > {limit}")
+    wanted = unfinished.groupBy("node").agg(F.collect_list("neighbour").alias("neighbours"))
     remainder = (
         lookup_join(long_histories, wanted, "node")
         .withColumn("neighbour", F.explode("neighbours"))
         .join(rest, ["cookie", "neighbour"])
         .selectExpr("node", "neighbour", "value * other AS similarity")
     )
-    return _strongest(shortlist.unionByName(remainder), F.sum("similarity"), k)
+    itself = masses.selectExpr("node", "node AS neighbour", "unproposed AS similarity")
+    return _strongest(found.drop("rank").unionByName(remainder).unionByName(itself), F.sum("similarity"), k)
 
 
 def knn_scores(
@@ -127,23 +151,37 @@ def _similarities_with_giants(
 ) -> DataFrame:
     """Exact neighbours without pairing up the nodes of the giants' histories.
 
-    Each node carries its values for the giants as a short dense vector, which completes every pair that
-    an ordinary user links. A pair that only giants link can win only if its neighbour is a contender.
+    Each node carries its values for the giants as a dense vector, which completes every pair that an ordinary
+    user links. A pair that only giants link is worth the inner product of two such vectors, and so at most the
+    product of their lengths. A node whose ``k`` neighbours already beat that is finished. The others search
+    the contenders by blocked matrix multiplication.
     """
-
-    def per_giant(column: str) -> Column:
-        return F.array(*(F.sum(F.when(F.col("cookie") == giant, F.col(column)).otherwise(0.0)) for giant in giants))
-
     is_giant = F.col("cookie").isin(giants)
     of_giants = entries.where(is_giant)
-    profile = per_giant("value").alias("dense"), per_giant("weight").alias("mix")
-    profiles = materialize(of_giants.groupBy("node").agg(*profile))
-    ordinary = lookup_join(entries.where(~is_giant), profiles.drop("mix"), "node", "left")
+    held = F.map_from_entries(F.collect_list(F.struct("cookie", F.struct("value", "weight"))))
+    in_order = of_giants.groupBy("node").agg(held.alias("held"))
+    in_order = in_order.withColumn("held", F.transform(F.lit(list(giants)), lambda giant: F.col("held")[giant]))
+    profiles = materialize(
+        in_order.selectExpr(
+            "node",
+            "transform(held, entry -> coalesce(entry.value, 0D)) AS dense",
+            "transform(held, entry -> coalesce(double(entry.weight), 0D)) AS weights",
+        ).withColumn("length", norm("dense"))
+    )
+    ordinary = lookup_join(entries.where(~is_giant), profiles.select("node", "dense"), "node", "left")
     ordinary = materialize(ordinary.withColumn("dense", F.coalesce("dense", F.lit([0.0] * len(giants)))))
-    contenders = materialize(_contenders(profiles, k))
-    by_giants = _similarities(of_giants, of_giants.join(contenders, "node"), k, contenders.count(), tiling)
     by_others = _similarities(ordinary, ordinary, k, max_degree, tiling)
-    return _strongest(by_giants.unionByName(by_others), F.max("similarity"), k)
+    by_others, contenders = materialize_all(by_others, _contenders(profiles, k))
+
+    floors = by_others.where(f"rank = {k}").selectExpr("node", "similarity AS floor")
+    ceiling = F.col("length") * profiles.agg(F.max("length")).first()[0]
+    askers = profiles.join(floors, "node", "left").where(F.isnull("floor") | (ceiling + 1e-9 >= F.col("floor")))
+    askers = askers.selectExpr("node AS cookie", "dense AS embedding")
+    nearest = nearest_nodes(askers, contenders.toDF("node", "embedding"), k).toDF(*by_others.columns)
+    # A product of 0 does not show whether two nodes share a giant. Of those that do, only its first ids can win.
+    first_ids = keep_first(of_giants, k, ["cookie"], ["node"]).drop("rank")
+    ties = _similarities(of_giants, first_ids, k, k, tiling)
+    return _strongest(by_others.unionByName(nearest.where("similarity > 0")).unionByName(ties), F.max("similarity"), k)
 
 
 def _contenders(profiles: DataFrame, k: int) -> DataFrame:
@@ -151,27 +189,38 @@ def _contenders(profiles: DataFrame, k: int) -> DataFrame:
 
     Nodes that the giants weigh in the same proportions have parallel vectors, so every node prefers the
     longer of two, or in a tie the smaller id. A node is out once ``k`` such nodes beat it on both counts,
-    which leaves about ``k * ln(n)`` of n. Each partition is thinned first, and then what remains.
+    which leaves about ``k * log(n)`` of n. Each partition is thinned first, and only what remains is gathered.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, smallest = None, []
-        for batch in batches:
-            kept = []
-            for mix, node in zip(batch["mix"].to_pylist(), batch["node"].to_pylist()):
-                if mix != current:
-                    current, smallest = mix, []
-                heapq.heappush(smallest, -node)
-                kept.append(len(smallest) <= k or heapq.heappop(smallest) != -node)
-            yield batch.filter(pa.array(kept, pa.bool_()))
+        held = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*held, batch])
+            mixes = np.cumsum(np.diff(to_matrix(rows["mix"]), axis=0, prepend=np.nan).any(axis=1))
+            kept = _unbeaten(mixes, np.asarray(rows["node"]), k)
+            yield rows.filter(kept & (mixes < mixes[-1]))
+            held = [rows.filter(kept & (mixes == mixes[-1]))]
+        yield from held
 
     def thinned(nodes: DataFrame) -> DataFrame:
         return nodes.sortWithinPartitions("mix", F.desc("length"), "node").mapInArrow(thin, nodes.schema)
 
-    nodes = profiles.selectExpr(
-        "node", "transform(mix, w -> w / array_max(mix)) AS mix", "array_max(transform(dense, v -> abs(v))) AS length"
-    )
-    return thinned(thinned(nodes).repartition("mix")).select("node")
+    nodes = profiles.selectExpr("node", "dense", "length", "transform(weights, w -> w / array_max(weights)) AS mix")
+    return thinned(thinned(nodes).repartition("mix")).select("node", "dense")
+
+
+def _unbeaten(groups: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Rules out rows that have ``k`` smaller ids before them in their run of ``groups``.
+
+    A run is cut into bands of ``k``, ``2k``, ``4k``, ... rows, and each is held against the band before it.
+    """
+    level = np.log2((ranks_within(groups) - 1) // k + 1).astype(np.int64)
+    bands = np.cumsum(np.diff(groups * 64 + level, prepend=-1) != 0)
+    order = np.lexsort((ids, bands))
+    kth = order[ranks_within(bands) == k]
+    limits = np.zeros(bands[-1] + 1, ids.dtype)
+    limits[bands[kth]] = ids[kth]
+    return (level == 0) | (ids < limits[bands - 1])
 
 
 def _strongest(cells: DataFrame, similarity: Column, k: int) -> DataFrame:

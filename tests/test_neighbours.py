@@ -60,7 +60,7 @@ def test_neighbours_are_exact_however_the_work_is_cut(spark, tiling):
         ("tfidf", 59, 50, Tiling()),
         ("tfidf", 60, 3, Tiling(max_products=600)),
     ],
-    ids=["three giants", "a giant with zero weight", "more giants than shortcuts"],
+    ids=["three giants", "a giant with zero weight", "most users as giants"],
 )
 def test_the_shortcut_for_giant_histories_is_exact(spark, weighting, seen_by_crawler, giant_history, tiling):
     weights = weight_matrix(seen_by_crawler)
@@ -69,6 +69,19 @@ def test_the_shortcut_for_giant_histories_is_exact(spark, weighting, seen_by_cra
     assert rows_of(found) == best_cells(similarities(weights, weighting), 5)
 
 
+@pytest.mark.parametrize("n_crawlers", [5, 20])
+def test_any_number_of_crawlers_gives_exact_neighbours(spark, n_crawlers):
+    rng = np.random.default_rng(n_crawlers)
+    weights = np.vstack([weight_matrix(), rng.integers(1, 3, (n_crawlers, 60)) * (rng.random((n_crawlers, 60)) < 0.7)])
+    found = neighbours.item_neighbours(as_interactions(spark, weights), 5, giant_history=25)
+    assert rows_of(found) == best_cells(similarities(weights), 5)
+
+
+def test_planned_work_grows_smoothly_with_the_crawlers():
+    work = [neighbours.planned_work([20_000] * n, 1e7 + n * 20_000**2, 30_000).min() for n in range(2, 21)]
+    assert max(np.divide(work[1:], work[:-1])) < 1.1 and work[-1] < 20_000**2 / 10
+
+
 def test_a_history_far_too_long_to_pair_up_is_handled(spark):
     crawl = spark.range(100_000).selectExpr("0L AS cookie", "id AS node", "1D AS weight")
     pairs = crawl.unionByName(spark.createDataFrame([(1, 0, 1.0), (1, 77, 1.0)], crawl.schema))
@@ -92,12 +105,14 @@ def test_scores_sum_votes_and_leave_out_seen_nodes(spark, tiling):
     assert rows_of(neighbours.knn_scores(pairs, pairs, table, 4, tiling)) == best_cells(expected, 4)
 
 
-def test_approximate_neighbours_have_true_similarities_and_lose_little(spark):
+@pytest.mark.parametrize("tolerance", [0, 0.05])
+def test_approximate_neighbours_are_within_their_tolerance_and_lose_little(spark, tolerance):
     weights = weight_matrix()
     cosines = similarities(weights)
-    rows = neighbours.approx_item_neighbours(as_interactions(spark, weights), 5, leading=15).collect()
+    pairs = as_interactions(spark, weights)
+    rows = neighbours.approx_item_neighbours(pairs, 5, leading=15, tolerance=tolerance).collect()
     assert len(ranked_lists(rows, "node", "neighbour")) == 60
-    assert [row.similarity for row in rows] == pytest.approx([cosines[row.node, row.neighbour] for row in rows])
+    assert all(-1e-9 < cosines[row.node, row.neighbour] - row.similarity < tolerance + 1e-9 for row in rows)
     best = sum(cosines[node, other] for node, _, other, _ in best_cells(cosines, 5) if node != other)
     assert sum(row.similarity for row in rows if row.node != row.neighbour) > 0.9 * best
 
@@ -108,4 +123,4 @@ def test_approximate_neighbours_of_a_crawled_log(spark, market):
     rows = queries.approx_item_neighbours(spark, market.path).collect()
     shared = [row for row in rows if (row.node, row.neighbour) in exact]
     assert len(shared) > 0.95 * len(exact)
-    assert [row.similarity for row in shared] == pytest.approx([exact[row.node, row.neighbour] for row in shared])
+    assert all(abs(row.similarity - exact[row.node, row.neighbour]) <= 0.05 for row in shared)
