@@ -1,5 +1,6 @@
 """Popularity baselines: one list for everybody, and lists by the places where a user looks."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,15 @@ from clickweave.functions.columns import PAIR
 from clickweave.models.base import Estimator, Recommender
 from clickweave.operators.events import identified
 from clickweave.operators.interactions import seen_pairs
-from clickweave.operators.lists import keep_first, pad_lists, same_list_for_all
+from clickweave.operators.lists import keep_best, pad_lists, same_list_for_all
+from clickweave.operators.ordering import number_rows
 from clickweave.operators.popularity import POOL_SIZE, popular_nodes
-from clickweave.operators.products import VETO, top_products
-from clickweave.operators.skew import lookup_join
+from clickweave.operators.skew import expand_range, lookup_join
 from clickweave.sources.scratch import materialize
 
+# A place's nodes are stored, and fetched for a user, in pages of this many.
+_PAGE_NODES = 64
+
 
 @dataclass(frozen=True, kw_only=True)
 class PopularModel(Recommender):
@@ -23,6 +27,8 @@ class PopularModel(Recommender):
     pool: DataFrame
 
     def _recommend(self, users, n):
+        if n > self.settings["size"]:
+            raise ValueError(f"{n} nodes were requested from a model fitted with size={self.settings['size']}")
         return same_list_for_all(users, self.pool.withColumn("score", F.col("n_events").cast("double")), n)
 
 
@@ -39,53 +45,62 @@ class Popular(Estimator):
 
 @dataclass(frozen=True, kw_only=True)
 class PlaceModel(Recommender):
-    """Scores a node by its share in each place, times the user's visits there. Seen nodes are left out.
+    """Scores a node in its best place for the user: its share there times the user's visits there.
 
-    Short lists, and those of unknown users, are filled with overall favourites.
+    Seen nodes are left out. Short lists, and those of unknown users, are filled with overall favourites.
     """
 
     user_places: DataFrame
-    place_nodes: DataFrame
+    place_pages: DataFrame
     seen: DataFrame
     pool: DataFrame
 
     def _recommend(self, users, n):
-        visits = lookup_join(self.user_places, users, "cookie", "left_semi")
+        """The lists are exact: ``n`` unseen nodes beat any that stands beyond ``n`` plus the number seen in a place."""
         seen = lookup_join(self.seen, users, "cookie", "left_semi")
-        # Each seen node acts as one more place, whose only entry vetoes that node before the cut.
-        own_place, width = "'node=' || node AS link", self.settings["place_size"]
-        votes = visits.selectExpr("cookie AS row", "place AS link", "double(visits) AS value", f"{width} AS width")
-        votes = votes.unionByName(seen.selectExpr("cookie AS row", own_place, "1D AS value", "1 AS width"))
-        vetoes = seen.select("node").distinct().selectExpr(own_place, "node AS column", f"{VETO} AS value")
-        shares = self.place_nodes.selectExpr("place AS link", "node AS column", "share AS value")
-        best = top_products(materialize(votes), shares.unionByName(vetoes), n, width)
-        return pad_lists(users, best.toDF("cookie", "rank", "node", "score"), self.pool, seen, n)
+        depths = seen.groupBy("cookie").agg((F.count("*") + n).alias("depth"))
+        visits = lookup_join(self.user_places, depths, "cookie")
+        last_page = F.expr(f"(least(depth, n_nodes) - 1) div {_PAGE_NODES}")
+        pages = lookup_join(expand_range(visits, F.lit(0), last_page, "page"), self.place_pages, ["place", "page"])
+        entries = f"inline(slice(entries, 1, int(least(depth - page * {_PAGE_NODES}, {_PAGE_NODES}))))"
+        votes = pages.selectExpr("cookie", "visits", entries).selectExpr(*PAIR, "visits * share AS score")
+        # A seen node votes infinity, which removes it without another join.
+        votes = votes.unionByName(seen.withColumn("score", F.lit(math.inf)))
+        scores = votes.groupBy(*PAIR).agg(F.max("score").alias("score")).where(F.col("score") < math.inf)
+        return pad_lists(users, keep_best(scores, n), self.pool, seen, n)
 
 
 @dataclass(frozen=True, kw_only=True)
 class PopularByPlace(Estimator):
     """Popularity within places: a category, a location, or a category in one location.
 
-    It learns from events that carry their item's ``location`` and ``category``. A visit is a distinct
-    user-node pair, so repeated clicks add nothing. Each place lists its ``place_size`` leading nodes, and
+    It learns from events that carry their item's ``location`` and ``category``, or from ``place_counts``. A visit
+    is a distinct user-node pair, so repeated clicks add nothing. Every place lists all its nodes, and
     ``smoothing`` visits are added to its total so that a nearly empty place carries little weight.
     """
 
-    place_size: int = 100
     smoothing: float = 50.0
     model_type = "popular-by-place"
 
     def fit(self, events: DataFrame) -> PlaceModel:
-        totals = materialize(identified(events).groupBy(*PAIR, "location", "category").count())
+        n_events = F.sum("n_events" if "n_events" in events.columns else F.lit(1)).alias("count")
+        totals = materialize(identified(events).groupBy(*PAIR, "location", "category").agg(n_events))
         location, category = "'location=' || location", "'category=' || category"
         place = f"explode(array({location}, {category}, {location} || '/' || {category})) AS place"
         visits = materialize(totals.selectExpr(*PAIR, place).where("place IS NOT NULL").distinct())
+
+        # One numbering of all rows ranks the nodes of a huge place without gathering them in a task.
         counts = visits.groupBy("place", "node").agg(F.count("*").alias("visits"))
-        sizes = counts.groupBy("place").agg((F.sum("visits") + self.smoothing).alias("size"))
-        leaders = keep_first(counts, self.place_size, ["place"], [F.desc("visits"), "node"]).join(sizes, "place")
+        counts = materialize(number_rows(counts, ["place", F.desc("visits"), "node"], "number"))
+        sizes = F.count("*").alias("n_nodes"), F.min("number").alias("first"), F.sum("visits").alias("size")
+        places = materialize(counts.groupBy("place").agg(*sizes))
+        entry = F.struct("number", "node", (F.col("visits") / (F.col("size") + self.smoothing)).alias("share"))
+        page = F.expr(f"(number - first) div {_PAGE_NODES}").alias("page")
+        pages = lookup_join(counts, places, "place").groupBy("place", page)
+        user_places = visits.groupBy("cookie", "place").agg(F.count("*").alias("visits"))
         return PlaceModel(
-            user_places=visits.groupBy("cookie", "place").agg(F.count("*").alias("visits")),
-            place_nodes=leaders.selectExpr("place", "node", "visits / size AS share"),
+            user_places=lookup_join(user_places, places.select("place", "n_nodes"), "place"),
+            place_pages=pages.agg(F.sort_array(F.collect_list(entry)).alias("entries")),
             seen=seen_pairs(totals),
             pool=popular_nodes(totals, count="count"),
             **self._identity(),

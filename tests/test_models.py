@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,27 @@ def test_local_favourites_come_before_overall_ones(spark):
     model = preset("popular-by-place").fit(log.selectExpr("*", "node div 10 AS location", "bigint(NULL) AS category"))
     users = spark.createDataFrame([(1,), (99,)], "cookie long")
     assert ranked_lists(model.recommend(users).collect()) == {1: [11, 20], 99: [20, 10, 11]}
+
+
+def test_place_lists_equal_brute_force_for_a_user_who_has_seen_the_leaders(spark):
+    pairs = [(user, node) for node in range(400) for user in range(10, 10 + (400 - node) // 25 + 1)]
+    pairs += [(1, node) for node in range(0, 260, 2)] + [(1, 3), (2, 5), (2, 8)]
+    log = make_events(spark, *[(*pair, 0, 0) for pair in pairs])
+    model = preset("popular-by-place").fit(log.selectExpr("*", "node % 2 AS location", "node % 3 AS category"))
+
+    def places(node: int) -> list[tuple]:
+        return [(node % 2, None), (None, node % 3), (node % 2, node % 3)]
+
+    sizes, reach = Counter(place for _, node in pairs for place in places(node)), Counter(node for _, node in pairs)
+    expected = {}
+    for user in (1, 2):
+        seen = {node for owner, node in pairs if owner == user}
+        visits = Counter(place for node in seen for place in places(node))
+        scores = {node: max(visits[p] * reach[node] / (sizes[p] + 50) for p in places(node)) for node in reach}
+        expected[user] = sorted(reach.keys() - seen, key=lambda node: (-round(scores[node], 9), node))[:40]
+    assert ranked_lists(model.recommend(spark.createDataFrame([(1,), (2,)], "cookie long")).collect()) == expected
+
+
+def test_a_request_beyond_the_popular_list_is_refused(log):
+    with pytest.raises(ValueError, match="size=5"):
+        preset("popular", size=5).fit(log).recommend(log, 6)
