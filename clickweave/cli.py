@@ -17,7 +17,7 @@ from clickweave.operators.sampling import RANKER_SAMPLE_EVENTS
 from clickweave.operators.split import HOLDOUT_DAYS
 from clickweave.plans import candidates, preparation, ranking, serving
 from clickweave.session import build_session
-from clickweave.sources import versions
+from clickweave.sources.outputs import write_output
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
 from clickweave.streaming.source import read_event_stream
@@ -131,7 +131,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a ready-made analysis, and show its first rows."""
-    versions.publish(args.query(spark, args.data_dir), args.output).show()
+    write_output(args.query(spark, args.data_dir), args.output).show()
 
 
 def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:

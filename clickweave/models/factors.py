@@ -118,10 +118,14 @@ class AlsWithBackfill(Als):
 
 @dataclass(frozen=True, kw_only=True)
 class GradientEstimator(Estimator):
-    """Settings shared by the models that learn by gradient descent, which can continue an earlier run."""
+    """Settings shared by the models that learn by gradient descent, which can continue an earlier run.
+
+    All vectors move ``steps_per_epoch`` times in an epoch, and each step costs two shuffles of them.
+    """
 
     width: int = WIDTH
     epochs: int = 5
+    steps_per_epoch: int = 2
     batch_size: int = BATCH_SIZE
     learning_rate: float = 0.1
     damping: float = 0.01
@@ -136,18 +140,17 @@ class GradientEstimator(Estimator):
     def fit(self, events: DataFrame, start: Embeddings | None = None) -> VectorModel:
         """Learn from flagged events. Ids that have a usable vector in ``start`` begin from it."""
 
-    def _descend(self, examples: DataFrame, start: Embeddings | None) -> Trajectory:
+    def _descend(self, examples: DataFrame, start: Embeddings | None, keep_epochs: bool = False) -> Trajectory:
         if start is None:
             start = random_start(examples, self.width, self.seed)
         else:
             start = warm_start(examples, start, self.width, self.seed)
-        schedule = Schedule(self.epochs, self.batch_size, self.learning_rate, self.damping, self.seed)
-        return descend(examples, start, self.objective(), schedule)
+        rates = self.learning_rate, self.damping
+        schedule = Schedule(self.epochs, self.batch_size, *rates, self.seed, self.steps_per_epoch)
+        return descend(examples, start, self.objective(), schedule, keep_epochs)
 
-    def _model(self, trajectory: Trajectory, per_epoch: DataFrame, **serving: DataFrame | None) -> VectorModel:
-        rows = sorted(per_epoch.collect(), key=lambda row: row.epoch)
-        history = {name: [row[name] for row in rows] for name in per_epoch.columns if name != "epoch"}
-        options = {"width": self.width, "metric": self.metric, "history": history}
+    def _model(self, trajectory: Trajectory, history: dict | None = None, **serving: DataFrame | None) -> VectorModel:
+        options = {"width": self.width, "metric": self.metric, "history": history or {"loss": trajectory.losses}}
         return VectorModel.of(trajectory.embeddings, **options, **serving, **self._identity())
 
 
@@ -172,11 +175,10 @@ class Bpr(GradientEstimator):
         pairs = self.positives(events)
         if self.validation_users:
             trajectory, scores = self.validated_descent(pairs, start)
-            per_epoch = roc_auc(scores, ["epoch"]).select("epoch", "auc")
+            history = {"auc": [auc for _, auc in sorted(roc_auc(scores, ["epoch"]).select("epoch", "auc").collect())]}
         else:
-            trajectory = self._descend(pairs, start)
-            per_epoch = trajectory.losses()
-        return self._model(trajectory, per_epoch, seen=pairs if self.exclude_seen else None)
+            trajectory, history = self._descend(pairs, start), None
+        return self._model(trajectory, history, seen=pairs if self.exclude_seen else None)
 
     def positives(self, events: DataFrame) -> DataFrame:
         return materialize(training_matrix(events, top_nodes=self.top_nodes).select(*PAIR))
@@ -185,7 +187,7 @@ class Bpr(GradientEstimator):
         """Train, and score one fixed sample of labelled pairs after every epoch."""
         trajectory, sample = concurrently(
             pairs.sparkSession,
-            lambda: self._descend(pairs, start),
+            lambda: self._descend(pairs, start, keep_epochs=True),
             lambda: materialize(validation_pairs(pairs, self.validation_users, self.seed)),
         )
         return trajectory, materialize(trajectory.scores(sample))
@@ -217,13 +219,15 @@ class TwoTower(GradientEstimator):
         )
         trajectory = self._descend(examples, start)
         seen = examples.select(*PAIR) if self.dedupe else seen_pairs(examples)
-        return self._model(trajectory, trajectory.losses(), seen=seen, pool=popular_nodes(examples))
+        return self._model(trajectory, seen=seen, pool=popular_nodes(examples))
 
 
 @dataclass(frozen=True, kw_only=True)
 class LogisticTwoTower(TwoTower):
     """Pulls each example's vectors together, and pushes its user away from ``negatives`` nodes of the batch."""
 
+    learning_rate: float = 0.2
+    damping: float = 1.0
     negatives: int = IN_BATCH_NEGATIVES
     negative_weight: float = NEGATIVE_WEIGHT
     model_type = "two-tower-bce"
@@ -267,7 +271,7 @@ class HardNegativeTuning(GradientEstimator):
     def fit(self, events, start=None):
         if start is None:
             raise ValueError("hard-negative tuning needs the vectors of an earlier run")
-        start = start.usable(self.width)
+        start = start.require_width(self.width)
         pairs = start.covering(pair_counts(events))
         pairs = materialize(keep_top_nodes(pairs, self.top_nodes, "n_events") if self.top_nodes else pairs)
         start = start.restricted_to(pairs)
@@ -275,4 +279,4 @@ class HardNegativeTuning(GradientEstimator):
         mined = hard_negatives(pairs, start, self.negatives)
         trajectory = self._descend(materialize(labelled_union(pairs, mined, self.negative_weight, "n_events")), start)
         pool = popular_nodes(pairs, count="n_events")
-        return self._model(trajectory, trajectory.losses(), seen=pairs.select(*PAIR), pool=pool)
+        return self._model(trajectory, seen=pairs.select(*PAIR), pool=pool)

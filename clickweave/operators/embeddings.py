@@ -35,6 +35,17 @@ class Embeddings:
         """Only the vectors of exactly ``width`` finite numbers; others are never cut or padded."""
         return self.map(lambda table, _: table.where(is_usable_vector("embedding", width)))
 
+    def require_width(self, width: int) -> "Embeddings":
+        """``usable``, but a side that has vectors and none of that width is an error: it is from another model."""
+
+        def check(table: DataFrame, side: str) -> None:
+            widths = table.where("embedding IS NOT NULL").select(F.size("embedding").alias("width"))
+            if widths.where(F.col("width") == width).isEmpty() and (found := widths.agg(F.mode("width")).first()[0]):
+                raise ValueError(f"the {side} vectors are {found} wide, but {width} is expected")
+
+        concurrently(self.users.sparkSession, partial(check, self.users, "user"), partial(check, self.nodes, "node"))
+        return self.usable(width)
+
     def for_users(self, users: DataFrame) -> DataFrame:
         """The vectors of the given users, each once however often it is asked for."""
         return self.users.join(users.select("cookie").distinct(), "cookie", "left_semi")
@@ -113,7 +124,7 @@ def warm_start(pairs: DataFrame, saved: Embeddings, width: int = WIDTH, seed: in
         embedding = F.coalesce("embedding", _fresh_vector(key, width, seed)).alias("embedding")
         return _ids(pairs, key).join(vectors, key, "left").select(key, source, embedding)
 
-    return saved.usable(width).map(side)
+    return saved.require_width(width).map(side)
 
 
 def _ids(pairs: DataFrame, key: str) -> DataFrame:

@@ -51,6 +51,13 @@ def log_end(clicks: DataFrame) -> datetime | None:
     return clicks.agg(F.max(event_time())).first()[0]
 
 
+def log_bounds(clicks: DataFrame, event_codes: DataFrame) -> tuple[datetime | None, datetime | None]:
+    """``log_start`` of all events and ``log_end`` of those with a known code, from one scan."""
+    by_code = clicks.groupBy("event").agg(F.min(event_time()).alias("first"), F.max(event_time()).alias("last"))
+    known_end = F.max(F.when(F.isnotnull("is_contact"), F.col("last")))
+    return tuple(by_code.join(event_codes, "event", "left").agg(F.min("first"), known_end).first())
+
+
 def with_week(clicks: DataFrame, origin: datetime | None = None) -> DataFrame:
     """Add ``week``, counted from 1 at ``origin`` (by default the earliest event).
 
@@ -87,7 +94,10 @@ def dedupe_pairs(events: DataFrame, prefer_contact: bool = False, count_as: str
     return chosen.select("*", "chosen.*").select(*events.columns, *extra)
 
 
-def with_places(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add the ``location`` and ``category`` of each event's item; null if it is not catalogued."""
-    placed = events.join(catalogue.select("item", "location", "category"), "item", "left")
-    return placed.select(*events.columns, "location", "category")
+def place_counts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``n_events`` per user, node and item, with the item's ``location`` and ``category`` if it is catalogued."""
+    counts = identified(events).groupBy(*PAIR, "item").agg(F.count("*").alias("n_events"))
+    # Rows without an item match nothing. A salt scatters them, as they would otherwise meet in one task.
+    counts = counts.withColumn("salt", F.when(F.isnull("item"), F.hash(*PAIR)).otherwise(0))
+    items = catalogue.select("item", "location", "category", F.lit(0).alias("salt"))
+    return lookup_join(counts, items, ["item", "salt"], "left").drop("salt")

@@ -63,9 +63,14 @@ def user_category_share(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def user_category_counts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Events and contacts per user and category of the event's item."""
+    """Events and contacts per user and category of the event's item.
+
+    Events are counted by user and item before the join, in which a hot item's users can then be split up.
+    """
+    counts = event_counts(events.where("cookie IS NOT NULL AND item IS NOT NULL"), "cookie", "item")
     items = catalogue.where(F.isnotnull("category")).select("item", "category")
-    return event_counts(events.where(F.isnotnull("cookie")).join(items, "item"), "cookie", "category")
+    totals = (F.sum(name).alias(name) for name in ("n_events", "n_contacts"))
+    return lookup_join(counts, items, "item").groupBy("cookie", "category").agg(*totals)
 
 
 def with_user_share(counts: DataFrame) -> DataFrame:

@@ -18,14 +18,21 @@ FUNNEL_STAGES = ("holdout", "novel", "contact", "warm_cookie", "warm_node", "dis
 
 @dataclass(frozen=True)
 class Split:
-    """Identified events up to and after a cutoff. The cutoff of an empty log is ``None``."""
+    """Identified events and the cutoff that divides them. The cutoff of an empty log is ``None``."""
 
-    train: DataFrame
-    holdout: DataFrame
+    events: DataFrame
     cutoff: datetime | None
 
+    @property
+    def train(self) -> DataFrame:
+        return self.events.where(_up_to(self.cutoff))
+
+    @property
+    def holdout(self) -> DataFrame:
+        return self.events.where(~_up_to(self.cutoff))
+
     def truth(self) -> DataFrame:
-        return eval_truth(self.holdout, self.train)
+        return eval_truth(self.events, _up_to(self.cutoff))
 
     def earlier(self, days: int = HOLDOUT_DAYS) -> "Split":
         """The training period split again, holding out its last ``days``."""
@@ -45,8 +52,7 @@ def time_split(flagged: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Split:
 
 def split_at(flagged: DataFrame, cutoff: datetime | None) -> Split:
     """Split at a given instant, which itself belongs to training."""
-    events = identified(flagged)
-    return Split(events.where(_up_to(cutoff)), events.where(~_up_to(cutoff)), cutoff)
+    return Split(identified(flagged), cutoff)
 
 
 def with_split(flagged: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -73,9 +79,16 @@ def warm_only(rows: DataFrame, train: DataFrame) -> DataFrame:
     return rows.select(*columns)
 
 
-def eval_truth(holdout: DataFrame, train: DataFrame) -> DataFrame:
-    """What a model could have predicted: known users' contacts with known nodes that were new to them."""
-    return warm_only(novel_pairs(contact_events(holdout), train), train)
+def eval_truth(events: DataFrame, in_train: Column) -> DataFrame:
+    """What a model could have predicted: known users' later contacts with known nodes that were new to them.
+
+    The new pairs, the known users and the known nodes all come from one shuffle of one scan.
+    """
+    pairs = identified(events).where(in_train | is_contact()).groupBy(*PAIR).agg(F.bool_or(in_train).alias("is_old"))
+    truth = pairs.where("NOT is_old")
+    for key in ("node", "cookie"):
+        truth = lookup_join(truth, pairs.where("is_old").select(key).distinct(), key)
+    return truth.select(*PAIR)
 
 
 def truth_funnel(holdout: DataFrame, train: DataFrame) -> DataFrame:

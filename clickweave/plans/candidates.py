@@ -12,7 +12,7 @@ from clickweave.models.factors import Als, GradientEstimator, VectorModel
 from clickweave.models.popular import PopularByPlace
 from clickweave.models.presets import preset
 from clickweave.operators.embeddings import Embeddings
-from clickweave.operators.events import with_places
+from clickweave.operators.events import place_counts
 from clickweave.operators.interactions import seen_pairs
 from clickweave.operators.lists import LIST_SIZE, stack_labelled
 from clickweave.operators.metrics import bucket_recall, recall_at_k
@@ -21,8 +21,8 @@ from clickweave.operators.retrieval import METRICS
 from clickweave.operators.split import HOLDOUT_DAYS
 from clickweave.plans.runs import Evaluation, Run, measure_recall
 from clickweave.session import concurrently
-from clickweave.sources import versions
 from clickweave.sources.inputs import Inputs
+from clickweave.sources.outputs import write_output
 from clickweave.sources.scratch import materialize, materialize_all
 from clickweave.sources.vectors import export_embeddings, import_embeddings
 
@@ -55,7 +55,7 @@ def train_candidates(
         lambda: materialize(split.truth()),
     )
     with run.stage("evaluate"):
-        recommendations = versions.publish(model.recommend(truth, n), run.path("recommendations"))
+        recommendations = write_output(model.recommend(truth, n), run.path("recommendations"))
         recall = measure_recall(truth, recommendations, n)
     record = run.finish(start_from=start_from and str(start_from), holdout_days=holdout_days, k=n, recall=recall)
     return Evaluation(recommendations, recall, record)
@@ -93,9 +93,9 @@ def fit_and_save(run: Run, estimator: Estimator, events: DataFrame, start: Embed
 
 
 def training_events(inputs: Inputs, estimator: Estimator, events: DataFrame) -> DataFrame:
-    """``events`` with the extra columns, if any, that the estimator learns from."""
+    """``events`` in the form that the estimator learns from."""
     if isinstance(estimator, PopularByPlace):
-        return with_places(events, inputs.catalogue)
+        return place_counts(events, inputs.catalogue)
     if isinstance(estimator, Als) and estimator.boost_recent:
         return inputs.with_week(events)
     return events

@@ -1,15 +1,15 @@
 """Jobs that check the inputs and turn the raw log into the tables that training starts from."""
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.split import HOLDOUT_DAYS, time_split
-from clickweave.session import concurrently
-from clickweave.sources import versions
+from clickweave.operators.events import log_bounds, with_week
+from clickweave.operators.split import HOLDOUT_DAYS, split_at
 from clickweave.sources.files import join_path
 from clickweave.sources.inputs import Inputs
+from clickweave.sources.outputs import read_output, write_outputs
 from clickweave.sources.tables import CORE_TABLES, profile_tables
 
 SPLIT_TABLES = ("train", "holdout", "truth")
@@ -25,16 +25,14 @@ def prepare_split(
 ) -> DataFrame:
     """Publish the train, holdout and truth tables, and summarise what was written by split and week.
 
-    The three become current together, replacing those of an earlier run.
+    They replace those of an earlier run once all three are written. The log is scanned once for its bounds and once
+    for each table.
     """
     inputs = Inputs(spark, data_dir)
-    split = time_split(inputs.with_week(inputs.flagged), holdout_days)
-    folder = versions.new_version(spark, output_path)
-    tables = zip(SPLIT_TABLES, (split.train, split.holdout, split.truth()))
-    train, holdout, truth = concurrently(
-        spark, *(partial(versions.write_table, table, join_path(folder, name)) for name, table in tables)
-    )
-    versions.mark_complete(spark, folder)
+    start, end = log_bounds(*inputs.read("clickstream", "event_codes"))
+    split = split_at(with_week(inputs.flagged, start), end and end - timedelta(days=holdout_days))
+    paths = (join_path(output_path, name) for name in SPLIT_TABLES)
+    train, holdout, truth = write_outputs(dict(zip(paths, (split.train, split.holdout, split.truth()))))
 
     measures = [
         F.count("*").alias("n_rows"),
@@ -50,5 +48,4 @@ def prepare_split(
 
 def read_split(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The tables that ``prepare_split`` last published at ``path``, by name."""
-    folder = versions.require_version(spark, path)
-    return {name: spark.read.parquet(join_path(folder, name)) for name in SPLIT_TABLES}
+    return {name: read_output(spark, join_path(path, name)) for name in SPLIT_TABLES}

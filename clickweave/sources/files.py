@@ -1,5 +1,7 @@
 """Small-file operations through Hadoop's file system API, so that any Spark path works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -58,6 +60,31 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file, creating the target's folder. An existing target is an error and is left alone."""
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+class OwnFolders:
+    """Hands out paths that nothing has used yet. It removes only those, so nothing else can ever be lost."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, set()
+
+    def new(self, parent: str, prefix: str) -> str:
+        path = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._paths.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        self._paths.remove(path)
+        system, location = _locate(self._spark, path)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -23,9 +23,12 @@ def export_embeddings(embeddings: Embeddings, path: str, width: int = WIDTH) ->
 
 
 def import_embeddings(spark: SparkSession, path: str, width: int = WIDTH) -> Embeddings:
-    """The usable vectors of an export, or of any folder with tables user_vectors and node_vectors."""
+    """The usable vectors of an export, or of any folder with tables user_vectors and node_vectors.
+
+    Single bad vectors are left out. A table without any vector of that ``width`` is an error.
+    """
     folder = versions.current_version(spark, path) or path
     sides = concurrently(
         spark, lambda: read_table(spark, folder, "user_vectors"), lambda: read_table(spark, folder, "node_vectors")
     )
-    return Embeddings(*sides).usable(width)
+    return Embeddings(*sides).require_width(width)

@@ -8,9 +8,11 @@ from clickweave.cli import main
 from clickweave.plans.candidates import train_candidates
 from clickweave.plans.ranking import stored_or_built
 from clickweave.plans.runs import Run
+from clickweave.plans.serving import serve_requested_users
 from clickweave.queries import candidate_jobs, ranking, serving
 from clickweave.queries import common_sql as sql
 from clickweave.sources import versions
+from clickweave.sources.outputs import write_output
 from clickweave.sources.vectors import import_embeddings
 from tests.marketplace import CALL, END, VIEW
 from tests.support import assert_same_rows, best_nodes, grouped, ranked_lists, rows_of, vectors_of
@@ -63,6 +65,20 @@ def test_a_run_leaves_a_record_and_vectors_that_a_later_run_only_reads(spark, ma
         assert listed == best_nodes(users[user], nodes, 40, seen[user])
 
 
+@pytest.mark.parametrize("name", ["two-tower-bce", "hard-negatives"])
+def test_a_start_of_another_width_is_refused_before_anything_is_written(spark, market, tmp_path, name):
+    with pytest.raises(ValueError, match="64 wide, but 32"):
+        train_candidates(spark, name, market.path, "run", tmp_path, settings={"width": 32}, start_from=market.path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_serving_vectors_of_another_width_keeps_the_published_lists(spark, market, tmp_path):
+    write_output(spark.range(3), tmp_path)
+    with pytest.raises(ValueError, match="64 wide, but 120"):
+        serve_requested_users(spark, market.path, market.path, "vectors", tmp_path, vector_width=120)
+    assert pq.read_table(tmp_path).num_rows == 3
+
+
 def test_only_gradient_models_continue_from_vectors(spark, market):
     with pytest.raises(ValueError, match="cannot continue"):
         train_candidates(spark, "popular", market.path, "run", start_from=market.path)
@@ -101,7 +117,8 @@ def test_the_sampled_dataset_is_exact_for_the_drawn_users(spark, market):
 
 
 def test_a_stored_dataset_is_reused_but_an_unfinished_one_is_not(spark, tmp_path):
-    spark.range(99, 100).write.parquet(versions.new_version(spark, tmp_path))
+    write_output(spark.range(99, 100), tmp_path)
+    (tmp_path / "_SUCCESS").unlink()
     assert rows_of(stored_or_built(spark, tmp_path, lambda: spark.range(1))) == [(0,)]
     assert rows_of(stored_or_built(spark, tmp_path, pytest.fail)) == [(0,)]
 
@@ -147,10 +164,10 @@ def test_the_command_line_chains_the_jobs(spark, market, tmp_path, capsys):
     ranking_options = f"--leak-free --dataset {tmp_path}/dataset --set trees=10 --run-name b --output {tmp_path}"
     second = json.loads(run("train-ranker", f"{model} {ranking_options}"))
     assert second["recall"] > second["recall_before_reranking"] == pytest.approx(first["recall"])
-    assert len(list((tmp_path / "dataset").iterdir())) == 1
+    assert not (tmp_path / "dataset" / "_replaced").exists()
 
     run("recommend", f"{model} --ranker {second['model_path']} --list-size 5 --output {tmp_path}/lists")
-    assert max(map(len, ranked_lists(versions.read_published(spark, tmp_path / "lists").collect()).values())) == 5
+    assert max(map(len, ranked_lists(spark.read.parquet(f"{tmp_path}/lists").collect()).values())) == 5
     run("stream", f"--table popular-nodes --output {tmp_path}/pool")
     pool = rows_of(versions.read_published(spark, tmp_path / "pool"))
     assert [node for _, node, _ in pool] == market.commonest("log", 1_000)

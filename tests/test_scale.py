@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators import features, skew
-from clickweave.operators.events import frequent_pairs
+from clickweave.operators.events import frequent_pairs, place_counts
 from clickweave.operators.lists import for_each_run, top_n_per_user
 from clickweave.operators.ordering import number_rows, preceding_total
 from clickweave.operators.reduction import sum_summaries
@@ -21,6 +21,7 @@ def skewed(spark, configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -42,6 +43,24 @@ def test_a_hot_node_and_a_hot_user_are_split_when_features_are_attached(spark, s
     assert any("[node#" in line for line in split_joins) and any("[cookie#" in line for line in split_joins)
 
 
+@pytest.mark.parametrize("operator", [features.user_category_share, place_counts])
+def test_a_hot_item_of_many_users_is_split_in_the_catalogue_join(spark, skewed, operator):
+    events = skewed.withColumn("cookie", F.xxhash64("score"))
+    catalogue = spark.range(1_000).selectExpr("id AS item", "id % 9 AS location", "id % 7 AS category")
+    plan = final_plan(operator(events, catalogue))
+    assert any("skew=true" in line and "[item#" in line for line in plan.splitlines())
+
+
+def test_events_without_an_item_are_kept_and_scattered(spark, skewed):
+    events = skewed.selectExpr("xxhash64(score) AS cookie", "node", "nullif(item, 0) AS item")
+    counts = place_counts(events, spark.range(1_000).selectExpr("id AS item", "id AS location", "id AS category"))
+    assert "skew=true" not in final_plan(counts) and counts.agg(F.sum("n_events")).first()[0] == 30_000
+
+
+def test_the_truth_takes_one_scan_of_the_log(spark, market):
+    assert final_plan(Inputs(spark, market.path).split().truth()).count("FileScan") == 1
+
+
 def test_lists_are_cut_before_their_shuffle(skewed):
     assert "row_number(), 40, Partial" in final_plan(top_n_per_user(skewed))
 
