@@ -1,4 +1,4 @@
-"""Outputs that are replaced by publishing a newer version, never by deleting the older one.
+"""Models and streamed tables, which are replaced by publishing a newer version while readers hold the older one.
 
 Each write goes to a fresh subfolder ``v<number>-<attempt>`` and ends with a marker file. Readers take
 the highest marked number. So a reader never sees half a write, a failed rerun leaves the previous
@@ -7,8 +7,7 @@ output in place, and writing the same number twice (a replayed stream batch) cou
 
 import json
 import re
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +17,11 @@ MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
-def new_version(spark: SparkSession, path: str, number: int | None = None) -> str:
+def new_version(spark: SparkSession, path: str, number: int | None = None, own: files.OwnFolders | None = None) -> str:
     """The folder for a new version of ``path``, by default numbered after all existing ones."""
     if number is None:
         number = max((taken for taken, _ in _attempts(spark, path)), default=0) + 1
-    return files.join_path(path, f"v{number:08d}-{uuid.uuid4().hex[:12]}")
+    return (own or files.OwnFolders(spark)).new(path, f"v{number:08d}")
 
 
 def mark_complete(spark: SparkSession, version: str) -> None:
@@ -64,18 +63,30 @@ def require_version(spark: SparkSession, path: str) -> str:
     return version
 
 
-def publish(frame: DataFrame, path: str, number: int | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet, make it the current version of ``path`` and return the stored copy."""
-    version = new_version(frame.sparkSession, path, number)
-    stored = write_table(frame, version)
-    mark_complete(frame.sparkSession, version)
-    return stored
+class Publisher:
+    """Writes the versions of one table during one run, and can retire those, and only those, again."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._own, self._numbers = files.OwnFolders(spark), {}
 
-def publish_once(frame: DataFrame, path: str, number: int) -> None:
-    """``publish``, unless that version is already there."""
-    if numbered_version(frame.sparkSession, path, number) is None:
-        publish(frame, path, number)
+    def publish(self, frame: DataFrame, number: int | None = None) -> None:
+        """Write ``frame`` as Parquet and make it a finished version."""
+        version = new_version(self._spark, self._path, number, self._own)
+        frame.write.parquet(version)
+        mark_complete(self._spark, version)
+        self._numbers[version] = int(_VERSION_NAME.fullmatch(version.rpartition("/")[2])[1])
+
+    def publish_once(self, frame: DataFrame, number: int) -> None:
+        """``publish``, unless that version is already there."""
+        if numbered_version(self._spark, self._path, number) is None:
+            self.publish(frame, number)
+
+    def retire(self, is_obsolete: Callable[[int], bool]) -> None:
+        """Remove the versions that this publisher wrote and whose number is no longer needed."""
+        for version in [version for version, number in self._numbers.items() if is_obsolete(number)]:
+            self._own.remove(version)
+            del self._numbers[version]
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -19,9 +19,10 @@ from clickweave.operators import features
 from clickweave.operators.events import identified
 from clickweave.operators.interactions import CONTACT_WEIGHT, event_weight
 from clickweave.operators.popularity import POOL_SIZE, popular_nodes
+from clickweave.operators.skew import bounded_join
 from clickweave.sources import versions
 from clickweave.sources.files import join_path
-from clickweave.sources.scratch import materialize
+from clickweave.sources.scratch import materialize, store
 from clickweave.streaming import tables
 
 
@@ -47,22 +48,25 @@ def append_events(events: DataFrame, path: str, interval: str | None = None) ->
 def append_new_pairs(events: DataFrame, path: str, interval: str | None = None) -> RunningJob:
     """Append each user-node pair once, with the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every event of a hot pair to one task. An aggregate combines them
-    first; a pair is new when the first and the last batch to touch it have the same timestamp. A batch's
-    timestamp is part of the checkpoint, so a replay finds the same pairs.
+    ``dropDuplicates`` would shuffle every event of a hot pair to one task. An aggregate combines them first, and
+    remembers the first batch to touch the pair. That batch is known by its timestamp, which is part of the
+    checkpoint, so a replay finds the same pairs. Only equality is tested, so the clock may even be set back.
     """
-    stamped = identified(events).withColumn("batch_time", F.current_timestamp())
-    pairs = stamped.groupBy(*PAIR).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    writer = pairs.where("is_new").select(*PAIR).writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, batch_id: _publish_stateful(batch, path, batch_id))
-    return RunningJob(_start(writer, path, interval), partial(read_new_pairs, events.sparkSession, path))
+    spark = events.sparkSession
+    table, stamped = tables.seen_pair_table(spark, path), identified(events).withColumn("stamp", F.current_timestamp())
+
+    def append(pairs: DataFrame, batch_id: int) -> None:
+        # A replayed batch has to be computed again even if it was stored, or Spark's state would miss it.
+        table.upsert(materialize(pairs).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    pairs = stamped.groupBy(*PAIR).agg(F.expr("min(stamp) = max(stamp) AS is_new")).where("is_new").select(*PAIR)
+    query = _start(pairs.writeStream.outputMode("update").foreachBatch(append), path, interval)
+    return RunningJob(query, partial(read_new_pairs, spark, path))
 
 
 def read_new_pairs(spark: SparkSession, path: str, after_batch: int = -1) -> DataFrame:
     """The pairs that ``append_new_pairs`` has written, optionally only those of later batches."""
-    batches = dict(versions.complete_versions(spark, path))
-    later = [folder for number, folder in batches.items() if number > after_batch]
-    return spark.read.parquet(*later) if later else versions.read_published(spark, path).limit(0)
+    return tables.seen_pair_table(spark, path).read().where(F.col("batch") > after_batch).drop("batch")
 
 
 def maintain_interactions(
@@ -84,7 +88,10 @@ def maintain_user_category_share(
     events: DataFrame, catalogue: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
     """Upsert each user's counts and contact share per category."""
-    summarise = partial(features.user_category_share, catalogue=catalogue)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return features.user_category_share(batch, _touched(catalogue, batch, "item"))
+
     return _upsert(events, summarise, tables.user_category_table(events.sparkSession, path), interval)
 
 
@@ -92,9 +99,13 @@ def maintain_candidate_targets(
     events: DataFrame, candidates: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
     """Start every distinct candidate at ``target`` 0 and raise it as views and contacts arrive."""
-    table, pairs = tables.target_table(events.sparkSession, path), materialize(candidates.select(*PAIR).distinct())
+    table, pairs = tables.target_table(events.sparkSession, path), store(candidates.select(*PAIR).distinct())
     table.seed(pairs.withColumn("target", F.lit(0)))
-    return _upsert(events, lambda batch: features.pair_targets(batch).join(pairs, PAIR, "left_semi"), table, interval)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return features.pair_targets(batch).join(_touched(pairs, batch, "cookie"), PAIR)
+
+    return _upsert(events, summarise, table, interval)
 
 
 def maintain_node_features(
@@ -103,10 +114,12 @@ def maintain_node_features(
     """Keep counts per node, and publish the whole feature table after each batch, as all shares move."""
     counts = tables.node_count_table(events.sparkSession, join_path(path, "counts"))
     categories = materialize(features.node_category(catalogue))
+    publisher = versions.Publisher(events.sparkSession, path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counts.upsert(features.node_counts(batch), batch_id)
-        versions.publish_once(features.node_features_from_counts(counts.read(), categories), path, batch_id)
+        publisher.publish_once(features.node_features_from_counts(counts.read(), categories), batch_id)
+        publisher.retire(lambda number: number + tables.GRACE_BATCHES < batch_id)
 
     query = _start(events.writeStream.foreachBatch(update), path, interval)
     return RunningJob(query, partial(versions.read_published, events.sparkSession, path))
@@ -119,21 +132,25 @@ def maintain_popular_nodes(events: DataFrame, path: str, interval: str | None =
     leaders and the nodes that this batch touched.
     """
     spark = events.sparkSession
+    publisher = versions.Publisher(spark, path)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         if batch_id:
             previous = spark.read.parquet(versions.numbered_version(spark, path, batch_id - 1)).drop("rank")
             changed = changed.unionByName(previous).groupBy("node").agg(F.max("n_events").alias("n_events"))
-        _publish_stateful(popular_nodes(changed, n, count="n_events"), path, batch_id)
+        # A replayed batch is published again, or Spark's state would miss it.
+        publisher.publish(popular_nodes(changed, n, count="n_events"), batch_id)
+        publisher.retire(lambda number: number + tables.GRACE_BATCHES < batch_id)
 
     counts = identified(events).groupBy("node").agg(F.count("*").alias("n_events"))
     query = _start(counts.writeStream.outputMode("update").foreachBatch(update), path, interval)
     return RunningJob(query, partial(versions.read_published, spark, path))
 
 
-def _publish_stateful(rows: DataFrame, path: str, batch_id: int) -> None:
-    # A replayed batch has to be computed again even if it was published, or Spark's state would miss it.
-    versions.publish(rows, path, batch_id)
+def _touched(static: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The static rows whose key occurs in the batch. For a small batch the others are dropped in the scan."""
+    keys = materialize(batch.select(key).distinct())
+    return bounded_join(static, keys, keys.count(), key, "left_semi")
 
 
 def _upsert(

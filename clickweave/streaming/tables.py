@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from clickweave.operators.events import dedupe_pairs
 from clickweave.operators.features import with_user_share
 from clickweave.sources import versions
 
+# A superseded version stays for this many more batches, so that whoever has begun to read it can finish.
+GRACE_BATCHES = 10
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -19,7 +22,8 @@ class KeyedTable:
 
     Rewriting the table for every batch would cost as much as the table. Instead a batch is published as a
     part under its own number, so replaying it changes nothing. Every tenth part takes in the nine before
-    it, every hundredth the 99 before it and so on, which keeps the parts to read few.
+    it, every hundredth the 99 before it and so on, which keeps the parts to read few. A part that has been taken
+    in is removed ``grace`` batches later, if the same run wrote it.
 
     ``merge`` reduces rows to one per key and must accept its own output, as sums and maxima do.
     """
@@ -28,17 +32,21 @@ class KeyedTable:
     path: str
     merge: Callable[[DataFrame], DataFrame]
     fan_in: int = 10
+    grace: int = GRACE_BATCHES
 
     def seed(self, rows: DataFrame) -> None:
         """Set the rows that precede the first batch, unless that was done before."""
-        versions.publish_once(rows, self.path, 0)
+        self._publisher.publish_once(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has one row per key. Batch ids count from 0 without gaps."""
         number = batch_id + 1
+        if versions.numbered_version(self.spark, self.path, number):
+            return
         if earlier := self._parts(number - 1, after=number - self._span(number)):
             rows = self.merge(rows.unionByName(self.spark.read.schema(rows.schema).parquet(*earlier)))
-        versions.publish_once(rows, self.path, number)
+        self._publisher.publish(rows, number)
+        self._publisher.retire(lambda part: part > 0 and self._successor(part) + self.grace < number)
 
     def read(self) -> DataFrame:
         latest = next(versions.complete_versions(self.spark, self.path), None)
@@ -49,6 +57,14 @@ class KeyedTable:
         rows = self.spark.read.parquet(*parts)
         return self.merge(rows) if len(parts) > 1 else rows
 
+    @cached_property
+    def _publisher(self) -> versions.Publisher:
+        return versions.Publisher(self.spark, self.path)
+
+    def _successor(self, number: int) -> int:
+        """The part that takes this one in."""
+        return number + -number % (self.fan_in * self._span(number))
+
     def _parts(self, last: int, after: int) -> list[str]:
         """The folders that together hold the batches numbered above ``after`` and up to ``last``."""
         folders = []
@@ -89,6 +105,11 @@ def target_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, lambda rows: rows.groupBy(*PAIR).agg(F.max("target").alias("target")))
 
 
+def seen_pair_table(spark: SparkSession, path: str) -> KeyedTable:
+    """User-node pairs with the ``batch`` that first brought them. Each arrives once, so parts need no merging."""
+    return KeyedTable(spark, path, lambda rows: rows)
+
+
 def node_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """``n_contacts`` and ``n_views`` by node."""
     return KeyedTable(spark, path, partial(_sum_by, ["node"]))

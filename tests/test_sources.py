@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 
 from clickweave.plans.runs import Run
 from clickweave.sources import scratch, versions
+from clickweave.sources.files import OwnFolders
+from clickweave.sources.outputs import write_output, write_outputs
 from clickweave.sources.tables import SCHEMAS, InputError, read_table
 from tests.support import rows_of
 
@@ -35,17 +37,45 @@ def test_bad_input_is_named_in_the_error(spark, tmp_path, columns, message):
         read_table(spark, tmp_path, "event_codes")
 
 
+def test_a_rerun_leaves_one_plain_copy_and_deletes_nothing(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("keep")
+    write_output(spark.range(3), tmp_path)
+    assert rows_of(write_output(spark.range(5, 7), tmp_path)) == [(5,), (6,)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(5,), (6,)]
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == [5, 6]
+    assert (tmp_path / "_notes.txt").read_text() == "keep" and pq.read_table(tmp_path / "_replaced").num_rows == 3
+
+
+def test_a_failed_job_replaces_none_of_its_outputs(spark, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    write_outputs({first: spark.range(1), second: spark.range(2)})
+    before = sorted(tmp_path.glob("*/*"))
+    with pytest.raises(PySparkException):
+        write_outputs({first: spark.range(9), second: spark.range(1, numPartitions=1).selectExpr("id div 0 AS id")})
+    assert sorted(tmp_path.glob("*/*")) == before and pq.read_table(first).num_rows == 1
+
+
+def test_files_of_other_programs_are_neither_mixed_in_nor_removed(spark, tmp_path):
+    pq.write_table(pa.table({"id": [1]}), tmp_path / "theirs.parquet")
+    with pytest.raises(FileExistsError):
+        write_output(spark.range(1), tmp_path)
+    with pytest.raises(KeyError):
+        OwnFolders(spark).remove(str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs.parquet"]
+
+
 def test_publishing_again_replaces_the_output(spark, tmp_path):
     path = tmp_path / "new" / "folder"
-    versions.publish(spark.range(3), path)
-    versions.publish(spark.range(5, 7), path)
+    versions.Publisher(spark, path).publish(spark.range(3))
+    versions.Publisher(spark, path).publish(spark.range(5, 7))
     assert rows_of(versions.read_published(spark, path)) == [(5,), (6,)]
 
 
 def test_a_failed_write_leaves_the_previous_output(spark, tmp_path):
-    versions.publish(spark.range(2), tmp_path)
+    versions.Publisher(spark, tmp_path).publish(spark.range(2))
+    failing = spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException):
-        versions.publish(spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id"), tmp_path)
+        versions.Publisher(spark, tmp_path).publish(failing)
     assert rows_of(versions.read_published(spark, tmp_path)) == [(0,), (1,)]
 
 
@@ -57,7 +87,7 @@ def test_an_unfinished_write_is_not_an_output(spark, tmp_path):
 
 def test_publishing_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    versions.publish(spark.range(1), tmp_path)
+    versions.Publisher(spark, tmp_path).publish(spark.range(1))
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -82,3 +83,16 @@ def test_compaction_keeps_the_totals_and_bounds_the_parts_to_read(spark, tmp_pat
         table.upsert(spark.sql(f"SELECT {batch_id % 2}L AS node, 1L AS n_views"), batch_id)
     assert rows_of(table.read()) == [(0, 103), (1, 2)]
     assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 3
+
+
+def test_a_long_run_keeps_few_folders_and_never_removes_those_of_an_earlier_run(spark, tmp_path):
+    def run(batch_ids: range) -> tables.KeyedTable:
+        table = replace(tables.seen_pair_table(spark, str(tmp_path)), fan_in=3, grace=1)
+        for batch_id in batch_ids:
+            table.upsert(spark.sql(f"SELECT 1L AS cookie, {batch_id}L AS node, {batch_id}L AS batch"), batch_id)
+        return table
+
+    run(range(2))
+    earlier = set(tmp_path.iterdir())
+    assert rows_of(run(range(2, 30)).read()) == [(1, batch_id, batch_id) for batch_id in range(30)]
+    assert earlier < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) == len(earlier) + 4
