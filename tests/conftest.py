@@ -37,6 +37,8 @@ def empty_market(tmp_path_factory) -> Folder:
 @pytest.fixture(scope="session")
 def sample() -> Folder:
     """The sample tables, at a size on which models can be told apart."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Folder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

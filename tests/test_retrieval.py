@@ -106,6 +106,13 @@ def test_approximate_search_finds_most_of_the_best_with_true_scores(spark, marke
     assert good / len(rows) > 0.93
 
 
+def test_sharded_approximate_search_stays_within_its_recall(market, vectors):
+    search = Search(recall=0.97, max_shard_nodes=len(market.nodes) // 2)
+    lists = ranked_lists(nearest_nodes(*vectors, 10, search).collect())
+    hits = [len(set(nodes) & set(best_nodes(market.users[user], market.nodes, 10))) for user, nodes in lists.items()]
+    assert {len(nodes) for nodes in lists.values()} == {10} and np.mean(hits) > 9
+
+
 def test_approximate_serving_agrees_with_exact_serving(spark, market):
     lists, seen = ranked_lists(retrieval.approx_embedding_recommend(spark, market.path).collect()), market.seen()
     exact = market.table(retrieval.PADDED_RECOMMENDATIONS_SQL).to_pylist()
