@@ -69,9 +69,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     overlaps = F.sort_array(F.collect_list(F.struct("item_id", "start", "end")))
     found = store(spans.groupBy("key").agg(overlaps.alias("overlaps")))
     rows = bounded_join(docs.select(whole_row(), document_key().alias("key")), found, found.count(), "key", "left")
-    return with_fields(
-        rows.select("row", F.isnotnull("overlaps").alias("contaminated"), F.nvl("overlaps", F.array()).alias("overlaps"))
-    )
+    rows = rows.withColumns({"contaminated": F.isnotnull("overlaps"), "overlaps": F.coalesce("overlaps", F.array())})
+    return with_fields(rows.select("row", "contaminated", "overlaps"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:

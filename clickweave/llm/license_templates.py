@@ -25,11 +25,8 @@ class Template:
     @property
     def key_phrases(self) -> dict[int, list[str]]:
         """The words of each key phrase, by the place in the template at which it begins."""
-        phrases = {len(_words(self.wording[: mark.start()])): _words(mark[0]) for mark in _MARKED.finditer(self.wording)}
-        return {place: words for place, words in phrases.items() if words}
-
-
-_MARKED = re.compile(r"\[.*?\]")
+        marked = re.finditer(r"\[.*?\]", self.wording)
+        return {len(_words(self.wording[: mark.start()])): words for mark in marked if (words := _words(mark[0]))}
 
 
 def _words(text: str) -> list[str]:
@@ -52,7 +49,7 @@ TEMPLATES = (
     Template("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
     Template("bsd", "[Redistribution and use in source and binary forms], with or without modification, are permitted"),
     Template("bsd", "[SPDX-License-Identifier: BSD]"),
-    Template("isc", "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
+    Template("isc", "[use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
     Template("gpl-2", "under the [GNU General Public License, version 2]"),
     Template("gpl-2", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
     Template("gpl-2", "[SPDX-License-Identifier: GPL-2.0]"),

@@ -67,9 +67,11 @@ def mix_sources(
     rows = docs.select(whole_row(), document_key().alias("key"), source_key)
     rows = bounded_join(rows, rates.select(source_key, "rate"), n_sources, "source_key")
     rows = rows.withColumn("draw", seeded_uniform(seed, "copies", "key"))
+    # Exploding a single value keeps Spark from computing it again for the filter below.
     rows = rows.withColumn("n_copies", F.explode(F.array(poisson_quantile(F.col("rate"), F.col("draw")))))
 
-    runs = rows.where("n_copies > 0").withColumn("first", F.expr(f"explode(sequence(0L, n_copies - 1, {_COPIES_AT_ONCE}))"))
+    first = F.expr(f"explode(sequence(0L, n_copies - 1, {_COPIES_AT_ONCE}))")
+    runs = rows.where("n_copies > 0").withColumn("first", first)
     if (top_rate or 0) > _COPIES_AT_ONCE:
         runs = spread(runs, "key", "first")
     copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, n_copies) - 1))")

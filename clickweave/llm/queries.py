@@ -23,7 +23,8 @@ WITH texts AS (
     VALUES ('mit', ['under', 'the', 'mit', 'license']), ('apache-2', ['apache', 'license', 'version', '2']),
            ('cc-by-nc', ['cc', 'by', 'nc'])
 ), places AS (
-    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda p: words[p + 1:p + len(phrase)] = phrase)) AS start
+    SELECT doc_id, label,
+           unnest(list_filter(range(len(words)), lambda p: words[p + 1:p + len(phrase)] = phrase)) AS start
     FROM texts, phrases WHERE list_has_all(words, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base, min(start) AS first_word,
@@ -54,7 +55,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced by surrogates, and what was replaced."""
-    replaced = pii.replace_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), pii.session_key(spark))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    replaced = pii.replace_personal_data(docs, pii.session_key(spark))
     return replaced.withColumn("kinds", F.array_join("kinds", ","))
 
 
@@ -72,7 +74,8 @@ WITH texts AS (
 ), tokens AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
 ), windows AS (
-    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
+    SELECT doc_id, start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
     FROM tokens
 ), twice AS (
     SELECT doc_id, start FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
@@ -109,16 +112,15 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = unigram.unigram_scores(docs, ~held_out).withColumnRenamed("log10_probability", "base_score")
     coded = context_tree.context_tree_scores(docs, ~held_out).groupBy("key")
     coded = coded.agg(F.min("log10_probability").alias("score"), F.min("bits_per_byte").alias("bits_per_byte"))
-    return lookup_join(baseline, coded, "key").select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    return lookup_join(baseline, coded, "key").select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, and with which items."""
     judged = decontamination.find_overlaps(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
-    items = F.col("overlaps.item_id")
-    return judged.select("doc_id", "contaminated", F.size(items).alias("n_items"), F.array_join(items, ",").alias("items"))
+    items = F.array_join("overlaps.item_id", ",").alias("items")
+    return judged.select("doc_id", "contaminated", F.size("overlaps").alias("n_items"), items)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

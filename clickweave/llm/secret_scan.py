@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import seeded_hash
-from clickweave.llm.documents import split_words, whole_text
+from clickweave.llm.documents import split_words, whole_row, whole_text, with_fields
 from clickweave.llm.secret_features import Dictionary, candidates_in
 from clickweave.sources.scratch import materialize, store
 
@@ -58,9 +58,9 @@ class SecretScanner:
         """Add each candidate's ``score``: the forest's probability that it is a real secret."""
         if self.forest is None:
             return findings.withColumn("score", F.lit(1.0))
-        rows = findings.select(F.struct("*").alias("row"), *FINDING).fillna("")
+        rows = findings.select(whole_row(), *FINDING).fillna("")
         scored = self.forest.transform(_described(rows, self.dictionary))
-        return scored.select(F.col("row").withField("score", vector_to_array("probability")[1]).alias("row")).select("row.*")
+        return with_fields(scored.select("row", vector_to_array("probability")[1].alias("score")))
 
     def scan(self, docs: DataFrame, path: str | Column, min_score: float = 0.5) -> DataFrame:
         """``(doc_id, n_candidates, n_secrets, secrets)`` for every row.
@@ -72,13 +72,12 @@ class SecretScanner:
         """
         rows = docs.select("doc_id", F.coalesce(path).alias("path"), candidates_in(whole_text()).alias("candidates"))
         rows = store(rows.withColumn("number", F.monotonically_increasing_id()))
-        accepted = self.score(rows.select("number", "path", F.inline("candidates")))
+        scored = self.score(rows.select("number", "path", F.inline("candidates")))
         span = F.struct("start", (F.col("start") + F.length("value")).alias("end"), "score")
         spans = F.sort_array(F.collect_list(F.when(F.col("score") >= min_score, span)))
-        secrets = F.coalesce("secrets", F.array())
-        return rows.join(accepted.groupBy("number").agg(spans.alias("secrets")), "number", "left").select(
-            "doc_id", F.size("candidates").alias("n_candidates"), F.size(secrets).alias("n_secrets"), secrets.alias("secrets")
-        )
+        rows = rows.join(scored.groupBy("number").agg(spans.alias("secrets")), "number", "left")
+        rows = rows.withColumn("secrets", F.coalesce("secrets", F.array()))
+        return rows.selectExpr("doc_id", "size(candidates) AS n_candidates", "size(secrets) AS n_secrets", "secrets")
 
 
 def _described(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -90,7 +89,8 @@ def _described(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
 
     def terms(column: str) -> Column:
         spaced = F.regexp_replace(column, r"(?<=\p{Ll})(?=\p{Lu})|(?=[=:])|(?<=[=:])", " ")
-        return F.transform(split_words(F.lower(spaced), r"[^\p{L}=:]"), lambda word: F.concat(F.lit(f"{column} "), word))
+        words = split_words(F.lower(spaced), r"[^\p{L}=:]")
+        return F.transform(words, lambda word: F.concat(F.lit(f"{column} "), word))
 
     before, after = F.slice(F.reverse(terms("before")), 1, _NEIGHBOURS), F.slice(terms("after"), 1, _NEIGHBOURS)
     # The empty term keeps the vocabulary from being empty when no finding has any context.

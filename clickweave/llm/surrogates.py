@@ -51,7 +51,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             .unionByName(table.where("surrogate IS NOT NULL").withColumn("attempt", F.lit(-1)))
             .unionByName(table.withColumns({"surrogate": F.col("value"), "attempt": F.lit(-2)}))
         )
-        winners = claims.groupBy("scope", "kind", "surrogate").agg(F.min(F.struct("attempt", "value", "pool")).alias("by"))
+        winners = claims.groupBy("scope", "kind", "surrogate").agg(F.expr("min(struct(attempt, value, pool)) AS by"))
         first_won = F.min_by("surrogate", F.when(F.col("by.attempt") > -2, F.col("by.attempt")))
         table = store(winners.groupBy("scope", "kind", "by.value", "by.pool").agg(first_won.alias("surrogate")))
         if not table.where("surrogate IS NULL").count():
