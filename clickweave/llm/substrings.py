@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import list_rows, list_sizes, ranges
 from clickweave.llm.batches import SLICE_BYTES, Words, byte_ranges, slices, text_slices
-from clickweave.llm.documents import bind, document_key, split_words, whole_row, whole_text, with_fields
+from clickweave.llm.documents import KEY_FIELDS, bind, document_key, split_words, whole_row, whole_text, with_fields
 from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import store
 
@@ -153,7 +153,7 @@ def _maximal_repeats(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     anchors = store(texts.mapInArrow(winnowing.anchors, _ANCHORS))
     seeds = _with_earliest(anchors, ["anchor"])
-    seeded_texts = _with_pages(texts.dropDuplicates(["key"]), seeds, winnowing)
+    seeded_texts = _with_pages(texts, seeds, winnowing)
     findings = store(seeded_texts.mapInArrow(winnowing.extend, _FINDINGS))
 
     unmatched = findings.where("wording IS NOT NULL").drop("source", "source_start")
@@ -187,12 +187,14 @@ def _with_pages(texts: DataFrame, seeds: DataFrame, winnowing: _Winnowing) -> Da
         cut = F.concat_ws(" ", F.slice(words, first + 1, length))
         return F.struct(number.alias("page"), first.alias("first"), cut.alias("words"))
 
-    wanted = requests.groupBy(F.col("source").alias("key")).agg(F.collect_set("page").alias("numbers"))
+    # Both joins below read the one shuffle of the texts that removing repeated rows takes.
+    texts = texts.select("key.*", "text").dropDuplicates(KEY_FIELDS)
+    wanted = requests.groupBy("source.id", "source.digest").agg(F.collect_set("page").alias("numbers"))
     cut_pages = bind(split_words(F.col("text")), lambda words: F.transform("numbers", lambda n: cut_page(words, n)))
-    pages = texts.join(wanted, "key").select(F.col("key").alias("source"), F.inline(cut_pages))
-    answered = requests.join(pages, ["source", "page"])
-    by_text = answered.groupBy("key").agg(F.collect_list(F.struct("source", "first", "words", "seeds")).alias("pages"))
-    return texts.join(by_text, "key")
+    pages = texts.join(wanted, KEY_FIELDS).select(F.struct(*KEY_FIELDS).alias("source"), F.inline(cut_pages))
+    answered = requests.join(pages, ["source", "page"]).groupBy("key.id", "key.digest")
+    by_text = answered.agg(F.collect_list(F.struct("source", "first", "words", "seeds")).alias("pages"))
+    return texts.join(by_text, KEY_FIELDS).select(F.struct(*KEY_FIELDS).alias("key"), "text", "pages")
 
 
 def _merge_diagonals(matches: DataFrame) -> DataFrame:
