@@ -78,7 +78,8 @@ def _put_together(affected: DataFrame, mentions: DataFrame) -> DataFrame:
 
     text = F.array_join(F.zip_with("gaps", "pieces.wording", lambda gap, word: F.concat_ws("", gap, word)), "")
     kinds = F.array_compact("pieces.kind")
-    return affected.join(pieces, "number").select(
+    rows = affected.join(pieces, "number", "left").withColumn("pieces", F.coalesce("pieces", F.array()))
+    return rows.select(
         F.col("row").withField("text", text).alias("row"),
         F.size(kinds).alias("n_replaced"),
         F.sort_array(F.array_distinct(kinds)).alias("kinds"),

@@ -16,6 +16,7 @@ TEXTS = {
     "others": "From 192.0.2.17: 078-05-1120.",
     "people": "Mrs. Jane Quill met John Quill. Later Quill thanked Jane, and Dr Okafor left.",
     "cyrillic": "Ольга Тестова и Иван Тестов",
+    "titles": "Ask the Prof. Dr. about it.",
     "long": f"{prose(30_000, 1)} 198.51.100.7",
     "clean": "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00; pi is 3.1415926535897932. John said Hello World.",
 }
@@ -66,7 +67,8 @@ def test_names_keep_gender_script_and_coreference(after):
 
 
 def test_texts_without_personal_data_are_untouched(spark, rows, after):
-    assert after["clean"] == TEXTS["clean"] and after["long"].startswith(prose(30_000, 1))
+    assert after["clean"] == TEXTS["clean"] and after["titles"] == TEXTS["titles"]
+    assert after["long"].startswith(prose(30_000, 1))
     odd = [row for row in rows if row.doc_id is None or row.doc_id > 900]
     assert unordered(row[:2] for row in odd) == unordered(odd_rows())
     assert all((row.n_replaced, row.kinds) == (0, []) for row in odd) and all(row.number == "mine" for row in rows)

@@ -1,5 +1,8 @@
+import re
+
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickweave.llm import queries
 from clickweave.llm.documents import BENCHMARK, DOCUMENTS
@@ -77,5 +80,10 @@ def test_documents_that_quote_an_item_are_flagged(spark, sample, database):
 
 
 @pytest.mark.parametrize("query", NATIVE + OTHERS, ids=lambda query: query.__name__)
-def test_an_empty_table_gives_an_empty_report(spark, empty_folder, query):
-    assert query(spark, empty_folder).collect() == []
+def test_an_empty_table_gives_an_empty_report_and_native_ones_run_no_python(spark, empty_folder, monkeypatch, query):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, to: written.append(writer._df) or write(writer, to))
+    report = query(spark, empty_folder)
+    assert report.collect() == []
+    plans = "".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in [*written, report])
+    assert bool(re.search("Python|Pandas|Arrow|RDD", plans)) == (query not in NATIVE)
