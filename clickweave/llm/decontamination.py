@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.documents import bind, document_key, positions, split_words, whole_row, whole_text, with_fields
+from clickweave.llm.documents import bind, document_key, positions, restore, set_aside, split_words, whole_text
 from clickweave.operators.skew import bounded_join, lookup_join
 from clickweave.sources.scratch import store
 
@@ -68,15 +68,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     overlaps = F.sort_array(F.collect_list(F.struct("item_id", "start", "end")))
     found = store(spans.groupBy("key").agg(overlaps.alias("overlaps")))
-    rows = bounded_join(docs.select(whole_row(), document_key().alias("key")), found, found.count(), "key", "left")
+    rows = bounded_join(docs.select(*set_aside(docs), document_key().alias("key")), found, found.count(), "key", "left")
     rows = rows.withColumns({"contaminated": F.isnotnull("overlaps"), "overlaps": F.coalesce("overlaps", F.array())})
-    return with_fields(rows.select("row", "contaminated", "overlaps"))
+    return restore(rows, "contaminated", "overlaps")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows, unchanged, in which ``find_overlaps`` finds nothing."""
-    judged = find_overlaps(docs.select("doc_id", "text", whole_row()), benchmark, seeds)
-    return judged.where("NOT contaminated").select("row.*")
+    judged = find_overlaps(docs.select("doc_id", "text", *set_aside(docs)), benchmark, seeds)
+    return restore(judged.where("NOT contaminated"))
 
 
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

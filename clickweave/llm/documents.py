@@ -17,6 +17,8 @@ KEY_FIELDS = ["id", "digest"]
 
 WHITESPACE = r"[\x20\x09-\x0D]"
 
+_ASIDE = "input_"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", T.StructType.fromDDL(DOCUMENTS))
@@ -49,17 +51,16 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def whole_row() -> Column:
-    """All columns as one struct called ``row``, in which their names cannot clash with working columns."""
-    return F.struct("*").alias("row")
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns with ``input_`` before their names, so that none can clash with a working column."""
+    return [_named(name).alias(_ASIDE + name) for name in docs.columns]
 
 
-def with_fields(rows: DataFrame) -> DataFrame:
-    """Unpack ``whole_row`` and add the other columns to it, in place of any that have the same name."""
-    row = F.col("row")
-    for name in rows.drop("row").columns:
-        row = row.withField(name, F.col(name))
-    return rows.select(row.alias("row")).select("row.*")
+def restore(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns that were ``set_aside``, and the ``added`` ones, which replace any of the same name."""
+    names = [name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE)]
+    columns = {name.lower(): _named(_ASIDE + name).alias(name) for name in names} | dict(zip(added, added))
+    return rows.select(*columns.values())
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -79,3 +80,8 @@ def positions(array: Column, length: int | Column = 1) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """Nested lists and dictionaries as one literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

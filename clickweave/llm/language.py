@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import ranges, starts_of, to_lists
 from clickweave.llm.batches import SLICE_BYTES, text_slices
-from clickweave.llm.documents import whole_row, whole_text, with_fields
+from clickweave.llm.documents import restore, set_aside, whole_text
 from clickweave.llm.scripts import N_SCRIPTS, ScriptWords, script_table
 from clickweave.sources.scratch import store
 
@@ -82,8 +82,8 @@ class LanguageIdentifier:
         is ``und`` with score 0, as is every text if nothing was learned. Each row is labelled on its own, so ids
         may be null or repeat. Other columns pass through, unless they have the name of an added one.
         """
-        rows = docs.select(whole_row(), self.verdict(whole_text()).alias("verdict"))
-        return with_fields(rows.select("row", "verdict.*"))
+        rows = docs.select(*set_aside(docs), self.verdict(whole_text()).alias("verdict"))
+        return restore(rows.select("*", "verdict.*"), "lang_pred", "score", "spans")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose ``label`` score is at least ``min_score``.

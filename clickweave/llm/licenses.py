@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.documents import bind, constant, positions, split_words, whole_row, whole_text, with_fields
+from clickweave.llm.documents import bind, constant, positions, restore, set_aside, split_words, whole_text
 from clickweave.llm.license_templates import SEPARATOR, TEMPLATES, Template
 
 _POSTINGS = "map<string, array<struct<template: int, place: int, n_postings: int>>>"
@@ -43,7 +43,8 @@ def scan_licenses(
         licenses = F.sort_array(F.filter(matches, lambda match: match.score >= min_score))
         return F.struct(F.size(words).cast("long").alias("n_words"), licenses.alias("licenses"))
 
-    return with_fields(docs.select(whole_row(), F.inline(F.array(bind(_license_words(), scan)))))
+    rows = docs.select(*set_aside(docs), F.inline(F.array(bind(_license_words(), scan))))
+    return restore(rows, "n_words", "licenses")
 
 
 def inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:

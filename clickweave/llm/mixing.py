@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import seeded_uniform
-from clickweave.llm.documents import constant, document_key, whole_row, whole_text, with_fields
+from clickweave.llm.documents import constant, document_key, restore, set_aside, whole_text
 from clickweave.operators.skew import bounded_join, spread
 from clickweave.session import task_count
 from clickweave.sources.scratch import store
@@ -64,7 +64,7 @@ def mix_sources(
     rates = source_rates(docs, weights, exponent, epochs)
     n_sources, top_rate, n_bytes = rates.selectExpr("count(*)", "max(rate)", "sum(rate * n_bytes)").first()
     source_key = F.struct(F.md5("source").alias("digest")).alias("source_key")
-    rows = docs.select(whole_row(), document_key().alias("key"), source_key)
+    rows = docs.select(*set_aside(docs), document_key().alias("key"), source_key)
     rows = bounded_join(rows, rates.select(source_key, "rate"), n_sources, "source_key")
     rows = rows.withColumn("draw", seeded_uniform(seed, "copies", "key"))
     # Exploding a single value keeps Spark from computing it again for the filter below.
@@ -75,12 +75,12 @@ def mix_sources(
     if (top_rate or 0) > _COPIES_AT_ONCE:
         runs = spread(runs, "key", "first")
     copy = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, n_copies) - 1))")
-    position = seeded_uniform(seed, "order", "key", "copy").alias("position")
-    copies = runs.withColumn("copy", copy).select("row", "copy", "n_copies", "rate", position)
+    copies = runs.withColumn("copy", copy).withColumn("position", seeded_uniform(seed, "order", "key", "copy"))
+    copies = restore(copies, "copy", "n_copies", "rate", "position")
 
     # Positions are uniform, so equal ranges of them are balanced without the sampling pass of a global sort.
     n_parts = max(task_count(docs.sparkSession), math.ceil((n_bytes or 0) / _PARTITION_BYTES))
-    parts = with_fields(copies).repartitionById(n_parts, (F.col("position") * n_parts).cast("int"))
+    parts = copies.repartitionById(n_parts, (F.col("position") * n_parts).cast("int"))
     return parts.sortWithinPartitions("position")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import entities
-from clickweave.llm.documents import bind, whole_row, whole_text, with_fields
+from clickweave.llm.documents import bind, restore, set_aside, whole_text
 from clickweave.llm.surrogates import ENTITY, assign_surrogates
 from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import store
@@ -18,6 +18,8 @@ KEY_SETTING = "spark.clickweave.surrogate.secret"
 # The scope of the entities that are the same wherever they occur.
 _WHOLE_CORPUS = -1
 
+_RESULT = ("text", "n_replaced", "kinds")
+
 
 def session_key(spark: SparkSession) -> str:
     """The key named by ``spark.clickweave.surrogate.secret``. The default is public, and only good for trials."""
@@ -45,7 +47,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rewritten = _put_together(affected, lookup_join(mentions, assign_surrogates(distinct, key), ENTITY, "left"))
 
     nothing = [F.lit(0).alias("n_replaced"), F.array().cast("array<string>").alias("kinds")]
-    return with_fields(docs.where(~is_affected).select(whole_row(), *nothing).unionByName(rewritten))
+    untouched = docs.where(~is_affected).select(*set_aside(docs), "text", *nothing)
+    return restore(untouched, *_RESULT).union(restore(rewritten, *_RESULT))
 
 
 def _taken_apart(docs: DataFrame) -> DataFrame:
@@ -54,9 +57,8 @@ def _taken_apart(docs: DataFrame) -> DataFrame:
     def parts(people):
         return entities.split_at_mentions(F.col("text"), F.size(people) > 0).withField("people", people)
 
-    row = whole_row().withField("text", F.lit("")).alias("row")
-    taken_apart = docs.select(row, F.inline(F.array(bind(entities.people(F.col("text")), parts))))
-    return taken_apart.withColumn("number", F.monotonically_increasing_id())
+    taken_apart = docs.select(*set_aside(docs), F.inline(F.array(bind(entities.people(F.col("text")), parts))))
+    return taken_apart.withColumns({"number": F.monotonically_increasing_id(), "input_text": F.lit("")})
 
 
 def _mentions(affected: DataFrame) -> DataFrame:
@@ -79,8 +81,4 @@ def _put_together(affected: DataFrame, mentions: DataFrame) -> DataFrame:
     text = F.array_join(F.zip_with("gaps", "pieces.wording", lambda gap, word: F.concat_ws("", gap, word)), "")
     kinds = F.array_compact("pieces.kind")
     rows = affected.join(pieces, "number", "left").withColumn("pieces", F.coalesce("pieces", F.array()))
-    return rows.select(
-        F.col("row").withField("text", text).alias("row"),
-        F.size(kinds).alias("n_replaced"),
-        F.sort_array(F.array_distinct(kinds)).alias("kinds"),
-    )
+    return rows.withColumns({"text": text, "n_replaced": F.size(kinds), "kinds": F.sort_array(F.array_distinct(kinds))})

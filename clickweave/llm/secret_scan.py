@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import seeded_hash
-from clickweave.llm.documents import split_words, whole_row, whole_text, with_fields
+from clickweave.llm.documents import restore, set_aside, split_words, whole_text
 from clickweave.llm.secret_features import Dictionary, candidates_in
 from clickweave.sources.scratch import materialize, store
 
@@ -58,9 +58,9 @@ class SecretScanner:
         """Add each candidate's ``score``: the forest's probability that it is a real secret."""
         if self.forest is None:
             return findings.withColumn("score", F.lit(1.0))
-        rows = findings.select(whole_row(), *FINDING).fillna("")
+        rows = findings.select(*set_aside(findings), *FINDING).fillna("", FINDING)
         scored = self.forest.transform(_described(rows, self.dictionary))
-        return with_fields(scored.select("row", vector_to_array("probability")[1].alias("score")))
+        return restore(scored.withColumn("score", vector_to_array("probability")[1]), "score")
 
     def scan(self, docs: DataFrame, path: str | Column, min_score: float = 0.5) -> DataFrame:
         """``(doc_id, n_candidates, n_secrets, secrets)`` for every row.

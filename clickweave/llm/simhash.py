@@ -15,7 +15,7 @@ from clickweave.functions.arrays import ranges, starts_of, to_lists
 from clickweave.llm.batches import Words, text_slices, whole_groups
 from clickweave.llm.bit_planes import close_pairs, from_bits
 from clickweave.llm.components import LINKS, connected_components, merge_trees, star_links
-from clickweave.llm.documents import KEY_FIELDS, document_key, whole_row, whole_text
+from clickweave.llm.documents import KEY_FIELDS, document_key, restore, set_aside, whole_text
 from clickweave.operators.skew import KeyLoad, lookup_join
 from clickweave.sources.scratch import store
 
@@ -44,8 +44,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     that id. Of rows that share the text too, any one stays.
     """
     leaders = _grouped(docs, shingle_words, radius).where("key = leader.key").select("key.*")
-    rows = docs.select(document_key().alias("key"), whole_row()).select("key.*", "row").dropDuplicates(KEY_FIELDS)
-    return rows.join(leaders.distinct(), KEY_FIELDS, "left_semi").select("row.*")
+    rows = docs.select(*(document_key()[field].alias(field) for field in KEY_FIELDS), *set_aside(docs))
+    return restore(rows.dropDuplicates(KEY_FIELDS).join(leaders.distinct(), KEY_FIELDS, "left_semi"))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import list_rows, list_sizes, ranges
 from clickweave.llm.batches import SLICE_BYTES, Words, byte_ranges, slices, text_slices
-from clickweave.llm.documents import KEY_FIELDS, bind, document_key, split_words, whole_row, whole_text, with_fields
+from clickweave.llm.documents import KEY_FIELDS, bind, document_key, restore, set_aside, split_words, whole_text
 from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import store
 
@@ -64,11 +64,11 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     """
     repeats = _maximal_repeats(docs, _Winnowing(min_words, anchor_words))
     spans = store(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    rows = docs.select(document_key().alias("key"), whole_row()).join(spans, "key", "left")
+    rows = docs.select(document_key().alias("key"), *set_aside(docs)).join(spans, "key", "left")
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
-    rows = rows.select("row", cut(F.coalesce("row.text", F.lit("")), "spans").alias("cut"))
-    text = F.when(F.isnotnull("row.text"), F.col("cut.text")).alias("text")
-    return with_fields(rows.select("row", text, "cut.n_words", "cut.n_removed"))
+    rows = rows.withColumn("cut", cut(F.coalesce("input_text", F.lit("")), "spans")).select("*", "cut.*")
+    rows = rows.withColumn("text", F.when(F.isnotnull("input_text"), F.col("text")))
+    return restore(rows, "text", "n_words", "n_removed")
 
 
 @dataclass(frozen=True)
@@ -259,7 +259,8 @@ def _cut_slice(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     starts, ends = (words.bounds[list_rows(spans)] + np.asarray(side) for side in spans.flatten().flatten())
     removed = np.flatnonzero(_covered(starts, ends, len(words.starts)))
     owners, text_ends = words.owners[removed], words.text_bounds[1:] - 1
-    n_bytes = np.minimum(np.append(words.starts, len(words.data))[removed + 1], text_ends[owners]) - words.starts[removed]
+    next_words = np.append(words.starts, len(words.data))[removed + 1]
+    n_bytes = np.minimum(next_words, text_ends[owners]) - words.starts[removed]
 
     kept = np.delete(words.data, ranges(words.starts[removed], n_bytes))
     lost = np.append(0, np.cumsum(np.bincount(owners, n_bytes, len(texts)))).astype(np.int64)

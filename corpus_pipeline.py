@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import decontamination, mixing, pii, simhash
-from clickweave.llm.documents import read_benchmark, read_documents, whole_row, with_fields
+from clickweave.llm.documents import read_benchmark, read_documents, restore, set_aside
 from clickweave.llm.language import LanguageIdentifier
 from clickweave.sources.scratch import store
 
@@ -34,9 +34,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays, and ``n_chars`` follows a changed text."""
-    replaced = pii.replace_personal_data(docs.select("text", whole_row()), pii.session_key(spark))
-    n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return with_fields(replaced.select("row", "text", n_chars.alias("n_chars")))
+    replaced = pii.replace_personal_data(docs.select("text", *set_aside(docs)), pii.session_key(spark))
+    n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("input_n_chars"))
+    return restore(replaced.withColumn("n_chars", n_chars), "text", "n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ SYLLABLES = {
 
 # Names that operators use for their own working or output columns.
 CLASHING = "row key score words n_words copy position rate number kinds spans overlaps fingerprint host".split()
+CLASHING += ["input_text", "N_Removed", "dotted.name"]
 
 
 def words(n: int, seed: int, language: str = "en") -> list[str]:
@@ -26,7 +27,7 @@ def prose(n: int, seed: int, language: str = "en") -> str:
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows, with extra columns whose names clash."""
-    return spark.createDataFrame(rows, schema).selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING))
+    return spark.createDataFrame(rows, schema).selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
 
 
 def odd_rows(long_words: int = 30_000) -> list[tuple]:
