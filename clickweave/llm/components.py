@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     children of a root thus never meet in one task.
     """
     while True:
-        stars = store(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
+        gathered = links.groupBy("node").agg(F.collect_set("parent").alias("parents"))
+        stars = store(gathered.selectExpr("node", "explode(parents) AS parent").mapInArrow(_contract, LINKS))
         parents = stars.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
         moved = lookup_join(stars, parents, "parent", "left")
         links = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
