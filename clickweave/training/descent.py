@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Observation
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import (
@@ -118,15 +118,13 @@ def descend(
         nodes = state.where("node IS NOT NULL").join(watchers, "node", "left")
         state = state.where("node IS NULL").unionByName(nodes, allowMissingColumns=True)
 
-    state, losses, states = materialize(conform(state, state.schema.toNullable())), [0.0] * schedule.epochs, {}
+    state, states = materialize(conform(state, state.schema.toNullable())), {}
     for epoch in range(1, schedule.epochs + 1):
         for step in range(schedule.steps_per_epoch):
-            observed = Observation()
-            moved = trainer.run_step(epoch, step, blocks, state).observe(observed, F.sum("loss").alias("loss"))
-            state = materialize(moved.drop("loss"))
-            losses[epoch - 1] += observed.get["loss"] or 0.0
+            state = materialize(trainer.run_step(epoch, step, blocks, state))
         states = (states if keep_epochs else {}) | {epoch: state}
-    return Trajectory(losses, states)
+    losses = dict(state.select(F.posexplode("losses")).groupBy("pos").sum("col").collect())
+    return Trajectory([losses.get(place, 0.0) for place in range(schedule.epochs)], states)
 
 
 @dataclass(frozen=True)
@@ -134,7 +132,7 @@ class _Trainer:
     """The two shuffles of a step.
 
     A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares`` and the
-    ``blocks`` with its examples.
+    ``blocks`` with its examples. One row of each task also holds the task's share of every epoch's ``losses``.
 
     Objectives that sample unseen nodes do so in two stages, the same for every user and size of catalogue. Each
     step deals every block a new uniform sample of ``pool_nodes`` of all nodes, and an example draws among those
@@ -172,16 +170,18 @@ class _Trainer:
 
         sides = start.map(side)
         state = sides.users.unionByName(sides.nodes, allowMissingColumns=True)
-        return state.withColumn("squares", F.lit(float(self.schedule.damping)))
+        no_losses = F.lit(None).cast("array<double>")
+        return state.withColumns({"squares": F.lit(float(self.schedule.damping)), "losses": no_losses})
 
     def run_step(self, epoch: int, step: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        """The next state, with each row's share of the step's ``loss``."""
+        columns = state.columns
 
         def differentiate(vectors: pa.Table, block: pa.Table) -> pa.Table:
             return self._block_gradients(epoch, step, vectors, block) if block.num_rows else pa.table({})
 
-        def move(rows: pa.Table, reports: pa.Table) -> pa.Table:
-            return apply_reports(rows, reports, self.schedule.learning_rate)
+        def move(rows: pa.Table) -> pa.Table:
+            vectors, reports = (rows.filter(rows[name].is_valid()) for name in ("embedding", "gradient"))
+            return apply_reports(vectors.select(columns), reports, self.schedule.learning_rate, epoch)
 
         schema = ", ".join([*(f"{key} {dict(state.dtypes)[key]}" for key in PAIR), REPORT_COLUMNS])
         copies = by_block(self._copies(epoch, step, state), self.n_blocks)
@@ -189,8 +189,9 @@ class _Trainer:
         if self.n_blocks > self.schedule.max_copies:
             salted = self._by_id(reports, salt=f"source div {self.schedule.max_copies}")
             reports = salted.applyInArrow(add_reports, schema)
-        moved = state.schema.toNullable().add("loss", "double")
-        return self._by_id(state).cogroup(self._by_id(reports)).applyInArrow(move, moved)
+        # A cogroup would square Spark's size estimate at every step, until planning stalls on the huge number.
+        together = state.unionByName(reports, allowMissingColumns=True)
+        return self._by_id(together).applyInArrow(move, state.schema.toNullable())
 
     def _by_id(self, rows: DataFrame, salt: str = "0") -> GroupedData:
         homed = rows.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")

@@ -3,7 +3,16 @@
 import numpy as np
 import pyarrow as pa
 
-from clickweave.functions.arrays import from_matrix, positions_in, row_dots, sorted_by, sum_rows, to_matrix
+from clickweave.functions.arrays import (
+    from_matrix,
+    list_values,
+    positions_in,
+    row_dots,
+    sorted_by,
+    sum_rows,
+    to_lists,
+    to_matrix,
+)
 from clickweave.functions.columns import PAIR
 
 # What a block reports for an id. ``source`` is the block's number; the others add up over the id's reports.
@@ -19,18 +28,20 @@ def add_reports(reports: pa.Table) -> pa.Table:
     return pa.table({name: reports[name].take(first) for name in (*PAIR, "source")} | totals)
 
 
-def apply_reports(state: pa.Table, reports: pa.Table, learning_rate: float) -> pa.Table:
-    """Move each ``embedding`` by one Adagrad step on its summed gradients, and add its reported ``loss``."""
+def apply_reports(state: pa.Table, reports: pa.Table, learning_rate: float, epoch: int) -> pa.Table:
+    """Move each ``embedding`` by one Adagrad step on its summed gradients, and add to the epoch's loss."""
     vectors, squares = to_matrix(state["embedding"]), np.asarray(state["squares"]).copy()
-    loss = np.zeros(len(state))
+    earlier = list_values(state["losses"])
+    losses = np.append(earlier, np.zeros(epoch - len(earlier)))
     if reports.num_rows:
         totals = add_reports(reports)
         rows, gradients = _first_rows(totals, state), to_matrix(totals["gradient"])
         squares[rows] += row_dots(gradients, gradients) / vectors.shape[1]
         vectors[rows] -= learning_rate * gradients / np.sqrt(squares[rows, None])
-        loss[rows] = totals["loss"]
-    changed = {"embedding": from_matrix(vectors), "squares": squares, "loss": loss}
-    return pa.table({name: state[name] for name in state.column_names if name != "home"} | changed)
+        losses[-1] += np.asarray(totals["loss"]).sum()
+    in_first_row = to_lists(losses, epoch * (np.arange(len(state)) == 0))
+    changed = {"embedding": from_matrix(vectors), "squares": squares, "losses": in_first_row}
+    return pa.table({name: state[name] for name in state.column_names} | changed)
 
 
 def _first_rows(rows: pa.Table, known: pa.Table) -> np.ndarray:
