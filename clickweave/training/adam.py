@@ -1,0 +1,107 @@
+"""One epoch of Adam (Kingma and Ba, 2015) on the in-batch softmax, in fixed batches and with no random draws.
+
+The batches follow from the ids alone, and every step builds on all earlier ones. So the result is that of a
+single machine, on any number of cores. A step sends each of its batches the vectors that it needs, and a second
+shuffle brings the gradients of an id together with its vector and moments.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickweave.functions.arrays import from_matrix, positions_in, sorted_by, to_matrix
+from clickweave.functions.columns import PAIR
+from clickweave.operators.embeddings import Embeddings
+from clickweave.operators.losses import TEMPERATURE
+from clickweave.operators.ordering import number_rows
+from clickweave.operators.skew import block_count, by_block
+from clickweave.sources.scratch import materialize, materialize_all
+from clickweave.training.descent import MAX_BLOCK_EXAMPLES, MAX_COPIES
+from clickweave.training.merging import REPORT_COLUMNS, add_reports, by_id, first_rows
+from clickweave.training.objectives import Batch, InBatchSoftmax
+
+_VECTORS = ("embedding", "mean", "variance")
+
+
+@dataclass(frozen=True)
+class AdamEpoch:
+    """Step ``s`` moves all vectors on the mean loss of the batches whose number is ``s`` modulo ``steps``."""
+
+    steps: int = 8
+    batch_size: int = 4_096
+    temperature: float = TEMPERATURE
+    learning_rate: float = 0.001
+    betas: tuple[float, float] = (0.9, 0.999)
+    epsilon: float = 1e-8
+
+    def run(self, pairs: DataFrame, start: Embeddings) -> tuple[Embeddings, float]:
+        """The vectors after the epoch, in double precision, and its summed batch loss.
+
+        ``pairs`` are distinct, and ``start`` holds a non-zero vector for each of their ids.
+        """
+        if min(self.steps, self.batch_size) < 1:
+            raise ValueError("steps and batch_size must be positive")
+        numbered = number_rows(pairs.select(*PAIR), [F.expr(f"(cookie ^ node) & {2**20 - 1}"), *PAIR], "number")
+        batch = f"number div {self.batch_size}"
+        columns = f"{batch} % {self.steps} AS step", f"int({batch} div {self.steps}) AS block"
+        zeros = (f"array_repeat(0D, size(embedding)) AS {name}" for name in _VECTORS[1:])
+        state = start.users.unionByName(start.nodes, allowMissingColumns=True)
+        state = state.selectExpr(*PAIR, "cast(embedding AS array<double>)", *zeros, "0D AS total_loss")
+        examples, state = materialize_all(numbered.selectExpr(*PAIR, *columns), state)
+
+        n_examples = examples.count()
+        n_batches = math.ceil(n_examples / self.batch_size)
+        n_tasks = block_count(pairs.sparkSession, n_examples, MAX_BLOCK_EXAMPLES // 4, 4 * self.batch_size)
+        for step in range(min(self.steps, n_batches)):
+            n_taken = len(range(step, n_batches, self.steps))
+            reports = self._gradients(examples.where(F.col("step") == step), state, min(n_tasks, n_taken))
+            if n_taken > MAX_COPIES:
+                reports = by_id(reports, n_tasks, f"source div {MAX_COPIES}").applyInArrow(add_reports, reports.schema)
+            state = materialize(self._moved(state, reports, step + 1, n_taken, n_tasks))
+        sides = (state.where(F.isnotnull(key)).select(key, "embedding") for key in PAIR)
+        return Embeddings(*sides), state.agg(F.sum("total_loss")).first()[0] or 0.0
+
+    def _gradients(self, examples: DataFrame, state: DataFrame, n_tasks: int) -> DataFrame:
+        """For each batch and id in it, the gradient of the batch's mean loss."""
+
+        def differentiate(vectors: pa.Table, batch: pa.Table) -> pa.Table:
+            vectors, batch = sorted_by(vectors, *PAIR), sorted_by(batch, *PAIR)
+            users, nodes = (positions_in(batch[key], vectors[key]) for key in PAIR)
+            unweighted = Batch(users, nodes, np.ones(len(batch)), np.ones(len(batch)))
+            objective = InBatchSoftmax(self.temperature)
+            loss, rows, gradients = objective.gradient(to_matrix(vectors["embedding"]), unweighted, None)
+            ids = {key: vectors[key].take(rows) for key in PAIR} | {"source": vectors["block"].take(rows)}
+            values = {"gradient": from_matrix(gradients / len(batch)), "loss": loss * (np.arange(len(rows)) == 0)}
+            return pa.table(ids | values)
+
+        sides = (examples.select("block", key).distinct().join(state.select(*PAIR, "embedding"), key) for key in PAIR)
+        vectors = by_block(reduce(DataFrame.unionByName, sides), n_tasks)
+        schema = f"cookie long, node long, {REPORT_COLUMNS}"
+        return vectors.cogroup(by_block(examples, n_tasks)).applyInArrow(differentiate, schema)
+
+    def _moved(self, state: DataFrame, reports: DataFrame, number: int, n_batches: int, n_tasks: int) -> DataFrame:
+        """The state after update ``number``, from 1. A vector without a gradient still moves by its moments."""
+
+        def move(rows: pa.Table) -> pa.Table:
+            own, received = (rows.filter(rows[name].is_valid()) for name in ("embedding", "gradient"))
+            vectors, mean, variance = (to_matrix(own[name]) for name in _VECTORS)
+            gradients, loss = np.zeros_like(vectors), np.asarray(own["total_loss"]).copy()
+            if received.num_rows:
+                totals = add_reports(received)
+                gradients[first_rows(totals, own)] = to_matrix(totals["gradient"]) / n_batches
+                loss[0] += np.asarray(totals["loss"]).sum()
+            first, second = self.betas
+            mean += (1 - first) * (gradients - mean)
+            variance += (1 - second) * (gradients**2 - variance)
+            deviation = np.sqrt(variance / (1 - second**number)) + self.epsilon
+            vectors -= self.learning_rate * mean / (1 - first**number) / deviation
+            moved = {name: from_matrix(part, np.float64) for name, part in zip(_VECTORS, (vectors, mean, variance))}
+            return pa.table({key: own[key] for key in PAIR} | moved | {"total_loss": loss})
+
+        together = state.unionByName(reports, allowMissingColumns=True)
+        return by_id(together, n_tasks).applyInArrow(move, state.schema.toNullable())

@@ -110,6 +110,30 @@ def factorise(
     return Factorisation(embeddings, (objectives / scale).tolist(), confidence / scale)
 
 
+def fold_in(
+    interactions: DataFrame,
+    nodes: DataFrame,
+    width: int,
+    regularization: float = ALS_REGULARIZATION,
+    max_block_pairs: int | None = None,
+) -> DataFrame:
+    """The best vectors, in double precision, for the users of ``interactions`` against fixed node vectors.
+
+    Every node of the pairs must have a vector. Both tables are read more than once.
+    """
+    max_block_pairs = max_block_pairs or MAX_BLOCK_NUMBERS // width
+    users = KeyLoad.measure(interactions, "cookie", max_block_pairs // 3)
+    n_blocks = block_count(interactions.sparkSession, users.total, max_block_pairs, _MIN_BLOCK_PAIRS)
+    edges = _place(interactions.select(*PAIR, "weight"), users, n_blocks).withColumn("node_block", F.lit(0))
+    routes = edges.groupBy("node").agg(F.collect_set("cookie_block").alias("blocks")).join(nodes, "node")
+    state = routes.selectExpr("node AS id", "embedding", "cast(NULL AS array<double>) AS sums", "blocks")
+    step = _HalfStep("cookie", 0, 1, n_blocks, regularization, gram_matrix(nodes, width)[0], "double")
+    state = materialize(step.solve(_pack(edges, "cookie", n_blocks), state))
+    if users.n_hot:
+        state = step.solve_pieces(state)
+    return state.where("id IS NOT NULL").selectExpr("id AS cookie", "embedding")
+
+
 def _place(edges: DataFrame, load: KeyLoad, n_blocks: int) -> DataFrame:
     """Add the block of one end of each pair, and whether that end is whole there."""
     placed = load.place(edges, _PARTNER[load.key], n_blocks)
@@ -178,6 +202,7 @@ class _HalfStep:
     n_blocks: int
     regularization: float
     gram: np.ndarray
+    precision: str = "float"
 
     def solve(self, blocks: DataFrame, state: DataFrame) -> DataFrame:
         def solve_block(block: pa.Table, received: pa.Table) -> pa.Table:
@@ -185,11 +210,8 @@ class _HalfStep:
 
         id_type = blocks.schema["ids"].dataType.elementType.simpleString()
         sent = state.selectExpr("explode(blocks) AS block", "id", "embedding", "sums")
-        return (
-            by_block(blocks, self.n_blocks)
-            .cogroup(by_block(sent, self.n_blocks))
-            .applyInArrow(solve_block, f"id {id_type}, embedding array<float>, sums array<double>, blocks array<int>")
-        )
+        schema = f"id {id_type}, embedding array<{self.precision}>, sums array<double>, blocks array<int>"
+        return by_block(blocks, self.n_blocks).cogroup(by_block(sent, self.n_blocks)).applyInArrow(solve_block, schema)
 
     def solve_pieces(self, state: DataFrame) -> DataFrame:
         def solve_id(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +221,7 @@ class _HalfStep:
             matrix, rest = self._split(sums)
             target, confidence = rest[:-1], rest[-1]
             vector = np.linalg.solve(matrix + self._base(self.gram), target)
-            yield _state_rows(batch["id"][:1], pa.array([blocks]), vectors=vector[None])
+            yield self._rows(batch["id"][:1], pa.array([blocks]), vectors=vector[None])
             yield self._summary(batch["id"].type, vector[None], confidence - vector @ target)
 
         is_piece = F.expr("id IS NOT NULL AND sums IS NOT NULL")
@@ -222,13 +244,13 @@ class _HalfStep:
         degrees, confidences = list_values(block["degrees"]), list_values(block["confidences"])
         n_whole, starts = np.count_nonzero(~list_values(block["divided"])), starts_of(degrees)
         vectors, error = solve_ids(self._base(gram), partners, places, confidences, degrees[:n_whole])
-        yield _state_rows(ids[:n_whole], routes[:n_whole], vectors=vectors)
+        yield self._rows(ids[:n_whole], routes[:n_whole], vectors=vectors)
         yield self._summary(ids.type, vectors, error, passed_on=earlier if is_first else 0)
         for piece in range(n_whole, len(ids)):
             span = slice(starts[piece], starts[piece] + degrees[piece])
             matrix, target = normal_equations(partners, places[span], confidences[span])
             sums = np.concatenate([matrix.ravel(), target, [confidences[span].sum()]])
-            yield _state_rows(ids[piece : piece + 1], routes[piece : piece + 1], sums=sums[None])
+            yield self._rows(ids[piece : piece + 1], routes[piece : piece + 1], sums=sums[None])
 
     def _summary(
         self, id_type: pa.DataType, vectors: np.ndarray, error: float, passed_on: np.ndarray | int = 0
@@ -238,7 +260,7 @@ class _HalfStep:
         gram, objectives = stored.T @ stored, np.zeros(self.iterations) + passed_on
         objectives[self.iteration] += error if self.key == "node" else self.regularization * gram.trace()
         blocks = pa.array([np.arange(min(self.n_blocks, _MAX_CHAINED_BLOCKS), dtype=np.int32)])
-        return _state_rows(pa.nulls(1, id_type), blocks, sums=np.append(gram, objectives)[None])
+        return self._rows(pa.nulls(1, id_type), blocks, sums=np.append(gram, objectives)[None])
 
     def _split(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return sums[: self.gram.size].reshape(self.gram.shape), sums[self.gram.size :]
@@ -246,17 +268,15 @@ class _HalfStep:
     def _base(self, gram: np.ndarray) -> np.ndarray:
         return gram + self.regularization * np.eye(len(gram))
 
+    def _rows(
+        self, ids: pa.Array, blocks: pa.Array, vectors: np.ndarray | None = None, sums: np.ndarray | None = None
+    ) -> pa.RecordBatch:
+        def column(matrix: np.ndarray | None, precision: str) -> pa.Array:
+            kind = pa.list_(pa.type_for_alias(precision))
+            return pa.nulls(len(ids), kind) if matrix is None else from_matrix(matrix, np.float64).cast(kind)
 
-def _state_rows(
-    ids: pa.Array, blocks: pa.Array, vectors: np.ndarray | None = None, sums: np.ndarray | None = None
-) -> pa.RecordBatch:
-    def column(matrix: np.ndarray | None, dtype: type) -> pa.Array:
-        if matrix is None:
-            return pa.nulls(len(ids), pa.list_(pa.from_numpy_dtype(dtype)))
-        return from_matrix(matrix, dtype)
-
-    columns = [ids, column(vectors, np.float32), column(sums, np.float64), blocks]
-    return pa.record_batch(columns, names=["id", "embedding", "sums", "blocks"])
+        columns = [ids, column(vectors, self.precision), column(sums, "double"), blocks]
+        return pa.record_batch(columns, names=["id", "embedding", "sums", "blocks"])
 
 
 def _sum_of_sums(rows: pa.Table | pa.RecordBatch) -> np.ndarray | int:

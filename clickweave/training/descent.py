@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import (
@@ -187,15 +187,11 @@ class _Trainer:
         copies = by_block(self._copies(epoch, step, state), self.n_blocks)
         reports = copies.cogroup(by_block(blocks, self.n_blocks)).applyInArrow(differentiate, schema)
         if self.n_blocks > self.schedule.max_copies:
-            salted = self._by_id(reports, salt=f"source div {self.schedule.max_copies}")
+            salted = by_id(reports, self.n_blocks, salt=f"source div {self.schedule.max_copies}")
             reports = salted.applyInArrow(add_reports, schema)
         # A cogroup would square Spark's size estimate at every step, until planning stalls on the huge number.
         together = state.unionByName(reports, allowMissingColumns=True)
-        return self._by_id(together).applyInArrow(move, state.schema.toNullable())
-
-    def _by_id(self, rows: DataFrame, salt: str = "0") -> GroupedData:
-        homed = rows.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {self.n_blocks})) AS home")
-        return by_block(homed, self.n_blocks, "home")
+        return by_id(together, self.n_blocks).applyInArrow(move, state.schema.toNullable())
 
     def _copies(self, epoch: int, step: int, state: DataFrame) -> DataFrame:
         """A row for each vector and block that needs it, and whether it is ``dealt`` to the block as a negative."""

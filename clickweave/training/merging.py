@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from clickweave.functions.arrays import (
     from_matrix,
@@ -14,15 +15,22 @@ from clickweave.functions.arrays import (
     to_matrix,
 )
 from clickweave.functions.columns import PAIR
+from clickweave.operators.skew import by_block
 
 # What a block reports for an id. ``source`` is the block's number; the others add up over the id's reports.
 REPORT_COLUMNS = "source int, gradient array<float>, loss double"
 
 
+def by_id(rows: DataFrame, n_tasks: int, salt: str = "0") -> GroupedData:
+    """Gather in one task the rows that have the same id and the same value of the SQL expression ``salt``."""
+    homed = rows.selectExpr("*", f"int(pmod(xxhash64(cookie, node, {salt}), {n_tasks})) AS home")
+    return by_block(homed, n_tasks, "home")
+
+
 def add_reports(reports: pa.Table) -> pa.Table:
     """One report per id. The result can be added to other reports again."""
     reports = sorted_by(reports, *PAIR, "source")
-    owners = _first_rows(reports, reports)
+    owners = first_rows(reports, reports)
     first, gradients = sum_rows(owners, to_matrix(reports["gradient"]))
     totals = {"gradient": from_matrix(gradients), "loss": np.bincount(owners, reports["loss"])[first]}
     return pa.table({name: reports[name].take(first) for name in (*PAIR, "source")} | totals)
@@ -35,7 +43,7 @@ def apply_reports(state: pa.Table, reports: pa.Table, learning_rate: float, epoc
     losses = np.append(earlier, np.zeros(epoch - len(earlier)))
     if reports.num_rows:
         totals = add_reports(reports)
-        rows, gradients = _first_rows(totals, state), to_matrix(totals["gradient"])
+        rows, gradients = first_rows(totals, state), to_matrix(totals["gradient"])
         squares[rows] += row_dots(gradients, gradients) / vectors.shape[1]
         vectors[rows] -= learning_rate * gradients / np.sqrt(squares[rows, None])
         losses[-1] += np.asarray(totals["loss"]).sum()
@@ -44,7 +52,7 @@ def apply_reports(state: pa.Table, reports: pa.Table, learning_rate: float, epoc
     return pa.table({name: state[name] for name in state.column_names} | changed)
 
 
-def _first_rows(rows: pa.Table, known: pa.Table) -> np.ndarray:
+def first_rows(rows: pa.Table, known: pa.Table) -> np.ndarray:
     """For each row, which names a user or else a node, the first row of ``known`` with the same id."""
     users, nodes = (positions_in(rows[key], known[key]) for key in PAIR)
     return np.where(rows["cookie"].is_valid(), users, nodes)
