@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, pairwise, repeat
+from itertools import combinations, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ RADIUS = 4
 
 _HASH_SEED = 42
 
+# The most fingerprints that a bucket should hold by chance, on average.
+_CHANCE_BUCKET = 1_024
+
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row.
@@ -61,16 +64,15 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def close_links(
-    fingerprints: DataFrame, radius: int = RADIUS, key_blocks: int = 2, tile_rows: int = 16_384
-) -> DataFrame:
+def close_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = 16_384) -> DataFrame:
     """Links ``(node, parent)`` that connect, directly or not, every two distinct fingerprints within ``radius``.
 
     Cut into ``radius + key_blocks`` blocks of bits, close fingerprints agree in ``key_blocks`` of them, and so
-    share one of the buckets that each choice of blocks defines. More key blocks give more but smaller buckets.
-    A bucket beyond ``tile_rows`` is divided into pieces, and each pair of pieces is a tile of its own.
-    A tile emits a spanning forest of its close pairs, never the pairs themselves.
+    share one of the buckets that each choice of blocks defines. A bucket beyond ``tile_rows`` is divided into
+    pieces, and each pair of pieces is a tile of its own. A tile emits a spanning forest of its close pairs, never
+    the pairs themselves. ``fingerprints`` is read more than once.
     """
+    key_blocks = key_block_count(fingerprints.count(), radius)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _masks(radius, key_blocks)]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     pieces = KeyLoad.measure(entries, "bucket", tile_rows).divide(entries, "fingerprint")
@@ -83,6 +85,11 @@ def close_links(
     return ordered.mapInArrow(partial(_link_tiles, radius=radius), LINKS)
 
 
+def key_block_count(n_fingerprints: int, radius: int) -> int:
+    """Enough key blocks that unrelated fingerprints make small buckets. Any number finds the same links."""
+    return next(n for n in count(2) if n_fingerprints <= _CHANCE_BUCKET * 2 ** (64 * n // (radius + n)))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``fingerprint``, and the key and id of its group's ``leader``."""
     simhash = fingerprint(whole_text(), shingle_words).alias("fingerprint")

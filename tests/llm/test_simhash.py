@@ -52,7 +52,13 @@ def test_groups_are_never_cut():
     assert sum(tables, []) == keys and sum(len(set(table)) for table in tables) == 4
 
 
-def test_hot_buckets_in_tiles_lose_no_link(spark):
+def test_keys_grow_with_the_corpus():
+    assert [simhash.key_block_count(n, 4) for n in (0, 10**9, 10**11, 10**12)] == [2, 2, 3, 4]
+
+
+@pytest.mark.parametrize("key_blocks", [2, 3])
+def test_hot_buckets_in_tiles_lose_no_link(spark, monkeypatch, key_blocks):
+    monkeypatch.setattr(simhash, "key_block_count", lambda *_: key_blocks)
     values = clustered_values(400)
     fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
     roots = dict(connected_components(simhash.close_links(fingerprints, tile_rows=8)).collect())
