@@ -37,7 +37,7 @@ from clickweave.operators.skew import KeyLoad, by_block, spread
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize
 from clickweave.sources.tables import conform
-from clickweave.training.merging import REPORT_COLUMNS, add_reports, apply_reports
+from clickweave.training.merging import REPORT_COLUMNS, add_reports, apply_reports, by_id
 from clickweave.training.objectives import Batch, Objective, UnseenNodes
 
 MAX_BLOCK_EXAMPLES = 500_000
