@@ -12,11 +12,12 @@ FILES = "doc_id long, text string, path string"
 WORDS = "your example secret value here change insert token password please".split()
 
 
-def made_up_file(number: int) -> tuple[int, str, str]:
+def made_up_file(number: int) -> tuple[int, str, str | None]:
     """One random candidate, made up for the tests. It counts as a real secret if the number is even."""
     rng = random.Random(number)
     noise = "7x" + "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(22, 40)))
-    line, path = f'{rng.choice(["api_key", "token", "password"])} = "{noise}"', "src/app.py"
+    line = f'{rng.choice(["api_key", "token", "password"])} = "{noise}"'
+    path = rng.choice(["src/app.py", "deploy/values.yaml", ".env", "lib/client.js", None])
     if number % 6 == 1:
         line = f"commit {noise}"
     elif number % 6 == 3:
@@ -45,7 +46,7 @@ def test_held_out_look_alikes_are_removed(spark, scanner):
 def test_odd_rows_are_each_scanned_in_full(spark, scanner):
     leak = f"😀 {prose(30_000, 1)} {made_up_file(2_000)[1]}"
     docs = documents(spark, [*odd_rows(), (None, leak), (905, leak), (905, leak)])
-    report = scanner.scan(docs, F.lit(None).cast("string"), min_score=0.3).collect()
+    report = scanner.scan(docs, F.lit(None).cast("string")).collect()
     assert len(report) == len(odd_rows()) + 3
     assert sorted((str(row.doc_id), leak[row.secrets[0].start - 1]) for row in report if row.n_candidates) == [
         ("905", '"'),
