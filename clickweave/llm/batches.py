@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from clickweave.functions.arrays import starts_of
 
 # A task's working memory is a small multiple of this, or of its longest text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:

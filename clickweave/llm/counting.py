@@ -20,7 +20,8 @@ from clickweave.sources.scratch import store
 MAX_BROADCAST_FEATURES = 250_000
 _MAX_FEATURE_BYTES = 64
 
-_COUNTS_AT_ONCE = 1_500_000
+# A task adds up its partial counts when they reach this many, and emits them if that does not free enough.
+_COUNTS_AT_ONCE = 400_000
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,10 @@ def count_features(docs: DataFrame, features: Features, training: Column) -> Dat
     Each task sums its own counts first, so a frequent feature costs one row per task.
     """
 
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    def summed(tables: list[pa.Table]) -> pa.Table:
         grouped = pa.concat_tables(tables).group_by("feature", use_threads=False)
         totals = grouped.aggregate([("n", "sum"), ("n_training", "sum")])
-        return totals.rename_columns({"n_sum": "n", "n_training_sum": "n_training"}).to_batches(100_000)
+        return totals.rename_columns({"n_sum": "n", "n_training_sum": "n_training"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -59,10 +60,11 @@ def count_features(docs: DataFrame, features: Features, training: Column) -> Dat
                     found, n = pc.value_counts(features.extract(texts[part])[0]).flatten()
                     held.append(pa.table({"feature": found, "n": n, "n_training": np.asarray(n) * is_training}))
                     if sum(map(len, held)) > _COUNTS_AT_ONCE:
-                        yield from summed(held)
-                        held = []
+                        held = [summed(held)]
+                        if len(held[0]) > 0.6 * _COUNTS_AT_ONCE:
+                            yield from held.pop().to_batches()
         if held:
-            yield from summed(held)
+            yield from summed(held).to_batches()
 
     texts = docs.select(whole_text().alias("text"), training.eqNullSafe(True).alias("training"))
     partial_counts = texts.mapInArrow(count, f"feature {features.data_type}, n long, n_training long")

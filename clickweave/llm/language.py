@@ -95,7 +95,7 @@ class LanguageIdentifier:
 
     def verdict(self, text: Column) -> Column:
         """The columns of ``label`` as a struct, for a text that is not null."""
-        slice_bytes = 16 * SLICE_BYTES // max(len(self.languages), 8)
+        slice_bytes = 24 * SLICE_BYTES // max(len(self.languages), 8)
 
         @F.arrow_udf(_VERDICT)
         def identify_language(texts: pa.Array) -> pa.Array:

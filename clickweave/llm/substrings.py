@@ -99,7 +99,7 @@ class _Winnowing:
         """Matches, which have a ``source``, and the seeded windows outside them, which have a ``wording``."""
         for whole in batches:
             sizes = np.asarray(pc.binary_length(whole["text"])) + 8 * _PAGE_WORDS * list_sizes(whole["pages"])
-            for part in slices(sizes, SLICE_BYTES // 2):
+            for part in slices(sizes, SLICE_BYTES):
                 yield from self._extend(whole[part]).to_batches()
 
     def _extend(self, batch: pa.RecordBatch) -> pa.Table:
