@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.columns import seeded_hash
+from clickweave.functions.columns import seeded_uniform
 from clickweave.llm.documents import restore, set_aside, split_words, whole_text
 from clickweave.llm.secret_features import Dictionary, candidates_in
 from clickweave.sources.scratch import materialize, store
@@ -41,9 +41,12 @@ class SecretScanner:
         empty. Unless both verdicts occur there is nothing to learn, and the scanner reports every candidate.
         """
         marked = findings.where("is_secret IS NOT NULL").select(*FINDING, F.col("is_secret").cast("int").alias("label"))
-        lot = seeded_hash(seed, "findings", *marked.columns)
-        sample = marked.fillna("").orderBy(lot).limit(max_findings)
-        parts = sample.repartitionById(_TRAINING_PARTITIONS, F.pmod(lot, F.lit(_TRAINING_PARTITIONS)).cast("int"))
+        marked = store(marked.fillna(""))
+        lot = seeded_uniform(seed, "findings", *marked.columns)
+        # Thinning to twice the bound first keeps every partition from sending ``max_findings`` to the final cut.
+        thinned = marked.where(lot * marked.count() < 2 * max_findings)
+        sample = thinned.orderBy(lot).limit(max_findings)
+        parts = sample.repartitionById(_TRAINING_PARTITIONS, (lot * _TRAINING_PARTITIONS).cast("int"))
         examples = materialize(_described(parts.sortWithinPartitions(lot), dictionary))
         if examples.select("label").distinct().count() < 2:
             return cls(dictionary, None)
