@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from clickweave.queries import common_sql
-from clickweave.sources.tables import SCHEMAS
 from tests.marketplace import CALL, START, VIEW
 
 Vectors = dict[int, np.ndarray]
@@ -25,8 +24,8 @@ class Folder:
     def __init__(self, path: Path):
         self.path = str(path)
         self._database = duckdb.connect()
-        for name in SCHEMAS:
-            self._database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}/{name}.parquet'")
+        for table in Path(path).glob("*.parquet"):
+            self._database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
 
     def table(self, statement: str) -> pa.Table:
         return self._database.sql(statement).to_arrow_table()
