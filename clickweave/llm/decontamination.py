@@ -4,6 +4,10 @@ A seed is the hash of the tokens under the 1s of a mask, so it survives substitu
 training texts are joined with those of the benchmark, and the tokens around each hit are then compared. A Bloom
 filter of bounded size sits before that join, so only the few seeds that may hit are shuffled, whatever the size
 of the benchmark.
+
+Items written from one template share seeds, and a hit on such a seed would be compared with all of them. A crowded
+seed is therefore lengthened, on both sides, to every set of tokens around it that proves an overlap. Any one item
+with the longer seed then stands for the rest, so a hit's work is bounded and no overlap is lost.
 """
 
 from dataclasses import dataclass
@@ -14,8 +18,17 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.documents import bind, document_key, positions, restore, set_aside, split_words, whole_text
-from clickweave.operators.skew import bounded_join, lookup_join
+from clickweave.llm.documents import (
+    bind,
+    constant,
+    document_key,
+    positions,
+    restore,
+    set_aside,
+    split_words,
+    whole_text,
+)
+from clickweave.operators.skew import KeyLoad, bounded_join, lookup_join
 from clickweave.sources.scratch import store
 
 # Texts are cut into overlapping stretches, so that a seed's row never carries more tokens than about this.
@@ -24,6 +37,8 @@ _STRETCH_TOKENS = 256
 # The Bloom filter has one 64-bit cell per benchmark seed, but at most this many (64 MB with their numbers).
 _MAX_FILTER_CELLS = 2**22
 
+_PROOFS = "array<array<struct<first: int, length: int, places: array<int>>>>"
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -35,12 +50,13 @@ class SpacedSeeds:
 
     The masks must be lossless: wherever the substitutions fall, one of the masks fits between them. An item with
     fewer tokens than the window must occur whole and unchanged. One shorter than every mask is too common a phrase
-    to count as a leak, and never matches.
+    to count as a leak, and never matches. A seed is crowded if the benchmark has it in over ``max_wordings`` settings.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    max_wordings: int = 128
 
     def __post_init__(self):
         placements = [
@@ -52,13 +68,24 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
 
+    def proofs(self, mask: str) -> list[dict]:
+        """Each way for an overlap to hold a seed of the mask, as the ``places`` of its surroundings that must agree."""
+        origin, found = self.window - 1, []
+        for length in range(len(mask), self.window + 1):
+            for first in range(origin + len(mask) - length, origin + 1):
+                span = set(range(first, first + length))
+                free = sorted(span - {origin + offset for offset in _offsets(mask)})
+                for changed in combinations(free, self.substitutions if length == self.window else 0):
+                    found.append({"first": first, "length": length, "places": sorted(span.difference(changed))})
+        return found
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Add ``contaminated`` and ``overlaps``: an ``(item_id, start, end)`` for each benchmark item found in the text.
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters, marks and digits. ``start`` and
     ``end`` count them from 0, and enclose all overlaps with the item. A wording that several items share is put
-    down to the one with the smallest id.
+    down to the one with the smallest id, and so are the tokens that items have in common around a crowded seed.
 
     Null and empty texts, on either side, overlap nothing, and long ones are searched in full. Each row is judged
     by its own text, so ids may be null or repeat. Other columns pass through, unless they have the name of an
@@ -68,7 +95,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     overlaps = F.sort_array(F.collect_list(F.struct("item_id", "start", "end")))
     found = store(spans.groupBy("key").agg(overlaps.alias("overlaps")))
-    rows = bounded_join(docs.select(*set_aside(docs), document_key().alias("key")), found, found.count(), "key", "left")
+    n_spans = found.agg(F.sum(F.size("overlaps"))).first()[0] or 0
+    rows = bounded_join(docs.select(*set_aside(docs), document_key().alias("key")), found, n_spans, "key", "left")
     rows = rows.withColumns({"contaminated": F.isnotnull("overlaps"), "overlaps": F.coalesce("overlaps", F.array())})
     return restore(rows, "contaminated", "overlaps")
 
@@ -82,12 +110,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def _verified_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """``(key, item_id, start, end)`` for each hit around which the text overlaps an item."""
     items = _seeds(benchmark.select("item_id", "text"), seeds)
-    needed = F.least("n_tokens", F.lit(seeds.window)).alias("needed")
-    index = items.groupBy("seed", _surroundings(seeds).alias("theirs"), needed).agg(F.min("item_id").alias("item_id"))
-    index = store(index)
-
-    likely = _bloom_filtered(_seeds(docs.select(document_key().alias("key"), "text"), seeds), index)
-    hits = lookup_join(likely.select("key", "seed", "position", _surroundings(seeds).alias("ours")), index, "seed")
+    around, needed = _surroundings(seeds).alias("around"), F.least("n_tokens", F.lit(seeds.window)).alias("needed")
+    index = store(items.groupBy("seed", "mask", around, needed).agg(F.min("item_id").alias("item_id")))
+    wordings = KeyLoad.measure(index, "seed", seeds.max_wordings)
+
+    likely = _bloom_filtered(_seeds(docs.select(document_key().alias("key"), "text"), seeds), index, wordings.n_keys)
+    likely = likely.select("key", "seed", "mask", "position", around)
+    if wordings.n_hot:
+        likely, index = _lengthened(likely, wordings, seeds), _uncrowded(index, wordings, seeds)
+    index = index.selectExpr("seed", "item_id", "needed", "around AS theirs")
+    hits = lookup_join(likely.selectExpr("seed", "key", "position", "around AS ours"), index, "seed")
     hits = hits.select("key", "item_id", "position", "needed", F.inline(F.array(_overlap_around(seeds))))
     origin = F.col("position") - (seeds.window - 1)
     start, end = origin + F.col("first"), origin + F.col("last") + F.col("needed")
@@ -95,7 +127,7 @@ def _verified_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds)
 
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """One row per token ``position`` and mask that fits there, with its ``seed``.
+    """One row per token ``position`` and number of a ``mask`` that fits there, with its ``seed``.
 
     The token is at ``place`` in the row's ``stretch`` of token hashes, which are null beyond the ends of the text.
     """
@@ -122,7 +154,7 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         texts.select(*carried, F.inline(bind(padded, stretches)))
         .withColumn("place", F.explode(F.sequence(F.lit(margin), F.size("stretch") - margin - 1)))
         .withColumn("position", F.col("offset") + F.col("place") - margin)
-        .withColumn("seed", F.explode(F.array(*map(seed, seeds.masks))))
+        .select("*", F.posexplode(F.array(*map(seed, seeds.masks))).alias("mask", "seed"))
         .where("seed IS NOT NULL")
     )
 
@@ -132,9 +164,32 @@ def _surroundings(seeds: SpacedSeeds) -> Column:
     return F.slice("stretch", F.col("place") - seeds.window + 2, 2 * seeds.window - 1)
 
 
-def _bloom_filtered(rows: DataFrame, index: DataFrame) -> DataFrame:
+def _lengthened(rows: DataFrame, wordings: KeyLoad, seeds: SpacedSeeds, shortest: Column | int = 0) -> DataFrame:
+    """Replace each ``crowded`` seed by the hashes of its proofs, for overlaps of at least ``shortest`` tokens."""
+    around = F.col("around")
+
+    def longer_seed(proof: Column) -> Column:
+        fits = around[proof.first].isNotNull() & around[proof.first + proof.length - 1].isNotNull()
+        tokens = F.transform(proof.places, lambda place: around[place])
+        return F.when(fits & (proof.length >= shortest), F.xxhash64("seed", proof, tokens))
+
+    proofs = constant([seeds.proofs(mask) for mask in seeds.masks], _PROOFS)[F.col("mask")]
+    forms = F.when(F.col("crowded"), F.array_compact(F.transform(proofs, longer_seed))).otherwise(F.array("seed"))
+    marked = bounded_join(rows, wordings.hot.selectExpr("seed", "true AS crowded"), wordings.n_hot, "seed", "left")
+    return marked.fillna(False, "crowded").withColumn("seed", F.explode(forms))
+
+
+def _uncrowded(index: DataFrame, wordings: KeyLoad, seeds: SpacedSeeds) -> DataFrame:
+    """The index with its crowded seeds lengthened, and only the first item for each of the longer seeds."""
+    entries, fields = _lengthened(index, wordings, seeds, F.col("needed")), ["item_id", "needed", "around"]
+    first = F.min(F.struct(F.isnull("item_id"), *fields)).alias("entry")
+    firsts = entries.where("crowded").groupBy("seed").agg(first).select("seed", "entry.*")
+    return entries.where("NOT crowded").select("seed", *fields).union(firsts.select("seed", *fields))
+
+
+def _bloom_filtered(rows: DataFrame, index: DataFrame, n_seeds: int) -> DataFrame:
     """The rows whose ``seed`` is in ``index``, and a few others. A seed sets four bits of one cell."""
-    cell = F.pmod(F.shiftright("seed", 24), F.lit(min(index.count() + 1, _MAX_FILTER_CELLS))).alias("cell")
+    cell = F.pmod(F.shiftright("seed", 24), F.lit(min(n_seeds + 1, _MAX_FILTER_CELLS))).alias("cell")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12, 18)))
     cells = index.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
     return rows.withColumn("cell", cell).join(F.broadcast(cells), "cell").where(F.col("bits").bitwiseAND(bits) == bits)

@@ -18,12 +18,18 @@ def plain_overlap(text: list[str], item: list[str]) -> tuple[int, int] | None:
     return (min(starts), max(starts) + 13) if starts else None
 
 
-def test_two_substitutions_anywhere_are_tolerated_and_three_are_not(spark):
+@pytest.fixture(params=[SpacedSeeds(), SpacedSeeds(max_wordings=0)], ids=["plain seeds", "all seeds lengthened"])
+def seeds(request) -> SpacedSeeds:
+    return request.param
+
+
+def test_two_substitutions_anywhere_are_tolerated_and_three_are_not(spark, seeds):
     item = words(13, 1)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     altered = [["other" if place in changed else word for place, word in enumerate(item)] for changed in changes]
     rows = [(n, " ".join([*words(240 + n % 20, n + 2), *passage])) for n, passage in enumerate(altered)]
-    found = find_overlaps(documents(spark, rows), spark.createDataFrame([(7, " ".join(item))], BENCHMARK)).collect()
+    benchmark = spark.createDataFrame([(7, " ".join(item))], BENCHMARK)
+    found = find_overlaps(documents(spark, rows), benchmark, seeds).collect()
     assert {row.doc_id: row.overlaps for row in found if row.contaminated} == {
         n: [(7, 240 + n % 20, 253 + n % 20)] for n, changed in enumerate(changes) if len(changed) == 2
     }
@@ -41,12 +47,36 @@ def test_overlaps_equal_brute_force_without_a_broadcast_index(spark, configure):
     assert [] in expected and sum(map(len, expected)) > 20
 
 
-def test_odd_rows_and_short_items(spark):
+def test_crowded_seeds_lose_no_overlap(spark):
+    rng = random.Random(1)
+    texts = [rng.choices("abc", k=rng.randrange(13, 24)) for _ in range(150)]
+    items = [rng.choices("abc", k=rng.randrange(13, 40)) for _ in range(40)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
+    found = find_overlaps(docs, benchmark, SpacedSeeds(max_wordings=1)).collect()
+
+    def extent(spans: list[tuple]) -> tuple[int, int] | None:
+        return (min(span[-2] for span in spans), max(span[-1] for span in spans)) if spans else None
+
+    expected = [extent([span for item in items if (span := plain_overlap(text, item))]) for text in texts]
+    assert {row.doc_id: extent(row.overlaps) for row in found} == dict(enumerate(expected))
+    assert 30 < expected.count(None) < 120
+
+
+def test_a_template_is_not_paired_with_every_item_written_from_it(spark):
+    template = prose(11, 1)
+    items = [(n, f"{template} question{n} {prose(14, n + 2)}") for n in range(300)]
+    rows = [(1, f"{template} and more"), (2, items[211][1]), (3, f"{prose(10, 1)} and then some")]
+    found = find_overlaps(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
+    assert {row.doc_id: [span.item_id for span in row.overlaps] for row in found} == {1: [0], 2: [0, 211], 3: []}
+
+
+def test_odd_rows_and_short_items(spark, seeds):
     short, tiny, question = words(9, 1), prose(5, 2), prose(30, 3)
     items = [(1, " ".join(short)), (2, tiny), (3, question), (3, question), (None, prose(45, 906)), (4, None), (5, "")]
     leaks = [(1, f"Q: {', '.join(short).upper()}?"), (None, f"{prose(30_000, 4)}\n{question}"), (905, prose(45, 906))]
     clean = [(2, tiny), (3, " ".join([*short[:-1], "other"])), *(row for row in odd_rows() if row not in leaks)]
-    kept = drop_contaminated(documents(spark, leaks + clean), spark.createDataFrame(items, BENCHMARK))
+    kept = drop_contaminated(documents(spark, leaks + clean), spark.createDataFrame(items, BENCHMARK), seeds)
     assert unordered(kept.collect()) == unordered(documents(spark, clean).collect())
     assert drop_contaminated(documents(spark, leaks), spark.createDataFrame([], BENCHMARK)).count() == 3
 
