@@ -3,14 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickweave.llm.documents import bind
+from clickweave.llm.documents import bind, split_words
 from clickweave.llm.person_names import FEMALE_ENDING, GIVEN_NAMES, TITLES
 
 EMAIL, ADDRESS, CARD, SOCIAL_SECURITY, PHONE, NAME = "email", "ip", "card", "ssn", "phone", "name"
+LONG_ADDRESS, ACCOUNT = "ipv6", "iban"
 
 # A phone number is known by this many last digits, so that its national and international forms are one entity.
 _SUBSCRIBER_DIGITS = 9
 
+# Account numbers have capital letters among their digits.
+_DIGIT = r"[\dA-Z]"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBERS = {
     ADDRESS: rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
@@ -18,16 +22,51 @@ _NUMBERS = {
     SOCIAL_SECURITY: r"\d{3}-\d\d-\d{4}",
     PHONE: r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\(?\d\)?){6,13}\d",
 }
+
+# The countries whose international bank account numbers have each length.
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT",
+    28: "CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+_ACCOUNTS = (rf"(?:{'|'.join(codes.split())})\d\d(?: ?[\dA-Z]){{{n - 4}}}" for n, codes in _ACCOUNT_LENGTHS.items())
+
+# Global, private and link-local IPv6 addresses. Three groups must be written, or a slice like 2000::2 would be one.
+_NETWORK, _GROUP = r"(?:[23]\p{XDigit}|[Ff][C-Ec-e])\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
+_CODES = {
+    ACCOUNT: rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(_ACCOUNTS)})",
+    LONG_ADDRESS: rf"{_NETWORK}(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}}|:{_GROUP}{{2,6}})(?!\.\d)",
+}
 _EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # The look-aheads spare most words the list of alternatives behind them.
-_IDENTIFIER = rf"{_EMAIL}|(?=[\d(+])(?:{'|'.join(_NUMBERS.values())}){_END}"
+_IDENTIFIER = rf"{_EMAIL}|(?:(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})|{'|'.join(_CODES.values())}){_END}"
 _PART = r"\p{Lu}\p{Ll}++"
 _CAPITALISED = rf"(?:O['’])?{_PART}(?:{_PART})?+{_END}"
+_CAPITALS = rf"(?:O['’])?\p{{Lu}}{{2,}}+{_END}"
+_NAME_WORD = rf"(?:{_CAPITALISED}|{_CAPITALS})"
 _TITLES, _GIVEN = ([word for words in table.values() for word in words.split()] for table in (TITLES, GIVEN_NAMES))
 _OPENING = rf"(?={_PART}\.?[ -]\p{{Lu}})(?:(?:{'|'.join(_TITLES)})\.? |(?:{'|'.join(_GIVEN)})[ -])"
-_PERSON = rf"(?:{_OPENING}){{1,4}}(?:\p{{Lu}}\. )?{_CAPITALISED}(?:[ -]{_CAPITALISED})?"
+_INITIAL = r"(?:\p{Lu}\. )?"
+_IN_MIXED_CASE = rf"(?:{_OPENING}){{1,4}}{_INITIAL}{_NAME_WORD}(?:-{_NAME_WORD}| {_CAPITALISED})?"
+
+# In capitals nothing shows where a name ends, so it has one family name, and only a full stop tells a title.
+_OPENING_IN_CAPITALS = rf"(?:{'|'.join(_TITLES).upper()})\. |(?:{'|'.join(_GIVEN).upper()})[ -]"
+_CAPITALS_AHEAD = r"(?=\p{Lu}{2,}+\.?[ -]\p{Lu})"
+_IN_CAPITALS = rf"{_CAPITALS_AHEAD}(?:{_OPENING_IN_CAPITALS}){{1,4}}{_INITIAL}{_CAPITALS}(?:-{_CAPITALS})?"
+_PERSON = rf"(?:{_IN_MIXED_CASE}|{_IN_CAPITALS})"
 
 ANY_ENTITY = rf"{_START}(?:{_IDENTIFIER}|{_PERSON})"
 
@@ -49,9 +88,10 @@ def people(text: Column) -> Column:
 
         return F.transform(F.filter(words, lambda word: ~word.isin(_TITLES)), entry)
 
-    names = _all_matches(text, F.lit(_START + _PERSON))
-    entries = F.transform(F.array_distinct(names), lambda name: bind(_all_matches(name, F.lit(_CAPITALISED)), words_of))
-    return F.flatten(entries)
+    def entries(name: Column) -> Column:
+        return bind(F.transform(_all_matches(name, F.lit(_NAME_WORD)), lambda word: F.initcap(word)), words_of)
+
+    return F.flatten(F.transform(F.array_distinct(_all_matches(text, F.lit(_START + _PERSON))), entries))
 
 
 def split_at_mentions(text: Column, has_people: Column) -> Column:
@@ -59,24 +99,30 @@ def split_at_mentions(text: Column, has_people: Column) -> Column:
 
     In a text about people every capitalised word is a mention, since it may be one of their names alone.
     """
-    pattern = F.when(has_people, rf"{_START}(?:{_IDENTIFIER}|{_CAPITALISED})").otherwise(rf"{_START}(?:{_IDENTIFIER})")
+    pattern = F.when(has_people, rf"{_START}(?:{_IDENTIFIER}|{_NAME_WORD})").otherwise(rf"{_START}(?:{_IDENTIFIER})")
     return F.struct(_all_matches(text, pattern).alias("mentions"), F.split(text, pattern).alias("gaps"))
 
 
 def kind_of(mention: Column) -> Column:
     kind = F.when(mention.contains("@"), EMAIL)
-    for name, pattern in _NUMBERS.items():
+    for name, pattern in (_NUMBERS | _CODES).items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     return kind.otherwise(NAME)
 
 
 def value_of(mention: Column, kind: Column) -> Column:
-    """What all mentions of one entity have in common, whatever their case, separators or dialling prefix."""
+    """What all mentions of one entity have in common, whatever their case, separators or dialling prefix.
+
+    For an IPv6 address that is its groups other than 0, without leading zeros. Each mention keeps its own zeros.
+    """
     digits = F.regexp_replace(mention, r"\D", "")
     return (
         F.when(kind == EMAIL, F.lower(mention))
         .when(kind == PHONE, F.right(digits, F.lit(_SUBSCRIBER_DIGITS)))
         .when(kind.isin(CARD, SOCIAL_SECURITY), digits)
+        .when(kind == ACCOUNT, F.replace(mention, F.lit(" ")))
+        .when(kind == LONG_ADDRESS, F.array_join(split_words(F.lower(mention), "(?::0*)"), ":"))
+        .when(kind == NAME, F.initcap(mention))
         .otherwise(mention)
     )
 
@@ -88,18 +134,36 @@ def written_like(mention: Column, kind: Column, value: Column) -> Column:
         return F.when(F.substring(mention, place + 1, 1).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
     def digit(character: Column, place: Column) -> Column:
-        digits_to_come = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
-        is_replaced = character.rlike(r"\d") & (digits_to_come <= F.length(value))
+        digits_to_come = F.regexp_count(F.substr(mention, place + 1), F.lit(_DIGIT))
+        is_replaced = character.rlike(_DIGIT) & (digits_to_come <= F.length(value))
         return F.when(is_replaced, F.substring(value, -digits_to_come, 1)).otherwise(character)
 
-    surplus = F.left(value, F.length(value) - F.regexp_count(mention, F.lit(r"\d")))
+    surplus = F.left(value, F.length(value) - F.regexp_count(mention, F.lit(_DIGIT)))
     return (
         F.when(kind == EMAIL, F.array_join(F.transform(F.split(value, ""), cased), ""))
-        .when(kind.isin(NAME, ADDRESS), value)
+        .when(kind == NAME, _in_case_of(mention, value))
+        .when(kind == ADDRESS, value)
+        .when(kind == LONG_ADDRESS, _in_case_of(mention, _with_zeros_of(mention, value)))
         .otherwise(F.concat(surplus, F.array_join(F.transform(F.split(mention, ""), digit), "")))
     )
 
 
+def _in_case_of(mention: Column, wording: Column) -> Column:
+    return F.when(mention.rlike(r"\p{Lu}") & ~mention.rlike(r"\p{Ll}"), F.upper(wording)).otherwise(wording)
+
+
+def _with_zeros_of(mention: Column, value: Column) -> Column:
+    """The IPv6 address with the zeros and gaps of ``mention``, and the groups of ``value`` between them."""
+    groups = F.split(mention, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        so_far = F.array_join(F.slice(groups, 1, place + 1), ":")
+        number = F.regexp_count(so_far, F.lit("[^0:][^:]*"))
+        return F.regexp_replace(old, F.lit("[^0].*"), F.split_part(value, F.lit(":"), number))
+
+    return F.array_join(F.transform(groups, group), ":")
+
+
 def _gender(words: Column) -> Column:
     """The gender shown by the first title or given name that has one, or else by the ending of the family name."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.documents import bind, constant
-from clickweave.llm.entities import ADDRESS, CARD, EMAIL, NAME
+from clickweave.llm.entities import ACCOUNT, ADDRESS, CARD, EMAIL, LONG_ADDRESS, NAME
 from clickweave.llm.person_names import FAMILY_NAMES, GIVEN_NAMES
 from clickweave.sources.scratch import store
 
@@ -83,7 +83,9 @@ def _draw(seed: Column, pass_number: int) -> Column:
         F.when(kind == NAME, _name(seed, 1 + pass_number // 2))
         .when(kind == EMAIL, F.concat(_scrambled(mailbox, seed), ending))
         .when(kind == ADDRESS, _address(value, seed, len(extra)))
+        .when(kind == LONG_ADDRESS, _long_address(F.concat(value, F.lit(extra)), seed))
         .when(kind == CARD, _card(value, seed, extra))
+        .when(kind == ACCOUNT, _account(F.concat(value, F.lit(extra)), seed))
         .otherwise(_scrambled(F.concat(value, F.lit(extra)), seed))
     )
 
@@ -123,6 +125,31 @@ def _address(value: Column, seed: Column, widening: int) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _long_address(value: Column, seed: Column) -> Column:
+    """Groups with as many digits as before. The first stays, as it only tells the kind of network."""
+
+    def replaced(character: Column, place: Column) -> Column:
+        lowest = (F.substring(value, place, 1) == ":").cast("int")
+        digit = F.lower(F.hex(lowest + _choice(seed, place, 16 - lowest)))
+        return F.when((place < 4) | (character == ":"), character).otherwise(digit)
+
+    return F.array_join(F.transform(F.split(value, ""), replaced), "")
+
+
+def _account(value: Column, seed: Column) -> Column:
+    """An account in the same country, with letters where there were letters and the right check digits (ISO 13616)."""
+    country = F.left(value, F.lit(2))
+
+    def appended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder, F.conv(character, 36, 10)).cast("int") % 97
+
+    def completed(body: Column) -> Column:
+        remainder = F.aggregate(F.split(F.concat(body, country, F.lit("00")), ""), F.lit(0), appended)
+        return F.concat(country, F.format_string("%02d", 98 - remainder), body)
+
+    return bind(F.upper(_scrambled(F.substr(value, F.lit(5)), seed)), completed)
+
+
 def _card(value: Column, seed: Column, extra: str) -> Column:
     """The same first digit, which names the network, and a check digit that is as right or wrong as before."""
     middle = F.concat(F.substring(value, 2, F.length(value) - 2), F.lit(extra))

@@ -1,4 +1,5 @@
 import re
+from ipaddress import IPv6Address
 from itertools import product
 
 import pytest
@@ -15,10 +16,14 @@ TEXTS = {
     "cards": "4111 1111 1111 1111, 4111111111111111 and 4111111111111112",
     "others": "From 192.0.2.17: 078-05-1120.",
     "people": "Mrs. Jane Quill met John Quill. Later Quill thanked Jane, and Dr Okafor left.",
+    "accounts": "DE89 3704 0044 0532 0130 00,DE89370400440532013000,GB82 WEST 1234 5698 7654 32",
+    "long addresses": "2001:db8::a0:7 2001:0DB8:0000:0000:0000:0000:00A0:0007 2001:db8:a0::7 fe80::1ff:fe23:4567:890a",
+    "capitals": "QUILL WINS. Jane Quill and Pierre DUPONT beat MRS. EMMA OKAFOR TODAY.",
     "cyrillic": "Ольга Тестова и Иван Тестов",
     "titles": "Ask the Prof. Dr. about it.",
     "long": f"{prose(30_000, 1)} 198.51.100.7",
     "clean": "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00; pi is 3.1415926535897932. John said Hello World.",
+    "code": "MS OFFICE at 20:15:30 reads rows[2000::2], face::add and DE12AB34CD56EF7890AB12CD34EF5678.",
 }
 
 
@@ -66,8 +71,30 @@ def test_names_keep_gender_script_and_coreference(after):
     assert all(name in pool.split() for name, pool in zip(after["cyrillic"].replace(" и ", " ").split(), pools))
 
 
+def test_account_numbers_keep_their_country_and_are_valid(after):
+    spaced, plain, british = numbers = after["accounts"].replace(" ", "").split(",")
+    assert shape(after["accounts"]) == shape(TEXTS["accounts"]) and not re.search("37040044|WEST", plain + british)
+    assert spaced == plain and (plain[:2], british[:2]) == ("DE", "GB")
+    assert all(int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 for number in numbers)
+
+
+def test_all_spellings_of_a_long_address_stay_one_address(after):
+    old, new = TEXTS["long addresses"].split(), after["long addresses"].split()
+    short, full, other, local = addresses = list(map(IPv6Address, new))
+    assert short == full != other and local.is_link_local and not set(addresses) & set(map(IPv6Address, old))
+    assert list(map(len, new)) == list(map(len, old)) and new[1] == new[1].upper()
+
+
+def test_names_in_capitals_are_the_same_people(after):
+    pattern = r"(\S+) WINS\. \S+ (\S+) and \S+ (\S+) beat MRS\. (\S+) (\S+) TODAY\."
+    headline, quill, dupont, emma, okafor = re.fullmatch(pattern, after["capitals"]).groups()
+    assert headline == quill.upper() != quill and emma in GIVEN_NAMES["latin female"].upper().split()
+    assert len({headline, dupont, okafor} & set(FAMILY_NAMES["latin male"].upper().split())) == 3
+    assert not re.search("(?i)quill|jane|pierre|dupont|emma|okafor", after["capitals"])
+
+
 def test_texts_without_personal_data_are_untouched(spark, rows, after):
-    assert after["clean"] == TEXTS["clean"] and after["titles"] == TEXTS["titles"]
+    assert all(after[name] == TEXTS[name] for name in ("clean", "code", "titles"))
     assert after["long"].startswith(prose(30_000, 1))
     odd = [row for row in rows if row.doc_id is None or row.doc_id > 900]
     assert unordered(row[:2] for row in odd) == unordered(odd_rows())
