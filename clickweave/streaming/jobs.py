@@ -6,10 +6,11 @@ equals one batch pass over everything read so far. By default a job stops when i
 ``interval`` such as '1 minute' it keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,19 +49,17 @@ def append_events(events: DataFrame, path: str, interval: str | None = None) ->
 def append_new_pairs(events: DataFrame, path: str, interval: str | None = None) -> RunningJob:
     """Append each user-node pair once, with the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every event of a hot pair to one task. An aggregate combines them first, and
-    remembers the first batch to touch the pair. That batch is known by its timestamp, which is part of the
-    checkpoint, so a replay finds the same pairs. Only equality is tested, so the clock may even be set back.
+    Spark's state remembers the pairs, and is part of the checkpoint, so a replay finds the same new ones.
     """
     spark = events.sparkSession
-    table, stamped = tables.seen_pair_table(spark, path), identified(events).withColumn("stamp", F.current_timestamp())
+    table = tables.seen_pair_table(spark, path)
 
     def append(pairs: DataFrame, batch_id: int) -> None:
         # A replayed batch has to be computed again even if it was stored, or Spark's state would miss it.
         table.upsert(materialize(pairs).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
-    pairs = stamped.groupBy(*PAIR).agg(F.expr("min(stamp) = max(stamp) AS is_new")).where("is_new").select(*PAIR)
-    query = _start(pairs.writeStream.outputMode("update").foreachBatch(append), path, interval)
+    pairs = _locally_distinct(identified(events).select(*PAIR)).dropDuplicates()
+    query = _start(pairs.writeStream.foreachBatch(append), path, interval)
     return RunningJob(query, partial(read_new_pairs, spark, path))
 
 
@@ -147,6 +146,16 @@ def maintain_popular_nodes(events: DataFrame, path: str, interval: str | None =
     return RunningJob(query, partial(versions.read_published, spark, path))
 
 
+def _locally_distinct(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. A stream's ``dropDuplicates`` would send all of a hot row to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _touched(static: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The static rows whose key occurs in the batch. For a small batch the others are dropped in the scan."""
     keys = materialize(batch.select(key).distinct())

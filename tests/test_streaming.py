@@ -76,6 +76,13 @@ def test_a_reader_can_follow_the_new_pairs(spark, inbox, tmp_path):
     assert since == [[(1, 1), (1, 2)], [(1, 2)], []]
 
 
+def test_the_events_of_a_hot_pair_are_combined_before_they_reach_its_state(spark, inbox, tmp_path):
+    write_rows(inbox / "hot.parquet", "clickstream", views(*[(1, 1)] * 30_000, (1, 2)))
+    job = jobs.append_new_pairs(read_event_stream(spark, inbox.parent), str(tmp_path / "pairs"))
+    assert rows_of(job.result()) == [(1, 1), (1, 2)]
+    assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_compaction_keeps_the_totals_and_bounds_the_parts_to_read(spark, tmp_path):
     table = tables.KeyedTable(spark, str(tmp_path), tables.node_count_table(spark, tmp_path).merge, fan_in=2)
     table.seed(spark.sql("SELECT 0L AS node, 100L AS n_views"))
