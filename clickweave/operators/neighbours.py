@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.arrays import ranks_within, to_matrix
 from clickweave.functions.columns import PAIR, comparable, norm
 from clickweave.operators.lists import LIST_SIZE, keep_first
-from clickweave.operators.products import VETO, Tiling, top_products
+from clickweave.operators.products import Tiling, top_products
 from clickweave.operators.retrieval import nearest_nodes
 from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import materialize, materialize_all
@@ -118,9 +118,7 @@ def knn_scores(
     history = lookup_join(interactions, users.select("cookie").distinct(), "cookie", "left_semi")
     history = materialize(history.selectExpr("cookie AS row", "node AS link", "weight AS value", f"{width} AS width"))
     votes = neighbours.selectExpr("node AS link", "neighbour AS column", "similarity AS value")
-    # A node vetoes itself, which removes a user's seen nodes before the cut.
-    vetoes = history.select("link").distinct().selectExpr("link", "link AS column", f"{VETO} AS value")
-    return top_products(history, votes.unionByName(vetoes), n, width, tiling).toDF("cookie", "rank", "node", "score")
+    return top_products(history, votes, n, width, tiling, skip_links=True).toDF("cookie", "rank", "node", "score")
 
 
 def _unit_entries(interactions: DataFrame, weighting: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import (
     best_columns,
+    list_rows,
     list_sizes,
     list_values,
     numbered,
@@ -33,9 +34,6 @@ from clickweave.operators.lists import keep_first
 from clickweave.operators.skew import KeyLoad, block_count, block_of, by_block
 from clickweave.sources.scratch import materialize
 
-# The SQL for a value that rules out every cell that it reaches.
-VETO = "double('NaN')"
-
 _CHUNK_PRODUCTS = 100_000
 _MIN_TILE_PRODUCTS = 250_000
 
@@ -48,13 +46,15 @@ class Tiling:
     max_stripe_columns: int = 65_536
 
 
-def top_products(left: DataFrame, right: DataFrame, k: int, max_width: int, tiling: Tiling = Tiling()) -> DataFrame:
+def top_products(
+    left: DataFrame, right: DataFrame, k: int, max_width: int, tiling: Tiling = Tiling(), *, skip_links: bool = False
+) -> DataFrame:
     """For each row, the ``k`` columns with the highest sum over links of left value times right value.
 
     ``left`` is ``(row, link, value, width)`` and ``right`` is ``(link, column, value)``. ``width`` bounds the
     number of the link's entries in ``right``, and ``max_width`` bounds them all. Only cells that some link
-    reaches compete, unless a ``VETO`` reaches them too. If both sides have a ``dense`` vector, one per row and
-    one per column, their inner product is added to each cell.
+    reaches compete. If both sides have a ``dense`` vector, one per row and one per column, their inner product
+    is added to each cell. Otherwise ``skip_links`` can rule out the columns that are among a row's own links.
 
     The result is ``(row, rank, column, value)``, ordered at nine decimals with ties to the smaller column.
     ``left`` is read more than once.
@@ -78,6 +78,8 @@ def top_products(left: DataFrame, right: DataFrame, k: int, max_width: int, tili
     )
 
     def multiply(tile_rows: pa.Table, tile_links: pa.Table) -> pa.Table:
+        if skip_links:
+            tile_links = _with_vetoes(tile_links, pc.unique(tile_rows["link"]))
         batches = list(_tile_cells(tile_rows, tile_links, k))
         return pa.Table.from_batches(batches).combine_chunks() if batches else pa.table({})
 
@@ -105,6 +107,15 @@ def _merged(cells: DataFrame, k: int) -> DataFrame:
     return keep_first(sums, k, ["row"], [comparable("value").desc(), "column"]).select("row", "rank", "column", "value")
 
 
+def _with_vetoes(links: pa.Table, ids: pa.Array) -> pa.Table:
+    """Give the link of each id an entry in the column of the same id, whose NaN rules out every cell it reaches."""
+    flat = {name: pc.list_flatten(links[name]) for name in ("column", "value")}
+    entries = pa.table({"link": links["link"].take(list_rows(links["value"])), **flat})
+    vetoes = pa.table([ids, ids, np.full(len(ids), np.nan)], schema=entries.schema)
+    grouped = pa.concat_tables([entries, vetoes]).group_by("link", use_threads=False)
+    return grouped.aggregate([(name, "list") for name in flat]).rename_columns({f"{name}_list": name for name in flat})
+
+
 def _tile_cells(rows: pa.Table, links: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """The ranked best cells of the tile's whole rows, and all cells, unranked, of its pieces of hot rows."""
     column_ids, columns = numbered(pc.list_flatten(links["column"]))
