@@ -52,7 +52,8 @@ _EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # The look-aheads spare most words the list of alternatives behind them.
-_IDENTIFIER = rf"{_EMAIL}|(?:(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})|{'|'.join(_CODES.values())}){_END}"
+_NUMBER_OR_CODE = rf"(?:(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})|{'|'.join(_CODES.values())}){_END}"
+_IDENTIFIER = rf"{_EMAIL}|{_NUMBER_OR_CODE}"
 _PART = r"\p{Lu}\p{Ll}++"
 _CAPITALISED = rf"(?:O['’])?{_PART}(?:{_PART})?+{_END}"
 _CAPITALS = rf"(?:O['’])?\p{{Lu}}{{2,}}+{_END}"
@@ -68,7 +69,11 @@ _CAPITALS_AHEAD = r"(?=\p{Lu}{2,}+\.?[ -]\p{Lu})"
 _IN_CAPITALS = rf"{_CAPITALS_AHEAD}(?:{_OPENING_IN_CAPITALS}){{1,4}}{_INITIAL}{_CAPITALS}(?:-{_CAPITALS})?"
 _PERSON = rf"(?:{_IN_MIXED_CASE}|{_IN_CAPITALS})"
 
-ANY_ENTITY = rf"{_START}(?:{_IDENTIFIER}|{_PERSON})"
+
+def has_entities(text: Column) -> Column:
+    """Whether a text holds personal data. Every identifier has a digit, an @ or a colon, which are quick to find."""
+    has_identifier = text.rlike(r"[\d@:]") & text.rlike(rf"{_START}(?:{_IDENTIFIER})")
+    return has_identifier | text.rlike(rf"(?=\p{{Lu}}){_START}{_PERSON}")
 
 
 def people(text: Column) -> Column:

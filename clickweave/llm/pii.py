@@ -39,7 +39,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     full. Each row is rewritten on its own, so ids may be null or repeat, and equal texts stay equal. Other columns
     pass through, unless they have the name of an added one. An empty table gives an empty result.
     """
-    is_affected = whole_text().rlike(entities.ANY_ENTITY)
+    is_affected = entities.has_entities(whole_text())
     affected = store(_taken_apart(docs.where(is_affected)))
     mentions = _mentions(affected)
     names = affected.select(F.col("number").alias("scope"), F.lit(entities.NAME).alias("kind"), F.inline("people"))
