@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.session import concurrently
-from clickweave.sources.files import join_path
+from clickweave.sources.files import OwnFolders, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,3 +58,19 @@ def store(frame: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+class Generations:
+    """The successive states of an iteration, as Parquet tables of which only the last ``keep`` stay readable."""
+
+    def __init__(self, spark: SparkSession, keep: int):
+        self._spark, self._keep, self._own, self._folders = spark, keep, OwnFolders(spark), []
+
+    def store(self, frame: DataFrame, partition_by: str) -> DataFrame:
+        """Write the next state. A filter on ``partition_by`` then opens only the files that it needs."""
+        folder = self._own.new(shared_folder(self._spark), "clickweave")
+        frame.write.partitionBy(partition_by).parquet(folder)
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._own.remove(self._folders.pop(0))
+        return self._spark.read.schema(frame.schema).parquet(folder)

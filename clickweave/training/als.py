@@ -37,7 +37,7 @@ from clickweave.operators.losses import ALS_REGULARIZATION
 from clickweave.operators.reduction import sum_summaries
 from clickweave.operators.skew import KeyLoad, block_count, by_block, spread
 from clickweave.session import concurrently
-from clickweave.sources.scratch import materialize, materialize_all
+from clickweave.sources.scratch import Generations, materialize, materialize_all
 from clickweave.training.least_squares import normal_equations, solve_ids
 
 # Bounds a block's pairs times the width, and so the size of the vectors that one task receives.
@@ -50,6 +50,8 @@ _MIN_BLOCK_PAIRS = 10_000
 _MAX_CHAINED_BLOCKS = 32
 _MAX_CHAINED_STEPS = 10
 
+_KIND = "CASE WHEN sums IS NULL THEN 'vector' WHEN id IS NULL THEN 'summary' ELSE 'piece' END"
+
 
 @dataclass(frozen=True)
 class Factorisation:
@@ -89,18 +91,19 @@ def factorise(
 
     gram, vectors, objectives = gram_matrix(state, width)[0], {}, np.zeros(iterations)
     chained = n_blocks <= _MAX_CHAINED_BLOCKS and not (users.n_hot or nodes.n_hot)
+    states = Generations(spark, keep=len(PAIR))
     for number in range(2 * iterations):
         iteration, side = divmod(number, 2)
         step = _HalfStep(PAIR[side], iteration, iterations, n_blocks, regularization, gram)
         state, gram = step.solve(blocks[side], state), np.zeros_like(gram)
         if chained and iteration < iterations - 1 and (number + 1) % _MAX_CHAINED_STEPS:
             continue
-        state = materialize(state)
+        state = _stored_by_kind(state, states)
         if (users, nodes)[side].n_hot:
             state = step.solve_pieces(state)
         gram, gathered = step.gather(state)
         objectives += gathered
-        state = state.where("id IS NOT NULL")
+        state = state.where("kind = 'vector'")
         vectors[step.key] = state.selectExpr(f"id AS {step.key}", "embedding")
 
     embeddings = Embeddings(vectors["cookie"], vectors["node"])
@@ -128,10 +131,16 @@ def fold_in(
     routes = edges.groupBy("node").agg(F.collect_set("cookie_block").alias("blocks")).join(nodes, "node")
     state = routes.selectExpr("node AS id", "embedding", "cast(NULL AS array<double>) AS sums", "blocks")
     step = _HalfStep("cookie", 0, 1, n_blocks, regularization, gram_matrix(nodes, width)[0], "double")
-    state = materialize(step.solve(_pack(edges, "cookie", n_blocks), state))
+    state = step.solve(_pack(edges, "cookie", n_blocks), state)
+    state = _stored_by_kind(state, Generations(interactions.sparkSession, keep=1))
     if users.n_hot:
         state = step.solve_pieces(state)
-    return state.where("id IS NOT NULL").selectExpr("id AS cookie", "embedding")
+    return state.where("kind = 'vector'").selectExpr("id AS cookie", "embedding")
+
+
+def _stored_by_kind(state: DataFrame, states: Generations) -> DataFrame:
+    """Store each ``kind`` of row in files of its own, so that summaries and pieces are read without the vectors."""
+    return states.store(state.withColumn("kind", F.expr(_KIND)), "kind")
 
 
 def _place(edges: DataFrame, load: KeyLoad, n_blocks: int) -> DataFrame:
@@ -224,12 +233,11 @@ class _HalfStep:
             yield self._rows(batch["id"][:1], pa.array([blocks]), vectors=vector[None])
             yield self._summary(batch["id"].type, vector[None], confidence - vector @ target)
 
-        is_piece = F.expr("id IS NOT NULL AND sums IS NOT NULL")
-        solved = state.where(is_piece).groupBy("id").applyInArrow(solve_id, state.schema)
-        return state.where(~is_piece).unionByName(materialize(solved))
+        solved = state.where("kind = 'piece'").groupBy("id").applyInArrow(solve_id, state.drop("kind").schema)
+        return state.where("kind != 'piece'").unionByName(materialize(solved).withColumn("kind", F.expr(_KIND)))
 
     def gather(self, state: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        summaries = state.where("id IS NULL").select("sums")
+        summaries = state.where("kind = 'summary'").select("sums")
         return self._split(sum_summaries(summaries, _sum_of_sums, (self.gram.size + self.iterations,)))
 
     def _solve_block(self, block: pa.Table, received: pa.Table) -> Iterator[pa.RecordBatch]:

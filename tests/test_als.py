@@ -1,10 +1,13 @@
+import re
+
 import numpy as np
 import pytest
 
 from clickweave.queries import training
-from clickweave.sources.scratch import materialize
+from clickweave.sources.files import exists
+from clickweave.sources.scratch import Generations, materialize
 from clickweave.training.als import factorise
-from tests.support import both_sides, seen_beats_unseen, vectors_of
+from tests.support import both_sides, final_plan, seen_beats_unseen, vectors_of
 
 WIDTH, PENALTY = 6, 0.01
 
@@ -51,6 +54,16 @@ def test_an_iteration_equals_the_dense_solution(weights, interactions, max_block
     assert result.zero_loss == pytest.approx(objective(weights, 0 * users, 0 * nodes))
 
 
+def test_stored_states_are_read_by_kind_and_only_the_last_are_kept(spark, configure):
+    states = Generations(spark, keep=2)
+    rows = spark.range(9, numPartitions=1).selectExpr("id", "if(id = 0, 'summary', 'vector') AS kind")
+    stored = [states.store(rows, "kind") for _ in range(3)]
+    assert [exists(spark, state.inputFiles()[0]) for state in stored] == [False, True, True]
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    summaries = stored[-1].where("kind = 'summary'").agg({"id": "sum"})
+    assert re.search(r"PartitionFilters: \[[^\]]*summary", final_plan(summaries))
+
+
 def test_single_views_give_nonzero_vectors(spark):
     views = spark.range(8).selectExpr("id AS cookie", "id % 5 AS node", "1D AS weight")
     assert all(side.any(axis=1).all() for side in factors(factorise(views, 60, 2)))
