@@ -3,6 +3,9 @@
 A word's script narrows the languages that it can be in. Among those, it is scored by naive Bayes on its hashed
 character n-grams. Viterbi then finds the labelling of a text with the best sum of word scores, less a penalty
 for every switch of language.
+
+That only tells which learned language fits best, and one always does. So a text's score also falls if few of its
+longest n-grams are common in that language, as with gibberish, encoded data or a language that was not learned.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,7 @@ from clickweave.sources.scratch import store
 
 UNDETERMINED = "und"
 
-# The model has this many n-gram buckets for each of at most this many languages: 128 MB in all.
+# The model has this many n-gram buckets for each of at most this many languages: 160 MB in all.
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 17
 _N_BUCKETS = 2**_BUCKET_BITS
@@ -36,16 +39,27 @@ _SMOOTHING = 0.01
 # A language is a candidate for the scripts that at least this share of its training words are written in.
 _MIN_SCRIPT_SHARE = 0.02
 
+# The rarest n-grams of a language, up to this share of its training text, do not count as common.
+_RARE_SHARE = 0.005
+
+# A text with this part of its language's usual share of common n-grams loses none of its score.
+_FAMILIAR_ENOUGH = 0.7
+
 _VERDICT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``weights[bucket, language]`` are log probabilities, and ``writes[script, language]`` the candidates."""
+    """``weights[bucket, language]`` are log probabilities, and ``writes[script, language]`` the candidates.
+
+    In new text of a language, at least about ``usual_shares[language]`` of the longest n-grams are ``common``.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     writes: np.ndarray
+    common: np.ndarray
+    usual_shares: np.ndarray
     scripts: np.ndarray
     switch_penalty: float = 12.0
 
@@ -70,17 +84,18 @@ class LanguageIdentifier:
         grams, words = (part / part.sum(axis=0) for part in np.split(table, [_N_BUCKETS]))
         background = grams.sum(axis=1, keepdims=True) / max(len(languages), 1) + np.finfo(np.float32).tiny
         weights = np.log((1 - _SMOOTHING) * grams / background + _SMOOTHING) / _LONGEST_GRAM
-        return cls(languages, weights, words >= _MIN_SCRIPT_SHARE, scripts)
+        return cls(languages, weights, words >= _MIN_SCRIPT_SHARE, *_common_grams(table[:_N_BUCKETS]), scripts)
 
     def label(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``spans``, from nothing but the whole ``text``.
 
         ``spans`` are ranges of characters (from 0, without ``end``), each in one language. ``lang_pred`` is the
         language with the most letters, ties to the one with more training text. ``score`` is its share of the
-        letters times its posterior probability on them. Words in a script that no language uses are in ``und``
-        spans; a text of only those gets the commonest language and score 0. A null text, or one without letters,
-        is ``und`` with score 0, as is every text if nothing was learned. Each row is labelled on its own, so ids
-        may be null or repeat. Other columns pass through, unless they have the name of an added one.
+        letters, times its posterior probability on them, times how familiar their n-grams are (0 to 1). Words in a
+        script that no language uses are in ``und`` spans; a text of only those gets the commonest language and
+        score 0. A null text, or one without letters, is ``und`` with score 0, as is every text if nothing was learned.
+        Each row is labelled on its own, so ids may be null or repeat. Other columns pass through, unless they have
+        the name of an added one. An empty table gives an empty result.
         """
         rows = docs.select(*set_aside(docs), self.verdict(whole_text()).alias("verdict"))
         return restore(rows.select("*", "verdict.*"), "lang_pred", "score", "spans")
@@ -106,9 +121,8 @@ class LanguageIdentifier:
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         words, unknown = ScriptWords.of(texts, self.scripts), len(self.languages)
         candidates = self.writes[words.type_scripts]
-        type_scores = np.zeros(candidates.shape, np.float32)
-        for buckets, sizes in _gram_buckets(words):
-            type_scores[sizes > 0] += np.add.reduceat(self.weights.take(buckets, axis=0), starts_of(sizes)[sizes > 0])
+        grams = list(_gram_buckets(words))
+        type_scores = sum(_word_sums(self.weights, buckets, sizes) for buckets, sizes in grams)
         type_scores[~candidates] = -np.inf
 
         known = np.flatnonzero(candidates.any(axis=1)[words.types])
@@ -124,12 +138,26 @@ class LanguageIdentifier:
             share = letters[:, :unknown].max(axis=1) / np.maximum(letters.sum(axis=1), 1)
             won = labels[known] == winners[owners]
             evidence = np.array([np.bincount(owners, np.where(won, column, 0), len(texts)) for column in scores.T])
-            confidence = share / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+            familiarity = self._familiarity(*grams[-1], words.types[known][won], owners[won], winners)
+            confidence = share * familiarity / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
 
         names = pa.array([*self.languages, UNDETERMINED])
         columns = [names.take(winners), confidence, _spans(words, labels, names, len(texts))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
 
+    def _familiarity(
+        self, buckets: np.ndarray, sizes: np.ndarray, types: np.ndarray, owners: np.ndarray, winners: np.ndarray
+    ) -> np.ndarray:
+        """For each text, the common n-grams in its words of ``types``, over those that its winning language asks for.
+
+        Both counts start at the number of n-grams that one odd letter spoils, so a short text is not lost to a typo.
+        """
+        languages = winners[owners]
+        found = _word_sums(self.common, buckets, sizes)[types, languages]
+        asked = _FAMILIAR_ENOUGH * self.usual_shares[languages] * sizes[types]
+        found, asked = (np.bincount(owners, counts, len(winners)) + _LONGEST_GRAM for counts in (found, asked))
+        return np.minimum(found / asked, 1)
+
 
 def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi: the best column for each row of ``scores``, in consecutive sequences of the given sizes.
@@ -180,6 +208,29 @@ def _gram_buckets(words: ScriptWords) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield state[ranges(openings + (length == 1), sizes)] >> (32 - _BUCKET_BITS), sizes
 
 
+def _word_sums(table: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each distinct word, the sum of the rows of ``table`` that its ``_gram_buckets`` of one length select."""
+    sums, filled = np.zeros((len(sizes), table.shape[1]), np.float32), sizes > 0
+    sums[filled] = np.add.reduceat(table.take(buckets, axis=0), starts_of(sizes)[filled], dtype=np.float32)
+    return sums
+
+
+def _common_grams(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which buckets are common in each language, and the share of a new text's longest n-grams to expect in them.
+
+    An n-gram that would be rare without itself stands for those of new text (Good, 1953). All rare ones are put
+    down to the longest length, so little is expected of a language that has little training text.
+    """
+    common, usual_shares = np.zeros(counts.shape, bool), np.zeros(counts.shape[1])
+    for language, column in enumerate(counts.T):
+        ascending = np.sort(column)
+        shares = np.cumsum(ascending, dtype=np.float64) / column.sum(dtype=np.float64)
+        least = ascending[np.searchsorted(shares, _RARE_SHARE)]
+        common[:, language] = column >= least
+        usual_shares[language] = max(1 - _LONGEST_GRAM * shares[np.searchsorted(ascending, least, "right") - 1], 0)
+    return common, usual_shares
+
+
 def _count(batches: Iterator[pa.RecordBatch], scripts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per batch and language: the n-grams in each bucket and, in the slots after those, the words in each script."""
     for batch in batches:

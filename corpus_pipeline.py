@@ -17,7 +17,7 @@ from clickweave.sources.scratch import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are not mostly in one of them.
 
-    Null texts and texts without letters go. A null ``lang`` only keeps a document out of training.
+    Gibberish, null texts and texts without letters go. A null ``lang`` only keeps a document out of training.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
