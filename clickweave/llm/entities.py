@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickweave.llm.documents import bind, split_words
-from clickweave.llm.person_names import FEMALE_ENDING, GIVEN_NAMES, TITLES
+from clickweave.llm.person_names import FEMALE_ENDING, GIVEN_NAMES, INTRODUCTIONS, PARTICLES, TITLES
 
 EMAIL, ADDRESS, CARD, SOCIAL_SECURITY, PHONE, NAME = "email", "ip", "card", "ssn", "phone", "name"
-LONG_ADDRESS, ACCOUNT = "ipv6", "iban"
+LONG_ADDRESS, ACCOUNT, DEVICE, STREET = "ipv6", "iban", "mac", "street"
 
 # A phone number is known by this many last digits, so that its national and international forms are one entity.
 _SUBSCRIBER_DIGITS = 9
@@ -15,12 +15,26 @@ _SUBSCRIBER_DIGITS = 9
 # Account numbers have capital letters among their digits.
 _DIGIT = r"[\dA-Z]"
 
+# North American, international, and national numbers with a leading 0. Those set off only by spaces or by that 0
+# must not be part of a longer row of numbers.
+_NOT_AFTER_NUMBER, _NOT_BEFORE_NUMBER = r"(?<!\d[ .,:/-])", r"(?![ .,:/-]\d)"
+_NATIONAL = r"[2-9]\d\d \d{3} \d{4}|0[1-9](?:[ .]\d\d){4}|0[1-9]\d{1,3}[ /-](?:\d{3,4}[ -]\d{4}|\d{6,8})"
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+    r"\+\d(?:[ .-]?\(?\d\)?){6,13}\d",
+    rf"{_NOT_AFTER_NUMBER}(?:{_NATIONAL}){_NOT_BEFORE_NUMBER}",
+)
+
+# After a label, any seven to fifteen digits are a phone number.
+_LABELLED_PHONE = r"(?=[\d ./-]{7})(?<=\b(?i:tel|phone|telephone|telefon|mobile|fax)\.?:? ?)\d(?:[ /-]?\d){6,14}"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NUMBERS = {
     ADDRESS: rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     CARD: r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
     SOCIAL_SECURITY: r"\d{3}-\d\d-\d{4}",
-    PHONE: r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\(?\d\)?){6,13}\d",
+    PHONE: "|".join(_PHONES),
+    STREET: r"[1-9]\d{0,4} (?:\p{Lu}\p{Ll}++ ){1,3}(?:Street|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace)",
 }
 
 # The countries whose international bank account numbers have each length.
@@ -47,27 +61,32 @@ _NETWORK, _GROUP = r"(?:[23]\p{XDigit}|[Ff][C-Ec-e])\p{XDigit}{2}", r"(?::\p{XDi
 _CODES = {
     ACCOUNT: rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(_ACCOUNTS)})",
     LONG_ADDRESS: rf"{_NETWORK}(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}}|:{_GROUP}{{2,6}})(?!\.\d)",
+    DEVICE: r"(?=..:)(?<!\b\p{XDigit}{2}:)\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
 }
 _EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # The look-aheads spare most words the list of alternatives behind them.
-_NUMBER_OR_CODE = rf"(?:(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})|{'|'.join(_CODES.values())}){_END}"
+_NUMBER = rf"(?=[\d(+])(?:{'|'.join(_NUMBERS.values())}|{_LABELLED_PHONE})"
+_NUMBER_OR_CODE = rf"(?:{_NUMBER}|{'|'.join(_CODES.values())}){_END}"
 _IDENTIFIER = rf"{_EMAIL}|{_NUMBER_OR_CODE}"
 _PART = r"\p{Lu}\p{Ll}++"
 _CAPITALISED = rf"(?:O['’])?{_PART}(?:{_PART})?+{_END}"
 _CAPITALS = rf"(?:O['’])?\p{{Lu}}{{2,}}+{_END}"
 _NAME_WORD = rf"(?:{_CAPITALISED}|{_CAPITALS})"
 _TITLES, _GIVEN = ([word for words in table.values() for word in words.split()] for table in (TITLES, GIVEN_NAMES))
-_OPENING = rf"(?={_PART}\.?[ -]\p{{Lu}})(?:(?:{'|'.join(_TITLES)})\.? |(?:{'|'.join(_GIVEN)})[ -])"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
+_OPENING = rf"(?={_PART}\.?[ -]{_PARTICLES}\p{{Lu}})(?:(?:{'|'.join(_TITLES)})\.? |(?:{'|'.join(_GIVEN)})[ -])"
 _INITIAL = r"(?:\p{Lu}\. )?"
-_IN_MIXED_CASE = rf"(?:{_OPENING}){{1,4}}{_INITIAL}{_NAME_WORD}(?:-{_NAME_WORD}| {_CAPITALISED})?"
+_REST_OF_NAME = rf"(?:-{_NAME_WORD}| {_CAPITALISED}){{0,2}}"
+_IN_MIXED_CASE = rf"(?:{_OPENING}){{1,4}}{_INITIAL}{_PARTICLES}{_NAME_WORD}{_REST_OF_NAME}"
+_INTRODUCED = rf"(?<=\p{{L}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){_CAPITALISED}{_REST_OF_NAME}"
 
 # In capitals nothing shows where a name ends, so it has one family name, and only a full stop tells a title.
 _OPENING_IN_CAPITALS = rf"(?:{'|'.join(_TITLES).upper()})\. |(?:{'|'.join(_GIVEN).upper()})[ -]"
 _CAPITALS_AHEAD = r"(?=\p{Lu}{2,}+\.?[ -]\p{Lu})"
 _IN_CAPITALS = rf"{_CAPITALS_AHEAD}(?:{_OPENING_IN_CAPITALS}){{1,4}}{_INITIAL}{_CAPITALS}(?:-{_CAPITALS})?"
-_PERSON = rf"(?:{_IN_MIXED_CASE}|{_IN_CAPITALS})"
+_PERSON = rf"(?:{_IN_MIXED_CASE}|{_IN_CAPITALS}|{_INTRODUCED})"
 
 
 def has_entities(text: Column) -> Column:
@@ -77,7 +96,7 @@ def has_entities(text: Column) -> Column:
 
 
 def people(text: Column) -> Column:
-    """``(value, pool)`` for each word of each person's name: a title or known given name, and what follows it.
+    """``(value, pool)`` for each word of each name that begins with a title or known given name, or is introduced.
 
     ``pool`` tells what may replace the word, such as ``given latin female`` or ``family cyrillic male``.
     """
@@ -86,7 +105,7 @@ def people(text: Column) -> Column:
         gender = _gender(words)
 
         def entry(word: Column) -> Column:
-            role = F.when(word.isin(_GIVEN), "given").otherwise("family")
+            role = F.when(word.isin(_GIVEN) | (word == words[0]), "given").otherwise("family")
             script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek")
             pool = F.concat_ws(" ", role, script.otherwise("latin"), gender)
             return F.struct(word.alias("value"), pool.alias("pool"))
@@ -112,7 +131,8 @@ def kind_of(mention: Column) -> Column:
     kind = F.when(mention.contains("@"), EMAIL)
     for name, pattern in (_NUMBERS | _CODES).items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
-    return kind.otherwise(NAME)
+    # A labelled phone number has no form of its own, and is the only other mention that begins with a digit.
+    return kind.when(mention.rlike(r"^\d"), PHONE).otherwise(NAME)
 
 
 def value_of(mention: Column, kind: Column) -> Column:
@@ -122,7 +142,7 @@ def value_of(mention: Column, kind: Column) -> Column:
     """
     digits = F.regexp_replace(mention, r"\D", "")
     return (
-        F.when(kind == EMAIL, F.lower(mention))
+        F.when(kind.isin(EMAIL, DEVICE), F.lower(mention))
         .when(kind == PHONE, F.right(digits, F.lit(_SUBSCRIBER_DIGITS)))
         .when(kind.isin(CARD, SOCIAL_SECURITY), digits)
         .when(kind == ACCOUNT, F.replace(mention, F.lit(" ")))
@@ -146,8 +166,8 @@ def written_like(mention: Column, kind: Column, value: Column) -> Column:
     surplus = F.left(value, F.length(value) - F.regexp_count(mention, F.lit(_DIGIT)))
     return (
         F.when(kind == EMAIL, F.array_join(F.transform(F.split(value, ""), cased), ""))
-        .when(kind == NAME, _in_case_of(mention, value))
-        .when(kind == ADDRESS, value)
+        .when(kind.isin(NAME, DEVICE), _in_case_of(mention, value))
+        .when(kind.isin(ADDRESS, STREET), value)
         .when(kind == LONG_ADDRESS, _in_case_of(mention, _with_zeros_of(mention, value)))
         .otherwise(F.concat(surplus, F.array_join(F.transform(F.split(mention, ""), digit), "")))
     )
@@ -170,12 +190,13 @@ def _with_zeros_of(mention: Column, value: Column) -> Column:
 
 
 def _gender(words: Column) -> Column:
-    """The gender shown by the first title or given name that has one, or else by the ending of the family name."""
+    """The gender shown by the first title or given name that has one, or else by the endings of the names."""
 
     def shown(word: Column) -> Column:
         return F.coalesce(*(F.when(word.isin(_words_for(gender)), gender) for gender in ("female", "male")))
 
-    by_ending = F.when(F.element_at(words, -1).rlike(FEMALE_ENDING), "female").otherwise("male")
+    ends_female = words[0].endswith("a") | F.element_at(words, -1).rlike(FEMALE_ENDING)
+    by_ending = F.when(ends_female, "female").otherwise("male")
     return F.coalesce(F.get(F.array_compact(F.transform(words, shown)), 0), by_ending)
 
 

@@ -2,10 +2,14 @@
 
 # Given names by script and gender.
 GIVEN_NAMES = {
-    "latin female": """Alice Anna Barbara Camille Carmen Claire Elizabeth Emily Emma Hannah Isabel Jane Jennifer Julia
-        Katrin Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia Sabine Sarah Sophie Susan Ursula""",
-    "latin male": """Andreas Antoine Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José
-        Juan Jürgen Klaus Louis Luis Michael Miguel Pablo Paul Peter Pierre Richard Robert Stefan Thomas William""",
+    "latin female": """Aisha Alice Amanda Angela Anna Ashley Barbara Brigitte Camille Carmen Catherine Claire Claudia
+        Deborah Elizabeth Emily Emma Fatima Francesca Hannah Isabel Jane Jennifer Jessica Julia Karen Katrin Kimberly
+        Laura Linda Lisa Lucía Margaret Maria María Marie Mary Melissa Michelle Monika Nancy Nathalie Olivia Patricia
+        Priya Rachel Rebecca Sabine Sandra Sarah Sophie Stephanie Susan Ursula""",
+    "latin male": """Ahmed Alejandro Andreas Andrew Anthony Antoine Antonio Brian Carlos Charles Christopher Daniel
+        David Edward François George Giovanni Hans Hiroshi Jacques James Jason Javier John José Joseph Joshua Juan
+        Jürgen Kevin Klaus Louis Luis Matthew Michael Miguel Mohammed Nicolas Pablo Paul Peter Philippe Pierre Rahul
+        Richard Robert Ryan Stefan Stephen Steven Thomas Timothy William Wolfgang""",
     "cyrillic female": "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     "greek female": "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
@@ -35,3 +39,9 @@ TITLES = {
     "male": "Mr Herr Herrn Monsieur Señor Sr Господин Κύριος",
     "any": "Dr Prof",
 }
+
+# Words by which people introduce themselves, so that a name follows even if it is not listed here.
+INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m['’]appelle", "me llamo", "меня зовут")
+
+# Lower-case words that may stand before a family name.
+PARTICLES = "van von der den de del della da di du la le"

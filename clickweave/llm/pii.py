@@ -29,7 +29,7 @@ def session_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced`` and the sorted ``kinds`` that were found.
 
-    E-mail, IPv4 and IPv6 addresses, and phone, card, bank account and social security numbers keep their format.
+    E-mail, street, IP and MAC addresses, and phone, card, bank account and social security numbers keep their format.
     Each gets one surrogate in the whole corpus, which no other has and which is not a real value of the corpus.
     Names keep their gender and script, and have these guarantees within a document, where a name's words are also
     replaced if they stand alone or in capitals. The same ``key`` and corpus give the same result. The key appears

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.documents import bind, constant
-from clickweave.llm.entities import ACCOUNT, ADDRESS, CARD, EMAIL, LONG_ADDRESS, NAME
+from clickweave.llm.entities import ACCOUNT, ADDRESS, CARD, DEVICE, EMAIL, LONG_ADDRESS, NAME, STREET
 from clickweave.llm.person_names import FAMILY_NAMES, GIVEN_NAMES
 from clickweave.sources.scratch import store
 
@@ -79,8 +79,11 @@ def _draw(seed: Column, pass_number: int) -> Column:
     extra = "0" * max(pass_number - _PASSES_IN_SHAPE + 1, 0)
     ending = F.regexp_extract(value, r"\.[^.]*$", 0)
     mailbox = F.concat(F.lit(extra), F.left(value, F.length(value) - F.length(ending)))
+    n_names = 1 + pass_number // 2
     return (
-        F.when(kind == NAME, _name(seed, 1 + pass_number // 2))
+        F.when(kind == NAME, _name(F.col("pool"), seed, n_names))
+        .when(kind == STREET, _street(value, seed, n_names))
+        .when(kind == DEVICE, _device(value, seed))
         .when(kind == EMAIL, F.concat(_scrambled(mailbox, seed), ending))
         .when(kind == ADDRESS, _address(value, seed, len(extra)))
         .when(kind == LONG_ADDRESS, _long_address(F.concat(value, F.lit(extra)), seed))
@@ -105,14 +108,26 @@ def _scrambled(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
 
-def _name(seed: Column, n_parts: int) -> Column:
-    """A name from the entity's pool, or several joined by hyphens."""
+def _name(pool: Column, seed: Column, n_parts: int) -> Column:
+    """A name from the pool, or several joined by hyphens."""
     tables = {"given": GIVEN_NAMES, "family": FAMILY_NAMES}
-    pools = {f"{role} {pool}": names.split() for role, table in tables.items() for pool, names in table.items()}
-    names = constant(pools, "map<string, array<string>>")[F.col("pool")]
+    pools = {f"{role} {group}": names.split() for role, table in tables.items() for group, names in table.items()}
+    names = constant(pools, "map<string, array<string>>")[pool]
     return F.concat_ws("-", *(names[_choice(seed, F.lit(part), F.size(names))] for part in range(n_parts)))
 
 
+def _street(value: Column, seed: Column, n_names: int) -> Column:
+    """A house number with as many digits as before, in the same kind of street, which is named after a family."""
+    lowest = F.pow(10, F.instr(value, " ") - 2).cast("int")
+    number = lowest + _choice(seed, F.lit(-1), 9 * lowest)
+    return F.concat_ws(" ", number, _name(F.lit("family latin male"), seed, n_names), F.substring_index(value, " ", -1))
+
+
+def _device(value: Column, seed: Column) -> Column:
+    """A MAC address with the same first byte, whose flags tell the kind of address, and five from the seed."""
+    return F.concat_ws(":", F.substring(value, 1, 2), *(F.substring(seed, 1 + 2 * byte, 2) for byte in range(5)))
+
+
 def _address(value: Column, seed: Column, widening: int) -> Column:
     """Octets with as many digits as before. Widening first allows any octet, and later larger numbers."""
 

@@ -13,6 +13,11 @@ TEXTS = {
     "email": "Write to Jo.Doe42@mail.example.com, or (jo.doe42@mail.example.com).",
     "same email": "jo.doe42@mail.example.com|иван.петров@пример.рф",
     "phones": "+1 (202) 555-0143 or 202-555-0143; +44 20 7946 0958",
+    "national": "202 555 0143; 020 7946 0958; 01 99 00 12 34; 030/23125678; Tel.: 2025550143; fax 555-0177",
+    "devices": "00:00:5E:00:53:AF 00:00:5e:00:53:af 00:00:5e:00:53:b0",
+    "streets": "221 Old Quill Street, 7 Inkwell Rd, 221 Old Quill Street",
+    "introduced": "My name is Keisha Okafor. Mr. van der Quill thanked Keisha and John Abel Ink Nib.",
+    "figures": "Rows 100 250 300 4000 5, order 2025550143, hotel 1234567, 01.02.2024 and 0a:1b:2c:3d:4e:5f:6a:7b.",
     "cards": "4111 1111 1111 1111, 4111111111111111 and 4111111111111112",
     "others": "From 192.0.2.17: 078-05-1120.",
     "people": "Mrs. Jane Quill met John Quill. Later Quill thanked Jane, and Dr Okafor left.",
@@ -71,6 +76,29 @@ def test_names_keep_gender_script_and_coreference(after):
     assert all(name in pool.split() for name, pool in zip(after["cyrillic"].replace(" и ", " ").split(), pools))
 
 
+def test_national_and_labelled_phone_numbers_are_the_same_as_their_international_forms(after):
+    old, new = TEXTS["national"].split(";"), after["national"].split(";")
+    assert shape(after["national"]) == shape(TEXTS["national"]) and not set(old) & set(new)
+    spaced, london, _, _, labelled, _ = (re.sub(r"\D", "", part) for part in new)
+    _, dashed, british = (re.sub(r"\D", "", part) for part in re.split("or|;", after["phones"]))
+    assert spaced == labelled == dashed and british == f"44{london[1:]}"
+
+
+def test_streets_and_devices_keep_their_form_and_identity(after):
+    assert re.fullmatch(r"([1-9]\d\d \w+ Street), [1-9] \w+ Rd, \1", after["streets"])
+    assert not re.search("Quill|Inkwell", after["streets"])
+    upper, lower, other = after["devices"].split()
+    assert upper == lower.upper() and lower != other and not {lower, other} & set(TEXTS["devices"].split())
+    assert all(re.fullmatch(r"00(:[\da-f]{2}){5}", address) for address in (lower, other))
+
+
+def test_introduced_and_long_names_are_replaced_whole(after):
+    pattern = r"My name is (\w+) (\w+)\. Mr\. van der (\w+) thanked \1 and (\w+) (\w+) (\w+) (\w+)\."
+    names = re.fullmatch(pattern, after["introduced"]).groups()
+    assert names[0] in GIVEN_NAMES["latin female"].split() and len(set(names)) == len(names)
+    assert not set(names) & set(re.findall(r"\w+", TEXTS["introduced"]))
+
+
 def test_account_numbers_keep_their_country_and_are_valid(after):
     spaced, plain, british = numbers = after["accounts"].replace(" ", "").split(",")
     assert shape(after["accounts"]) == shape(TEXTS["accounts"]) and not re.search("37040044|WEST", plain + british)
@@ -94,12 +122,13 @@ def test_names_in_capitals_are_the_same_people(after):
 
 
 def test_texts_without_personal_data_are_untouched(spark, rows, after):
-    assert all(after[name] == TEXTS[name] for name in ("clean", "code", "titles"))
+    assert all(after[name] == TEXTS[name] for name in ("clean", "code", "titles", "figures"))
     assert after["long"].startswith(prose(30_000, 1))
     odd = [row for row in rows if row.doc_id is None or row.doc_id > 900]
     assert unordered(row[:2] for row in odd) == unordered(odd_rows())
     assert all((row.n_replaced, row.kinds) == (0, []) for row in odd) and all(row.number == "mine" for row in rows)
-    assert [(row.n_replaced, row.kinds) for row in rows if row.doc_id == 4] == [(2, ["ip", "ssn"])]
+    others = list(TEXTS).index("others")
+    assert [(row.n_replaced, row.kinds) for row in rows if row.doc_id == others] == [(2, ["ip", "ssn"])]
 
 
 def test_crowded_shapes_still_give_distinct_surrogates(spark, after):
