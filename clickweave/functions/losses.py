@@ -10,14 +10,16 @@ def softplus(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rival_scores(
-    users: np.ndarray, nodes: np.ndarray, k: int, rng: np.random.Generator
+    users: np.ndarray, nodes: np.ndarray, k: int, rng: np.random.Generator | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Draw ``min(k, B // 2)`` other rows for each of a batch's B rows, and score their nodes.
 
     All rows share one draw with a spare, so a single thin matrix product scores them. A row that was
     drawn itself uses the spare instead. Returns the drawn rows, and scores with ``-inf`` for the unused one.
+    Without ``rng``, the batch's first rows are taken.
     """
-    rivals = rng.choice(len(users), min(k, len(users) // 2) + 1, replace=False)
+    n_drawn = min(k, len(users) // 2) + 1
+    rivals = rng.choice(len(users), n_drawn, replace=False) if rng else np.arange(n_drawn)
     unused = np.full(len(users), len(rivals) - 1)
     unused[rivals] = np.arange(len(rivals))
     scores = users @ nodes[rivals].T

@@ -21,12 +21,14 @@ _MANIFEST = "model.json"
 class Recommender(ABC):
     """A fitted model. Its DataFrame fields are stored as Parquet and the others as JSON.
 
-    ``settings`` are those of the estimator, and ``history`` maps a metric to its value in each epoch.
+    ``settings`` are those of the estimator, ``history`` maps a metric to its value in each epoch, and ``sizes``
+    measure what the model was fitted on.
     """
 
     model_type: str
     settings: dict[str, Any] = field(default_factory=dict)
     history: dict[str, list[float | None]] = field(default_factory=dict)
+    sizes: dict[str, float] = field(default_factory=dict)
 
     def recommend(self, users: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         """Up to ``n`` rows of ``(cookie, rank, node, score)`` for each distinct ``cookie`` of ``users``."""

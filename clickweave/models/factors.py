@@ -4,6 +4,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickweave.functions.columns import PAIR, WIDTH
 from clickweave.models.base import Estimator, Recommender
@@ -14,7 +15,7 @@ from clickweave.operators.batches import (
     hard_negatives,
     labelled_union,
 )
-from clickweave.operators.embeddings import Embeddings, random_start, warm_start
+from clickweave.operators.embeddings import Embeddings, normalize, random_start, warm_start
 from clickweave.operators.events import identified
 from clickweave.operators.interactions import (
     CONTACT_WEIGHT,
@@ -29,11 +30,14 @@ from clickweave.operators.metrics import roc_auc
 from clickweave.operators.popularity import keep_top_nodes, popular_nodes
 from clickweave.operators.retrieval import OVERFETCH, Search, nearest_nodes, recommend_with_padding
 from clickweave.operators.sampling import VALIDATION_USERS, validation_pairs
+from clickweave.operators.skew import expand_range
 from clickweave.session import concurrently
 from clickweave.sources.scratch import materialize, materialize_all
 from clickweave.training import objectives
 from clickweave.training.als import factorise
-from clickweave.training.descent import Schedule, Trajectory, descend
+from clickweave.training.descent import Trajectory, descend
+from clickweave.training.optimisers import Adagrad, Adam, Optimiser
+from clickweave.training.schedule import Schedule
 
 # The model type of bare exported vectors.
 VECTORS = "vectors"
@@ -99,8 +103,9 @@ class Als(Estimator):
         )
         result = factorise(matrix, self.width, self.iterations, self.regularization, self.seed)
         history = {"loss": result.losses, "zero_loss": [result.zero_loss] * len(result.losses)}
-        serving = self._serving(events, matrix)
-        return VectorModel.of(result.embeddings, width=self.width, history=history, **serving, **self._identity())
+        sizes = {"n_pairs": result.n_pairs, "total_weight": result.total_weight}
+        options = {"width": self.width, "history": history, "sizes": sizes}
+        return VectorModel.of(result.embeddings, **options, **self._serving(events, matrix), **self._identity())
 
     def _serving(self, events: DataFrame, matrix: DataFrame) -> dict[str, DataFrame]:
         return {"seen": matrix.select(*PAIR)}
@@ -120,15 +125,15 @@ class AlsWithBackfill(Als):
 class GradientEstimator(Estimator):
     """Settings shared by the models that learn by gradient descent, which can continue an earlier run.
 
-    All vectors move ``steps_per_epoch`` times in an epoch, and each step costs two shuffles of them.
+    All vectors move ``steps_per_epoch`` times in an epoch, or after every batch if that is ``None``. Each step
+    costs two shuffles of them. The learning rates suit the default steps; many more steps need a lower one.
     """
 
     width: int = WIDTH
     epochs: int = 5
-    steps_per_epoch: int = 2
+    steps_per_epoch: int | None = 8
     batch_size: int = BATCH_SIZE
-    learning_rate: float = 0.1
-    damping: float = 0.01
+    learning_rate: float = 0.001
     top_nodes: int | None = None
     metric: str = "dot"
     seed: int = 0
@@ -136,32 +141,40 @@ class GradientEstimator(Estimator):
     @abstractmethod
     def objective(self) -> objectives.Objective: ...
 
+    def optimiser(self) -> Optimiser:
+        return Adam(self.learning_rate)
+
     @abstractmethod
-    def fit(self, events: DataFrame, start: Embeddings | None = None) -> VectorModel:
-        """Learn from flagged events. Ids that have a usable vector in ``start`` begin from it."""
+    def fit(self, events: DataFrame, start: Embeddings | None = None, snapshot_path: str | None = None) -> VectorModel:
+        """Learn from flagged events. Ids that have a usable vector in ``start`` begin from it.
+
+        With a ``snapshot_path``, every epoch is saved there, and a fit that was stopped goes on after the last one.
+        """
 
-    def _descend(self, examples: DataFrame, start: Embeddings | None, keep_epochs: bool = False) -> Trajectory:
+    def _descend(
+        self, examples: DataFrame, start: Embeddings | None, snapshot_path: str | None, keep_epochs: bool = False
+    ) -> Trajectory:
         if start is None:
             start = random_start(examples, self.width, self.seed)
         else:
             start = warm_start(examples, start, self.width, self.seed)
-        rates = self.learning_rate, self.damping
-        schedule = Schedule(self.epochs, self.batch_size, *rates, self.seed, self.steps_per_epoch)
-        return descend(examples, start, self.objective(), schedule, keep_epochs)
+        schedule = Schedule(self.epochs, self.batch_size, self.optimiser(), self.steps_per_epoch, self.seed)
+        return descend(examples, start, self.objective(), schedule, keep_epochs, snapshot_path)
 
-    def _model(self, trajectory: Trajectory, history: dict | None = None, **serving: DataFrame | None) -> VectorModel:
-        options = {"width": self.width, "metric": self.metric, "history": history or {"loss": trajectory.losses}}
-        return VectorModel.of(trajectory.embeddings, **options, **serving, **self._identity())
+    def _model(self, embeddings: Embeddings, history: dict, **serving: DataFrame | None) -> VectorModel:
+        options = {"width": self.width, "metric": self.metric, "history": history}
+        return VectorModel.of(embeddings, **options, **serving, **self._identity())
 
 
 @dataclass(frozen=True, kw_only=True)
 class Bpr(GradientEstimator):
-    """Ranks each seen node above a random unseen one. Seen nodes are served unless ``exclude_seen``.
+    """Ranks each seen node above a random unseen one, by Adagrad. Seen nodes are served unless ``exclude_seen``.
 
     The history holds the training ROC AUC of ``validation_users`` sampled users; 0 turns that off.
     """
 
     width: int = 30
+    steps_per_epoch: int | None = 2
     learning_rate: float = 0.3
     damping: float = 0.1
     exclude_seen: bool = False
@@ -171,23 +184,29 @@ class Bpr(GradientEstimator):
     def objective(self):
         return objectives.Bpr()
 
-    def fit(self, events, start=None):
+    def optimiser(self):
+        return Adagrad(self.learning_rate, self.damping)
+
+    def fit(self, events, start=None, snapshot_path=None):
         pairs = self.positives(events)
         if self.validation_users:
-            trajectory, scores = self.validated_descent(pairs, start)
+            trajectory, scores = self.validated_descent(pairs, start, snapshot_path)
             history = {"auc": [auc for _, auc in sorted(roc_auc(scores, ["epoch"]).select("epoch", "auc").collect())]}
         else:
-            trajectory, history = self._descend(pairs, start), None
-        return self._model(trajectory, history, seen=pairs if self.exclude_seen else None)
+            trajectory = self._descend(pairs, start, snapshot_path)
+            history = {"loss": trajectory.losses}
+        return self._model(trajectory.embeddings, history, seen=pairs if self.exclude_seen else None)
 
     def positives(self, events: DataFrame) -> DataFrame:
         return materialize(training_matrix(events, top_nodes=self.top_nodes).select(*PAIR))
 
-    def validated_descent(self, pairs: DataFrame, start: Embeddings | None = None) -> tuple[Trajectory, DataFrame]:
+    def validated_descent(
+        self, pairs: DataFrame, start: Embeddings | None = None, snapshot_path: str | None = None
+    ) -> tuple[Trajectory, DataFrame]:
         """Train, and score one fixed sample of labelled pairs after every epoch."""
         trajectory, sample = concurrently(
             pairs.sparkSession,
-            lambda: self._descend(pairs, start, keep_epochs=True),
+            lambda: self._descend(pairs, start, snapshot_path, keep_epochs=True),
             lambda: materialize(validation_pairs(pairs, self.validation_users, self.seed)),
         )
         return trajectory, materialize(trajectory.scores(sample))
@@ -208,26 +227,29 @@ class Warp(Bpr):
 
 @dataclass(frozen=True, kw_only=True)
 class TwoTower(GradientEstimator):
-    """Learns against other nodes of the same batch. Seen and popular nodes come from the examples."""
+    """Learns by Adam against other nodes of the same batch. Seen and popular nodes come from the examples."""
 
     contact_weight: float = CONTACT_WEIGHT
     dedupe: bool = True
 
-    def fit(self, events, start=None):
+    def fit(self, events, start=None, snapshot_path=None):
         examples = materialize(
             training_examples(events, contact_weight=self.contact_weight, dedupe=self.dedupe, top_nodes=self.top_nodes)
         )
-        trajectory = self._descend(examples, start)
+        trajectory = self._descend(examples, start, snapshot_path)
         seen = examples.select(*PAIR) if self.dedupe else seen_pairs(examples)
-        return self._model(trajectory, seen=seen, pool=popular_nodes(examples))
+        embeddings = self._for_serving(trajectory.embeddings, examples)
+        return self._model(embeddings, {"loss": trajectory.losses}, seen=seen, pool=popular_nodes(examples))
+
+    def _for_serving(self, learned: Embeddings, examples: DataFrame) -> Embeddings:
+        return learned
 
 
 @dataclass(frozen=True, kw_only=True)
 class LogisticTwoTower(TwoTower):
     """Pulls each example's vectors together, and pushes its user away from ``negatives`` nodes of the batch."""
 
-    learning_rate: float = 0.2
-    damping: float = 1.0
+    learning_rate: float = 0.01
     negatives: int = IN_BATCH_NEGATIVES
     negative_weight: float = NEGATIVE_WEIGHT
     model_type = "two-tower-bce"
@@ -240,27 +262,37 @@ class LogisticTwoTower(TwoTower):
 class SoftmaxTwoTower(TwoTower):
     """Trains on cosine and ignores event weights.
 
-    The heavy damping keeps the vectors of rare nodes short, which matters when serving by inner product.
+    The loss fixes only directions. They say nothing about popularity, because a node is a negative as often as it
+    is a positive (Yi et al., 2019). So each node's length is set to its number of examples to the
+    ``popularity_power``. That leaves the loss as it is, and gives popularity back to the inner product. ``None``
+    keeps the lengths that training happened to leave.
     """
 
-    learning_rate: float = 0.04
-    damping: float = 50_000.0
+    learning_rate: float = 0.01
     temperature: float = TEMPERATURE
+    popularity_power: float | None = 0.25
     model_type = "two-tower-softmax"
 
     def objective(self):
         return objectives.InBatchSoftmax(self.temperature)
 
+    def _for_serving(self, learned, examples):
+        if self.popularity_power is None:
+            return learned
+        lengths = examples.groupBy("node").agg(F.pow(F.count("*"), self.popularity_power).alias("length"))
+        scaled = F.zip_with("embedding", F.array_repeat("length", self.width), lambda x, y: (x * y).cast("float"))
+        nodes = normalize(learned.nodes).join(lengths, "node").select("node", scaled.alias("embedding"))
+        return Embeddings(learned.users, materialize(nodes))
+
 
 @dataclass(frozen=True, kw_only=True)
 class HardNegativeTuning(GradientEstimator):
-    """Tunes an earlier run's vectors against the unseen nodes that they favour, mined once beforehand.
+    """Tunes an earlier run's vectors by Adam against the unseen nodes that they favour, mined once beforehand.
 
-    Every event whose ids have vectors is a positive. A pair's events are trained as one example that
-    weighs their number, which gives the same total loss without a row for each.
+    Every event whose ids have vectors is a positive. The events of a hot pair are counted before any shuffle, and
+    then dealt to the batches one by one.
     """
 
-    learning_rate: float = 0.05
     negatives: int = LIST_SIZE
     negative_weight: float = NEGATIVE_WEIGHT
     model_type = "hard-negatives"
@@ -268,7 +300,7 @@ class HardNegativeTuning(GradientEstimator):
     def objective(self):
         return objectives.LabelledLogistic()
 
-    def fit(self, events, start=None):
+    def fit(self, events, start=None, snapshot_path=None):
         if start is None:
             raise ValueError("hard-negative tuning needs the vectors of an earlier run")
         start = start.require_width(self.width)
@@ -276,7 +308,14 @@ class HardNegativeTuning(GradientEstimator):
         pairs = materialize(keep_top_nodes(pairs, self.top_nodes, "n_events") if self.top_nodes else pairs)
         start = start.restricted_to(pairs)
         start = Embeddings(*materialize_all(start.users, start.nodes))
-        mined = hard_negatives(pairs, start, self.negatives)
-        trajectory = self._descend(materialize(labelled_union(pairs, mined, self.negative_weight, "n_events")), start)
+        trajectory = self._descend(materialize(self.examples(pairs, start)), start, snapshot_path)
         pool = popular_nodes(pairs, count="n_events")
-        return self._model(trajectory, seen=pairs.select(*PAIR), pool=pool)
+        return self._model(trajectory.embeddings, {"loss": trajectory.losses}, seen=pairs.select(*PAIR), pool=pool)
+
+    def examples(self, pairs: DataFrame, start: Embeddings) -> DataFrame:
+        """A numbered ``copy`` of each pair for each of its ``n_events``, and the mined negatives."""
+        labelled = labelled_union(pairs, hard_negatives(pairs, start, self.negatives), self.negative_weight, "n_events")
+        is_positive = F.col("target") == 1
+        n_copies = F.when(is_positive, F.col("weight")).otherwise(1).cast("long")
+        copies = expand_range(labelled, F.lit(1), n_copies, "copy")
+        return copies.withColumn("weight", F.when(is_positive, 1.0).otherwise(F.col("weight")))

@@ -80,6 +80,10 @@ def labelled_union(
     )
 
 
+def batch_number(n_batches: int, seed: int, epoch: Column, *identity: str) -> Column:
+    """The batch that an example falls into in an epoch, by the columns that tell it from all others."""
+    return F.pmod(seeded_hash(seed, "batch", epoch, *identity), F.lit(n_batches))
+
+
 def _batch_number(examples: DataFrame, batch_size: int, seed: int, epoch: Column) -> Column:
-    n_batches = max(1, math.ceil(examples.count() / batch_size))
-    return F.pmod(seeded_hash(seed, "batch", epoch, *PAIR), F.lit(n_batches))
+    return batch_number(max(1, math.ceil(examples.count() / batch_size)), seed, epoch, *PAIR)

@@ -28,7 +28,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(lookup, on, how)
 
 
-def bounded_join(rows: DataFrame, lookup: DataFrame, max_rows: int, on: str, how: str = "inner") -> DataFrame:
+def bounded_join(
+    rows: DataFrame, lookup: DataFrame, max_rows: int, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """``lookup_join`` for a lookup known to have at most ``max_rows``, which is broadcast if those are few."""
     if max_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)

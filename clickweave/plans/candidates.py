@@ -36,13 +36,15 @@ def train_candidates(
     *,
     settings: Mapping[str, Any] | None = None,
     start_from: str | None = None,
+    resumable: bool = False,
     n: int = LIST_SIZE,
     holdout_days: int = HOLDOUT_DAYS,
 ) -> Evaluation:
     """Split the log, fit a preset, save it, and measure its recall on the held-out days.
 
     ``settings`` override those of the preset. ``start_from`` is the path of an earlier run's exported
-    vectors to continue from; they are only read.
+    vectors to continue from; they are only read. A ``resumable`` gradient model saves every epoch, and the same call
+    takes it up again after a stop.
     """
     estimator = preset(preset_name, **(settings or {}))
     run, inputs = Run(spark, run_name, output_dir), Inputs(spark, data_dir)
@@ -51,7 +53,7 @@ def train_candidates(
         split = inputs.split(holdout_days)
     model, truth = concurrently(
         spark,
-        lambda: fit_and_save(run, estimator, training_events(inputs, estimator, split.train), start),
+        lambda: fit_and_save(run, estimator, training_events(inputs, estimator, split.train), start, resumable),
         lambda: materialize(split.truth()),
     )
     with run.stage("evaluate"):
@@ -69,18 +71,31 @@ def fit_on_whole_log(
     output_dir: str | None = None,
     *,
     start_from: str | None = None,
+    resumable: bool = False,
 ) -> tuple[Recommender, dict[str, Any]]:
     """Fit and save a model for serving, with nothing held out. Returns it and the run's record."""
     run, inputs = Run(spark, run_name, output_dir), Inputs(spark, data_dir)
     start = _starting_vectors(spark, estimator, start_from)
-    model = fit_and_save(run, estimator, training_events(inputs, estimator, inputs.events), start)
+    model = fit_and_save(run, estimator, training_events(inputs, estimator, inputs.events), start, resumable)
     return model, run.finish(start_from=start_from and str(start_from))
 
 
-def fit_and_save(run: Run, estimator: Estimator, events: DataFrame, start: Embeddings | None = None) -> Recommender:
-    """Fit a model, store it and any vectors under the run's name, and note it in the run's record."""
+def fit_and_save(
+    run: Run, estimator: Estimator, events: DataFrame, start: Embeddings | None = None, resumable: bool = False
+) -> Recommender:
+    """Fit a model, and ``save_model``."""
     with run.stage("fit"):
-        model = estimator.fit(events) if start is None else estimator.fit(events, start)
+        if isinstance(estimator, GradientEstimator):
+            model = estimator.fit(events, start, run.path("snapshots") if resumable else None)
+        elif resumable:
+            raise ValueError(f"a {estimator.model_type!r} model has no epochs to resume")
+        else:
+            model = estimator.fit(events)
+    return save_model(run, model)
+
+
+def save_model(run: Run, model: Recommender) -> Recommender:
+    """Store a model and any vectors under the run's name, and note it in the run's record."""
     path = run.model_path(model.model_type)
     with run.stage("save"):
         writes = [partial(model.save, path)]

@@ -27,6 +27,7 @@ class Run:
 
         models/<type>-<run>      fitted models
         embeddings/<run>         exported vectors
+        snapshots/<run>          the state after each epoch of a resumable run
         recommendations/<run>    the lists that were evaluated or served
         runs/<run>               the record
     """

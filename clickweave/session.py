@@ -1,11 +1,12 @@
 """Session settings, and the few facts about a session that size the work."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +30,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which thus cannot reach any work that runs beside it."""
+    side = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - side.conf.getAll.items():
+        side.conf.set(name, value)
+    return side
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, computed under the settings of another session of the application."""
+    name = f"clickweave_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost is arithmetic, which sizing by bytes would starve."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -55,7 +55,7 @@ _KIND = "CASE WHEN sums IS NULL THEN 'vector' WHEN id IS NULL THEN 'summary' ELS
 
 @dataclass(frozen=True)
 class Factorisation:
-    """The vectors, the objective after each iteration, and the objective of all-zero vectors.
+    """The vectors, the objective after each iteration, that of all-zero vectors, and the size of the matrix.
 
     Objectives are divided by the summed confidence of all user-node combinations.
     """
@@ -63,6 +63,8 @@ class Factorisation:
     embeddings: Embeddings
     losses: list[float]
     zero_loss: float | None
+    n_pairs: int = 0
+    total_weight: float = 0.0
 
 
 def factorise(
@@ -110,7 +112,7 @@ def factorise(
     if not users.total:
         return Factorisation(embeddings, [], None)
     scale = confidence + users.n_keys * nodes.n_keys - users.total
-    return Factorisation(embeddings, (objectives / scale).tolist(), confidence / scale)
+    return Factorisation(embeddings, (objectives / scale).tolist(), confidence / scale, users.total, confidence)
 
 
 def fold_in(

@@ -1,79 +1,47 @@
 """Synchronous data-parallel training of user and node vectors, with no parameters held in one place.
 
-The examples are hashed into blocks by user and packed once; a user with too many for one block is divided among
-several. Each epoch deals them anew into ``steps_per_epoch`` steps. In a step, every block receives the current
-vectors that it needs and sums the gradients of its mini-batches. A second shuffle adds those up per id and
-moves the vector. All gradients of a step are taken at the same vectors, so the number of blocks changes only the
-random draws, and it follows from the number of examples alone. The state is checkpointed after every step.
+This is the one trainer of all gradient models. An ``Objective`` gives the gradient of a batch, and a ``Schedule``
+names the optimiser and the batches. All gradients of a step are taken at the same vectors, and every step builds
+on all earlier ones. So the result is the one that a single machine would get, on any number of cores.
 
-Steps follow Adagrad with one accumulator per vector.
+Ids are numbered once. After that a step is two shuffles of packed arrays and no join. A few steps run as one Spark
+job, whose result is checkpointed, so a lost executor costs at most those steps.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.arrays import (
-    from_matrix,
-    list_rows,
-    list_values,
-    numbered,
-    packed_block,
-    positions_in,
-    sorted_by,
-    sum_rows,
-    to_matrix,
-)
 from clickweave.functions.columns import PAIR, dot
 from clickweave.operators.embeddings import Embeddings
-from clickweave.operators.skew import KeyLoad, by_block, spread
-from clickweave.session import concurrently
-from clickweave.sources.scratch import materialize
-from clickweave.sources.tables import conform
-from clickweave.training.merging import REPORT_COLUMNS, add_reports, apply_reports, by_id
-from clickweave.training.objectives import Batch, Objective, UnseenNodes
+from clickweave.operators.ordering import number_rows
+from clickweave.operators.skew import bounded_join
+from clickweave.session import concurrently, in_session, side_session
+from clickweave.sources.scratch import materialize, materialize_all
+from clickweave.training.dealing import Dealer, GlobalBatches, OrderedBatches, UserBlocks
+from clickweave.training.objectives import Objective
+from clickweave.training.schedule import Schedule
+from clickweave.training.snapshots import Snapshot, Snapshots
+from clickweave.training.steps import Step, pack_shards, run_steps, unpack_losses, unpack_shards
 
-MAX_BLOCK_EXAMPLES = 500_000
-POOL_NODES = 65_536
-MAX_COPIES = 2_048
-
-# Small data is still cut into up to this many blocks, as long as each gets this many examples.
-_FEW_BLOCKS = 8
-_MIN_BLOCK_EXAMPLES = 32_768
+_STEPS_PER_CHECKPOINT = 8
 
 
 @dataclass(frozen=True)
-class Schedule:
-    """How long and how fast to train. ``damping`` is the accumulators' starting value.
+class Trajectory:
+    """The course of a run. Epochs count from 1, and this call trained those after ``resumed_after``.
 
-    The last three bound one task: its examples, the nodes that it is dealt as negatives, and the copies of one
-    vector that it sends out or adds up.
+    ``batch_losses`` has the ``epoch``, ``batch``, ``n_examples`` and mean ``loss`` of every batch, taken before its
+    update, and ``losses`` is their sum for each epoch. ``states`` holds the vectors after the kept epochs.
     """
 
-    epochs: int
-    batch_size: int
-    learning_rate: float
-    damping: float = 1e-8
-    seed: int = 0
-    steps_per_epoch: int = 2
-    max_block_examples: int = MAX_BLOCK_EXAMPLES
-    pool_nodes: int = POOL_NODES
-    max_copies: int = MAX_COPIES
-
-
-@dataclass(frozen=True)
-class Trajectory:
-    """The sum of each epoch's batch losses, and the kept states by the number of their epoch, from 1."""
-
     losses: list[float]
+    batch_losses: DataFrame
     states: dict[int, DataFrame]
+    updates: int
+    resumed_after: int
 
     @property
     def embeddings(self) -> Embeddings:
@@ -92,153 +60,100 @@ class Trajectory:
 
 
 def descend(
-    examples: DataFrame, start: Embeddings, objective: Objective, schedule: Schedule, keep_epochs: bool = False
+    examples: DataFrame,
+    start: Embeddings,
+    objective: Objective,
+    schedule: Schedule,
+    keep_epochs: bool = False,
+    snapshot_path: str | None = None,
 ) -> Trajectory:
     """Train on ``(cookie, node)`` examples, with optional ``weight`` and ``target``.
 
-    Repeated pairs should be told apart by a ``copy`` number, which lets them go to different blocks.
+    Repeated pairs should be told apart by a ``copy`` number, which lets them go to different batches.
     ``start`` must hold a vector for every id of the examples, which are read more than once. Only the last
     state is kept, unless ``keep_epochs``.
+
+    With a ``snapshot_path``, the state is saved there after every epoch, and a run that finds finished epochs there
+    continues after them, with the result of an unbroken run. Only the number of epochs may differ between such calls.
     """
-    if min(schedule.epochs, schedule.steps_per_epoch, schedule.damping) <= 0:
-        raise ValueError("epochs, steps_per_epoch and damping must be positive")
-    users, n_nodes = concurrently(
-        examples.sparkSession,
-        lambda: KeyLoad.measure(examples, "cookie", schedule.max_block_examples // 4),
-        examples.select("node").distinct().count,
-    )
-    few = min(_FEW_BLOCKS, math.ceil(users.total / _MIN_BLOCK_EXAMPLES))
-    n_blocks = max(1, few, math.ceil(users.total / schedule.max_block_examples))
-    trainer = _Trainer(objective, schedule, n_blocks, n_nodes)
-    placed = users.place(examples, F.struct("node", "copy") if "copy" in examples.columns else "node", n_blocks)
-    blocks = materialize(trainer.pack(placed))
-    state = trainer.first_state(blocks, start)
-    if objective.samples_unseen and users.n_hot:
-        watchers = placed.where("pieces > 1").groupBy("node").agg(F.collect_set("cookie").alias("seen_by"))
-        nodes = state.where("node IS NOT NULL").join(watchers, "node", "left")
-        state = state.where("node IS NULL").unionByName(nodes, allowMissingColumns=True)
-
-    state, states = materialize(conform(state, state.schema.toNullable())), {}
-    for epoch in range(1, schedule.epochs + 1):
-        for step in range(schedule.steps_per_epoch):
-            state = materialize(trainer.run_step(epoch, step, blocks, state))
-        states = (states if keep_epochs else {}) | {epoch: state}
-    losses = dict(state.select(F.posexplode("losses")).groupBy("pos").sum("col").collect())
-    return Trajectory([losses.get(place, 0.0) for place in range(schedule.epochs)], states)
+    trainer = _Trainer(examples, objective, schedule)
+    snapshots = snapshot_path and Snapshots(examples.sparkSession, snapshot_path, trainer.identity(start))
+    resumed = snapshots.latest(schedule.epochs) if snapshots else None
+    trainer.begin(resumed or start)
+    resumed_after, states = trainer.epoch, {}
+    if keep_epochs:
+        states = {epoch: snapshots.latest(epoch).state.drop("memory") for epoch in range(1, resumed_after + 1)}
+    while trainer.epoch < schedule.epochs:
+        trainer.run_epoch()
+        if snapshots:
+            snapshots.save(trainer.snapshot())
+        if keep_epochs and trainer.epoch < schedule.epochs:
+            states[trainer.epoch] = materialize(trainer.snapshot().state.drop("memory"))
+
+    last = trainer.snapshot()
+    states[last.epoch], batch_losses = materialize_all(last.state.drop("memory"), last.losses)
+    sums = dict(batch_losses.groupBy("epoch").sum("loss").collect())
+    losses = [sums.get(epoch, 0.0) for epoch in range(1, schedule.epochs + 1)]
+    return Trajectory(losses, batch_losses, states, last.updates, resumed_after)
 
 
-@dataclass(frozen=True)
 class _Trainer:
-    """The two shuffles of a step.
-
-    A state row holds one ``cookie`` or one ``node``, its ``embedding``, its accumulator ``squares`` and the
-    ``blocks`` with its examples. One row of each task also holds the task's share of every epoch's ``losses``.
-
-    Objectives that sample unseen nodes do so in two stages, the same for every user and size of catalogue. Each
-    step deals every block a new uniform sample of ``pool_nodes`` of all nodes, and an example draws among those
-    that its user has not seen. A block holds only part of a divided user's history, so nodes carry the divided
-    users that they were ``seen_by``.
-    """
-
-    objective: Objective
-    schedule: Schedule
-    n_blocks: int
-    n_nodes: int
-
-    def pack(self, placed: DataFrame) -> DataFrame:
-        """One row per block: its distinct ``cookies`` and ``nodes``, and its examples as places among them."""
-
-        def pack_block(examples: pa.Table) -> pa.Table:
-            examples, columns = sorted_by(examples, *PAIR, "target", "weight"), {}
-            for key in PAIR:
-                ids, places = numbered(examples[key])
-                columns |= {f"{key}s": ids, f"{key}_place": places.astype(np.int32)}
-            values = {name: np.asarray(examples[name]) for name in ("weight", "target")}
-            return packed_block(examples["block"][0], **columns, **values)
-
-        types = dict(placed.dtypes)
-        values = [f"float({name if name in types else 1}) AS {name}" for name in ("weight", "target")]
-        ids = ", ".join(f"{key}s array<{types[key]}>, {key}_place array<int>" for key in PAIR)
-        schema = f"block int, {ids}, weight array<float>, target array<float>"
-        return by_block(placed.selectExpr("block", *PAIR, *values), self.n_blocks).applyInArrow(pack_block, schema)
-
-    def first_state(self, blocks: DataFrame, start: Embeddings) -> DataFrame:
-        def side(vectors: DataFrame, key: str) -> DataFrame:
-            members = blocks.selectExpr("block", f"explode({key}s) AS {key}")
-            routes = members.groupBy(key).agg(F.sort_array(F.collect_list("block")).alias("blocks"))
-            return routes.join(vectors.select(key, F.col("embedding").cast("array<float>")), key)
-
-        sides = start.map(side)
-        state = sides.users.unionByName(sides.nodes, allowMissingColumns=True)
-        no_losses = F.lit(None).cast("array<double>")
-        return state.withColumns({"squares": F.lit(float(self.schedule.damping)), "losses": no_losses})
-
-    def run_step(self, epoch: int, step: int, blocks: DataFrame, state: DataFrame) -> DataFrame:
-        columns = state.columns
-
-        def differentiate(vectors: pa.Table, block: pa.Table) -> pa.Table:
-            return self._block_gradients(epoch, step, vectors, block) if block.num_rows else pa.table({})
-
-        def move(rows: pa.Table) -> pa.Table:
-            vectors, reports = (rows.filter(rows[name].is_valid()) for name in ("embedding", "gradient"))
-            return apply_reports(vectors.select(columns), reports, self.schedule.learning_rate, epoch)
-
-        schema = ", ".join([*(f"{key} {dict(state.dtypes)[key]}" for key in PAIR), REPORT_COLUMNS])
-        copies = by_block(self._copies(epoch, step, state), self.n_blocks)
-        reports = copies.cogroup(by_block(blocks, self.n_blocks)).applyInArrow(differentiate, schema)
-        if self.n_blocks > self.schedule.max_copies:
-            salted = by_id(reports, self.n_blocks, salt=f"source div {self.schedule.max_copies}")
-            reports = salted.applyInArrow(add_reports, schema)
-        # A cogroup would square Spark's size estimate at every step, until planning stalls on the huge number.
-        together = state.unionByName(reports, allowMissingColumns=True)
-        return by_id(together, self.n_blocks).applyInArrow(move, state.schema.toNullable())
-
-    def _copies(self, epoch: int, step: int, state: DataFrame) -> DataFrame:
-        """A row for each vector and block that needs it, and whether it is ``dealt`` to the block as a negative."""
-        n_pools, limit = max(1, math.ceil(self.n_nodes / self.schedule.pool_nodes)), self.schedule.max_copies
-        pool = f"int(pmod(xxhash64(node, {self.schedule.seed}, {epoch}, {step}), {n_pools}))"
-        if self.objective.samples_unseen:
-            receivers = f"array_union(blocks, sequence({pool}, {self.n_blocks - 1}, {n_pools}))"
-            is_dealt = f"node IS NOT NULL AND {pool} < {self.n_blocks}"
-            state = state.withColumn("blocks", F.expr(f"if({is_dealt}, {receivers}, blocks)"))
-        if self.n_blocks > limit:
-            portions = f"transform(sequence(1, size(blocks), {limit}), first -> slice(blocks, first, {limit}))"
-            state = spread(state.withColumn("blocks", F.expr(f"explode({portions})")), *PAIR, "blocks")
-        copies = state.withColumn("block", F.explode("blocks")).drop("blocks", "squares")
-        return copies.withColumn("dealt", F.expr(f"node IS NOT NULL AND block % {n_pools} = {pool}"))
-
-    def _block_gradients(self, epoch: int, step: int, vectors: pa.Table, block: pa.Table) -> pa.Table:
-        vectors, number = sorted_by(vectors, *PAIR), block["block"][0].as_py()
-        matrix = to_matrix(vectors["embedding"], np.float32)
-        total, loss = np.zeros_like(matrix), np.zeros(len(matrix))
-        dealer, rng = (np.random.default_rng([self.schedule.seed, epoch, number, part]) for part in (0, 1 + step))
-        for batch in self._batches(vectors, block, step, dealer):
-            batch_loss, touched, gradients = self.objective.gradient(matrix, batch, rng)
-            rows, gradients = sum_rows(touched, gradients)
-            total[rows] += gradients
-            loss[0] += batch_loss
-        if not (np.isfinite(total).all() and np.isfinite(loss[0])):
-            raise FloatingPointError(f"vectors overflowed in epoch {epoch}; check the starting vectors and the rate")
-        report = {"source": vectors["block"], "gradient": from_matrix(total), "loss": loss}
-        return pa.table({key: vectors[key] for key in PAIR} | report).filter(total.any(axis=1) | (loss != 0))
-
-    def _batches(self, vectors: pa.Table, block: pa.Table, step: int, dealer: np.random.Generator) -> Iterator[Batch]:
-        """The step's share of the block's examples. ``dealer`` shuffles them alike for all steps of an epoch."""
-        users, nodes = (
-            positions_in(pc.list_flatten(block[f"{key}s"]), vectors[key])[list_values(block[f"{key}_place"])]
-            for key in PAIR
+    """A run between its epochs: the slots of its ids, its dealer, and its shards and losses as checkpointed parcels."""
+
+    def __init__(self, examples: DataFrame, objective: Objective, schedule: Schedule):
+        defaults = {name: F.lit(1.0) for name in ("weight", "target") if name not in examples.columns}
+        self._examples, self._objective, self._schedule = examples.withColumns(defaults), objective, schedule
+        self.epoch, self._updates, self._earlier_losses = 0, 0, []
+        # A chain of steps leaves the planner no choice, so planning it again after every shuffle only costs time.
+        self._step_session = side_session(examples.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+
+    def identity(self, start: Embeddings) -> dict[str, str]:
+        """What two calls must have in common to be parts of one run."""
+        digest = F.sum(F.xxhash64(*PAIR, "weight", "target").cast("decimal(38)"))
+        n_examples, digest = self._examples.agg(F.count("*"), digest).first()
+        settings = {entry.name: getattr(self._schedule, entry.name) for entry in fields(self._schedule)}
+        width = [size for (size,) in start.nodes.select(F.size("embedding")).take(1)]
+        facts = {"objective": self._objective, "width": width, "example count": n_examples, "example digest": digest}
+        return {name: str(value) for name, value in (settings | facts).items() if name != "epochs"}
+
+    def begin(self, start: Embeddings | Snapshot) -> None:
+        """Number the ids, and deal the starting vectors to their shards."""
+        examples = self._examples
+        ids = examples.select("cookie").unionByName(examples.select("node"), allowMissingColumns=True).distinct()
+        self._slots, n_examples = concurrently(
+            examples.sparkSession, lambda: number_rows(ids, ["node", "cookie"], "slot"), examples.count
         )
-        weights, targets = list_values(block["weight"]), list_values(block["target"])
-        unseen = _unseen_nodes(vectors, users, nodes) if self.objective.samples_unseen else None
-        share = dealer.permutation(len(users))[step :: self.schedule.steps_per_epoch]
-        n_batches = math.ceil(len(share) / self.schedule.batch_size)
-        for chosen in (np.sort(share[first::n_batches]) for first in range(n_batches)):
-            yield Batch(users[chosen], nodes[chosen], weights[chosen], targets[chosen], unseen, self.n_nodes)
-
-
-def _unseen_nodes(vectors: pa.Table, users: np.ndarray, nodes: np.ndarray) -> UnseenNodes:
-    if "seen_by" in vectors.column_names:
-        watchers = np.asarray(pc.index_in(pc.list_flatten(vectors["seen_by"]), vectors["cookie"]).fill_null(-1))
-        users = np.append(users, watchers[watchers >= 0])
-        nodes = np.append(nodes, list_rows(vectors["seen_by"])[watchers >= 0])
-    return UnseenNodes(users, nodes, np.asarray(vectors["dealt"]))
+        n_users, self._n_nodes = self._slots.agg(*map(F.count, PAIR)).first()
+        for key, slot, n_ids in (("cookie", "user_slot", n_users), ("node", "node_slot", self._n_nodes)):
+            examples = bounded_join(examples, self._slots.select(key, F.col("slot").alias(slot)), n_ids, key)
+        self._dealer = self._dealer_class()(materialize(examples), self._schedule, n_examples, n_users, self._n_nodes)
+
+        if isinstance(start, Snapshot):
+            self.epoch, self._updates, self._earlier_losses = start.epoch, start.updates, [start.losses]
+            tables, columns = (start.state, start.state), ["embedding", "memory"]
+        else:
+            tables, columns = (start.users, start.nodes), ["embedding"]
+        sides = (self._slots.join(table.select(key, *columns), key) for key, table in zip(PAIR, tables))
+        state = reduce(DataFrame.unionByName, sides).select("slot", *columns)
+        self._parcels = pack_shards(state, self._schedule.optimiser, self._schedule.dtype, self._dealer.n_tasks)
+
+    def run_epoch(self) -> None:
+        self.epoch += 1
+        dealer, schedule = self._dealer, self._schedule
+        shared = self._objective, schedule.optimiser, schedule.seed, self._n_nodes, self.epoch
+        for first in range(0, dealer.n_steps, _STEPS_PER_CHECKPOINT):
+            numbers = range(first, min(first + _STEPS_PER_CHECKPOINT, dealer.n_steps))
+            steps = [Step(*shared, number, self._updates + number + 1, dealer.n_batches(number)) for number in numbers]
+            parcels = in_session(self._parcels.unionByName(dealer.work(self.epoch, numbers)), self._step_session)
+            self._parcels = in_session(run_steps(parcels, steps, dealer.n_tasks).checkpoint(), self._slots.sparkSession)
+        self._updates += dealer.n_steps
+
+    def snapshot(self) -> Snapshot:
+        state = self._slots.join(unpack_shards(self._parcels, self._schedule.dtype), "slot").drop("slot")
+        losses = reduce(DataFrame.unionByName, self._earlier_losses, unpack_losses(self._parcels))
+        return Snapshot(self.epoch, self._updates, state, losses)
+
+    def _dealer_class(self) -> type[Dealer]:
+        if self._objective.samples_unseen:
+            return UserBlocks
+        return OrderedBatches if self._schedule.order else GlobalBatches

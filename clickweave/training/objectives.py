@@ -99,14 +99,18 @@ class Warp(Objective):
 
 @dataclass(frozen=True)
 class InBatchLogistic(Objective):
-    """Weighted logistic loss of the examples, plus ``negative_weight`` times that of in-batch negatives."""
+    """Weighted logistic loss of the examples, plus ``negative_weight`` times that of in-batch negatives.
+
+    The negatives are the nodes of random other examples, or without ``random_draws`` of the batch's first ones.
+    """
 
     negatives: int = 10
     negative_weight: float = 0.1
+    random_draws: bool = True
 
     def gradient(self, vectors, batch, rng):
         users, nodes = vectors[batch.users], vectors[batch.nodes]
-        rivals, scores = rival_scores(users, nodes, self.negatives, rng)
+        rivals, scores = rival_scores(users, nodes, self.negatives, rng if self.random_draws else None)
         own_loss, own_slope = softplus(-row_dots(users, nodes))
         rival_loss, push = softplus(scores)
         share = self.negative_weight / max(len(rivals) - 1, 1)

@@ -3,14 +3,18 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from clickweave.models.factors import SoftmaxTwoTower
 from clickweave.operators.embeddings import random_start
 from clickweave.operators.interactions import seen_pairs, training_examples
 from clickweave.queries import training
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
 from clickweave.training import objectives
-from clickweave.training.descent import Schedule, descend
+from clickweave.training.descent import descend
+from clickweave.training.optimisers import Adagrad, Adam
+from clickweave.training.schedule import Schedule
 from tests.support import best_nodes, both_sides, grouped, pairwise_auc, rows_of, seen_beats_unseen, vectors_of
 
 OBJECTIVES = [
@@ -57,7 +61,7 @@ def test_negatives_are_uniform_over_the_unseen_nodes():
 
 def test_divided_users_and_pools_train_reproducibly(spark, market):
     pairs = materialize(seen_pairs(Inputs(spark, market.path).events))
-    schedule = Schedule(3, 128, 0.3, damping=0.1, max_block_examples=1_200, pool_nodes=200)
+    schedule = Schedule(3, 128, Adagrad(0.3, damping=0.1), max_task_examples=1_200, pool_nodes=200)
     first, second = (
         descend(examples, random_start(pairs, 16), objectives.Bpr(), schedule)
         for examples in (pairs, pairs.repartition(3))
@@ -67,18 +71,21 @@ def test_divided_users_and_pools_train_reproducibly(spark, market):
     assert seen_beats_unseen(*both_sides(first.embeddings.stacked()), market.seen()) > 0.75
 
 
-def test_many_blocks_learn_nearly_as_much_as_one(spark, market):
+@pytest.mark.parametrize(
+    "objective, optimiser", [(objectives.InBatchSoftmax(0.2), Adam(0.01)), (objectives.Warp(), Adagrad(0.1, 5.0))]
+)
+def test_many_blocks_learn_nearly_as_much_as_one(spark, market, objective, optimiser):
     pairs, quality = materialize(seen_pairs(Inputs(spark, market.path).events)), []
     for block_size in (100_000, 300):
-        schedule = Schedule(3, 256, 0.04, damping=50_000.0, max_block_examples=block_size)
-        learned = descend(pairs, random_start(pairs, 16), objectives.InBatchSoftmax(0.2), schedule).embeddings
+        schedule = Schedule(3, 256, optimiser, max_task_examples=block_size)
+        learned = descend(pairs, random_start(pairs, 16), objective, schedule).embeddings
         quality.append(seen_beats_unseen(*both_sides(learned.stacked()), market.seen()))
     assert quality[1] > quality[0] - 0.05 > 0.75
 
 
 def test_without_random_draws_the_blocks_do_not_change_the_vectors(spark):
     examples = spark.range(1_280).selectExpr("id % 97 AS cookie", "id % 31 AS node", "int(id % 3 = 0) AS target")
-    schedules = (Schedule(2, 8, 0.1, 0.1, steps_per_epoch=1, max_block_examples=size) for size in (1_280, 160, 20))
+    schedules = (Schedule(2, 8, Adagrad(0.1, 0.1), 1, max_task_examples=size) for size in (1_280, 160, 20))
     start, objective = random_start(examples, 4), objectives.LabelledLogistic()
     learned = (descend(examples, start, objective, schedule).embeddings.nodes for schedule in schedules)
     one, *many = ([vector for _, vector in rows_of(nodes)] for nodes in learned)
@@ -89,38 +96,31 @@ def test_the_number_of_cores_does_not_change_the_vectors(spark, monkeypatch):
     pairs, results = spark.range(70_000).selectExpr("id div 20 AS cookie", "id % 501 AS node"), []
     for cores in (2, 8):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        trajectory = descend(pairs, random_start(pairs, 4), objectives.Warp(), Schedule(1, 1_024, 0.1))
+        trajectory = descend(pairs, random_start(pairs, 4), objectives.Warp(), Schedule(1, 1_024, Adagrad()))
         results.append(rows_of(trajectory.embeddings.stacked()))
     assert results[0] == results[1]
 
 
-def test_merging_in_two_steps_gives_the_same_vectors(spark):
-    pairs = spark.range(600).selectExpr("id % 100 AS cookie", "id % 7 AS node")
-    direct, salted = (
-        descend(pairs, random_start(pairs, 4), objectives.Bpr(), schedule).embeddings.nodes
-        for schedule in (Schedule(2, 16, 0.1, max_block_examples=80, max_copies=copies) for copies in (100, 3))
-    )
-    np.testing.assert_allclose(*([vector for _, vector in rows_of(nodes)] for nodes in (direct, salted)), atol=1e-5)
-
-
-def test_the_copies_of_a_hot_pair_are_trained_in_many_blocks(spark):
+def test_the_copies_of_a_hot_pair_are_trained_in_many_batches(spark):
     log = spark.range(900).selectExpr(*(f"if(id < 300, 0, id) AS {key}" for key in ("cookie", "node")), "0 is_contact")
-    examples, schedule = training_examples(log, dedupe=False), Schedule(1, 32, 0.1, max_block_examples=120)
-    (state,) = descend(examples, random_start(examples, 4), objectives.InBatchLogistic(), schedule).states.values()
-    assert state.where("cookie = 0").first().blocks == list(range(8))
+    examples, schedule = training_examples(log, dedupe=False), Schedule(1, 32, Adam(), max_task_examples=120)
+    batches = descend(examples, random_start(examples, 4), objectives.InBatchLogistic(), schedule).batch_losses
+    total, largest = batches.agg(F.sum("n_examples"), F.max("n_examples")).first()
+    assert total == 900 and largest < 2 * 32
 
 
 def test_overflowing_vectors_stop_the_training(spark):
     pairs = spark.range(4).selectExpr("id AS cookie", "id AS node")
     start = random_start(pairs).map(lambda side, key: side.selectExpr(key, "array(1e30, 1e30) AS embedding"))
     with pytest.raises(PythonException, match="overflowed in epoch 1"):
-        descend(pairs, start, objectives.InBatchLogistic(), Schedule(1, 4, 0.1))
+        descend(pairs, start, objectives.InBatchLogistic(), Schedule(1, 4, Adam()))
 
 
-def test_a_divided_user_who_has_seen_everything_adds_no_loss(spark):
+@pytest.mark.parametrize("bounds", [{"max_task_examples": 60}, {"max_task_examples": 60, "pool_nodes": 70}])
+def test_a_divided_user_who_has_seen_everything_adds_no_loss(spark, bounds):
     pairs = spark.range(200).selectExpr("1L AS cookie", "id AS node")
     start = random_start(pairs, 4)
-    trajectory = descend(pairs, start, objectives.Bpr(), Schedule(1, 16, 0.3, max_block_examples=60))
+    trajectory = descend(pairs, start, objectives.Bpr(), Schedule(1, 16, Adagrad(0.3), **bounds))
     assert trajectory.losses == [0.0]
     assert vectors_of(trajectory.embeddings.users)[1] == pytest.approx(vectors_of(start.users)[1])
 
@@ -141,6 +141,14 @@ def test_learned_vectors_prefer_seen_nodes(spark, market, query, width):
     assert seen_beats_unseen(users, nodes, market.seen()) > 0.8
 
 
+def test_popularity_sets_the_lengths_of_softmax_vectors_and_not_their_directions(spark, market):
+    events, settings = Inputs(spark, market.path).events, {"width": 8, "epochs": 1, "steps_per_epoch": 2}
+    models = (SoftmaxTwoTower(popularity_power=power, **settings).fit(events) for power in (None, 0.5))
+    raw, scaled = (vectors_of(model.node_vectors) for model in models)
+    for node, n_users in market.rows("SELECT node, count(DISTINCT cookie) FROM log GROUP BY 1"):
+        np.testing.assert_allclose(scaled[node], n_users**0.5 * raw[node] / np.linalg.norm(raw[node]), rtol=1e-5)
+
+
 def test_warp_history_scores_one_sample_after_every_epoch(spark, market):
     epochs = grouped(training.warp_auc_history(spark, market.path).collect(), "epoch")
     assert sorted(epochs) == list(range(1, 11))

@@ -2,10 +2,9 @@ import numpy as np
 import pytest
 
 from clickweave.plans.runs import Run
-from clickweave.plans.updates import advance_one_epoch, serve_new_users
+from clickweave.plans.updates import advance_one_epoch, serve_new_users, train_resumably
 from clickweave.queries import serving, training
 from clickweave.sources.vectors import import_embeddings
-from clickweave.training.adam import AdamEpoch
 from clickweave.training.als import fold_in
 from tests.support import best_nodes, both_sides, ranked_lists, vectors_of
 
@@ -59,7 +58,7 @@ def test_an_epoch_equals_adam_on_one_machine(spark, market, tmp_path):
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.999 * variance + 0.001 * gradient**2
         vectors = vectors - 0.001 * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
 
-    result = advance_one_epoch(spark, market.path, market.path, "next", tmp_path, epoch=AdamEpoch(3, 300))
+    result = advance_one_epoch(spark, market.path, market.path, "next", tmp_path, steps=3, batch_size=300)
     rows = sorted(result.collect())
     assert len(batches) > 6 and [row[:2] for row in rows] == ids
     np.testing.assert_allclose([row.embedding for row in rows], vectors, atol=1e-5)
@@ -69,13 +68,15 @@ def test_an_epoch_equals_adam_on_one_machine(spark, market, tmp_path):
     assert sum(map(len, exported)) == len(ids)
 
 
-@pytest.mark.parametrize("job", [serve_new_users, advance_one_epoch])
+@pytest.mark.parametrize("job", [serve_new_users, advance_one_epoch, train_resumably])
 def test_vectors_of_another_width_stop_an_update(spark, market, tmp_path, job):
     with pytest.raises(ValueError, match="64 wide, but 30"):
         job(spark, market.path, market.path, "next", tmp_path, width=30)
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("query", [serving.als_fold_in_job, training.shared_update_epoch])
+@pytest.mark.parametrize(
+    "query", [serving.als_fold_in_job, training.shared_update_epoch, training.resumable_training_job]
+)
 def test_empty_tables_need_no_update(spark, empty_market, query):
     assert query(spark, empty_market.path).collect() == []
