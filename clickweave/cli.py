@@ -15,7 +15,8 @@ from clickweave.models.presets import PRESETS, preset
 from clickweave.operators.lists import LIST_SIZE
 from clickweave.operators.sampling import RANKER_SAMPLE_EVENTS
 from clickweave.operators.split import HOLDOUT_DAYS
-from clickweave.plans import candidates, preparation, ranking, serving
+from clickweave.plans import candidates, preparation, ranking, serving, tuning, updates
+from clickweave.plans.runs import Run
 from clickweave.session import build_session
 from clickweave.sources.outputs import write_output
 from clickweave.sources.tables import read_table
@@ -65,6 +66,7 @@ def _train_candidates(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         settings=dict(args.set),
         start_from=args.start_from,
+        resumable=args.resumable,
         n=args.list_size,
         holdout_days=args.holdout_days,
     )
@@ -75,11 +77,42 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save a first-stage model on the whole log, for serving."""
     estimator = preset(args.preset, **dict(args.set))
     _, record = candidates.fit_on_whole_log(
-        spark, estimator, args.data_dir, args.run_name, args.output, start_from=args.start_from
+        spark, estimator, *_run_place(args), start_from=args.start_from, resumable=args.resumable
     )
     print(json.dumps(record, indent=2))
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a preset with every combination of some settings, and save the model with the highest recall."""
+    estimator, trials = preset(args.preset, **dict(args.set)), tuning.grid(**dict(args.vary))
+    result = tuning.tune(spark, estimator, trials, *_run_place(args), n=args.list_size, holdout_days=args.holdout_days)
+    print(json.dumps(result.record, indent=2))
+
+
+def _fold_in(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive vectors and lists for the users that exported vectors lack."""
+    _update(updates.serve_new_users, spark, args, n=args.list_size)
+
+
+def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train exported vectors for one more epoch on the in-batch softmax."""
+    _update(updates.advance_one_epoch, spark, args, **dict(args.set))
+
+
+def _train_resumably(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train exported vectors on the logistic loss. Run it again to go on after the last finished epoch."""
+    _update(updates.train_resumably, spark, args, **dict(args.set))
+
+
+def _update(job: Callable[..., Any], spark: SparkSession, args: argparse.Namespace, **settings: Any) -> None:
+    job(spark, args.vectors, *_run_place(args), width=args.vector_width, **settings)
+    print(json.dumps(Run(spark, args.run_name, args.output).stored_record(), indent=2))
+
+
+def _run_place(args: argparse.Namespace) -> tuple[str, str, str]:
+    return args.data_dir, args.run_name, args.output
+
+
 def _compare_models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the recall of several presets by popularity bucket."""
     estimators = {name: preset(name) for name in args.presets}
@@ -163,6 +196,12 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _choices(text: str) -> tuple[str, list[Any]]:
+    """``NAME=VALUE,VALUE,...``, with each value read as in ``_setting``."""
+    name = _setting(text)[0]
+    return name, [_setting(f"{name}={value}")[1] for value in text.partition("=")[2].split(",")]
+
+
 _OPTIONS = {
     "data-dir": {"required": True, "help": "folder with the input tables"},
     "output": {"required": True, "help": "where the job stores its results"},
@@ -171,9 +210,12 @@ _OPTIONS = {
     "presets": {"nargs": "+", "choices": list(PRESETS), "default": ["als", "tfidf", "bpr"]},
     "set": {"action": "append", "type": _setting, "default": [], "metavar": "NAME=VALUE", "help": "override a setting"},
     "start-from": {"help": "exported vectors of an earlier run to continue from"},
+    "resumable": {"action": "store_true", "help": "save every epoch, and go on after the last one that is saved"},
+    "vary": {"action": "append", "type": _choices, "required": True, "metavar": "NAME=A,B", "help": "values to try"},
+    "vectors": {"required": True, "help": "exported vectors of an earlier run"},
     "model-path": {"required": True, "help": "the saved first stage"},
     "model-type": {"required": True, "choices": [*PRESETS, VECTORS]},
-    "vector-width": {"type": int, "default": WIDTH, "help": f"width of a first stage of type {VECTORS}"},
+    "vector-width": {"type": int, "default": WIDTH, "help": "width of exported vectors"},
     "dataset": {"help": "ranking dataset to reuse, or to create if it does not exist"},
     "ranker": {"help": "a saved ranker"},
     "leak-free": {"action": "store_true", "help": "keep the holdout out of features and labels"},
@@ -197,7 +239,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in ("data-dir", *options):
             command.add_argument(f"--{option}", **_OPTIONS[option])
 
-    fitting = ("preset", "run-name", "output", "set", "start-from")
+    fitting = ("preset", "run-name", "output", "set", "start-from", "resumable")
+    updating = ("vectors", "vector-width", "run-name", "output")
     evaluation = ("holdout-days", "list-size")
     first_stage = ("model-path", "model-type", "vector-width")
     ranker_data = (*first_stage, "leak-free", "sample-events", *evaluation)
@@ -205,6 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     add("prepare-split", _prepare_split, "output", "holdout-days")
     add("train-candidates", _train_candidates, *fitting, *evaluation)
     add("fit", _fit, *fitting)
+    add("tune", _tune, "preset", "run-name", "output", "set", "vary", *evaluation)
+    add("fold-in", _fold_in, *updating, "list-size")
+    add("advance", _advance, *updating, "set")
+    add("train-resumably", _train_resumably, *updating, "set")
     add("compare-models", _compare_models, "presets", *evaluation)
     add("build-ranking-dataset", _build_ranking_dataset, "output", *ranker_data)
     add("train-ranker", _train_ranker, "run-name", "output", "dataset", "set", *ranker_data)
