@@ -1,12 +1,14 @@
 """Session settings, and the few facts about a session that size the work."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,13 +41,9 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 
 def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
-    """The same rows, computed under the settings of another session of the application."""
-    name = f"clickweave_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(name)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
+    """The same rows, computed under the settings of another session. A union runs in that of its left side."""
+    no_rows = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(frame.schema)))).limit(0)
+    return no_rows.union(frame)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -56,5 +54,5 @@ def task_count(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -84,6 +84,10 @@ class OwnFolders:
         system, location = _locate(self._spark, path)
         system.delete(location, True)
 
+    def remove_all(self) -> None:
+        for path in list(self._paths):
+            self.remove(path)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.session import concurrently
+from clickweave.session import concurrently, in_session, side_session
 from clickweave.sources.files import OwnFolders, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The owner of the tables stored within the innermost ``temporary_tables`` block.
+_temporary: ContextVar[OwnFolders | None] = ContextVar("temporary", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,19 +51,33 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *(partial(materialize, frame) for frame in frames))
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, owner: OwnFolders | None = None) -> DataFrame:
     """``materialize`` as a Parquet table, which is smaller than a checkpoint and can be read by column.
 
-    Once the table is written, the shuffle files that led to it are released.
+    Once the table is written, the shuffle files that led to it are released. The table itself stays until its
+    ``owner`` removes it, by default at the end of the enclosing ``temporary_tables`` block.
     """
     spark = frame.sparkSession
-    folder, before = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    folder = (owner or table_owner(spark)).new(shared_folder(spark), "clickweave")
+    in_session(frame, side_session(spark, _RELEASE_SHUFFLES)).write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def table_owner(spark: SparkSession) -> OwnFolders:
+    """Whom a table stored here and now would belong to. Pass it to ``store`` to outlive an inner block."""
+    return _temporary.get() or OwnFolders(spark)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that were stored within it. Write out all results before then."""
+    owner = OwnFolders(spark)
+    token = _temporary.set(owner)
     try:
-        frame.write.parquet(folder)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(frame.schema).parquet(folder)
+        _temporary.reset(token)
+        owner.remove_all()
 
 
 class Generations:

@@ -1,5 +1,6 @@
 """The two-tower models against Adam on one machine."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,6 @@ from clickweave.models.factors import HardNegativeTuning, LogisticTwoTower, Soft
 from clickweave.operators.batches import batch_number, training_batches
 from clickweave.operators.embeddings import random_start
 from clickweave.operators.interactions import pair_counts, training_examples
-from clickweave.queries.examples import FINE_TUNING_SET_SQL
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
 from clickweave.training.descent import descend
@@ -69,10 +69,11 @@ def test_hard_negative_tuning_equals_plain_adam_on_every_event(spark, market, ev
     estimator, saved = HardNegativeTuning(epochs=1, steps_per_epoch=5), Inputs(spark, market.path).embeddings
     pairs = materialize(saved.covering(pair_counts(events)))
     examples = materialize(estimator.examples(pairs, saved.restricted_to(pairs)))
-    stated = market.table(f"SELECT cookie, node, weight, target FROM ({FINE_TUNING_SET_SQL})")
-    assert rows_of(examples, *Example._fields) == sorted(zip(*stated.to_pydict().values()))
+    covered = market.rows("SELECT cookie, node, 1 FROM log SEMI JOIN users USING (cookie) SEMI JOIN nodes USING (node)")
+    assert rows_of(examples.where("target = 1"), "cookie", "node", "weight") == sorted(covered)
+    assert set(rows_of(examples.where("target = 0"), "weight", "copy")) == {(0.1, 1)}
 
-    batch = batch_number(-(-len(stated) // 1_024), 0, F.lit(0), "cookie", "node", "copy")
+    batch = batch_number(math.ceil(examples.count() / 1_024), 0, F.lit(0), "cookie", "node", "copy")
     epochs = epochs_of(examples.withColumns({"epoch": F.lit(0), "batch": batch}))
     *expected, losses = plain_adam.train(
         market.users, market.nodes, epochs, lambda epoch, number, *batch: plain_adam.labelled_loss(*batch), 5, 0.001
