@@ -11,6 +11,8 @@ from clickweave.sources.tables import read_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BENCHMARK = "item_id long, text string"
+LABELS = "doc_id long, quality int, toxic int"
+EMBEDDINGS = "vec_id long, embedding array<float>"
 
 # The fields of ``document_key``. A join on them can reuse an aggregate's partitioning; one on the struct cannot.
 KEY_FIELDS = ["id", "digest"]
@@ -28,6 +30,14 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "benchmark", T.StructType.fromDDL(BENCHMARK))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels", T.StructType.fromDDL(LABELS))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings", T.StructType.fromDDL(EMBEDDINGS))
+
+
 def whole_text() -> Column:
     """The text, empty in place of null."""
     return F.coalesce("text", F.lit(""))
