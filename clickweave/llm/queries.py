@@ -1,4 +1,4 @@
-"""Each corpus operator on the whole ``documents`` table of a data folder, with one report row per document.
+"""Each corpus operator on the whole of its table in a data folder, mostly with one report row per document.
 
 The ``*_SQL`` constants state results in DuckDB's SQL, where it can.
 """
@@ -6,11 +6,34 @@ The ``*_SQL`` constants state results in DuckDB's SQL, where it can.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import context_tree, decontamination, licenses, mixing, pii, quality, simhash, substrings, unigram
-from clickweave.llm.documents import in_fold, read_benchmark, read_documents, split_words, whole_text
+from clickweave.llm import (
+    context_tree,
+    decontamination,
+    filter_audit,
+    jaccard,
+    licenses,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    unigram,
+)
+from clickweave.llm.documents import (
+    constant,
+    in_fold,
+    read_benchmark,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    split_words,
+    whole_text,
+)
 from clickweave.llm.language import LanguageIdentifier
 from clickweave.llm.license_templates import EXACT_PHRASES
+from clickweave.llm.whitening import Whitening
 from clickweave.operators.skew import lookup_join
+from clickweave.sources.scratch import store
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -153,3 +176,103 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     digest = F.sha2(F.concat_ws(" ", split_words(whole_text())), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+SIMILAR_GROUPS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce({_LOWER_CASE}, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([array_to_string(words[p + 1:p + 5], ' ')
+                                  FOR p IN range(greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+    FROM texts
+), postings AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle) WHERE a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT links.doc_id, reach.other FROM links JOIN reach ON reach.doc_id = links.other
+)
+SELECT doc_id, len(shingles) AS n_shingles, (SELECT min(other) FROM reach WHERE doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = sets.doc_id) AS n_links
+FROM sets
+"""
+
+
+def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return jaccard.similar_groups(read_documents(spark, data_dir))
+
+
+FILTER_STEPS_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body, {_WORDS} AS words FROM documents
+), judged AS (
+    SELECT part, quality, toxic,
+           if(len(words) < 100, 'A', '') || if(100 * len(list_distinct(words)) < 80 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order, step::INTEGER AS step, filter_order[step] AS letter
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+), fates AS (
+    SELECT *, contains(fails, letter) AS failing, translate(fails, left(filter_order, step - 1), '') != fails AS gone
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step, letter, count(*) FILTER (NOT failing AND NOT gone) AS kept,
+           count(*) FILTER (failing AND NOT gone) AS removed, count(*) FILTER (failing AND gone) AS redundant,
+           count(*) FILTER (fails = letter) AS unique_fails,
+           count(*) FILTER (failing AND NOT gone AND quality = 1) AS good_lost,
+           count(*) FILTER (failing AND NOT gone AND toxic = 1) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
+
+def filter_interaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in each of their 120 orders.
+
+    They go by letters: A too short, B repetitive, C shouting, D symbols, E a copy of an earlier document.
+    """
+    judged = filter_audit.text_failures(read_documents(spark, data_dir), part="lang")
+    labelled = filter_audit.with_labels(judged, read_labels(spark, data_dir))
+    failures = dict(zip("ABCDE", map(F.col, filter_audit.TEXT_FILTERS)))
+    steps = filter_audit.audit_filters(labelled, failures, "part", {"good": F.col("good"), "toxic": F.col("toxic")})
+    counts = "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    return steps.select("part", F.array_join("filter_order", "").alias("filter_order"), "step", *counts)
+
+
+DEVIATIONS_SQL = """
+WITH entries AS (
+    SELECT vec_id, unnest(range(len(embedding))) AS dimension,
+           floor(1024 * unnest(embedding)::DOUBLE)::HUGEINT + 100000 AS x
+    FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+), totals AS (
+    SELECT dimension, count(*) AS n, sum(x) AS total FROM entries GROUP BY dimension
+)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM entries JOIN totals USING (dimension) GROUP BY vec_id, n
+"""
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding on its eight leading components, one row for each. A deviation beyond 64 bits is null."""
+    vectors = read_embeddings(spark, data_dir)
+    model = Whitening.fit(vectors)
+    transformed = store(model.transform(vectors).drop("embedding"))
+    return transformed.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        constant(model.explained, "array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(transformed)).alias("identity_error"),
+    )

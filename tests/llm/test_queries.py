@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickweave.llm import queries
-from clickweave.llm.documents import BENCHMARK, DOCUMENTS
+from clickweave.llm.documents import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
 from tests.support import assert_same_rows
 
 NATIVE = [
@@ -20,13 +20,17 @@ OTHERS = [
     queries.language_model_report,
     queries.language_report,
     queries.repeated_passage_report,
+    queries.similarity_report,
+    queries.filter_interaction_report,
+    queries.whitening_report,
 ]
+TABLES = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "labels": LABELS, "embeddings": EMBEDDINGS}
 
 
 @pytest.fixture(scope="module")
 def database(sample):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "labels"):
+    for name in TABLES:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample.path}/{name}.parquet'")
     return connection
 
@@ -34,7 +38,7 @@ def database(sample):
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("no-documents")
-    for name, schema in (("documents", DOCUMENTS), ("benchmark", BENCHMARK)):
+    for name, schema in TABLES.items():
         spark.createDataFrame([], schema).write.parquet(str(path / f"{name}.parquet"))
     return str(path)
 
@@ -45,8 +49,11 @@ def empty_folder(spark, tmp_path_factory) -> str:
         (queries.license_report, queries.LICENSE_PHRASES_SQL),
         (queries.quality_report, queries.TEXT_SIGNALS_SQL),
         (queries.repeated_passage_report, queries.UNREPEATED_WORDS_SQL),
+        (queries.similarity_report, queries.SIMILAR_GROUPS_SQL),
+        (queries.filter_interaction_report, queries.FILTER_STEPS_SQL),
+        (queries.whitening_report, f"SELECT vec_id, n, deviation FROM ({queries.DEVIATIONS_SQL}), range(8)"),
     ],
-    ids=["licences", "quality", "passages"],
+    ids=["licences", "quality", "passages", "similarity", "filters", "whitening"],
 )
 def test_reports_equal_their_sql(spark, sample, database, query, statement):
     expected = database.sql(statement).to_arrow_table()
