@@ -1,98 +1,54 @@
-"""Benchmark decontamination by spaced seeds (Ma, Tromp and Li, 2002), in Spark's own functions.
+"""Benchmark decontamination by spaced seeds, in Spark's own functions.
 
-A seed is the hash of the tokens under the 1s of a mask, so it survives substitutions under the 0s. Seeds of the
-training texts are joined with those of the benchmark, and the tokens around each hit are then compared. A Bloom
-filter of bounded size sits before that join, so only the few seeds that may hit are shuffled, whatever the size
-of the benchmark.
+Seeds of the training texts are joined with those of the benchmark, and the tokens around each hit are then compared.
+A Bloom filter of bounded size sits before that join, so only the few seeds that may hit are shuffled, whatever the
+size of the benchmark.
 
-Items written from one template share seeds, and a hit on such a seed would be compared with all of them. A crowded
-seed is therefore lengthened, on both sides, to every set of tokens around it that proves an overlap. Any one item
-with the longer seed then stands for the rest, so a hit's work is bounded and no overlap is lost.
+Items that have a wording in common form a *class*, and a hit is compared with the class, not with each item. Items
+written from one template also share seeds among different wordings. A hit on such a crowded seed is not compared with
+them all. The distinct windows around it are joined once more instead, on seeds so long that a hit proves an overlap.
+Both ways find the same links, so neither the size of the benchmark nor ``max_wordings`` changes a result.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.documents import (
-    bind,
-    constant,
-    document_key,
-    positions,
-    restore,
-    set_aside,
-    split_words,
-    whole_text,
-)
+from clickweave.llm.documents import constant, document_key, restore, set_aside
+from clickweave.llm.spaced_seeds import SpacedSeeds, tokens
 from clickweave.operators.skew import KeyLoad, bounded_join, lookup_join
 from clickweave.sources.scratch import store
 
-# Texts are cut into overlapping stretches, so that a seed's row never carries more tokens than about this.
-_STRETCH_TOKENS = 256
-
 # The Bloom filter has one 64-bit cell per benchmark seed, but at most this many (64 MB with their numbers).
 _MAX_FILTER_CELLS = 2**22
 
-_PROOFS = "array<array<struct<first: int, length: int, places: array<int>>>>"
-
-
-def _offsets(mask: str) -> list[int]:
-    return [offset for offset, mark in enumerate(mask) if mark == "1"]
-
 
 @dataclass(frozen=True)
-class SpacedSeeds:
-    """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
+class ClassOverlaps:
+    """All overlaps in a form that stays small when many documents quote the template of many items.
 
-    The masks must be lossless: wherever the substitutions fall, one of the masks fits between them. An item with
-    fewer tokens than the window must occur whole and unchanged. One shorter than every mask is too common a phrase
-    to count as a leak, and never matches. A seed is crowded if the benchmark has it in over ``max_wordings`` settings.
+    ``spans`` has the ``key`` of a document, an ``item_class``, and the ``start`` and ``end`` of tokens that overlap
+    each item of the class. ``members`` has an ``item_class`` and an ``item_id``. An item can be in many classes.
     """
 
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
-    max_wordings: int = 128
-
-    def __post_init__(self):
-        placements = [
-            {shift + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
-
-    def proofs(self, mask: str) -> list[dict]:
-        """Each way for an overlap to hold a seed of the mask, as the ``places`` of its surroundings that must agree."""
-        origin, found = self.window - 1, []
-        for length in range(len(mask), self.window + 1):
-            for first in range(origin + len(mask) - length, origin + 1):
-                span = set(range(first, first + length))
-                free = sorted(span - {origin + offset for offset in _offsets(mask)})
-                for changed in combinations(free, self.substitutions if length == self.window else 0):
-                    found.append({"first": first, "length": length, "places": sorted(span.difference(changed))})
-        return found
+    spans: DataFrame
+    members: DataFrame
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Add ``contaminated`` and ``overlaps``: an ``(item_id, start, end)`` for each benchmark item found in the text.
+    """Add ``contaminated`` and ``overlaps``: an ``(item_id, start, end)`` for every benchmark item found in the text.
 
-    ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters, marks and digits. ``start`` and
-    ``end`` count them from 0, and enclose all overlaps with the item. A wording that several items share is put
-    down to the one with the smallest id, and so are the tokens that items have in common around a crowded seed.
+    ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters, marks and digits, or single
+    characters in scripts without spaces. ``start`` and ``end`` count them from 0, and enclose all overlaps with the
+    item. Items with the same text are all reported, and rows with the same ``item_id``, null too, count as one item.
 
     Null and empty texts, on either side, overlap nothing, and long ones are searched in full. Each row is judged
     by its own text, so ids may be null or repeat. Other columns pass through, unless they have the name of an
     added one. An empty corpus gives an empty result, and an empty benchmark leaves all documents clean.
     """
-    spans = _verified_windows(docs, benchmark, seeds).groupBy("key", "item_id")
-    spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    classes = class_overlaps(docs, benchmark, seeds)
+    spans = _enclosed(lookup_join(classes.spans, classes.members, "item_class"), "item_id")
     overlaps = F.sort_array(F.collect_list(F.struct("item_id", "start", "end")))
     found = store(spans.groupBy("key").agg(overlaps.alias("overlaps")))
     n_spans = found.agg(F.sum(F.size("overlaps"))).first()[0] or 0
@@ -102,89 +58,65 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows, unchanged, in which ``find_overlaps`` finds nothing."""
-    judged = find_overlaps(docs.select("doc_id", "text", *set_aside(docs)), benchmark, seeds)
-    return restore(judged.where("NOT contaminated"))
-
-
-def _verified_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """``(key, item_id, start, end)`` for each hit around which the text overlaps an item."""
-    items = _seeds(benchmark.select("item_id", "text"), seeds)
-    around, needed = _surroundings(seeds).alias("around"), F.least("n_tokens", F.lit(seeds.window)).alias("needed")
-    index = store(items.groupBy("seed", "mask", around, needed).agg(F.min("item_id").alias("item_id")))
+    """The rows, unchanged, in which ``find_overlaps`` finds nothing. No class is expanded into its items."""
+    found = store(class_overlaps(docs, benchmark, seeds).spans.select("key").distinct())
+    rows = docs.select(*set_aside(docs), document_key().alias("key"))
+    return restore(bounded_join(rows, found, found.count(), "key", "left_anti"))
+
+
+def class_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> ClassOverlaps:
+    """The overlaps of ``find_overlaps``, by classes of items."""
+    items = benchmark.select("item_id", "text").where(F.size(tokens()) >= max(seeds.min_tokens, 1))
+    lengths = [row[0] for row in items.select(F.least(F.size(tokens()), F.lit(seeds.window))).distinct().collect()]
+    masks = sorted({mask for length in lengths or [seeds.window] for mask in seeds.rule(length)[1]})
+    finds = [[mask in seeds.rule(length)[1] for mask in masks] for length in range(seeds.window + 1)]
+    is_own_mask = constant(finds, "array<array<boolean>>")[F.col("needed")][F.col("mask")]
+    theirs = store(seeds.seeds(items, masks).where(is_own_mask))
+    index, members = _classes(theirs, "seed", "needed", "around")
     wordings = KeyLoad.measure(index, "seed", seeds.max_wordings)
+    ours = _bloom_filtered(seeds.seeds(docs.select(document_key().alias("key"), "text"), masks), index, wordings.n_keys)
+    if not wordings.n_hot:
+        return ClassOverlaps(_enclosed(_compared(ours, index, seeds), "item_class"), members)
 
-    likely = _bloom_filtered(_seeds(docs.select(document_key().alias("key"), "text"), seeds), index, wordings.n_keys)
-    likely = likely.select("key", "seed", "mask", "position", around)
-    if wordings.n_hot:
-        likely, index = _lengthened(likely, wordings, seeds), _uncrowded(index, wordings, seeds)
-    index = index.selectExpr("seed", "item_id", "needed", "around AS theirs")
-    hits = lookup_join(likely.selectExpr("seed", "key", "position", "around AS ours"), index, "seed")
-    hits = hits.select("key", "item_id", "position", "needed", F.inline(F.array(_overlap_around(seeds))))
-    origin = F.col("position") - (seeds.window - 1)
-    start, end = origin + F.col("first"), origin + F.col("last") + F.col("needed")
-    return hits.where("first IS NOT NULL").select("key", "item_id", start.alias("start"), end.alias("end"))
-
-
-def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """One row per token ``position`` and number of a ``mask`` that fits there, with its ``seed``.
-
-    The token is at ``place`` in the row's ``stretch`` of token hashes, which are null beyond the ends of the text.
-    """
-    margin, carried = seeds.window - 1, texts.drop("text").columns
-    tokens = split_words(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]")
-    edge = F.array_repeat(F.lit(None).cast("long"), margin)
+    def where_crowded(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return bounded_join(rows, wordings.hot, wordings.n_hot, "seed", how)
 
-    def stretches(padded: Column) -> Column:
-        n_tokens = F.size(padded) - 2 * margin
+    ours = store(ours)
+    our_windows, their_windows = (seeds.windows(where_crowded(side), masks, lengths) for side in (ours, theirs))
+    proved = _proved(our_windows, their_windows.where("length = needed"), seeds)
+    spans = _compared(where_crowded(ours, "left_anti"), index, seeds).unionByName(proved.spans)
+    return ClassOverlaps(_enclosed(spans, "item_class"), members.unionByName(proved.members).distinct())
 
-        def stretch(first: Column) -> Column:
-            hashes = F.slice(padded, first + 1, _STRETCH_TOKENS + 2 * margin)
-            return F.struct(n_tokens.alias("n_tokens"), first.alias("offset"), hashes.alias("stretch"))
 
-        firsts = F.sequence(F.lit(0), n_tokens - 1, F.lit(_STRETCH_TOKENS))
-        return F.when(n_tokens > 0, F.transform(firsts, stretch))
+def _compared(ours: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """A span for each hit around which the text overlaps the wording of a class."""
+    index = index.withColumnRenamed("around", "theirs")
+    hits = lookup_join(ours.selectExpr("seed", "key", "position", "around AS ours"), index, "seed")
+    hits = hits.select("key", "item_class", "position", "needed", F.inline(F.array(seeds.overlap_around())))
+    origin = f"position - {seeds.window - 1}"
+    span = f"{origin} + first AS start", f"{origin} + last + needed AS end"
+    return hits.where("first IS NOT NULL").selectExpr("key", "item_class", *span)
 
-    def seed(mask: str) -> Column:
-        under = [F.col("stretch")[F.col("place") + offset] for offset in _offsets(mask)]
-        return F.when(under[-1].isNotNull(), F.xxhash64(F.lit(int(mask, 2)), *under))
 
-    padded = F.concat(edge, F.transform(tokens, lambda token: F.xxhash64(token)), edge)
-    return (
-        texts.select(*carried, F.inline(bind(padded, stretches)))
-        .withColumn("place", F.explode(F.sequence(F.lit(margin), F.size("stretch") - margin - 1)))
-        .withColumn("position", F.col("offset") + F.col("place") - margin)
-        .select("*", F.posexplode(F.array(*map(seed, seeds.masks))).alias("mask", "seed"))
-        .where("seed IS NOT NULL")
-    )
+def _proved(ours: DataFrame, theirs: DataFrame, seeds: SpacedSeeds) -> ClassOverlaps:
+    """The overlaps between windows. One that many documents share is looked up once."""
+    index, members = _classes(seeds.blanked(theirs.select("item_id", "tokens").distinct()), "seed")
+    ours = store(ours.select("key", "start", "tokens").distinct())
+    likely = _bloom_filtered(seeds.blanked(ours.select("tokens").distinct()), index, index.count())
+    matches = lookup_join(likely, index, "seed").select("tokens", "item_class").distinct()
+    spans = lookup_join(ours, matches, "tokens").selectExpr("key", "item_class", "start", "start + size(tokens) AS end")
+    return ClassOverlaps(spans, members)
 
 
-def _surroundings(seeds: SpacedSeeds) -> Column:
-    """The hashes of all tokens that can be in one window with the seed's first."""
-    return F.slice("stretch", F.col("place") - seeds.window + 2, 2 * seeds.window - 1)
+def _classes(entries: DataFrame, *wording: str) -> tuple[DataFrame, DataFrame]:
+    """Each distinct wording with its ``item_class``, a hash of the items that have it, and the classes' members."""
+    entries = entries.select(*wording, "item_id").distinct()
+    index = store(entries.groupBy(*wording).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_class")))
+    return index, lookup_join(entries, index, list(wording)).select("item_class", "item_id").distinct()
 
 
-def _lengthened(rows: DataFrame, wordings: KeyLoad, seeds: SpacedSeeds, shortest: Column | int = 0) -> DataFrame:
-    """Replace each ``crowded`` seed by the hashes of its proofs, for overlaps of at least ``shortest`` tokens."""
-    around = F.col("around")
-
-    def longer_seed(proof: Column) -> Column:
-        fits = around[proof.first].isNotNull() & around[proof.first + proof.length - 1].isNotNull()
-        tokens = F.transform(proof.places, lambda place: around[place])
-        return F.when(fits & (proof.length >= shortest), F.xxhash64("seed", proof, tokens))
-
-    proofs = constant([seeds.proofs(mask) for mask in seeds.masks], _PROOFS)[F.col("mask")]
-    forms = F.when(F.col("crowded"), F.array_compact(F.transform(proofs, longer_seed))).otherwise(F.array("seed"))
-    marked = bounded_join(rows, wordings.hot.selectExpr("seed", "true AS crowded"), wordings.n_hot, "seed", "left")
-    return marked.fillna(False, "crowded").withColumn("seed", F.explode(forms))
-
-
-def _uncrowded(index: DataFrame, wordings: KeyLoad, seeds: SpacedSeeds) -> DataFrame:
-    """The index with its crowded seeds lengthened, and only the first item for each of the longer seeds."""
-    entries, fields = _lengthened(index, wordings, seeds, F.col("needed")), ["item_id", "needed", "around"]
-    first = F.min(F.struct(F.isnull("item_id"), *fields)).alias("entry")
-    firsts = entries.where("crowded").groupBy("seed").agg(first).select("seed", "entry.*")
-    return entries.where("NOT crowded").select("seed", *fields).union(firsts.select("seed", *fields))
+def _enclosed(spans: DataFrame, partner: str) -> DataFrame:
+    return spans.groupBy("key", partner).agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def _bloom_filtered(rows: DataFrame, index: DataFrame, n_seeds: int) -> DataFrame:
@@ -192,21 +124,5 @@ def _bloom_filtered(rows: DataFrame, index: DataFrame, n_seeds: int) -> DataFram
     cell = F.pmod(F.shiftright("seed", 24), F.lit(min(n_seeds + 1, _MAX_FILTER_CELLS))).alias("cell")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12, 18)))
     cells = index.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
-    return rows.withColumn("cell", cell).join(F.broadcast(cells), "cell").where(F.col("bits").bitwiseAND(bits) == bits)
-
-
-def _overlap_around(seeds: SpacedSeeds) -> Column:
-    """The ``first`` and ``last`` place in a hit's surroundings at which an overlap begins; null if none does."""
-    needed = F.col("needed")
-    allowed = F.when(needed == seeds.window, seeds.substitutions).otherwise(0)
-
-    def overlap_starts(differences: Column) -> Column:
-        def is_overlap(start: Column) -> Column:
-            terms = (F.when(needed > step, differences[start + step]).otherwise(0) for step in range(seeds.window))
-            return reduce(add, terms) <= allowed
-
-        return F.filter(positions(differences, needed), is_overlap)
-
-    # Beyond the end of either text the difference is null, and so is the sum of any window that reaches there.
-    starts = bind(F.zip_with("ours", "theirs", lambda ours, theirs: (ours != theirs).cast("int")), overlap_starts)
-    return bind(starts, lambda found: F.struct(F.array_min(found).alias("first"), F.array_max(found).alias("last")))
+    with_bits = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    return with_bits.where(F.col("bits").bitwiseAND(bits) == bits).drop("cell", "bits")

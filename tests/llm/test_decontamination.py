@@ -3,19 +3,29 @@ from itertools import combinations
 
 import pytest
 
-from clickweave.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
+from clickweave.llm.decontamination import class_overlaps, drop_contaminated, find_overlaps
 from clickweave.llm.documents import BENCHMARK
+from clickweave.llm.spaced_seeds import SpacedSeeds
 from tests.llm.corpus import documents, odd_rows, prose, unordered, words
 
 
 def plain_overlap(text: list[str], item: list[str]) -> tuple[int, int] | None:
+    length = min(len(item), 13)
     starts = [
         ours
-        for ours in range(len(text) - 12)
-        for theirs in range(len(item) - 12)
-        if sum(a != b for a, b in zip(text[ours : ours + 13], item[theirs : theirs + 13])) <= 2
+        for ours in range(len(text) - length + 1)
+        for theirs in range(len(item) - length + 1)
+        if sum(a != b for a, b in zip(text[ours : ours + length], item[theirs:])) <= (length == 13) + (length >= 7)
     ]
-    return (min(starts), max(starts) + 13) if starts else None
+    return (min(starts), max(starts) + length) if starts else None
+
+
+def assert_equal_brute_force(spark, texts: list[list[str]], items: list[list[str]], seeds=SpacedSeeds()) -> list:
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_overlaps(docs, spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK), seeds)
+    expected = [[(n, *span) for n, item in enumerate(items) if (span := plain_overlap(text, item))] for text in texts]
+    assert {row.doc_id: row.overlaps for row in found.collect()} == dict(enumerate(expected))
+    return expected
 
 
 @pytest.fixture(params=[SpacedSeeds(), SpacedSeeds(max_wordings=0)], ids=["plain seeds", "all seeds lengthened"])
@@ -40,45 +50,60 @@ def test_overlaps_equal_brute_force_without_a_broadcast_index(spark, configure):
     rng = random.Random(0)
     texts = [rng.choices("abc", k=rng.randrange(13, 300)) for _ in range(40)]
     items = [rng.choices("abc", k=rng.randrange(13, 40)) for _ in range(10)]
-    docs = documents(spark, list(enumerate(map(" ".join, texts))))
-    found = find_overlaps(docs, spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)).collect()
-    expected = [[(n, *span) for n, item in enumerate(items) if (span := plain_overlap(text, item))] for text in texts]
-    assert {row.doc_id: row.overlaps for row in found} == dict(enumerate(expected))
+    expected = assert_equal_brute_force(spark, texts, items)
     assert [] in expected and sum(map(len, expected)) > 20
 
 
-def test_crowded_seeds_lose_no_overlap(spark):
+def test_crowded_seeds_and_items_of_every_length_lose_no_link(spark):
     rng = random.Random(1)
-    texts = [rng.choices("abc", k=rng.randrange(13, 24)) for _ in range(150)]
+    texts = [rng.choices("abc", k=rng.randrange(24)) for _ in range(150)]
     items = [rng.choices("abc", k=rng.randrange(13, 40)) for _ in range(40)]
-    docs = documents(spark, list(enumerate(map(" ".join, texts))))
-    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
-    found = find_overlaps(docs, benchmark, SpacedSeeds(max_wordings=1)).collect()
+    items += [rng.choices("abc", k=length) for length in range(1, 13) for _ in range(3)] + [["a"] * 20, *items[:5]]
+    texts += [["a"] * 15, *([*item[:place], "d", *item[place + 1 :]] for item in items[40:76:3] for place in range(12))]
+    expected = assert_equal_brute_force(spark, texts, items, SpacedSeeds(max_wordings=1))
+    assert {min(len(items[n]), 13) for links in expected for n, _, _ in links} == set(range(1, 14))
+
+
+@pytest.mark.parametrize("n_items", [128, 129, 400])
+def test_a_template_is_linked_with_every_item_written_from_it(spark, n_items):
+    template = words(11, 1)
+    items = [[*template, f"question{n}", *words(14, n + 2)] for n in range(n_items)]
+    texts = [[*template, "and", "more"], items[111], [*template[:10], "and", "then", "some"]]
+    assert list(map(len, assert_equal_brute_force(spark, texts, items))) == [n_items, n_items, 0]
 
-    def extent(spans: list[tuple]) -> tuple[int, int] | None:
-        return (min(span[-2] for span in spans), max(span[-1] for span in spans)) if spans else None
 
-    expected = [extent([span for item in items if (span := plain_overlap(text, item))]) for text in texts]
-    assert {row.doc_id: extent(row.overlaps) for row in found} == dict(enumerate(expected))
-    assert 30 < expected.count(None) < 120
+def test_a_quoted_template_is_one_class_and_not_a_row_for_each_item(spark):
+    items = spark.createDataFrame([(n, f"{prose(20, 1)} question{n} part{n} end{n}") for n in range(300)], BENCHMARK)
+    found = class_overlaps(documents(spark, [(n, f"{prose(20, 1)} {prose(9, n + 2)}") for n in range(50)]), items)
+    spans = found.spans.collect()
+    (item_class,) = {row.item_class for row in spans}
+    assert len(spans) == 50 and found.members.where(f"item_class = {item_class}").count() == 300
 
 
-def test_a_template_is_not_paired_with_every_item_written_from_it(spark):
-    template = prose(11, 1)
-    items = [(n, f"{template} question{n} {prose(14, n + 2)}") for n in range(300)]
-    rows = [(1, f"{template} and more"), (2, items[211][1]), (3, f"{prose(10, 1)} and then some")]
-    found = find_overlaps(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)).collect()
-    assert {row.doc_id: [span.item_id for span in row.overlaps] for row in found} == {1: [0], 2: [0, 211], 3: []}
+def test_scripts_without_spaces_are_matched_by_character(spark):
+    # These questions are made up for the test.
+    items = ["小明有十二个苹果，他给了小红五个，又买了三个，现在他一共有多少个苹果？", "ประเทศไทยมีกี่จังหวัดในภาคเหนือ", "東京タワーの高さは？"]
+    texts = [f"今天的作业是{items[0].replace('五', '六')}请回答", f"คำถามคือ{items[1]}ครับ", f"ねえ{items[2]}", "小明有十二个朋友。"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
+    found = find_overlaps(documents(spark, list(enumerate(texts))), benchmark).collect()
+    assert {row.doc_id: [span.item_id for span in row.overlaps] for row in found} == {0: [0], 1: [1], 2: [2], 3: []}
 
 
 def test_odd_rows_and_short_items(spark, seeds):
     short, tiny, question = words(9, 1), prose(5, 2), prose(30, 3)
     items = [(1, " ".join(short)), (2, tiny), (3, question), (3, question), (None, prose(45, 906)), (4, None), (5, "")]
     leaks = [(1, f"Q: {', '.join(short).upper()}?"), (None, f"{prose(30_000, 4)}\n{question}"), (905, prose(45, 906))]
-    clean = [(2, tiny), (3, " ".join([*short[:-1], "other"])), *(row for row in odd_rows() if row not in leaks)]
+    leaks += [(2, tiny), (3, " ".join([*short[:-1], "other"]))]
+    clean = [(4, f"{prose(4, 2)} other"), (5, " ".join(["other", *short[1:-1], "other"]))]
+    clean += [row for row in odd_rows() if row not in leaks]
     kept = drop_contaminated(documents(spark, leaks + clean), spark.createDataFrame(items, BENCHMARK), seeds)
     assert unordered(kept.collect()) == unordered(documents(spark, clean).collect())
-    assert drop_contaminated(documents(spark, leaks), spark.createDataFrame([], BENCHMARK)).count() == 3
+
+
+def test_a_benchmark_without_items_of_the_least_length_leaves_all_documents_clean(spark):
+    benchmark, docs = spark.createDataFrame([(1, "Yes.")], BENCHMARK), documents(spark, [(1, "yes")])
+    assert drop_contaminated(docs, benchmark, SpacedSeeds(min_tokens=2)).count() == 1
+    assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
