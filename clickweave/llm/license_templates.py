@@ -1,6 +1,7 @@
 """Wordings by which texts declare their licence."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # ASCII other than letters and digits separates words.
@@ -9,7 +10,7 @@ SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of the licence ``label``. Its [key phrases] are mandatory; other words may be replaced."""
+    """A wording of the licence ``label``. Its [key phrases] are mandatory; other words may be replaced or added."""
 
     label: str
     wording: str
@@ -40,33 +41,92 @@ EXACT_PHRASES = (
     Template("cc-by-nc", "[CC BY-NC]"),
 )
 
-# Opening sentences, standard notices and SPDX tags of common licences.
+# How the SPDX identifiers of each label begin.
+_SPDX = {
+    "agpl": "AGPL",
+    "apache-2": "Apache-2.0",
+    "artistic": "Artistic",
+    "boost": "BSL-1.0",
+    "bsd": "BSD",
+    "cc-by": "CC-BY-4.0",
+    "cc-by-nc": "CC-BY-NC",
+    "cc-by-nd": "CC-BY-ND",
+    "cc-by-sa": "CC-BY-SA",
+    "cc0": "CC0",
+    "cddl": "CDDL",
+    "epl": "EPL",
+    "eupl": "EUPL",
+    "gfdl": "GFDL",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+
+# The names, opening sentences and standard notices of common licences.
+_NOTICES = {
+    "agpl": ["GNU [Affero General Public License]", "[GNU AGPL]", "[AGPLv3]", "[AGPL-3.0]"],
+    "all-rights-reserved": ["[All rights reserved]"],
+    "apache-2": [
+        "http://www.[apache.org/licenses/LICENSE-2.0]",
+        "[Apache License] [2.0]",
+        "[Apache 2.0] [License]",
+        "[under] the [Apache 2.0]",
+    ],
+    "artistic": ["[under] the terms of the [Artistic License]"],
+    "boost": ["[Boost Software License]"],
+    "bsd": [
+        "[Redistribution and use] in [source and binary forms], with or without modification, are permitted",
+        "[BSD] 3-[Clause]",
+        "the [BSD] [License]",
+    ],
+    "cc-by": ["[CC BY 3.0]", "[CC BY 4.0]", "[Creative Commons Attribution 3.0]", "[Creative Commons Attribution 4.0]"],
+    "cc-by-nc": ["[Creative Commons] Attribution-[NonCommercial]", "[Creative Commons] Attribution-[Non-Commercial]"],
+    "cc-by-nd": ["[CC BY-ND]", "[Creative Commons] [Attribution-NoDerivatives]", "[Attribution-NoDerivs]"],
+    "cc-by-sa": ["[CC BY-SA]", "[Creative Commons] [Attribution-ShareAlike]", "[Attribution-Share Alike]"],
+    "cc0": ["[CC0 1.0] Universal", "[under] a [CC0]", "[creativecommons.org/publicdomain/zero]"],
+    "cddl": ["[Common Development and Distribution License]"],
+    "epl": ["[Eclipse Public License]"],
+    "eupl": ["[European Union Public Licence]", "[under] the [EUPL]"],
+    "gfdl": ["[GNU Free Documentation License]"],
+    "isc": [
+        "[use, copy, modify], and/or distribute this software for any purpose [with or without fee]",
+        "[ISC License]",
+    ],
+    "lgpl": [
+        "GNU [Lesser General Public License]",
+        "GNU [Library General Public License]",
+        *("[GNU LGPL]", "[LGPLv2]", "[LGPLv3]", "[LGPL-2.1]", "[LGPL-3.0]"),
+    ],
+    "mit": [
+        "[Permission is] hereby [granted], [free of charge], to any person obtaining a copy of this software",
+        *("[MIT] [License]", "[MIT Licence]", "[MIT licensed]", "[opensource.org/licenses/MIT]"),
+    ],
+    "mpl-2": ["the [Mozilla Public License], v. [2.0]", "[MPL-2.0]"],
+    "unlicense": ["This is [free and unencumbered] software released into the [public domain]", "[unlicense.org]"],
+    "zlib": ["[Altered source versions] must be [plainly marked] as such", "[zlib License]"],
+}
+
+
+def _by_rule() -> Iterator[Template]:
+    for label, identifier in _SPDX.items():
+        yield Template(label, f"[SPDX-License-Identifier]: [{identifier}]")
+        yield Template(label, f"[License: {identifier}]")
+    for terms in ("by/3.0", "by/4.0", "by-nc", "by-nd", "by-sa"):
+        yield Template(f"cc-{terms.partition('/')[0]}", f"[creativecommons.org/licenses/{terms}]")
+    for n in (2, 3):
+        published = f"[GNU General Public License] as published by the Free Software Foundation, either [version {n}]"
+        named = (f"[{name}] [{v}]" for name in ("GNU General Public License", "GPL") for v in (f"version {n}", f"v{n}"))
+        for wording in (published, *named, f"[version {n}] of the [GNU General Public License]", f"[GPLv{n}]"):
+            yield Template(f"gpl-{n}", wording)
+
+
 TEMPLATES = (
     *EXACT_PHRASES,
-    Template("mit", "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software"),
-    Template("mit", "[SPDX-License-Identifier: MIT]"),
-    Template("apache-2", "http://www.[apache.org/licenses/LICENSE-2.0]"),
-    Template("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
-    Template("bsd", "[Redistribution and use in source and binary forms], with or without modification, are permitted"),
-    Template("bsd", "[SPDX-License-Identifier: BSD]"),
-    Template("isc", "[use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
-    Template("gpl-2", "under the [GNU General Public License, version 2]"),
-    Template("gpl-2", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
-    Template("gpl-2", "[SPDX-License-Identifier: GPL-2.0]"),
-    Template("gpl-3", "under the [GNU General Public License, version 3]"),
-    Template("gpl-3", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
-    Template("gpl-3", "[SPDX-License-Identifier: GPL-3.0]"),
-    Template("lgpl", "terms of the [GNU Lesser General Public License]"),
-    Template("agpl", "terms of the [GNU Affero General Public License]"),
-    Template("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Template("unlicense", "This is [free and unencumbered] software released into the [public domain]"),
-    Template("cc0", "[CC0 1.0] Universal"),
-    Template("cc-by", "under [CC BY 4.0]"),
-    Template("cc-by", "[Creative Commons Attribution 4.0] International"),
-    Template("cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
-    Template("cc-by-nd", "[CC BY-ND]"),
-    Template("cc-by-nd", "[Creative Commons Attribution-NoDerivatives]"),
-    Template("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
-    Template("all-rights-reserved", "[All rights reserved]"),
+    *(Template(label, wording) for label, wordings in _NOTICES.items() for wording in wordings),
+    *_by_rule(),
 )

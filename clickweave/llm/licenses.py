@@ -1,8 +1,8 @@
 """Licence scans through a positional index of rare words, in Spark's own functions.
 
 The index lists, for the highest-IDF words of each template, the template and the word's place in it. A text is
-looked up only by the indexed words that it contains. Each occurrence votes for the place at which the template
-would begin, and where all postings of a template agree, its mandatory key phrases are verified.
+looked up only by the indexed words that it contains. Each occurrence votes for the places at which the template
+could begin, and where all postings of a template agree, its mandatory key phrases are verified.
 """
 
 import math
@@ -15,31 +15,36 @@ from pyspark.sql import functions as F
 from clickweave.llm.documents import bind, constant, positions, restore, set_aside, split_words, whole_text
 from clickweave.llm.license_templates import SEPARATOR, TEMPLATES, Template
 
-_POSTINGS = "map<string, array<struct<template: int, place: int, n_postings: int>>>"
+_POSTINGS = "map<string, array<struct<template: int, place: int, number: int, n_postings: int>>>"
 _TEMPLATES = """array<struct<label: string, words: array<string>, weights: array<double>,
-    key_phrases: array<struct<place: int, words: array<string>>>>>"""
+    key_phrases: array<struct<places: array<int>, words: array<string>>>>>"""
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.6, rare_words: int = 2
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_score: float = 0.6,
+    rare_words: int = 2,
+    slack: int = 3,
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``: a ``(start, template, label, score)`` for every match, in text order.
 
-    ``start`` counts words from 0, and is negative if the text begins inside the template. ``template`` is a place
-    in ``templates``. ``score`` is the IDF-weighted share of the template's words that stand in their place, at
-    least ``min_score``. Case is ignored. The ``rare_words`` of a template come from its key phrases, so the index
-    misses no match, and overlapping matches are all reported.
+    A match is pinned to the text by the template's rarest key word, the first of equally rare ones. Its other key
+    phrases must stand whole, at most ``slack`` words from their place. ``score`` is the IDF-weighted share of the
+    template's words that are as near to theirs, at least ``min_score``. ``start`` counts words from 0, and is negative
+    if the text begins inside the template. ``template`` is a place in ``templates``. Case is ignored. The indexed
+    ``rare_words`` of a template are key words, so the index misses no match, and overlapping ones are all reported.
 
     A null or empty text has no words and no matches, and a long one is scanned in full. Each row is scanned on its
     own, so ids may be null or repeat; repeated rows count in the IDF as often as they occur. Other columns pass
     through, unless they have the name of an added one. An empty table gives an empty result.
     """
     idf = inverse_frequencies(docs, sorted({word for template in templates for word in template.words}))
-    postings = _postings(templates, idf, rare_words)
-    table = constant([_described(template, idf) for template in templates], _TEMPLATES)
+    described = [_described(template, idf, slack) for template in templates]
+    postings, table = _postings(described, idf, rare_words), constant(described, _TEMPLATES)
 
     def scan(words: Column) -> Column:
-        matches = F.transform(_candidates(words, postings), lambda candidate: _verified(words, candidate, table))
+        matches = F.transform(_candidates(words, postings), lambda found: _verified(words, found, table, slack))
         licenses = F.sort_array(F.filter(matches, lambda match: match.score >= min_score))
         return F.struct(F.size(words).cast("long").alias("n_words"), licenses.alias("licenses"))
 
@@ -49,7 +54,7 @@ def scan_licenses(
 
 def inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The smoothed IDF of the given words over all documents. One row per word is collected."""
-    present = F.array_intersect(_license_words(), constant(vocabulary, "array<string>"))
+    present = F.array_distinct(F.filter(_license_words(), lambda word: word.isin(vocabulary)))
     # The empty word is added to every document, and so counts them.
     counts = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
@@ -59,55 +64,77 @@ def _license_words() -> Column:
     return split_words(F.lower(whole_text()), SEPARATOR)
 
 
-def _postings(templates: Sequence[Template], idf: dict[str, float], rare_words: int) -> dict[str, list[dict]]:
-    index = defaultdict(list)
-    for number, template in enumerate(templates):
-        mandatory = [entry for first, words in template.key_phrases.items() for entry in enumerate(words, first)]
-        rarest = sorted(mandatory, key=lambda entry: -idf[entry[1]])[:rare_words]
-        for place, word in rarest:
-            index[word].append({"template": number, "place": place, "n_postings": len(rarest)})
-    return index
-
-
-def _described(template: Template, idf: dict[str, float]) -> dict:
-    total = sum(idf[word] for word in template.words)
+def _described(template: Template, idf: dict[str, float], slack: int) -> dict:
+    """The template with the weights of its words, and the ``places`` at which each key phrase may begin."""
+    total, phrases = sum(idf[word] for word in template.words), template.key_phrases
+    pinned = max(phrases, key=lambda place: max(map(idf.get, phrases[place])))
     return {
         "label": template.label,
         "words": template.words,
         "weights": [idf[word] / total for word in template.words],
-        "key_phrases": [{"place": place, "words": words} for place, words in template.key_phrases.items()],
+        "key_phrases": [
+            {"places": [place] if place == pinned else [*range(place - slack, place + slack + 1)], "words": words}
+            for place, words in phrases.items()
+        ],
     }
 
 
+def _postings(described: list[dict], idf: dict[str, float], rare_words: int) -> dict[str, list[dict]]:
+    index = defaultdict(list)
+    for template, description in enumerate(described):
+        phrases = description["key_phrases"]
+        mandatory = [(word, at, phrase["places"]) for phrase in phrases for at, word in enumerate(phrase["words"])]
+        rarest = sorted(mandatory, key=lambda entry: -idf[entry[0]])[:rare_words]
+        for number, (word, offset, places) in enumerate(rarest):
+            posting = {"template": template, "number": number, "n_postings": len(rarest)}
+            index[word] += [posting | {"place": place + offset} for place in places]
+    return index
+
+
 def _candidates(words: Column, postings: dict[str, list[dict]]) -> Column:
     """Each ``(template, start)`` that all postings of the template vote for."""
     index, indexed = constant(postings, _POSTINGS), list(postings)
 
     def votes_at(position: Column) -> Column:
         def vote(posting: Column) -> Column:
-            return posting.withField("start", position - posting.place).dropFields("place")
+            fields = {name: posting[name] for name in ("template", "n_postings")}
+            fields |= {"start": position - posting.place, "number": posting.number}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         return F.transform(index[words[position]], vote)
 
+    def distinct(votes: Column) -> Column:
+        return F.filter(votes, lambda vote, place: ~vote.eqNullSafe(F.get(votes, place + 1)))
+
     def unanimous(votes: Column) -> Column:
-        return F.filter(votes, lambda vote, place: vote == F.get(votes, place + vote.n_postings - 1))
+        def is_seconded(vote: Column, place: Column) -> Column:
+            last = F.get(votes, place + vote.n_postings - 1)
+            return (last.start == vote.start) & (last.template == vote.template)
+
+        return F.filter(votes, is_seconded)
 
     hits = F.filter(positions(words), lambda position: words[position].isin(indexed))
-    return bind(F.sort_array(F.flatten(F.transform(hits, votes_at))), unanimous)
+    return bind(bind(F.sort_array(F.flatten(F.transform(hits, votes_at))), distinct), unanimous)
 
 
-def _verified(words: Column, candidate: Column, table: Column) -> Column:
-    """The candidate as a match, whose score is null unless every key phrase stands in its place."""
+def _verified(words: Column, candidate: Column, table: Column, slack: int) -> Column:
+    """The candidate as a match, whose score is null unless every key phrase stands in one of its places."""
     template, start = table[candidate.template], candidate.start
 
     def stands(word: Column, place: Column) -> Column:
         return F.get(words, start + place).eqNullSafe(word)
 
     def is_complete(phrase: Column) -> Column:
-        return F.array_min(F.transform(phrase.words, lambda word, place: stands(word, phrase.place + place)))
+        def begins(first: Column) -> Column:
+            return F.array_min(F.transform(phrase.words, lambda word, offset: stands(word, first + offset)))
+
+        return F.exists(phrase.places, begins)
+
+    def is_missing(_: Column, place: Column) -> Column:
+        return ~F.exists(F.sequence(place - slack, place + slack), lambda near: stands(template.words[place], near))
 
-    missed = F.filter(template.weights, lambda _, place: ~stands(template.words[place], place))
-    score = F.when(F.forall(template.key_phrases, is_complete), F.aggregate(missed, F.lit(1.0), lambda a, b: a - b))
+    share = F.aggregate(F.filter(template.weights, is_missing), F.lit(1.0), lambda rest, weight: rest - weight)
+    score = F.when(F.forall(template.key_phrases, is_complete), share)
     return F.struct(
         start.alias("start"), candidate.template.alias("template"), template.label.alias("label"), score.alias("score")
     )

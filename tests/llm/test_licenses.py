@@ -1,4 +1,6 @@
 import math
+import random
+import re
 
 import pytest
 
@@ -7,6 +9,57 @@ from clickweave.llm.licenses import inverse_frequencies, scan_licenses
 from tests.llm.corpus import documents, odd_rows, prose
 
 
+NOTICES = {
+    "This project is licensed under the terms of the MIT license.": "mit",
+    "Permission is hereby granted, entirely free of charge, to any person obtaining a copy of this software": "mit",
+    '"license": "ISC",': "isc",
+    "Distributed under the GNU General Public License v3.": "gpl-3",
+    "the GNU General Public License as published by the Free Software Foundation, version 2 of the License": "gpl-2",
+    "GNU Lesser General Public License as published by the Free Software Foundation, either version 3": "lgpl",
+    "Use of this source code is governed by a BSD-style license.": "bsd",
+    "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc",
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2 mit",
+    "# SPDX-License-Identifier: MPL-2.0": "mpl-2",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+    "# SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+    "# SPDX-License-Identifier: ISC": "isc",
+    "She studied at MIT, and the general public may apply for a license, version 3 of the form says.": "",
+}
+
+
+def plain_scan(words: list[str], idf: dict[str, float]) -> list[tuple]:
+    """Try every template at every place, without an index."""
+
+    def stands(phrase: list[str], place: int, slack: int) -> bool:
+        return any(words[at : at + len(phrase)] == phrase for at in range(max(place - slack, 0), place + slack + 1))
+
+    matches = []
+    for number, template in enumerate(TEMPLATES):
+        phrases, own = template.key_phrases, template.words
+        _, pinned = min((-idf[word], place) for place, phrase in phrases.items() for word in phrase)
+        for start in range(-len(own), len(words)):
+            if all(stands(phrase, start + at, 0 if at == pinned else 3) for at, phrase in phrases.items()):
+                found = sum(idf[word] for at, word in enumerate(own) if stands([word], start + at, 3))
+                if (score := found / sum(map(idf.get, own))) >= 0.6:
+                    matches.append((start, number, template.label, pytest.approx(score)))
+    return sorted(matches)
+
+
+def test_edited_notices_equal_a_scan_without_an_index(spark):
+    rng, texts = random.Random(0), list(NOTICES)
+    for _ in range(120):
+        words = [word for template in rng.sample(TEMPLATES, 3) for word in template.words]
+        for place in rng.choices(range(len(words)), k=3):
+            words[place : place + rng.randrange(2)] = rng.choices(words, k=rng.randrange(3))
+        texts.append(" ".join(words))
+    split = [re.findall("[a-z0-9]+", text.lower()) for text in texts]
+    vocabulary = {word for template in TEMPLATES for word in template.words}
+    idf = {word: 1 + math.log((1 + len(split)) / (1 + sum(word in words for words in split))) for word in vocabulary}
+    found = [row.licenses for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect()]
+    assert found == [plain_scan(words, idf) for words in split]
+    assert dict(zip(NOTICES, (" ".join(sorted({match.label for match in row})) for row in found))) == NOTICES
+
+
 def test_every_template_is_found_at_its_place_among_odd_rows(spark):
     planted = [(n, f"{prose(n, n)}\n# {each.wording.upper()}\n{prose(3, n)}") for n, each in enumerate(TEMPLATES)]
     rows = scan_licenses(documents(spark, [*planted, *odd_rows(), (950, "cc by nc " * 20_000)])).collect()
@@ -27,10 +80,12 @@ def test_key_phrases_are_mandatory_and_other_words_are_not(spark):
         "is freely usable by all people without warranty",
         "this work is freely usable by all people without charge today",
         "this work is freely usable by all nice people without warranty today",
+        "this work is freely usable by all of the very nice people without warranty today",
+        "this work is freely usable by all people without any warranty today",
         "a b c freely usable d e f without warranty g",
     ]
     rows = scan_licenses(documents(spark, list(enumerate(texts))), [template], rare_words=1).collect()
-    assert [[match.start for match in row.licenses] for row in rows] == [[0], [0], [-2], [], [], []]
+    assert [[match.start for match in row.licenses] for row in rows] == [[0], [0], [-2], [], [1], [], [], []]
     assert 1 == rows[0].licenses[0].score > rows[1].licenses[0].score > rows[2].licenses[0].score
 
 
