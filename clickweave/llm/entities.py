@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickweave.llm.documents import bind, split_words
-from clickweave.llm.person_names import FEMALE_ENDING, GIVEN_NAMES, INTRODUCTIONS, PARTICLES, TITLES
+from clickweave.llm.people import END, NAME_WORD, SPAN, START, WORD_AFTER, is_title, stem
+from clickweave.llm.person_names import CASE_ENDINGS
 
 EMAIL, ADDRESS, CARD, SOCIAL_SECURITY, PHONE, NAME = "email", "ip", "card", "ssn", "phone", "name"
 LONG_ADDRESS, ACCOUNT, DEVICE, STREET = "ipv6", "iban", "mac", "street"
@@ -29,8 +30,10 @@ _PHONES = (
 _LABELLED_PHONE = r"(?=[\d ./-]{7})(?<=\b(?i:tel|phone|telephone|telefon|mobile|fax)\.?:? ?)\d(?:[ /-]?\d){6,14}"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+# Version numbers, loopback and unspecified addresses and netmasks belong to nobody.
+_NOBODYS = r"(?=\d++\.)(?<!\b(?i:version|release|build|ver|v)[.:]? ?)(?!(?:127|0|255)\.)"
 _NUMBERS = {
-    ADDRESS: rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    ADDRESS: rf"(?<!\d\.){_NOBODYS}{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     CARD: r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
     SOCIAL_SECURITY: r"\d{3}-\d\d-\d{4}",
     PHONE: "|".join(_PHONES),
@@ -64,67 +67,38 @@ _CODES = {
     DEVICE: r"(?=..:)(?<!\b\p{XDigit}{2}:)\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
 }
 _EMAIL = r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # The look-aheads spare most words the list of alternatives behind them.
 _NUMBER = rf"(?=[\d(+])(?:{'|'.join(_NUMBERS.values())}|{_LABELLED_PHONE})"
-_NUMBER_OR_CODE = rf"(?:{_NUMBER}|{'|'.join(_CODES.values())}){_END}"
+_NUMBER_OR_CODE = rf"(?:{_NUMBER}|{'|'.join(_CODES.values())}){END}"
 _IDENTIFIER = rf"{_EMAIL}|{_NUMBER_OR_CODE}"
-_PART = r"\p{Lu}\p{Ll}++"
-_CAPITALISED = rf"(?:O['’])?{_PART}(?:{_PART})?+{_END}"
-_CAPITALS = rf"(?:O['’])?\p{{Lu}}{{2,}}+{_END}"
-_NAME_WORD = rf"(?:{_CAPITALISED}|{_CAPITALS})"
-_TITLES, _GIVEN = ([word for words in table.values() for word in words.split()] for table in (TITLES, GIVEN_NAMES))
-_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
-_OPENING = rf"(?={_PART}\.?[ -]{_PARTICLES}\p{{Lu}})(?:(?:{'|'.join(_TITLES)})\.? |(?:{'|'.join(_GIVEN)})[ -])"
-_INITIAL = r"(?:\p{Lu}\. )?"
-_REST_OF_NAME = rf"(?:-{_NAME_WORD}| {_CAPITALISED}){{0,2}}"
-_IN_MIXED_CASE = rf"(?:{_OPENING}){{1,4}}{_INITIAL}{_PARTICLES}{_NAME_WORD}{_REST_OF_NAME}"
-_INTRODUCED = rf"(?<=\p{{L}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){_CAPITALISED}{_REST_OF_NAME}"
-
-# In capitals nothing shows where a name ends, so it has one family name, and only a full stop tells a title.
-_OPENING_IN_CAPITALS = rf"(?:{'|'.join(_TITLES).upper()})\. |(?:{'|'.join(_GIVEN).upper()})[ -]"
-_CAPITALS_AHEAD = r"(?=\p{Lu}{2,}+\.?[ -]\p{Lu})"
-_IN_CAPITALS = rf"{_CAPITALS_AHEAD}(?:{_OPENING_IN_CAPITALS}){{1,4}}{_INITIAL}{_CAPITALS}(?:-{_CAPITALS})?"
-_PERSON = rf"(?:{_IN_MIXED_CASE}|{_IN_CAPITALS}|{_INTRODUCED})"
-
-
-def has_entities(text: Column) -> Column:
-    """Whether a text holds personal data. Every identifier has a digit, an @ or a colon, which are quick to find."""
-    has_identifier = text.rlike(r"[\d@:]") & text.rlike(rf"{_START}(?:{_IDENTIFIER})")
-    return has_identifier | text.rlike(rf"(?=\p{{Lu}}){_START}{_PERSON}")
-
-
-def people(text: Column) -> Column:
-    """``(value, pool)`` for each word of each name that begins with a title or known given name, or is introduced.
-
-    ``pool`` tells what may replace the word, such as ``given latin female`` or ``family cyrillic male``.
-    """
-
-    def words_of(words: Column) -> Column:
-        gender = _gender(words)
-
-        def entry(word: Column) -> Column:
-            role = F.when(word.isin(_GIVEN) | (word == words[0]), "given").otherwise("family")
-            script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek")
-            pool = F.concat_ws(" ", role, script.otherwise("latin"), gender)
-            return F.struct(word.alias("value"), pool.alias("pool"))
-
-        return F.transform(F.filter(words, lambda word: ~word.isin(_TITLES)), entry)
 
-    def entries(name: Column) -> Column:
-        return bind(F.transform(_all_matches(name, F.lit(_NAME_WORD)), lambda word: F.initcap(word)), words_of)
 
-    return F.flatten(F.transform(F.array_distinct(_all_matches(text, F.lit(_START + _PERSON))), entries))
+def may_have_entities(text: Column) -> Column:
+    """Whether a text holds an identifier or what may be a name. A digit, @ or colon is quick to rule out."""
+    has_identifier = text.rlike(r"[\d@:]") & text.rlike(rf"{START}(?:{_IDENTIFIER})")
+    return has_identifier | text.rlike(SPAN)
 
 
 def split_at_mentions(text: Column, has_people: Column) -> Column:
     """The text as ``mentions``, and the ``gaps`` before, between and after them.
 
     In a text about people every capitalised word is a mention, since it may be one of their names alone.
+    ``openers`` tells which mentions may owe their capital to nothing but the start of a sentence.
     """
-    pattern = F.when(has_people, rf"{_START}(?:{_IDENTIFIER}|{_NAME_WORD})").otherwise(rf"{_START}(?:{_IDENTIFIER})")
-    return F.struct(_all_matches(text, pattern).alias("mentions"), F.split(text, pattern).alias("gaps"))
+
+    def with_openers(parts: Column) -> Column:
+        def is_opener(_: Column, place: Column) -> Column:
+            before, after = parts.gaps[place], parts.gaps[place + 1]
+            follows_stop = F.right(before, F.lit(4)).rlike(r"[.!?\n]\W*$") & ~is_title(F.get(parts.mentions, place - 1))
+            opens = F.when(place == 0, before.rlike(r"(?:^|[.!?\n])\W{0,4}$")).otherwise(follows_stop)
+            return opens & ~after.isin(" ", "-") & ~F.left(after, F.lit(20)).rlike(WORD_AFTER)
+
+        return parts.withField("openers", F.transform(parts.mentions, is_opener))
+
+    pattern = F.when(has_people, rf"{START}(?:{_IDENTIFIER}|{NAME_WORD})").otherwise(rf"{START}(?:{_IDENTIFIER})")
+    parts = _all_matches(text, pattern).alias("mentions"), F.split(text, pattern).alias("gaps")
+    return bind(F.struct(*parts), with_openers)
 
 
 def kind_of(mention: Column) -> Column:
@@ -136,7 +110,7 @@ def kind_of(mention: Column) -> Column:
 
 
 def value_of(mention: Column, kind: Column) -> Column:
-    """What all mentions of one entity have in common, whatever their case, separators or dialling prefix.
+    """What all mentions of one entity have in common, whatever their case, separators, dialling prefix or ending.
 
     For an IPv6 address that is its groups other than 0, without leading zeros. Each mention keeps its own zeros.
     """
@@ -147,13 +121,13 @@ def value_of(mention: Column, kind: Column) -> Column:
         .when(kind.isin(CARD, SOCIAL_SECURITY), digits)
         .when(kind == ACCOUNT, F.replace(mention, F.lit(" ")))
         .when(kind == LONG_ADDRESS, F.array_join(split_words(F.lower(mention), "(?::0*)"), ":"))
-        .when(kind == NAME, F.initcap(mention))
+        .when(kind == NAME, stem(mention))
         .otherwise(mention)
     )
 
 
-def written_like(mention: Column, kind: Column, value: Column) -> Column:
-    """Another entity's ``value`` in the form of ``mention``: with its capitals, separators and dialling prefix."""
+def written_like(mention: Column, kind: Column, value: Column, pool: Column) -> Column:
+    """Another entity's ``value`` in the form of ``mention``: its capitals, separators, dialling prefix and ending."""
 
     def cased(character: Column, place: Column) -> Column:
         return F.when(F.substring(mention, place + 1, 1).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
@@ -166,13 +140,23 @@ def written_like(mention: Column, kind: Column, value: Column) -> Column:
     surplus = F.left(value, F.length(value) - F.regexp_count(mention, F.lit(_DIGIT)))
     return (
         F.when(kind == EMAIL, F.array_join(F.transform(F.split(value, ""), cased), ""))
-        .when(kind.isin(NAME, DEVICE), _in_case_of(mention, value))
+        .when(kind == NAME, _in_case_of(mention, F.concat(value, _ending_of(F.lower(mention), pool))))
+        .when(kind == DEVICE, _in_case_of(mention, value))
         .when(kind.isin(ADDRESS, STREET), value)
         .when(kind == LONG_ADDRESS, _in_case_of(mention, _with_zeros_of(mention, value)))
         .otherwise(F.concat(surplus, F.array_join(F.transform(F.split(mention, ""), digit), "")))
     )
 
 
+def _ending_of(name: Column, pool: Column) -> Column:
+    """The ending that puts a stem from the pool into the grammatical form of ``name``."""
+    ending = F.when(~pool.contains("cyrillic"), F.substr(name, F.length(stem(name)) + 1))
+    for group, endings in CASE_ENDINGS.items():
+        for pattern, replacement in endings.items():
+            ending = ending.when(pool.startswith(group) & name.rlike(f"(?:{pattern})$"), replacement)
+    return ending.otherwise("")
+
+
 def _in_case_of(mention: Column, wording: Column) -> Column:
     return F.when(mention.rlike(r"\p{Lu}") & ~mention.rlike(r"\p{Ll}"), F.upper(wording)).otherwise(wording)
 
@@ -189,21 +173,5 @@ def _with_zeros_of(mention: Column, value: Column) -> Column:
     return F.array_join(F.transform(groups, group), ":")
 
 
-def _gender(words: Column) -> Column:
-    """The gender shown by the first title or given name that has one, or else by the endings of the names."""
-
-    def shown(word: Column) -> Column:
-        return F.coalesce(*(F.when(word.isin(_words_for(gender)), gender) for gender in ("female", "male")))
-
-    ends_female = words[0].endswith("a") | F.element_at(words, -1).rlike(FEMALE_ENDING)
-    by_ending = F.when(ends_female, "female").otherwise("male")
-    return F.coalesce(F.get(F.array_compact(F.transform(words, shown)), 0), by_ending)
-
-
-def _words_for(gender: str) -> list[str]:
-    given = [names for pool, names in GIVEN_NAMES.items() if pool.split()[-1] == gender]
-    return " ".join([TITLES[gender], *given]).split()
-
-
 def _all_matches(text: Column, pattern: Column) -> Column:
     return F.regexp_extract_all(text, pattern, 0)

@@ -1,4 +1,4 @@
-"""Common personal names and titles, by which people are recognised and from which their surrogates are drawn."""
+"""Common personal names and the words around them: evidence that a span is a name, and the stock of surrogates."""
 
 # Given names by script and gender.
 GIVEN_NAMES = {
@@ -16,6 +16,12 @@ GIVEN_NAMES = {
     "greek male": "Αθανάσιος Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
 
+# Given names that are also ordinary words. They are never drawn as surrogates.
+WORDLIKE_GIVEN_NAMES = {
+    "female": "Amber Daisy Dawn Faith Grace Holly Hope Ivy Joy Lily Rose Ruby Sue",
+    "male": "Bill Bob Chuck Frank Grant Jack Mark Max Nick Ray Rob Will",
+}
+
 _LATIN_FAMILY_NAMES = """Baker Becker Bernard Brown Clark Davis Dubois Durand Evans Fernández Fischer García Gómez
     Harris Hoffmann Johnson Laurent Lefèvre López Meyer Miller Moreau Müller Pérez Romero Rossi Sánchez Schmidt
     Schneider Smith Taylor Torres Wagner Walker Weber Wilson"""
@@ -33,6 +39,36 @@ FAMILY_NAMES = {
 # The endings of those female family names.
 FEMALE_ENDING = "(а|я|ου|η|ή|ά)$"
 
+# Endings and beginnings that are typical of the stems of family names.
+FAMILY_ENDING = "^(Mc|O['’])|..(son|sen|ez|[oe]va?|sk[iya]|enko|[iı][cć]h?|escu|mann|stein|[оеё]в|ин|енк|[όο]πο[υύ]λ)$"
+
+# The case and gender endings of Russian and Greek names, after a stem of three letters or more.
+INFLECTION = "(?<=...)(?:(?:[ыиое]м|[ыи]х|ого|[аеёиоуыэюяйь]){1,3}|[αεηιουωάέήίόύώ]{1,3}ς?)$"
+
+# The ending that a Russian surrogate takes where the real name has one that matches the pattern.
+CASE_ENDINGS = {
+    "given cyrillic male": {"[ое]м": "ом", "[ая]": "а", "[ую]": "у", "е": "е"},
+    "given cyrillic female": {"[ыи]": "ы", "е": "е", "[ую]": "у", "[ое]й": "ой", "[аяь]": "а"},
+    "family cyrillic": {"[ая]|ого": "а", "[ую]": "у", "[ыиое]м": "ым", "е": "е", "ой": "ой", "ы": "ы", "[ыи]х": "ых"},
+}
+
+# Where the lists run out, a stem is made up of syllables from these consonants and vowels, and one of these endings.
+SYLLABLES = {
+    "latin": ("bdfghklmnprstv", "aeiou"),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу"),
+    "greek": ("βγδκλμνπρστ", "αειο"),
+}
+STEM_ENDINGS = {
+    "given latin female": "na lia ra ssa",
+    "given latin male": "n r s ld",
+    "given cyrillic female": "лин рин слав",
+    "given cyrillic male": "мир дан слав",
+    "given greek": "ν ρ λ",
+    "family latin": "son ner ton man",
+    "family cyrillic": "нов ков лев тин",
+    "family greek": "νίδ τάκ πουλ",
+}
+
 # Titles that announce a name, by the gender that they show.
 TITLES = {
     "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta Госпожа Κυρία",
@@ -45,3 +81,30 @@ INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m['’]appelle
 
 # Lower-case words that may stand before a family name.
 PARTICLES = "van von der den de del della da di du la le"
+
+# Words that label a name in a form or header.
+LABELS = "name patient author customer client applicant employee contact attn from cc nom nombre фио пациент автор"
+
+# Greetings, roles and verbs that often stand directly before a person.
+WORDS_BEFORE = """dear hi hello hey thanks regards sincerely cheers president senator minister judge professor doctor
+    officer coach sir aunt uncle friend colleague wife husband daughter son met thanked told asked married"""
+
+# What often follows a person.
+WORDS_AFTER = (*"said says wrote told asked replied who aged died sagte dijo сказал сказала".split(), "was born")
+
+# Articles and prepositions, after which a capitalised span is more likely a thing or a place.
+NOT_BEFORE = "the a an in at near der die das dem den ein eine im le la les el los las в"
+
+# Capitalised words that are never part of a name.
+FUNCTION_WORDS = """The This That These Those There Then And But Or If When While After Before Later Yesterday Today In
+    On At By For With To Of As Is Are Was It He She We You They My Our Your His Her Their What Why How Please Good
+    Thank Der Die Das Und Les Los Las Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March
+    July September October November December"""
+
+# Words that make a span a place, an organisation, a work or a group.
+NOT_PEOPLE = """San Santa Saint New North South East West Northern Southern United Great Upper Lower Lake Mount Port
+    Fort City County State States Republic Kingdom Island Islands River Valley Bay Sea Ocean Street Avenue Ave Road Rd
+    Boulevard Blvd Terrace Square Airport University College School Institute Hospital Museum Church Bank Company
+    Corporation Inc Ltd Group Foundation Association Society Council Committee Department Ministry Party Union Club
+    League Cup Award Times News Press Journal Studio Software Systems Services License Licence Commons Public Act War
+    Day World International National Team All Everyone Madam"""

@@ -1,17 +1,19 @@
 """Replacing personal data by realistic surrogates, in Spark's own functions.
 
-Only the texts that hold personal data are taken apart. Their mentions become rows, the distinct entities get
+Only the texts that may hold personal data are taken apart. Their mentions become rows, the distinct entities get
 surrogates, and the texts are put together again. All other texts pass through without a shuffle.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import entities
+from clickweave.llm import entities, people
 from clickweave.llm.documents import bind, restore, set_aside, whole_text
 from clickweave.llm.surrogates import ENTITY, assign_surrogates
 from clickweave.operators.skew import lookup_join
-from clickweave.sources.scratch import store
+from clickweave.sources.scratch import store, table_owner, temporary_tables
 
 KEY_SETTING = "spark.clickweave.surrogate.secret"
 
@@ -20,10 +22,15 @@ _WHOLE_CORPUS = -1
 
 _RESULT = ("text", "n_replaced", "kinds")
 
+_log = logging.getLogger(__name__)
+
 
 def session_key(spark: SparkSession) -> str:
     """The key named by ``spark.clickweave.surrogate.secret``. The default is public, and only good for trials."""
-    return spark.conf.get(KEY_SETTING, "trial key")
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    _log.warning("%s is not set, so surrogates come from a public key and can be traced back", KEY_SETTING)
+    return "trial key"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -32,54 +39,71 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     E-mail, street, IP and MAC addresses, and phone, card, bank account and social security numbers keep their format.
     Each gets one surrogate in the whole corpus, which no other has and which is not a real value of the corpus.
     Names keep their gender and script, and have these guarantees within a document, where a name's words are also
-    replaced if they stand alone or in capitals. The same ``key`` and corpus give the same result. The key appears
-    in Spark's query plans.
+    replaced if they stand alone, inflected or in capitals. A name that is also a word, such as Will, stays where it
+    merely opens a sentence. A span that just reaches ``people.MIN_SCORE`` is a name. The same ``key`` and corpus give
+    the same result. The working tables, which hold real values, are removed before this returns, even on a failure.
 
     Texts without personal data, null and empty ones too, stay exactly as they are. Long texts are searched in
     full. Each row is rewritten on its own, so ids may be null or repeat, and equal texts stay equal. Other columns
     pass through, unless they have the name of an added one. An empty table gives an empty result.
     """
-    is_affected = entities.has_entities(whole_text())
-    affected = store(_taken_apart(docs.where(is_affected)))
-    mentions = _mentions(affected)
-    names = affected.select(F.col("number").alias("scope"), F.lit(entities.NAME).alias("kind"), F.inline("people"))
-    identifiers = mentions.where(F.col("kind") != entities.NAME).select(*ENTITY, F.lit("").alias("pool"))
-    distinct = identifiers.unionByName(names).groupBy(*ENTITY).agg(F.min("pool").alias("pool"))
-    rewritten = _put_together(affected, lookup_join(mentions, assign_surrogates(distinct, key), ENTITY, "left"))
-
+    is_affected, owner = entities.may_have_entities(whole_text()), table_owner(docs.sparkSession)
+    with temporary_tables(docs.sparkSession):
+        rewritten = store(_rewritten(store(_taken_apart(docs.where(is_affected))), docs, key), owner)
     nothing = [F.lit(0).alias("n_replaced"), F.array().cast("array<string>").alias("kinds")]
     untouched = docs.where(~is_affected).select(*set_aside(docs), "text", *nothing)
     return restore(untouched, *_RESULT).union(restore(rewritten, *_RESULT))
 
 
 def _taken_apart(docs: DataFrame) -> DataFrame:
-    """Each row's ``people``, ``mentions`` and ``gaps``. Its ``number`` identifies it once the result is stored."""
+    """Each row's ``name_spans``, ``mentions`` and ``gaps``. Its ``number`` identifies it once the result is stored."""
 
-    def parts(people):
-        return entities.split_at_mentions(F.col("text"), F.size(people) > 0).withField("people", people)
+    def parts(spans):
+        return entities.split_at_mentions(F.col("text"), F.size(spans) > 0).withField("name_spans", spans)
 
-    taken_apart = docs.select(*set_aside(docs), F.inline(F.array(bind(entities.people(F.col("text")), parts))))
+    taken_apart = docs.select(*set_aside(docs), F.inline(F.array(bind(people.name_spans(F.col("text")), parts))))
     return taken_apart.withColumns({"number": F.monotonically_increasing_id(), "input_text": F.lit("")})
 
 
-def _mentions(affected: DataFrame) -> DataFrame:
-    mention, kind = F.col("mention"), F.col("kind")
-    return (
-        affected.select("number", F.posexplode("mentions").alias("place", "mention"))
+def _rewritten(affected: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    names = people.name_words(affected.select(F.col("number").alias("scope"), F.inline("name_spans")), docs)
+    names = store(names.withColumn("kind", F.lit(entities.NAME)))
+    mentions = store(_mentions(affected, names))
+    identifiers = mentions.where(F.col("kind") != entities.NAME).select(*ENTITY, F.lit("").alias("pool"))
+    distinct = identifiers.union(names.select(*ENTITY, "pool")).groupBy(*ENTITY).agg(F.min("pool").alias("pool"))
+    return _put_together(affected, lookup_join(mentions, assign_surrogates(distinct, key), ENTITY, "left"))
+
+
+def _mentions(affected: DataFrame, names: DataFrame) -> DataFrame:
+    """The entity of each mention. Its ``value`` is empty for a capitalised word that is nobody's name there."""
+    mention, kind, form = F.col("mention"), F.col("kind"), F.col("form")
+    numbered = F.posexplode(F.arrays_zip("mentions", "openers")).alias("place", "entry")
+    mentions = (
+        affected.select("number", numbered)
+        .selectExpr("number", "place", "entry.mentions AS mention", "entry.openers AS is_opener")
         .withColumn("kind", F.explode(F.array(entities.kind_of(mention))))
-        .withColumn("value", entities.value_of(mention, kind))
-        .withColumn("scope", F.when(kind == entities.NAME, F.col("number")).otherwise(_WHOLE_CORPUS))
+        .withColumn("form", entities.value_of(mention, kind))
     )
+    # A Latin name may take an s, as a plural or genitive. If that was taken for a name too, it follows the shorter.
+    forms = names.selectExpr("scope AS number", "explode(array(value, value || 's')) AS form", "value", "is_wordlike")
+    forms = forms.groupBy("number", "form").agg(F.expr("min(value) AS name"), F.expr("any(is_wordlike) AS is_wordlike"))
+    name = F.when(F.col("is_wordlike") & F.col("is_opener"), "").otherwise(F.coalesce("name", F.lit("")))
+    is_name = kind == entities.NAME
+    entity = {"scope": F.when(is_name, F.col("number")).otherwise(_WHOLE_CORPUS)}
+    entity["value"] = F.when(is_name, name).otherwise(form)
+    return lookup_join(mentions, forms, ["number", "form"], "left").withColumns(entity)
 
 
 def _put_together(affected: DataFrame, mentions: DataFrame) -> DataFrame:
-    """A mention without a ``surrogate`` is a capitalised word that is nobody's name."""
-    mention, kind, surrogate = F.col("mention"), F.col("kind"), F.col("surrogate")
-    wording = F.when(surrogate.isNull(), mention).otherwise(entities.written_like(mention, kind, surrogate))
+    """The input's columns and the result. A mention without a ``surrogate`` stays as it is."""
+    mention, kind, pool = F.col("mention"), F.col("kind"), F.col("pool")
+    surrogate = F.concat("surrogate", F.substr("form", F.length("value") + 1))
+    wording = F.when(surrogate.isNull(), mention).otherwise(entities.written_like(mention, kind, surrogate, pool))
     piece = F.struct("place", wording.alias("wording"), F.when(surrogate.isNotNull(), kind).alias("kind"))
     pieces = mentions.groupBy("number").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
 
     text = F.array_join(F.zip_with("gaps", "pieces.wording", lambda gap, word: F.concat_ws("", gap, word)), "")
     kinds = F.array_compact("pieces.kind")
     rows = affected.join(pieces, "number", "left").withColumn("pieces", F.coalesce("pieces", F.array()))
-    return rows.withColumns({"text": text, "n_replaced": F.size(kinds), "kinds": F.sort_array(F.array_distinct(kinds))})
+    rows = rows.withColumns({"text": text, "n_replaced": F.size(kinds), "kinds": F.sort_array(F.array_distinct(kinds))})
+    return rows.drop("number", "mentions", "gaps", "openers", "name_spans", "pieces")

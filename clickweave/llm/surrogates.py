@@ -1,5 +1,6 @@
 """Keyed surrogates for entities: of the same type and shape, and checked against collisions."""
 
+import re
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.documents import bind, constant
 from clickweave.llm.entities import ACCOUNT, ADDRESS, CARD, DEVICE, EMAIL, LONG_ADDRESS, NAME, STREET
-from clickweave.llm.person_names import FAMILY_NAMES, GIVEN_NAMES
+from clickweave.llm.people import stems
+from clickweave.llm.person_names import FAMILY_NAMES, GIVEN_NAMES, STEM_ENDINGS, SYLLABLES
 from clickweave.sources.scratch import store
 
 ENTITY = ["scope", "kind", "value"]
 
-# Every entity without a surrogate draws this many in one pass over the table.
-_DRAWS_PER_PASS = 4
+# Every entity without a surrogate draws this many in the first, the second and each later pass over the table.
+_DRAWS = (4, 16, 128)
 
 # From this pass on, an identifier's shape is taken to be used up, and its surrogate may be longer.
 _PASSES_IN_SHAPE = 3
@@ -40,14 +42,19 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     Within a scope and kind, no two entities get the same surrogate and none gets a real value. Entities claim
     several keyed draws at once. A draw that is a real value, or already given out, is refused; a contested one goes
     to the earliest draw and then the smallest value. An entity that wins nothing draws again in the next pass, in
-    the end from ever longer forms, so that all are served however crowded their shape is.
+    the end from ever longer forms, so that all are served however crowded their shape is. An identifier leaves its
+    shape only after 148 refusals, which takes a shape that is nearly full. A name is first drawn from a list, and then
+    made up. The key is read from a table of one row, which keeps it out of the executed plans.
     """
+    hidden_key = entities.sparkSession.sql("SELECT * FROM VALUES (:key)", {"key": key}).scalar()
     table = store(entities).withColumn("surrogate", F.lit(None).cast("string"))
     for number in count():
-        attempts = F.sequence(F.lit(number * _DRAWS_PER_PASS), F.lit((number + 1) * _DRAWS_PER_PASS - 1))
+        first, n_draws = number * _DRAWS[-1], _DRAWS[min(number, len(_DRAWS) - 1)]
+        attempts = F.sequence(F.lit(first), F.lit(first + n_draws - 1))
         pending = table.where("surrogate IS NULL").withColumn("attempt", F.explode(attempts))
+        pending = pending.withColumn("seed", _keyed_seed(hidden_key))
         claims = (
-            pending.withColumn("surrogate", bind(_keyed_seed(key), lambda seed: _draw(seed, number)))
+            pending.withColumn("surrogate", _draw(F.col("seed"), number)).drop("seed")
             .unionByName(table.where("surrogate IS NOT NULL").withColumn("attempt", F.lit(-1)))
             .unionByName(table.withColumns({"surrogate": F.col("value"), "attempt": F.lit(-2)}))
         )
@@ -68,10 +75,10 @@ def luhn_remainder(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b) % 10
 
 
-def _keyed_seed(key: str) -> Column:
+def _keyed_seed(key: Column) -> Column:
     """A nested SHA-256 of the key and the draw, which cannot be computed or undone without the key."""
-    inner = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "attempt", "value"), 256)
-    return F.sha2(F.concat(F.lit(key), inner), 256)
+    inner = F.sha2(F.concat_ws("\n", key, "kind", "attempt", "value"), 256)
+    return F.sha2(F.concat(key, inner), 256)
 
 
 def _draw(seed: Column, pass_number: int) -> Column:
@@ -79,10 +86,9 @@ def _draw(seed: Column, pass_number: int) -> Column:
     extra = "0" * max(pass_number - _PASSES_IN_SHAPE + 1, 0)
     ending = F.regexp_extract(value, r"\.[^.]*$", 0)
     mailbox = F.concat(F.lit(extra), F.left(value, F.length(value) - F.length(ending)))
-    n_names = 1 + pass_number // 2
     return (
-        F.when(kind == NAME, _name(F.col("pool"), seed, n_names))
-        .when(kind == STREET, _street(value, seed, n_names))
+        F.when(kind == NAME, _name(F.col("pool"), seed, pass_number))
+        .when(kind == STREET, _street(value, seed, pass_number))
         .when(kind == DEVICE, _device(value, seed))
         .when(kind == EMAIL, F.concat(_scrambled(mailbox, seed), ending))
         .when(kind == ADDRESS, _address(value, seed, len(extra)))
@@ -108,19 +114,26 @@ def _scrambled(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
 
-def _name(pool: Column, seed: Column, n_parts: int) -> Column:
-    """A name from the pool, or several joined by hyphens."""
-    tables = {"given": GIVEN_NAMES, "family": FAMILY_NAMES}
-    pools = {f"{role} {group}": names.split() for role, table in tables.items() for group, names in table.items()}
-    names = constant(pools, "map<string, array<string>>")[pool]
-    return F.concat_ws("-", *(names[_choice(seed, F.lit(part), F.size(names))] for part in range(n_parts)))
+def _name(pool: Column, seed: Column, n_syllables: int) -> Column:
+    """The stem of a listed name of the pool, or else one that is made up of syllables and an ending of the pool."""
+    options = {}
+    for role, table in (("given", GIVEN_NAMES), ("family", FAMILY_NAMES)):
+        for group, listed in table.items():
+            # Soft and irregular Russian stems would need endings of their own.
+            regular = " ".join(name for name in listed.split() if not re.search("(?:[йя]|ел|га)$", name))
+            (endings,) = (text.split() for start, text in STEM_ENDINGS.items() if f"{role} {group}".startswith(start))
+            made_up = [*map(list, SYLLABLES[group.split()[0]] * n_syllables), endings]
+            options[f"{role} {group}"] = made_up if n_syllables else [stems(regular)]
+    slots = constant(options, "map<string, array<array<string>>>")[pool]
+    return F.initcap(F.concat_ws("", F.transform(slots, lambda slot, place: slot[_choice(seed, place, F.size(slot))])))
 
 
-def _street(value: Column, seed: Column, n_names: int) -> Column:
+def _street(value: Column, seed: Column, n_syllables: int) -> Column:
     """A house number with as many digits as before, in the same kind of street, which is named after a family."""
     lowest = F.pow(10, F.instr(value, " ") - 2).cast("int")
     number = lowest + _choice(seed, F.lit(-1), 9 * lowest)
-    return F.concat_ws(" ", number, _name(F.lit("family latin male"), seed, n_names), F.substring_index(value, " ", -1))
+    family = _name(F.lit("family latin male"), seed, n_syllables)
+    return F.concat_ws(" ", number, family, F.substring_index(value, " ", -1))
 
 
 def _device(value: Column, seed: Column) -> Column:
@@ -129,7 +142,7 @@ def _device(value: Column, seed: Column) -> Column:
 
 
 def _address(value: Column, seed: Column, widening: int) -> Column:
-    """Octets with as many digits as before. Widening first allows any octet, and later larger numbers."""
+    """Octets with as many digits as before. Widening allows any octet, and larger ones once IPv4 is used up."""
 
     def octet(old: Column, place: Column) -> Column:
         if widening:

@@ -1,12 +1,17 @@
+import random
 import re
-from ipaddress import IPv6Address
+from ipaddress import IPv4Address, IPv6Address
 from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickweave.llm.person_names import FAMILY_NAMES, GIVEN_NAMES
-from clickweave.llm.pii import replace_personal_data
-from tests.llm.corpus import documents, odd_rows, prose, unordered
+from clickweave.llm.pii import replace_personal_data, session_key
+from clickweave.sources.scratch import shared_folder
+from tests.llm.corpus import documents, odd_rows, prose, unordered, words
 
 # All people, addresses and numbers in this file are made up for the tests.
 TEXTS = {
@@ -25,6 +30,13 @@ TEXTS = {
     "long addresses": "2001:db8::a0:7 2001:0DB8:0000:0000:0000:0000:00A0:0007 2001:db8:a0::7 fe80::1ff:fe23:4567:890a",
     "capitals": "QUILL WINS. Jane Quill and Pierre DUPONT beat MRS. EMMA OKAFOR TODAY.",
     "cyrillic": "Ольга Тестова и Иван Тестов",
+    "inflected": "Иван Петров пришёл. Мы видели Ивана и дом Петрова, и говорили с Петровым.",
+    "greek": "Ο Στέφανος Δοκιμάκης ήρθε. Το σπίτι του Δοκιμάκη.",
+    "genitive": "Anna Quill kam. Annas kleiner Bruder kennt die Quills.",
+    "unlisted": "Mark Thompson; Barack Obama; Wei Zhang; Olga Petrova. Patient: Smith, John",
+    "wordlike": "Dr. Will Turner arrived. Will you come? Ask for Will.",
+    "things": "San Antonio Spurs in Buenos Aires run version 1.2.3.4 on 127.0.0.1. Machine Learning is Big Business.",
+    "lower case": "machine learning is big business, so mark it, ask, and suddenly you will",
     "titles": "Ask the Prof. Dr. about it.",
     "long": f"{prose(30_000, 1)} 198.51.100.7",
     "clean": "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00; pi is 3.1415926535897932. John said Hello World.",
@@ -32,6 +44,22 @@ TEXTS = {
 }
 
 
+FRAMES = [
+    "{0} {1} will chair the meeting. We owe it to {1}.",
+    "Suddenly {0} {1} stood up, and {0} left.",
+    "A report by {0} van {1}, who knows {2} {3}.",
+    "Dear {0},\nplease call Dr. {1}.\nRegards,\n{2}",
+    "Author: {1}, {0}\nThe book made {1} famous.",
+    "She met {0} J. {1} and {2} {1} there.",
+]
+
+
+def stories() -> list[tuple[str, list[str]]]:
+    """Sentences about people whose names are in no list."""
+    stock = sorted({word.title() for word in words(400, 77, "es")})
+    return [(FRAMES[number % len(FRAMES)], random.Random(number).sample(stock, 4)) for number in range(60)]
+
+
 def shape(text: str) -> str:
     return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text)
 
@@ -42,7 +70,8 @@ def passes_luhn(number: str) -> bool:
 
 @pytest.fixture(scope="module")
 def rows(spark) -> list:
-    return replace_personal_data(documents(spark, [*enumerate(TEXTS.values()), *odd_rows()]), "key").collect()
+    told = [(number, frame.format(*names)) for number, (frame, names) in enumerate(stories(), 100)]
+    return replace_personal_data(documents(spark, [*enumerate(TEXTS.values()), *told, *odd_rows()]), "key").collect()
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +105,51 @@ def test_names_keep_gender_script_and_coreference(after):
     assert all(name in pool.split() for name, pool in zip(after["cyrillic"].replace(" и ", " ").split(), pools))
 
 
+def test_names_in_no_list_map_one_to_one_and_nothing_else_changes(rows):
+    texts = {row.doc_id: row.text for row in rows}
+    for number, (frame, names) in enumerate(stories(), 100):
+        pairs = set(zip(re.split(r"(\W)", frame.format(*names)), re.split(r"(\W)", texts[number]), strict=True))
+        assert len(pairs) == len({old for old, _ in pairs}) == len({new for _, new in pairs})
+        assert all(new not in names if old in names else new == old for old, new in pairs), texts[number]
+
+
+def test_names_without_title_or_listed_given_name_are_found(after):
+    assert set(re.findall(r"\w+", after["unlisted"])) & set(re.findall(r"\w+", TEXTS["unlisted"])) == {"Patient"}
+    family, given = after["unlisted"].split(": ")[1].split(", ")
+    assert family in FAMILY_NAMES["latin male"].split() and given in GIVEN_NAMES["latin male"].split()
+
+
+def test_inflected_forms_are_the_same_person_and_ordinary_words_are_not(after):
+    patterns = {
+        "inflected": r"(\w+) (\w+) пришёл\. Мы видели \1а и дом \2а, и говорили с \2ым\.",
+        "greek": r"Ο [Α-ώ]+ος ([Α-ώ]+)ης ήρθε\. Το σπίτι του \1η\.",
+        "genitive": r"(\w+) (\w+) kam\. \1s kleiner Bruder kennt die \2s\.",
+        "wordlike": r"Dr\. (?!Will )(\w+) \w+ arrived\. Will you come\? Ask for \1\.",
+    }
+    for name, pattern in patterns.items():
+        assert re.fullmatch(pattern, after[name]), after[name]
+        assert not re.search(r"Ивана?\b|Петров|Στέφαν|Δοκιμάκ|Anna|Quill|Turner", after[name])
+
+
+def test_no_real_value_stays_in_the_shared_folder_and_no_plan_shows_the_key(spark, monkeypatch):
+    plans, write, folder = [], DataFrameWriter.parquet, Path(shared_folder(spark))
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    before = set(folder.rglob("*.parquet"))
+    result = replace_personal_data(documents(spark, [(1, f"{TEXTS['people']} {TEXTS['email']}")]), "made-up key")
+    left = " ".join(str(pq.read_table(path).to_pylist()) for path in set(folder.rglob("*.parquet")) - before)
+    assert result.first().text in left and not re.search("(?i)quill|okafor|doe42", left)
+    assert any("sha2" in plan for plan in plans) and not any("made-up key" in plan for plan in plans)
+
+
+def test_the_public_key_comes_with_a_warning(spark, caplog):
+    assert session_key(spark) and "public key" in caplog.text
+
+
 def test_national_and_labelled_phone_numbers_are_the_same_as_their_international_forms(after):
     old, new = TEXTS["national"].split(";"), after["national"].split(";")
     assert shape(after["national"]) == shape(TEXTS["national"]) and not set(old) & set(new)
@@ -122,7 +196,7 @@ def test_names_in_capitals_are_the_same_people(after):
 
 
 def test_texts_without_personal_data_are_untouched(spark, rows, after):
-    assert all(after[name] == TEXTS[name] for name in ("clean", "code", "titles", "figures"))
+    assert all(after[name] == TEXTS[name] for name in ("clean", "code", "titles", "figures", "things"))
     assert after["long"].startswith(prose(30_000, 1))
     odd = [row for row in rows if row.doc_id is None or row.doc_id > 900]
     assert unordered(row[:2] for row in odd) == unordered(odd_rows())
@@ -139,4 +213,6 @@ def test_crowded_shapes_still_give_distinct_surrogates(spark, after):
     rows = sorted(replace_personal_data(docs, "another key").collect(), key=lambda row: -len(row.text))
     replaced = [word for word in rows[0].text.split() if word not in ("Mr", ",")]
     assert len(set(replaced)) == len(addresses) + len(surnames) and not set(replaced) & {*addresses, *surnames}
+    assert all(re.fullmatch("[A-Z][a-zà-ü]+", name) for name in replaced[len(addresses) :])
+    assert all(IPv4Address(address) for address in replaced[: len(addresses)])
     assert rows[0] == rows[1] and rows[2].text != after["email"]
