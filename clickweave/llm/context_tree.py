@@ -7,8 +7,9 @@ in training, and their Krichevsky-Trofimov probability ``Pe``. Its weighted prob
 with weight ``Pe / (2 Pw)``, and by its child's prediction otherwise.
 
 With the counts fixed, the probability of a byte depends only on the *gram* of that byte and its context. So the
-corpus is reduced to its distinct grams. Those that share their two nearest context bytes form subtrees, which
-tasks weigh independently. Only the two levels above them, of at most 257 x 255 nodes, are collected.
+corpus is reduced to its distinct grams. Those that share their three nearest context bytes form subtrees, which
+tasks weigh independently. Spark sums the level above them, and only the top two levels, of at most 257 x 255 nodes,
+are collected. Each subtree then gets its parents back, and codes its grams.
 """
 
 import math
@@ -32,7 +33,11 @@ DEPTH = 4
 # UTF-8 never uses this byte. It fills the context at the start of a text, and is coded once as its end.
 _BOUNDARY = b"\xff"
 
-_SUBTREE_DEPTH = 2
+_SUBTREE_DEPTH = 3
+
+# A node, its counts, and the sum of ``log Pw`` over its children.
+_SUMS = ("zeros", "ones", "below")
+_NODES = "node long, zeros double, ones double, below double"
 
 
 def context_tree_scores(
@@ -45,9 +50,10 @@ def context_tree_scores(
     just the end mark. Repeated rows count as often as they occur, null ids are carried along and other columns
     are ignored. Without training rows a byte costs 8 bits, and an empty table gives an empty result.
 
-    ``depth`` is 2 to 4 bytes, which bounds a subtree at ``256 ** (depth - 1)`` grams for a corpus of any size.
+    A training row is scored by counts that include its own. ``depth`` is 2 to 4 bytes, which bounds a subtree at
+    65,536 grams for a corpus of any size.
     """
-    if not _SUBTREE_DEPTH <= depth <= 4:
+    if not 2 <= depth <= 4:
         raise ValueError("depth must be 2, 3 or 4")
     grams = Features("long", partial(_grams, depth=depth))
     table = store(_gram_costs(store(count_features(docs, grams, training)), depth))
@@ -72,32 +78,47 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
 
 def _gram_costs(counts: DataFrame, depth: int) -> DataFrame:
     """``(feature, n, bits)``: the code length of the last byte of every gram."""
-    subtree = F.shiftright("feature", 8 * (depth - _SUBTREE_DEPTH)) % 256**_SUBTREE_DEPTH
-    ordered = counts.withColumn("subtree", subtree).repartition("subtree").sortWithinPartitions("subtree", "feature")
+    split = min(depth, _SUBTREE_DEPTH)
+    grams = counts.withColumn("subtree", F.shiftright("feature", 8 * (depth - split)) % 256**split)
+
+    def by_subtree(rows: DataFrame) -> DataFrame:
+        return rows.repartition("subtree").sortWithinPartitions("subtree", "feature")
 
-    def subtree_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "subtree"):
             for decision in range(8):
-                (nodes, zeros, ones, log_weighted), _ = _weigh_subtrees(table, decision, depth)
-                yield pa.record_batch({"node": nodes >> 8, "zeros": zeros, "ones": ones, "below": log_weighted})
+                (roots, *sums), _ = _weigh_subtrees(table, decision, depth, split)
+                yield pa.record_batch([roots % 256**split, roots >> 8, *sums], ["subtree", "node", *_SUMS])
+
+    def weigh_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, zeros, ones, below in (map(np.asarray, batch.columns) for batch in batches):
+            yield pa.record_batch([nodes >> 8, zeros, ones, _weigh(zeros, ones, below)[0]], ["node", *_SUMS])
 
-    roots = ordered.mapInArrow(subtree_roots, "node long, zeros double, ones double, below double")
-    level_one = roots.groupBy("node").sum("zeros", "ones", "below").toArrow().sort_by("node")
-    top = counts.sparkSession.sparkContext.broadcast(_weigh_top(*map(np.asarray, level_one.columns)))
+    reports = store(by_subtree(grams).mapInArrow(weigh_subtrees, f"subtree long, {_NODES}"))
+    parents = store(_summed(reports))
+    grandparents = _summed(parents.mapInArrow(weigh_parents, _NODES)).toArrow().sort_by("node")
+    top = counts.sparkSession.sparkContext.broadcast(_weigh_top(split - 2, *map(np.asarray, grandparents.columns)))
 
     def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "subtree"):
-            total = np.zeros(len(table))
+        for rows in whole_groups(batches, "subtree"):
+            table, above = (rows.filter(rows[name].is_valid()) for name in ("feature", "node"))
+            *parent, below = map(np.asarray, above.select(["node", *_SUMS]).sort_by("node").columns)
+            levels, total = {split - 1: (*parent, _weigh(*parent[1:], below)[1])} | top.value, np.zeros(len(table))
             for decision in range(8):
                 leaves, bits = _decisions(np.asarray(table["feature"]), decision, depth)
-                _, predicted = _weigh_subtrees(table, decision, depth)
-                for level, (nodes, zeros, ones, shares) in top.value.items():
+                _, predicted = _weigh_subtrees(table, decision, depth, split)
+                for level, (nodes, zeros, ones, shares) in levels.items():
                     at = np.searchsorted(nodes, leaves >> 8 * (depth - level))
                     predicted += shares[at] * (_estimate(zeros[at], ones[at], bits) - predicted)
                 total -= np.log2(predicted)
             yield from table.select(["feature", "n"]).append_column("bits", pa.array(total)).to_batches()
 
-    return ordered.mapInArrow(costs, "feature long, n long, bits double")
+    with_parents = grams.unionByName(reports.select("subtree", "node").join(parents, "node"), allowMissingColumns=True)
+    return by_subtree(with_parents).mapInArrow(costs, "feature long, n long, bits double")
+
+
+def _summed(children: DataFrame) -> DataFrame:
+    return children.groupBy("node").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _decisions(grams: np.ndarray, decision: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,13 +130,13 @@ def _decisions(grams: np.ndarray, decision: int, depth: int) -> tuple[np.ndarray
     return ((256 + byte) >> (8 - decision)) * 256**depth + context, (byte >> (7 - decision)) & 1
 
 
-def _weigh_subtrees(table: pa.Table, decision: int, depth: int) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """The subtrees' roots with their zeros, ones and ``log Pw``, and what they predict for each gram's bit."""
+def _weigh_subtrees(table: pa.Table, decision: int, depth: int, split: int) -> tuple[tuple, np.ndarray]:
+    """The nodes of level ``split`` with their zeros, ones and ``log Pw``, and what they predict for each gram's bit."""
     nodes, bits = _decisions(np.asarray(table["feature"]), decision, depth)
     seen = np.asarray(table["n_training"])
     zeros, ones, at = seen * (1 - bits), seen * bits, np.arange(len(table))
     log_weighted, predicted = np.zeros(len(table)), 0.0
-    for level in range(depth, _SUBTREE_DEPTH - 1, -1):
+    for level in range(depth, split - 1, -1):
         nodes, parents = np.unique(nodes if level == depth else nodes >> 8, return_inverse=True)
         zeros, ones, below = (np.bincount(parents, column) for column in (zeros, ones, log_weighted))
         if level == depth:
@@ -127,12 +148,15 @@ def _weigh_subtrees(table: pa.Table, decision: int, depth: int) -> tuple[tuple[n
     return (nodes, zeros, ones, log_weighted), predicted
 
 
-def _weigh_top(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> dict[int, tuple]:
-    """The nodes of levels 1 and 0 with their zeros, ones and shares, from the sums over level 2."""
-    log_weighted, shares = _weigh(zeros, ones, below)
-    roots, parents = np.unique(nodes >> 8, return_inverse=True)
-    sums = [np.bincount(parents, column) for column in (zeros, ones, log_weighted)]
-    return {1: (nodes, zeros, ones, shares), 0: (roots, sums[0], sums[1], _weigh(*sums)[1])}
+def _weigh_top(lowest: int, nodes: np.ndarray, *sums: np.ndarray) -> dict[int, tuple]:
+    """For each level from ``lowest`` up to the roots, its nodes with their zeros, ones and shares."""
+    levels = {}
+    for level in range(lowest, -1, -1):
+        log_weighted, shares = _weigh(*sums)
+        levels[level] = nodes, *sums[:2], shares
+        nodes, parents = np.unique(nodes >> 8, return_inverse=True)
+        sums = [np.bincount(parents, column) for column in (*sums[:2], log_weighted)]
+    return levels
 
 
 def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
