@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import ranges, starts_of, to_lists
@@ -26,8 +26,8 @@ from clickweave.sources.scratch import store
 
 UNDETERMINED = "und"
 
-# The model has this many n-gram buckets for each of at most this many languages: 160 MB in all.
-MAX_LANGUAGES = 256
+# The model has this many n-gram buckets, of five bytes, for each of at most this many languages: 320 MB in all.
+MAX_LANGUAGES = 512
 _BUCKET_BITS = 17
 _N_BUCKETS = 2**_BUCKET_BITS
 
@@ -67,7 +67,8 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame) -> "LanguageIdentifier":
         """Learn from the whole ``text`` of every row whose ``lang`` is neither null nor ``und``.
 
-        Repeated rows count as often as they occur. Languages are ordered by their number of training words.
+        Repeated rows count as often as they occur. Languages are ordered by their number of training words, and then
+        by name. They are counted before anything is collected, and more than ``MAX_LANGUAGES`` are an error.
         """
         scripts = script_table()
         labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
@@ -78,13 +79,20 @@ class LanguageIdentifier:
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
-        found, table = counts.toArrow(), np.zeros((_N_BUCKETS + N_SCRIPTS, len(languages)), np.float32)
-        columns = pc.index_in(found["lang"], value_set=pa.array(languages, pa.string()))
-        table[np.asarray(found["slot"]), np.asarray(columns)] = np.asarray(found["n"])
-        grams, words = (part / part.sum(axis=0) for part in np.split(table, [_N_BUCKETS]))
-        background = grams.sum(axis=1, keepdims=True) / max(len(languages), 1) + np.finfo(np.float32).tiny
-        weights = np.log((1 - _SMOOTHING) * grams / background + _SMOOTHING) / _LONGEST_GRAM
-        return cls(languages, weights, words >= _MIN_SCRIPT_SHARE, *_common_grams(table[:_N_BUCKETS]), scripts)
+        packed = counts.groupBy("lang").applyInArrow(_pack, "lang string, counts binary")
+        table = np.zeros((_N_BUCKETS + N_SCRIPTS, len(languages)), np.float32)
+        for language, column in packed.toLocalIterator():
+            table[:, languages.index(language)] = np.frombuffer(column, np.float32)
+        weights, words = np.split(table, [_N_BUCKETS])
+        common = _common_grams(weights)
+        # The counts turn into weights where they are, so that the table is held only once.
+        weights /= weights.sum(axis=0, dtype=np.float64)
+        background = weights.sum(axis=1, keepdims=True) / max(len(languages), 1) + np.finfo(np.float32).tiny
+        weights *= (1 - _SMOOTHING) / background
+        weights += _SMOOTHING
+        np.log(weights, out=weights)
+        weights /= _LONGEST_GRAM
+        return cls(languages, weights, words / words.sum(axis=0) >= _MIN_SCRIPT_SHARE, *common, scripts)
 
     def label(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``spans``, from nothing but the whole ``text``.
@@ -111,10 +119,11 @@ class LanguageIdentifier:
     def verdict(self, text: Column) -> Column:
         """The columns of ``label`` as a struct, for a text that is not null."""
         slice_bytes = 24 * SLICE_BYTES // max(len(self.languages), 8)
+        model = SparkSession.active().sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT)
         def identify_language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._identify(texts[part]) for part in text_slices(texts, slice_bytes)])
+            return pa.concat_arrays([model.value._identify(texts[part]) for part in text_slices(texts, slice_bytes)])
 
         return identify_language(text)
 
@@ -246,6 +255,12 @@ def _count(batches: Iterator[pa.RecordBatch], scripts: np.ndarray) -> Iterator[p
             yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "n": counts[slots]})
 
 
+def _pack(counts: pa.Table) -> pa.Table:
+    """The counts of one language as one row."""
+    packed = np.bincount(counts["slot"], counts["n"], _N_BUCKETS + N_SCRIPTS).astype(np.float32).tobytes()
+    return pa.table({"lang": counts["lang"][:1], "counts": [packed]})
+
+
 def _spans(words: ScriptWords, labels: np.ndarray, names: pa.Array, n_texts: int) -> pa.Array:
     runs = words.owners * len(names) + labels
     first, last = np.flatnonzero(np.diff(runs, prepend=-1)), np.flatnonzero(np.diff(runs, append=-1))
