@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import accumulate, count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from clickweave.llm.mixing import mix_sources, poisson_quantile, source_rates
@@ -16,15 +17,36 @@ def docs(spark):
     return spark.range(8_000).selectExpr("id AS doc_id", "repeat('x', 20 + id % 10) AS text", source)
 
 
-def test_the_quantile_inverts_the_poisson_distribution(spark):
-    def plain(mean: float, share: float) -> int:
-        masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(masses)) if total > share) if mean else 0
+def plain_quantile(mean: float, share: float) -> int:
+    masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(masses)) if total > share) if mean else 0
+
+
+def plain_hash(*values: str | int) -> int:
+    """XXH64 of each value in turn, seeded by the hash so far."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.to_bytes(8, "little"), state)
+    return state
+
 
+def test_the_mix_equals_drawing_copies_one_document_at_a_time(docs):
+    rows, sizes, expected = docs.collect(), Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    scale = 1.5 * sizes.total() / sum(map(math.sqrt, sizes.values()))
+    for doc_id, text, source in rows:
+        key = doc_id, plain_hash(text)
+        n_copies = plain_quantile(scale / math.sqrt(sizes[source]), (plain_hash("copies:3", *key) >> 11) / 2**53)
+        expected += [((plain_hash("order:3", *key, copy) >> 11) / 2**53, doc_id, copy) for copy in range(n_copies)]
+    assert mix_sources(docs, epochs=1.5, seed=3).select("position", "doc_id", "copy").collect() == sorted(expected)
+
+
+def test_the_quantile_inverts_the_poisson_distribution(spark):
     cases = [(mean, share) for mean in (0.0, 0.01, 1.0, 7.5, 499.0, 501.0, 2e4) for share in (1e-9, 0.3, 0.5, 0.999999)]
     table = spark.createDataFrame(cases, "mean double, share double")
     found = table.select(poisson_quantile(F.col("mean"), F.col("share")))
-    assert [row[0] for row in found.collect()] == [plain(*case) for case in cases]
+    assert [row[0] for row in found.collect()] == [plain_quantile(*case) for case in cases]
 
 
 def test_the_mix_meets_its_weights_in_one_global_order(spark, docs):

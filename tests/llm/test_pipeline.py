@@ -1,8 +1,11 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from clickweave.llm.documents import BENCHMARK, DOCUMENTS
-from clickweave.sources.scratch import store
+from clickweave.sources.scratch import shared_folder, store
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 
@@ -43,5 +46,17 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder
     assert mix and {row[:5] for row in mix} <= {row[:5] for row in docs.collect()}
 
 
+def test_a_run_leaves_no_personal_data_in_the_shared_folder(spark, tmp_path):
+    # The address is made up for the test.
+    rows = [(n, f"{prose(80, n)} someone@example.com", "en", "web", None) for n in range(8)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+    shared = Path(shared_folder(spark))
+    before, mix = set(shared.rglob("*.parquet")), corpus_pipeline.run(spark, str(tmp_path))
+    left = set(shared.rglob("*.parquet")) - before
+    assert mix.count() and len({path.parent for path in left}) == 2
+    assert not any("someone" in str(pq.read_table(path).to_pylist()) for path in left)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []

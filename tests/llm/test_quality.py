@@ -43,6 +43,12 @@ def test_hosts_are_rejected_for_a_long_record_and_not_for_a_short_one(spark):
     assert rates[None] is None and 2 / 30 < rates["site0.example"] < rates["new.example"] < 0.5
 
 
+def test_a_host_exactly_on_the_limit_is_not_rejected(spark):
+    docs = documents(spark, [(1, prose(40, 1)), (2, "too short")])
+    judged = judge_documents(docs, "host").select("doc_id", "host_rate", "kept")
+    assert unordered(judged.collect()) == [(1, 0.5, True), (2, 0.5, False)]
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     clean = prose(60, 1)
     texts = {
