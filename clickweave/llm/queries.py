@@ -31,6 +31,7 @@ from clickweave.llm.documents import (
 )
 from clickweave.llm.language import LanguageIdentifier
 from clickweave.llm.license_templates import EXACT_PHRASES
+from clickweave.llm.secret_scan import SecretScanner
 from clickweave.llm.whitening import Whitening
 from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import store
@@ -124,6 +125,15 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of candidates, and the spans of those that the starter forest takes for secrets.
+
+    Its source stands for the path. Odd rows are treated as in ``SecretScanner.scan``.
+    """
+    docs = read_documents(spark, data_dir)
+    return SecretScanner.for_corpus(docs).scan(docs, path="source")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share of bytes follows the square root of its size."""
     return mixing.mix_sources(read_documents(spark, data_dir))

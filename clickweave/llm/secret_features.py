@@ -1,106 +1,127 @@
-"""Strings that may be credentials, and the measurements that tell real ones from look-alikes."""
+"""The measurements that tell real credentials from look-alikes."""
 
-import math
-import re
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.counting import WORDS, commonest, count_features
-from clickweave.llm.documents import whole_text
+from clickweave.functions.arrays import from_matrix
+from clickweave.llm.batches import joined_bytes, text_slices
+from clickweave.llm.counting import WORDS, count_features
+from clickweave.llm.documents import constant, split_words
+from clickweave.operators.skew import lookup_join
 from clickweave.sources.scratch import store
 
-# The characters kept on either side of a candidate.
-CONTEXT_CHARS = 60
-
-# A candidate is whatever is assigned to a name that suggests a credential, a password in a URL, the body of a
-# private key, or a long run of key characters with letters and digits.
-_ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|key)["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?"""
-_URL_USER = r"://[^\s:/@]{1,64}:"
-_KEY_HEADER = r"PRIVATE KEY-----"
-_RUN = r"[A-Za-z0-9+/_-]"
-_CANDIDATE = re.compile(
-    rf"""{_ASSIGNMENT}([^\s"',;]{{6,}})|{_URL_USER}([^\s/@]{{3,128}})@|{_KEY_HEADER}\s+((?:[A-Za-z0-9+/=]++\s*+)+)"""
-    rf"|(?<!{_RUN})(?={_RUN}{{20}})(?=[A-Za-z+/_-]*+\d)(?=[\d+/_-]*+[A-Za-z])({_RUN}++(?:\.{_RUN}{{10,}})*={{0,2}})"
-)
-# Whatever holds a candidate matches this, which Arrow tests many times faster.
-_HINT = rf"{_ASSIGNMENT}|{_URL_USER}|{_KEY_HEADER}|\d{_RUN}{{9}}|{_RUN}{{9}}\d"
-
-_FINDING = pa.struct({"start": pa.int32(), "before": pa.string(), "value": pa.string(), "after": pa.string()})
-
-_WORD_LENGTHS = range(16, 3, -1)
-
-
-def find_candidates(docs: DataFrame, path: str | Column) -> DataFrame:
-    """``(doc_id, path, start, before, value, after)`` for every candidate; ``start`` counts characters from 0."""
-    found = candidates_in(whole_text())
-    return docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), F.inline(found))
-
-
-def candidates_in(text: Column) -> Column:
-    """The candidates of a text that is not null, in order, each with the characters around it."""
-
-    @F.arrow_udf("array<struct<start: int, before: string, value: string, after: string>>")
-    def secret_candidates(texts: pa.Array) -> pa.Array:
-        found = [[]] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, _HINT)):
-            found[row] = [_finding(match) for match in _CANDIDATE.finditer(texts[row].as_py())]
-        return pa.array(found, pa.list_(_FINDING))
-
-    return secret_candidates(text)
+# A value is read as words by its changes of case, and by everything that is not a letter.
+_PIECE = r"\p{Lu}\p{Ll}{2,}|\p{Ll}{3,}|\p{Lu}{3,}(?!\p{Ll})"
+
+# The surprise, in bits, of two characters that follow each other in no word.
+_MAX_SURPRISE = 12.0
+
+_NEIGHBOURS = 3
+
+# Each byte's class: 1 for a digit, 2 for a-z, 3 for A-Z and 0 for any other.
+_CLASSES = np.array([b.isdigit() + 2 * b.islower() + 3 * b.isupper() for b in (bytes([n]) for n in range(256))])
+
+# Families of words and forms. Through them, what the forest learns of one word also holds for its relatives.
+_TO_VALUE = r"[^\s:=]*\s*(?:[:=>]+\s*)?[\"']?$"
+CUES = {
+    "before": [
+        rf"(?i)(?:pass|pwd){_TO_VALUE}|://[^\s/]*:$",
+        rf"(?i)(?:secret|token|credential|auth|bearer|basic|private key-----){_TO_VALUE}",
+        rf"(?i)key{_TO_VALUE}",
+        rf"(?i)(?:public|pub|publishable|sort|cache|primary|foreign|partition|page|eos|pad).?(?:key|token){_TO_VALUE}",
+        r"(?i)(?:ssh-\w+|nistp\d+|public key-----|certificate-----)\s+$|base64,$",
+        rf"(?i)(?:sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|nonce|id){_TO_VALUE}",
+        r"://[^\s=]*[./]$",
+        r"[\"']$",
+    ],
+    "value": [
+        # The prefixes of well-known providers' keys, and of a JSON web token.
+        r"^(?:gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abp]-|AIza|A[KS]IA|hf_|npm_|eyJ)",
+        r"(?i)your|example|sample|dummy|change.?(?:me|it)|replace|insert|placeholder|redacted|todo|xxxx|[*.]{3}",
+        r"(?i)pass(?:word|wd)|secret|token|key",
+        r"^(?:[$%<{]|[A-Za-z_.]+[(\[]|[A-Za-z_]+\.[A-Za-z_]|[~.]?/\w+/)",
+        r"^(?:sha\d+-|AAAA[BCE])",
+        r"^\p{XDigit}+$",
+        r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){4}",
+        " ",
+    ],
+    "path": [r"(?i)test|spec|fixture|mock|example|sample", r"(?i)lock|\.sum$|\.pub$|locale|i18n", r"(?i)env|conf|prod"],
+}
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Ordinary words, and the bits of surprise of each pair of adjacent characters in them."""
+    """A table of every ordinary ``word``, and the bits of ``surprise[a, b]`` of byte ``b`` after ``a`` in them."""
 
-    words: frozenset[str]
-    surprise: dict[tuple[str, str], float]
-
-    @classmethod
-    def of(cls, words: list[str]) -> "Dictionary":
-        pairs = Counter(pair for word in words for pair in pairwise(word))
-        firsts = Counter(first for word in words for first in word[:-1])
-        return cls(frozenset(words), {pair: math.log2(firsts[pair[0]] / n) for pair, n in pairs.items()})
+    words: DataFrame
+    surprise: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_words: int = 50_000) -> "Dictionary":
-        """The commonest alphabetic words of all texts, at most ``max_words``."""
-        counts = count_features(docs, WORDS, F.lit(True))
-        counts = store(counts.where(F.col("feature").cast("string").rlike(r"^\p{L}+$")))
-        chosen = counts.where(commonest(counts, max_words)).select(F.col("feature").cast("string"))
-        return cls.of(chosen.toArrow()["feature"].to_pylist())
-
-    def measure(self, value: str) -> list[float]:
-        """Length, character transitions, dictionary coverage, entropy and the share of each character class."""
-        size, lowered = max(len(value), 1), value.lower()
-        classes = [character.isdigit() + 2 * character.islower() + 3 * character.isupper() for character in value]
-        return [
-            len(value),
-            sum(left != right for left, right in pairwise(classes)) / size,
-            sum(abs(ord(right) - ord(left)) <= 1 for left, right in pairwise(value)) / size,
-            sum(min(self.surprise.get(pair, 12), 12) for pair in pairwise(lowered)) / size,
-            self._covered(lowered) / size,
-            sum(n / size * math.log2(size / n) for n in Counter(value).values()),
-            *(classes.count(kind) / size for kind in range(4)),
-        ]
-
-    def _covered(self, value: str) -> int:
-        """The characters in dictionary words of 4 to 16 letters, taking the longest word at each place."""
-        place = covered = 0
-        while place < len(value):
-            pieces = (value[place : place + length] for length in _WORD_LENGTHS)
-            length = len(next((piece for piece in pieces if piece in self.words), ""))
-            place, covered = place + max(length, 1), covered + length
-        return covered
-
-
-def _finding(match: re.Match) -> tuple[int, str, str, str]:
-    text, (start, end) = match.string, match.span(match.lastindex)
-    return start, text[max(start - CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + CONTEXT_CHARS]
+    def fit(cls, docs: DataFrame, extra_words: Sequence[str] = ()) -> "Dictionary":
+        """All words of three letters or more in all texts, however rare, so there is no cut and no tie to break."""
+        found = count_features(docs, WORDS, F.lit(True)).select(F.col("feature").cast("string").alias("word"))
+        extra = docs.sparkSession.range(1, numPartitions=1).select(F.explode(constant([*extra_words], "array<string>")))
+        words = found.union(extra).where(F.col("word").rlike(r"^\p{L}{3,}$")).select(F.lower("word").alias("word"))
+        words = store(words.distinct())
+
+        pairs = words.select(F.explode(F.regexp_extract_all("word", F.lit("(?=([a-z]{2}))"))).alias("pair"))
+        counts, surprise = np.zeros((256, 256)), np.full((256, 256), _MAX_SURPRISE)
+        for pair, n in pairs.groupBy("pair").count().collect():
+            counts[tuple(pair.encode())] = n
+        first, second = counts.nonzero()
+        surprise[first, second] = np.minimum(np.log2(counts.sum(axis=1)[first] / counts[first, second]), _MAX_SURPRISE)
+        return cls(words, surprise)
+
+
+def describe(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Add ``numbers`` (the value's ``shapes``, its dictionary coverage and the ``CUES``), and ``terms``.
+
+    The terms are the words of the path and those next to the value. ``findings`` has no nulls and is read twice.
+    """
+    surprise = dictionary.surprise
+
+    @F.arrow_udf("array<double>")
+    def shape(values: pa.Array) -> pa.Array:
+        return from_matrix(np.vstack([shapes(values[part], surprise) for part in text_slices(values)]), np.float64)
+
+    def terms(column: str) -> Column:
+        spaced = F.regexp_replace(column, r"(?<=\p{Ll})(?=\p{Lu})|(?=[=:])|(?<=[=:])", " ")
+        words = split_words(F.lower(spaced), r"[^\p{L}=:]")
+        return F.transform(words, lambda word: F.concat(F.lit(f"{column} "), word))
+
+    findings = findings.withColumn("value_hash", F.xxhash64("value"))
+    word = F.explode(F.regexp_extract_all("value", F.lit(_PIECE), 0)).alias("piece")
+    pieces = findings.dropDuplicates(["value_hash"]).select("value_hash", word).withColumn("word", F.lower("piece"))
+    covered = pieces.join(dictionary.words, "word").groupBy("value_hash").agg(F.expr("sum(length(word)) AS covered"))
+
+    coverage = F.expr("nvl(covered / length(value), 0)")
+    cues = [F.col(column).rlike(pattern).cast("double") for column, patterns in CUES.items() for pattern in patterns]
+    before, after = F.slice(F.reverse(terms("before")), 1, _NEIGHBOURS), F.slice(terms("after"), 1, _NEIGHBOURS)
+    # The empty term keeps the vocabulary from being empty when no finding has any context.
+    context = F.concat(F.array(F.lit("")), terms("path"), before, after)
+    described = {"numbers": F.concat(shape("value"), F.array(coverage, *cues)), "terms": context}
+    return lookup_join(findings, covered, "value_hash", "left").withColumns(described)
+
+
+def shapes(values: pa.Array, surprise: np.ndarray) -> np.ndarray:
+    """A row for each value, measured on its UTF-8 bytes: their number, and then figures per byte.
+
+    These are the changes of character class, the steps to the same or a neighbouring byte, the surprise of the
+    transitions in lower case, the entropy, and the share of each class.
+    """
+    data, bounds = joined_bytes(values, b"")
+    n, sizes = len(values), np.diff(bounds)
+    owners, classes = np.repeat(np.arange(n), sizes), _CLASSES[data]
+    lowered, is_inside = data + 32 * (classes == 3), owners[1:] == owners[:-1]
+    steps = np.diff(classes) != 0, np.abs(np.diff(data.astype(np.int16))) <= 1, surprise[lowered[:-1], lowered[1:]]
+    transitions = [np.bincount(owners[1:], is_inside * step, n) for step in steps]
+
+    cells, counts = np.unique(owners * 256 + data, return_counts=True)
+    entropy = np.bincount(cells // 256, counts * np.log2(sizes[cells // 256] / counts), n)
+    members = np.bincount(owners * 4 + classes, minlength=4 * n).reshape(n, 4)
+    return np.column_stack([sizes, np.column_stack([*transitions, entropy, members]) / np.maximum(sizes, 1)[:, None]])

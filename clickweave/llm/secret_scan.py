@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -11,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import seeded_uniform
-from clickweave.llm.documents import restore, set_aside, split_words, whole_text
-from clickweave.llm.secret_features import Dictionary, candidates_in
+from clickweave.llm.documents import restore, set_aside, whole_text
+from clickweave.llm.secret_candidates import candidates_in
+from clickweave.llm.secret_examples import STARTER_WORDS, starter_findings
+from clickweave.llm.secret_features import Dictionary, describe
 from clickweave.sources.scratch import materialize, store
 
 FINDING = ["path", "before", "value", "after"]
 
-_NEIGHBOURS = 3
 _CONTEXT_TERMS = 128
 
 # The forest's bootstrap follows the partitions, so their number is fixed to make it reproducible.
@@ -31,6 +31,14 @@ class SecretScanner:
     dictionary: Dictionary
     forest: PipelineModel | None
 
+    @classmethod
+    def for_corpus(cls, docs: DataFrame, findings: DataFrame | None = None) -> "SecretScanner":
+        """``fit`` with the corpus as the dictionary, on the starter findings and on any reviewed ones."""
+        labelled = starter_findings(docs.sparkSession).select(*FINDING, "is_secret")
+        if findings is not None:
+            labelled = labelled.union(findings.select(*labelled.columns))
+        return cls.fit(labelled, Dictionary.fit(docs, STARTER_WORDS))
+
     @classmethod
     def fit(
         cls, findings: DataFrame, dictionary: Dictionary, max_findings: int = 20_000, n_trees: int = 40, seed: int = 0
@@ -45,20 +53,24 @@ class SecretScanner:
         lot = seeded_uniform(seed, "findings", *marked.columns)
         # Thinning to twice the bound first keeps every partition from sending ``max_findings`` to the final cut.
         thinned = marked.where(lot * marked.count() < 2 * max_findings)
-        sample = thinned.orderBy(lot).limit(max_findings)
+        sample = _described(store(thinned.orderBy(lot).limit(max_findings)), dictionary)
         parts = sample.repartitionById(_TRAINING_PARTITIONS, (lot * _TRAINING_PARTITIONS).cast("int"))
-        examples = materialize(_described(parts.sortWithinPartitions(lot), dictionary))
+        examples = materialize(parts.sortWithinPartitions(lot).select("label", "shape", "terms"))
         if examples.select("label").distinct().count() < 2:
             return cls(dictionary, None)
         stages = [
             CountVectorizer(inputCol="terms", outputCol="context", vocabSize=_CONTEXT_TERMS, binary=True),
             VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
-            RandomForestClassifier(numTrees=n_trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed),
+            RandomForestClassifier(numTrees=n_trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed),
         ]
         return cls(dictionary, Pipeline(stages=stages).fit(examples))
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """Add each candidate's ``score``: the forest's probability that it is a real secret."""
+        """Add each candidate's ``score``: the forest's probability that it is a real secret.
+
+        Null strings count as empty, and long values are measured in full. Each row is scored on its own. Other columns
+        pass through, and an empty table gives an empty result. ``findings`` is read twice.
+        """
         if self.forest is None:
             return findings.withColumn("score", F.lit(1.0))
         rows = findings.select(*set_aside(findings), *FINDING).fillna("", FINDING)
@@ -84,18 +96,4 @@ class SecretScanner:
 
 
 def _described(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Add the ``shape`` of each value, and the ``terms`` of its path and of the words next to it."""
-
-    @F.arrow_udf("array<double>")
-    def measure(values: pa.Array) -> pa.Array:
-        return pa.array(map(dictionary.measure, values.to_pylist()), pa.list_(pa.float64()))
-
-    def terms(column: str) -> Column:
-        spaced = F.regexp_replace(column, r"(?<=\p{Ll})(?=\p{Lu})|(?=[=:])|(?<=[=:])", " ")
-        words = split_words(F.lower(spaced), r"[^\p{L}=:]")
-        return F.transform(words, lambda word: F.concat(F.lit(f"{column} "), word))
-
-    before, after = F.slice(F.reverse(terms("before")), 1, _NEIGHBOURS), F.slice(terms("after"), 1, _NEIGHBOURS)
-    # The empty term keeps the vocabulary from being empty when no finding has any context.
-    context = F.concat(F.array(F.lit("")), terms("path"), before, after)
-    return findings.withColumns({"shape": array_to_vector(measure("value")), "terms": context})
+    return describe(findings, dictionary).withColumn("shape", array_to_vector("numbers"))

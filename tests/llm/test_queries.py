@@ -1,4 +1,7 @@
+import math
 import re
+from collections import Counter
+from zlib import crc32
 
 import duckdb
 import pytest
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from clickweave.llm import queries
 from clickweave.llm.documents import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
+from tests.llm.corpus import lower, split
+from tests.llm.test_simhash import plain_fingerprint, reachable
 from tests.support import assert_same_rows
 
 NATIVE = [
@@ -17,6 +22,7 @@ NATIVE = [
 ]
 OTHERS = [
     queries.near_duplicate_report,
+    queries.secret_report,
     queries.language_model_report,
     queries.language_report,
     queries.repeated_passage_report,
@@ -60,10 +66,41 @@ def test_reports_equal_their_sql(spark, sample, database, query, statement):
     assert_same_rows(query(spark, sample.path).select(*expected.column_names).toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def texts(database) -> dict[int, str]:
+    return dict(database.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall())
+
+
+def test_fingerprints_are_sixteen_hex_digits_and_groups_follow_them(spark, sample, texts):
+    values, ids = list(map(plain_fingerprint, texts.values())), list(texts)
+    leaders = [ids[near.argmax()] for near in reachable(values, 4)]
+    expected = [(doc_id, f"{value % 2**64:016x}", leader) for doc_id, value, leader in zip(ids, values, leaders)]
+    assert sorted(queries.near_duplicate_report(spark, sample.path).collect()) == expected
+
+
+def test_the_word_baseline_learns_from_six_folds_of_seven(spark, sample, texts):
+    tokens = {doc_id: [*split(lower(text)), None] for doc_id, text in texts.items()}
+    held_out = {doc_id for doc_id in texts if crc32(b"%d" % doc_id) % 7 == 2}
+    counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens[doc_id])
+    rows, total = sorted(queries.language_model_report(spark, sample.path).collect()), counts.total()
+    assert [row.doc_id for row in rows] == list(texts)
+    for row in rows:
+        own = [counts[token] for token in tokens[row.doc_id]]
+        assert row[1:5] == (row.doc_id in held_out, len(own), sum(map(bool, own)), total)
+        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own))
+
+
+def test_the_tokens_in_the_documents_are_reported_as_secrets_and_nothing_else(spark, sample, texts):
+    report, token = queries.secret_report(spark, sample.path).collect(), re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
+    assert {row.doc_id: [secret[:2] for secret in row.secrets] for row in report} == {
+        doc_id: [match.span() for match in token.finditer(text)] for doc_id, text in texts.items()
+    }
+
+
 def test_held_out_languages_are_predicted(spark, sample, database):
     truth = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
     held_out = queries.language_report(spark, sample.path).where("held_out").collect()
-    assert 150 < len(held_out) < 250
+    assert {row.doc_id for row in held_out} == {doc_id for doc_id in truth if crc32(b"%d" % doc_id) % 5 == 0}
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) > 0.98 * len(held_out)
 
 

@@ -1,12 +1,17 @@
+import math
 import random
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.llm.secret_features import Dictionary, find_candidates
+from clickweave.llm.secret_candidates import find_candidates
+from clickweave.llm.secret_features import Dictionary, describe
 from clickweave.llm.secret_scan import SecretScanner
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.handwritten_secrets import HARMLESS, SECRETS
 
 FILES = "doc_id long, text string, path string"
 WORDS = "your example secret value here change insert token password please".split()
@@ -31,7 +36,7 @@ def made_up_file(number: int) -> tuple[int, str, str | None]:
 def scanner(spark) -> SecretScanner:
     findings = find_candidates(spark.createDataFrame(list(map(made_up_file, range(400))), FILES), "path")
     marked = findings.withColumn("is_secret", F.when(F.col("doc_id") > 5, F.col("doc_id") % 2 == 0))
-    return SecretScanner.fit(marked, Dictionary.of(WORDS), max_findings=300, n_trees=15)
+    return SecretScanner.fit(marked, Dictionary.fit(documents(spark, []), WORDS), max_findings=300, n_trees=15)
 
 
 def test_held_out_look_alikes_are_removed(spark, scanner):
@@ -67,13 +72,41 @@ def test_each_kind_of_candidate_is_proposed(spark):
     assert [row.value for row in found.collect()] == list(texts)
 
 
-def test_measurements_tell_words_from_noise(spark):
-    docs = documents(spark, [(1, "Your secret, your SECRET secret here here 42 42 once"), (2, None)])
-    dictionary = Dictionary.fit(docs, max_words=3)
-    assert dictionary.words == {"your", "secret", "here"}
-    wordy, noisy = dictionary.measure("your_secret_here"), dictionary.measure("q7Zx0Kp2Vb9Lm4Tw")
-    assert wordy[0] == noisy[0] == 16 and wordy[1] < noisy[1] and wordy[3] < noisy[3]
-    assert (wordy[4], noisy[4]) == (14 / 16, 0)
+def test_measurements_equal_their_definitions_with_every_word_in_the_dictionary(spark):
+    docs = documents(spark, [(1, "Your secret, your SECRET secret here here 42 42 once Été an"), (2, None)])
+    words, dictionary = ["here", "once", "secret", "your", "été"], Dictionary.fit(docs)
+    assert sorted(row.word for row in dictionary.words.collect()) == words
+    pairs = Counter(pair for word in words[:-1] for pair in pairwise(word.encode()))
+    firsts = Counter(first for first, _ in pairs.elements())
+
+    def plain(value: bytes) -> list[float]:
+        classes = [(48 <= byte <= 57) + 2 * (97 <= byte <= 122) + 3 * (65 <= byte <= 90) for byte in value]
+        totals = [
+            sum(left != right for left, right in pairwise(classes)),
+            sum(abs(left - right) <= 1 for left, right in pairwise(value)),
+            sum(math.log2(firsts[pair[0]] / pairs[pair]) if pair in pairs else 12 for pair in pairwise(value.lower())),
+            sum(n * math.log2(len(value) / n) for n in Counter(value).values()),
+            *map(classes.count, range(4)),
+        ]
+        return [len(value), *(total / max(len(value), 1) for total in totals)]
+
+    coverage = {"your_secret_here": 14 / 16, "q7Zx0Kp2Vb9Lm4Tw": 0, "SECRETOnceÉtéAbc": 13 / 16}
+    coverage |= {"": 0, "here-" * 9_999: 0.8}
+    rows = [("", "", value, "") for value in [*coverage, "your_secret_here"]]
+    described = describe(spark.createDataFrame(rows, ["path", "before", "value", "after"]), dictionary).collect()
+    assert len(described) == len(rows)
+    for row in described:
+        assert row.numbers[:10] == pytest.approx([*plain(row.value.encode()), coverage[row.value]])
+
+
+def test_the_starter_forest_judges_handwritten_lines(spark):
+    lines = [*SECRETS, *HARMLESS]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    report = SecretScanner.for_corpus(documents(spark, [(1, prose(500, 1))])).scan(docs, F.lit("")).collect()
+    reported = {lines[row.doc_id] for row in report if row.n_secrets}
+    assert [lines[row.doc_id] for row in report if not row.n_candidates] == []
+    assert len(set(SECRETS) - reported) <= 0.1 * len(SECRETS), set(SECRETS) - reported
+    assert len(reported - set(SECRETS)) <= 0.1 * len(reported), reported - set(SECRETS)
 
 
 def test_with_nothing_to_learn_from_every_candidate_is_reported(spark):
