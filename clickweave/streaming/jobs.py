@@ -20,10 +20,10 @@ from clickweave.operators import features
 from clickweave.operators.events import identified
 from clickweave.operators.interactions import CONTACT_WEIGHT, event_weight
 from clickweave.operators.popularity import POOL_SIZE, popular_nodes
-from clickweave.operators.skew import bounded_join
 from clickweave.sources import versions
 from clickweave.sources.files import join_path
-from clickweave.sources.scratch import materialize, store
+from clickweave.sources.keyed_files import KeyedFiles
+from clickweave.sources.scratch import materialize
 from clickweave.streaming import tables
 
 
@@ -86,10 +86,11 @@ def maintain_deduped_pairs(events: DataFrame, path: str, interval: str | None =
 def maintain_user_category_share(
     events: DataFrame, catalogue: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
-    """Upsert each user's counts and contact share per category."""
+    """Upsert each user's counts and contact share per category, by the catalogue as it is when the job starts."""
+    items = KeyedFiles.write(catalogue.select("item", "category"), "item")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return features.user_category_share(batch, _touched(catalogue, batch, "item"))
+        return features.user_category_share(batch, items.matching(batch))
 
     return _upsert(events, summarise, tables.user_category_table(events.sparkSession, path), interval)
 
@@ -98,11 +99,12 @@ def maintain_candidate_targets(
     events: DataFrame, candidates: DataFrame, path: str, interval: str | None = None
 ) -> RunningJob:
     """Start every distinct candidate at ``target`` 0 and raise it as views and contacts arrive."""
-    table, pairs = tables.target_table(events.sparkSession, path), store(candidates.select(*PAIR).distinct())
-    table.seed(pairs.withColumn("target", F.lit(0)))
+    table = tables.target_table(events.sparkSession, path)
+    pairs = KeyedFiles.write(candidates.select(*PAIR).distinct(), "cookie")
+    table.seed(pairs.read().withColumn("target", F.lit(0)))
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return features.pair_targets(batch).join(_touched(pairs, batch, "cookie"), PAIR)
+        return features.pair_targets(batch).join(pairs.matching(batch), PAIR)
 
     return _upsert(events, summarise, table, interval)
 
@@ -156,12 +158,6 @@ def _locally_distinct(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def _touched(static: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The static rows whose key occurs in the batch. For a small batch the others are dropped in the scan."""
-    keys = materialize(batch.select(key).distinct())
-    return bounded_join(static, keys, keys.count(), key, "left_semi")
-
-
 def _upsert(
     events: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: tables.KeyedTable, interval: str | None
 ) -> RunningJob:

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickweave.queries import features, popularity, preparation, streams
+from clickweave.sources.keyed_files import KeyedFiles
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs, tables
 from clickweave.streaming.source import read_event_stream
 from tests.marketplace import VIEW, write_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 JOBS = [
     (jobs.append_events, [], preparation.FLAGGED_EVENTS_SQL),
@@ -83,6 +84,14 @@ def test_the_events_of_a_hot_pair_are_combined_before_they_reach_its_state(spark
     assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_small_batch_reads_only_its_parts_of_a_static_table(spark):
+    items = KeyedFiles.write(spark.range(2_000).selectExpr("id AS item", "id % 7 AS category"), "item", part_rows=100)
+    batch = spark.createDataFrame([(5,), (5,), (1_234,)], "item int")
+    assert items.read().count() == 2_000 and 100 < items.parts_for(batch).count() < 300
+    assert rows_of(items.matching(batch)) == [(5, 5), (1_234, 2)]
+    assert "PartitionFilters: [_part" in final_plan(items.matching(batch))
+
+
 def test_compaction_keeps_the_totals_and_bounds_the_parts_to_read(spark, tmp_path):
     table = tables.KeyedTable(spark, str(tmp_path), tables.node_count_table(spark, tmp_path).merge, fan_in=2)
     table.seed(spark.sql("SELECT 0L AS node, 100L AS n_views"))
