@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from clickweave.llm import decontamination, mixing, pii, simhash
 from clickweave.llm.documents import read_benchmark, read_documents, restore, set_aside
 from clickweave.llm.language import LanguageIdentifier
-from clickweave.sources.scratch import store
+from clickweave.sources.files import OwnFolders
+from clickweave.sources.scratch import store, table_owner, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents so that each source's share of bytes follows the square root of its size."""
+    """Repeat and shuffle the documents so that each source's share of bytes follows the square root of its size.
+
+    Null is a source like any other. Null, empty and long texts and null ids are mixed too, and repeated rows draw
+    alike and tie in position. The columns ``copy``, ``n_copies``, ``rate`` and ``position`` are added or replaced.
+    """
     return mixing.mix_sources(docs)
 
 
@@ -56,9 +61,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's ``documents``. Each stage reads the Parquet table written by the last.
 
-    The mix itself is left for the caller to write, since reading it back would lose its order.
+    A stage's working tables and its input are removed once its result is written, so the shared folder is left with
+    nothing but the documents after their personal data is replaced. The mix itself is left for the caller to write,
+    since reading it back would lose its order.
     """
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, passing = read_documents(spark, sf_dir), [OwnFolders(spark) for _ in STAGES[:-1]]
+    try:
+        for (_, stage), consumed, owner in zip(STAGES, passing, [*passing[1:], table_owner(spark)]):
+            with temporary_tables(spark):
+                docs = store(stage(spark, docs, sf_dir), owner)
+            consumed.remove_all()
+    finally:
+        for owner in passing:
+            owner.remove_all()
     return STAGES[-1][1](spark, docs, sf_dir)
