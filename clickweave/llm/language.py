@@ -49,7 +49,7 @@ _VERDICT = "lang_pred string, score double, spans array<struct<start: int, end:
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
+class _Model:
     """``weights[bucket, language]`` are log probabilities, and ``writes[script, language]`` the candidates.
 
     In new text of a language, at least about ``usual_shares[language]`` of the longest n-grams are ``common``.
@@ -63,6 +63,50 @@ class LanguageIdentifier:
     scripts: np.ndarray
     switch_penalty: float = 12.0
 
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        words, unknown = ScriptWords.of(texts, self.scripts), len(self.languages)
+        candidates = self.writes[words.type_scripts]
+        grams = list(_gram_buckets(words))
+        type_scores = sum(_word_sums(self.weights, buckets, sizes) for buckets, sizes in grams)
+        type_scores[~candidates] = -np.inf
+
+        known = np.flatnonzero(candidates.any(axis=1)[words.types])
+        scores, owners = type_scores.take(words.types[known], axis=0), words.owners[known]
+        labels = np.full(len(words.types), unknown)
+        labels[known] = best_labels(scores, np.bincount(owners, minlength=len(texts)), self.switch_penalty)
+
+        cells = words.owners * (unknown + 1) + labels
+        letters = np.bincount(cells, words.lengths, len(texts) * (unknown + 1)).reshape(len(texts), unknown + 1)
+        winners, confidence = np.full(len(texts), unknown), np.zeros(len(texts))
+        if self.languages:
+            winners = np.where(letters.any(axis=1), letters[:, :unknown].argmax(axis=1), unknown)
+            share = letters[:, :unknown].max(axis=1) / np.maximum(letters.sum(axis=1), 1)
+            won = labels[known] == winners[owners]
+            evidence = np.array([np.bincount(owners, np.where(won, column, 0), len(texts)) for column in scores.T])
+            familiarity = self._familiarity(*grams[-1], words.types[known][won], owners[won], winners)
+            confidence = share * familiarity / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+
+        names = pa.array([*self.languages, UNDETERMINED])
+        columns = [names.take(winners), confidence, _spans(words, labels, names, len(texts))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
+
+    def _familiarity(
+        self, buckets: np.ndarray, sizes: np.ndarray, types: np.ndarray, owners: np.ndarray, winners: np.ndarray
+    ) -> np.ndarray:
+        """For each text, the common n-grams in its words of ``types``, over those that its winning language asks for.
+
+        Both counts start at the number of n-grams that one odd letter spoils, so a short text is not lost to a typo.
+        """
+        languages = winners[owners]
+        found = _word_sums(self.common, buckets, sizes)[types, languages]
+        asked = _FAMILIAR_ENOUGH * self.usual_shares[languages] * sizes[types]
+        found, asked = (np.bincount(owners, counts, len(winners)) + _LONGEST_GRAM for counts in (found, asked))
+        return np.minimum(found / asked, 1)
+
+
+class LanguageIdentifier(_Model):
+    """The model with its Spark side: fitting it on a corpus, and applying it to one."""
+
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageIdentifier":
         """Learn from the whole ``text`` of every row whose ``lang`` is neither null nor ``und``.
@@ -119,54 +163,16 @@ class LanguageIdentifier:
     def verdict(self, text: Column) -> Column:
         """The columns of ``label`` as a struct, for a text that is not null."""
         slice_bytes = 24 * SLICE_BYTES // max(len(self.languages), 8)
-        model = SparkSession.active().sparkContext.broadcast(self)
+        # A broadcast cannot carry this package's classes to executors that lack it, so it holds only the fields.
+        fields = SparkSession.active().sparkContext.broadcast(vars(self))
 
         @F.arrow_udf(_VERDICT)
         def identify_language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([model.value._identify(texts[part]) for part in text_slices(texts, slice_bytes)])
+            model = _Model(**fields.value)
+            return pa.concat_arrays([model.identify(texts[part]) for part in text_slices(texts, slice_bytes)])
 
         return identify_language(text)
 
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
-        words, unknown = ScriptWords.of(texts, self.scripts), len(self.languages)
-        candidates = self.writes[words.type_scripts]
-        grams = list(_gram_buckets(words))
-        type_scores = sum(_word_sums(self.weights, buckets, sizes) for buckets, sizes in grams)
-        type_scores[~candidates] = -np.inf
-
-        known = np.flatnonzero(candidates.any(axis=1)[words.types])
-        scores, owners = type_scores.take(words.types[known], axis=0), words.owners[known]
-        labels = np.full(len(words.types), unknown)
-        labels[known] = best_labels(scores, np.bincount(owners, minlength=len(texts)), self.switch_penalty)
-
-        cells = words.owners * (unknown + 1) + labels
-        letters = np.bincount(cells, words.lengths, len(texts) * (unknown + 1)).reshape(len(texts), unknown + 1)
-        winners, confidence = np.full(len(texts), unknown), np.zeros(len(texts))
-        if self.languages:
-            winners = np.where(letters.any(axis=1), letters[:, :unknown].argmax(axis=1), unknown)
-            share = letters[:, :unknown].max(axis=1) / np.maximum(letters.sum(axis=1), 1)
-            won = labels[known] == winners[owners]
-            evidence = np.array([np.bincount(owners, np.where(won, column, 0), len(texts)) for column in scores.T])
-            familiarity = self._familiarity(*grams[-1], words.types[known][won], owners[won], winners)
-            confidence = share * familiarity / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-
-        names = pa.array([*self.languages, UNDETERMINED])
-        columns = [names.take(winners), confidence, _spans(words, labels, names, len(texts))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
-
-    def _familiarity(
-        self, buckets: np.ndarray, sizes: np.ndarray, types: np.ndarray, owners: np.ndarray, winners: np.ndarray
-    ) -> np.ndarray:
-        """For each text, the common n-grams in its words of ``types``, over those that its winning language asks for.
-
-        Both counts start at the number of n-grams that one odd letter spoils, so a short text is not lost to a typo.
-        """
-        languages = winners[owners]
-        found = _word_sums(self.common, buckets, sizes)[types, languages]
-        asked = _FAMILIAR_ENOUGH * self.usual_shares[languages] * sizes[types]
-        found, asked = (np.bincount(owners, counts, len(winners)) + _LONGEST_GRAM for counts in (found, asked))
-        return np.minimum(found / asked, 1)
-
 
 def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi: the best column for each row of ``scores``, in consecutive sequences of the given sizes.
