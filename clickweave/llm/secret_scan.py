@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,7 @@ class SecretScanner:
             return cls(dictionary, None)
         stages = [
             CountVectorizer(inputCol="terms", outputCol="context", vocabSize=_CONTEXT_TERMS, binary=True),
+            VectorSizeHint(inputCol="shape", size=len(examples.first().shape), handleInvalid="optimistic"),
             VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
             RandomForestClassifier(numTrees=n_trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed),
         ]

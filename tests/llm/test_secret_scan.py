@@ -60,6 +60,10 @@ def test_odd_rows_are_each_scanned_in_full(spark, scanner):
     ]
 
 
+def test_a_corpus_without_any_candidate_has_no_secrets(spark, scanner):
+    assert scanner.scan(documents(spark, [(1, prose(9, 1))]), "host").collect() == [(1, 0, 0, [])]
+
+
 def test_each_kind_of_candidate_is_proposed(spark):
     # These credentials are made up for the test.
     texts = {
