@@ -6,16 +6,18 @@ identity ``cov(a, b) = (var(a + b) - var(a) - var(b)) / 2`` gives the rest. In f
 cancel; in integers it loses nothing.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.arrays import from_matrix, to_matrix
 from clickweave.llm.documents import restore, set_aside
+from clickweave.sources.files import read_text, write_text
 
 # The sums of this many dimensions and their pairs, about two million, are the most that are ever collected.
 MAX_WIDTH = 2_048
@@ -89,6 +91,18 @@ class Whitening:
         is_real = variances > _RESOLUTION * variances.max(initial=0)
         return cls(grid, n, sums, axes[:, is_real], variances[is_real], float(covariance.trace()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, without any rounding, as a JSON file. An existing file is an error and is left alone."""
+        write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The saved model, so that later vectors, such as search queries, get the same coordinates."""
+        saved = json.loads(read_text(spark, path))
+        sums, variances = np.array(saved["sums"], object), np.array(saved["variances"], float)
+        axes = np.array(saved["axes"], float).reshape(len(sums), len(variances))
+        return cls(Grid(**saved["grid"]), saved["n"], sums, axes, variances, saved["total_variance"])
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""

@@ -76,3 +76,21 @@ def test_degenerate_tables_keep_only_directions_with_variance(spark, vectors, n_
     transformed = model.transform(frame)
     assert model.explained == pytest.approx(explained) and model.identity_error(transformed) < 1e-12
     assert [len(row.whitened) for row in transformed.collect()] == [len(explained)] * n_rows
+
+
+@pytest.mark.parametrize(
+    "vectors", [correlated(30, 4), correlated(30, 4, 1e30), [None]], ids=["plain", "sums beyond 64 bits", "no vectors"]
+)
+def test_a_saved_model_is_restored_exactly_and_whitens_later_vectors(spark, tmp_path, vectors):
+    fitted = Whitening.fit(spark.createDataFrame(list(enumerate(vectors)), EMBEDDINGS), 3, Grid(256, 7))
+    fitted.save(spark, str(tmp_path / "model.json"))
+    restored = Whitening.load(spark, str(tmp_path / "model.json"))
+    np.testing.assert_equal(vars(restored), vars(fitted))
+
+    later = correlated(5, 4, mean=2.0)
+    found = [row.whitened for row in restored.transform(spark.createDataFrame(enumerate(later), EMBEDDINGS)).collect()]
+    expected = []
+    if fitted.n:
+        centred = np.floor(256 * np.array(later)) + 7 - (fitted.sums / fitted.n).astype(float)
+        expected = centred @ fitted.axes / np.sqrt(fitted.variances)
+    np.testing.assert_allclose(found, expected)
