@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.arrays import ranges
 from clickweave.llm.batches import text_slices, whole_groups
 from clickweave.llm.components import LINKS, connected_components
-from clickweave.llm.documents import document_key, whole_text
+from clickweave.llm.documents import document_key, restore, set_aside, whole_text
 from clickweave.llm.segments import Pigeonhole
 from clickweave.llm.set_screening import screen
 from clickweave.llm.set_tiles import arrange_tiles, tile_forests, tile_pairs
@@ -56,12 +56,9 @@ def similar_groups(
     an empty table gives an empty result.
     """
     join = _Join(docs, shingle_words, threshold, block_tokens)
-    forests = store(join.tiles.mapInArrow(partial(tile_forests, pigeonhole=join.pigeonhole), f"{LINKS}, n_links long"))
-    roots = connected_components(forests.where("parent < node").select("node", "parent"))
-    linked = forests.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
-    known = store(join.sets.join(linked, "node", "left").where("n_rows > 1 OR n_links > 0"))
+    known = join.linked_sets()
     leaders = known.where("n_links > 0").groupBy("root").agg(F.min("first_id").alias("leader"))
-    known = lookup_join(known.withColumn("root", F.coalesce("root", "node")), leaders, "root", "left")
+    known = lookup_join(known, leaders, "root", "left")
     rows = lookup_join(join.members, known.select("set", "first_id", "leader", "n_rows", "n_links"), "set", "left")
     return rows.selectExpr(
         "doc_id",
@@ -72,6 +69,23 @@ def similar_groups(
     )
 
 
+def drop_similar(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """Keep exactly one row of each of the ``similar_groups``, with all its columns.
+
+    The smallest id stays, and null counts as the largest. A hash of the text decides between rows that share that id.
+    Of rows that share the text too, any one stays. Rows without words are linked with nothing, so they all stay.
+    """
+    join = _Join(docs, shingle_words, threshold, block_tokens)
+    known = join.linked_sets()
+    leaders = known.groupBy("root").agg(F.min("key").alias("key")).select("key")
+    linked = store(lookup_join(join.members, known.select("set"), "set", "left_semi").select("key").distinct())
+    rows, n_linked = docs.select(document_key().alias("key"), *set_aside(docs)), linked.count()
+    leading = bounded_join(rows, leaders, n_linked, "key", "left_semi").dropDuplicates(["key"])
+    return restore(bounded_join(rows, linked, n_linked, "key", "left_anti").union(leading))
+
+
 def similar_pairs(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
@@ -102,6 +116,15 @@ class _Join:
             entries = store(bucket_entries(open_sets, self.pigeonhole), owner)
         self.tiles = arrange_tiles(entries, open_sets, block_tokens)
 
+    def linked_sets(self) -> DataFrame:
+        """The ``sets`` that have copies or links, with their component's ``root`` and their ``n_links`` to others."""
+        verify = partial(tile_forests, pigeonhole=self.pigeonhole)
+        forests = store(self.tiles.mapInArrow(verify, f"{LINKS}, n_links long"))
+        roots = connected_components(forests.where("parent < node").select("node", "parent"))
+        linked = forests.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
+        known = store(self.sets.join(linked, "node", "left").where("n_rows > 1 OR n_links > 0"))
+        return known.withColumn("root", F.coalesce("root", "node"))
+
 
 def bucket_entries(sets: DataFrame, pigeonhole: Pigeonhole) -> DataFrame:
     """``(node, bucket, n_listed, probing)``: the lists that each set probes, and the sets in those lists.

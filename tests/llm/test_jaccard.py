@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickweave.llm.jaccard import bucket_entries, similar_groups, similar_pairs
+from clickweave.llm.jaccard import bucket_entries, drop_similar, similar_groups, similar_pairs
 from clickweave.llm.segments import Pigeonhole
 from clickweave.llm.set_screening import screen
 from clickweave.llm.shingles import TokenSets
@@ -126,3 +126,18 @@ def test_the_allocation_takes_the_cheapest_available_unit_each_time(size, seed):
 def test_impossible_settings_are_refused(spark, options):
     with pytest.raises(ValueError):
         similar_groups(documents(spark, []), **options)
+
+
+def test_dropping_keeps_one_row_of_each_group_and_all_rows_without_words(spark):
+    family = [(doc_id, text) for doc_id, text in variants(2, 15) if text]
+    leaders = {component for _, _, component, _, _ in plain_groups(family, 5, Fraction(4, 5))}
+    nameless_copies = [(None, family[0][1]), (None, family[-1][1].upper())]
+    docs = documents(spark, [*family, *nameless_copies, *odd_rows(), (902, "")])
+    kept = drop_similar(docs)
+    expected = [*(row for row in family if row[0] in leaders), *set(odd_rows()), (902, "")]
+    assert kept.columns == docs.columns and len(leaders) < len(family)
+    assert unordered(row[:2] for row in kept.collect()) == unordered(expected)
+
+
+def test_dropping_from_an_empty_table_gives_an_empty_table(spark):
+    assert drop_similar(documents(spark, [])).collect() == []
