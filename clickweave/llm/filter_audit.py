@@ -62,6 +62,21 @@ def audit_filters(
     return counted.groupBy("part").applyInArrow(audit, schema)
 
 
+def cheapest_orders(steps: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """``(part, filter_order, cost, worst_cost)``: the order in which to run the filters of ``audit_filters``.
+
+    ``costs`` are whole numbers, such as microseconds, for one row. A filter is paid for every row that reaches it, and
+    one that is not listed is an error. All orders are costed on the real counts, so filters that fail together are
+    allowed for. Of equally cheap orders, the first by name wins. An empty audit gives an empty result.
+    """
+    prices = F.create_map(*(F.lit(entry) for priced in costs.items() for entry in priced)).cast("map<string, long>")
+    unlisted = F.raise_error(F.concat(F.lit("no cost is given for the filter "), "filter"))
+    paid = (F.col("kept") + F.col("removed")) * F.coalesce(prices[F.col("filter")], unlisted)
+    orders = steps.groupBy("part", "filter_order").agg(F.sum(paid).alias("cost"))
+    ends = orders.groupBy("part").agg(F.expr("min(struct(cost, filter_order)) AS best"), F.expr("max(cost) AS worst"))
+    return ends.selectExpr("part", "best.filter_order", "best.cost", "worst AS worst_cost")
+
+
 def text_failures(docs: DataFrame, part: str | Column) -> DataFrame:
     """``doc_id`` and ``part`` of every row, and whether its whole text fails each of the ``TEXT_FILTERS``.
 

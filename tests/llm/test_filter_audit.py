@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.decision_diagram import Diagram
 from clickweave.llm.documents import LABELS
-from clickweave.llm.filter_audit import TEXT_FILTERS, audit_filters, text_failures, with_labels
+from clickweave.llm.filter_audit import TEXT_FILTERS, audit_filters, cheapest_orders, text_failures, with_labels
 from tests.llm.corpus import documents, odd_rows, split, unordered
 
 
@@ -86,3 +86,26 @@ def test_repeated_and_null_labels_add_no_rows(spark):
 def test_too_few_or_too_many_filters_are_refused(spark, n):
     with pytest.raises(ValueError, match="1 to 8 filters"):
         audit_filters(spark.range(1), {str(name): F.lit(True) for name in range(n)}, "id")
+
+
+def test_the_cheapest_order_equals_paying_row_by_row(spark):
+    rng, costs = random.Random(1), {"a": 2, "b": 3, "c": 4}
+    # Filter b removes the most for its price after a, but only what a removes too.
+    rows = [("x", (both := rng.random() < 0.6), both, rng.random() < 0.3) for _ in range(200)]
+    rows += [("clean", False, False, False)] * 2
+    frame = spark.createDataFrame(rows, "part string, a boolean, b boolean, c boolean")
+    steps = audit_filters(frame, {name: F.col(name) for name in costs}, "part")
+
+    def paid(order: tuple, fails: dict) -> int:
+        return sum(costs[name] for step, name in enumerate(order) if not any(map(fails.get, order[:step])))
+
+    expected = []
+    for part in ("x", "clean"):
+        own = [dict(zip(costs, fails)) for name, *fails in rows if name == part]
+        totals = sorted((sum(paid(order, fails) for fails in own), list(order)) for order in permutations(costs))
+        expected.append((part, totals[0][1], totals[0][0], totals[-1][0]))
+    assert unordered(cheapest_orders(steps, costs).collect()) == unordered(expected)
+    assert [order for _, order, _, _ in expected] == [list("acb"), list("abc")]
+    assert cheapest_orders(steps.limit(0), costs).collect() == []
+    with pytest.raises(Exception, match="no cost is given for the filter c"):
+        cheapest_orders(steps, {"a": 1, "b": 1}).collect()
