@@ -93,7 +93,11 @@ def approx_item_neighbours(
     )
 
     limit = tolerance**2
+    cells = found.drop("rank").unionByName(masses.selectExpr("node", "node AS neighbour", "unproposed AS similarity"))
     doubtful = masses.where(f"unproposed > {limit}").selectExpr("node AS neighbour", "unproposed")
+    if doubtful.isEmpty():
+        return _strongest(cells, F.sum("similarity"), k)
+
     unfinished = lookup_join(found.where("node != neighbour"), doubtful, "neighbour")
     unfinished = unfinished.join(masses.select("node", "long"), "node").where(f"long * unproposed > {limit}")
     wanted = unfinished.groupBy("node").agg(F.collect_list("neighbour").alias("neighbours"))
@@ -103,8 +107,7 @@ def approx_item_neighbours(
         .join(rest, ["cookie", "neighbour"])
         .selectExpr("node", "neighbour", "value * other AS similarity")
     )
-    itself = masses.selectExpr("node", "node AS neighbour", "unproposed AS similarity")
-    return _strongest(found.drop("rank").unionByName(remainder).unionByName(itself), F.sum("similarity"), k)
+    return _strongest(cells.unionByName(remainder), F.sum("similarity"), k)
 
 
 def knn_scores(

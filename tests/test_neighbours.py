@@ -117,6 +117,14 @@ def test_approximate_neighbours_are_within_their_tolerance_and_lose_little(spark
     assert sum(row.similarity for row in rows if row.node != row.neighbour) > 0.9 * best
 
 
+def test_approximate_neighbours_are_exact_and_need_no_repair_without_long_histories(spark, capsys):
+    weights = weight_matrix()
+    found = neighbours.approx_item_neighbours(as_interactions(spark, weights), 5, leading=60)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows_of(found) == best_cells(similarities(weights), 5)
+
+
 def test_approximate_neighbours_of_a_crawled_log(spark, market):
     stated = market.table(queries.TFIDF_NEIGHBOURS_SQL).to_pylist()
     exact = {(row["node"], row["neighbour"]): row["similarity"] for row in stated}
