@@ -71,7 +71,7 @@ def planned_work(degrees: Sequence[int], n_products: float, n_nodes: int) -> np.
 
 
 def approx_item_neighbours(
-    interactions: DataFrame, k: int = NEIGHBOURS, leading: int = 96, tolerance: float = 0.05
+    interactions: DataFrame, k: int = NEIGHBOURS, leading: int = 96, tolerance: float = 0.05, min_saving: float = 0.5
 ) -> DataFrame:
     """TF-IDF ``item_neighbours`` at a cost that is linear, not quadratic, in every history's length.
 
@@ -79,35 +79,19 @@ def approx_item_neighbours(
     then lacks the users who did not propose its neighbour. By Cauchy-Schwarz, that is at most the length of their
     part of the neighbour's vector, times that of all long histories in the node's. Only pairs for which this
     exceeds ``tolerance`` are completed, so no similarity is further than that below the true one.
+
+    Choosing and completing take shuffles of their own, so histories are cut only if that saves more than the share
+    ``min_saving`` of all products. Otherwise they are multiplied whole, which is exact and within the same linear bound
+    but for a factor of ``1 / (1 - min_saving)``.
     """
+    if not 0 <= min_saving < 1:
+        raise ValueError("min_saving must be from 0 to below 1")
     entries = materialize(_unit_entries(interactions, "tfidf").select(*PAIR, "value", "degree"))
-    long_histories = entries.where(f"degree > {leading}")
-    leaders = materialize(keep_first(long_histories, leading, ["cookie"], [F.abs("value").desc(), "node"]).drop("rank"))
-    rest = long_histories.join(leaders, PAIR, "left_anti").selectExpr("cookie", "node AS neighbour", "value AS other")
-    squares = long_histories.selectExpr("node", "value * value AS long", "value * value AS unproposed").unionByName(
-        leaders.selectExpr("node", "0D AS long", "-value * value AS unproposed")
-    )
-    found, masses = materialize_all(
-        _similarities(entries, entries.where(f"degree <= {leading}").unionByName(leaders), k, leading, Tiling()),
-        squares.groupBy("node").agg(F.sum("long").alias("long"), F.sum("unproposed").alias("unproposed")),
-    )
-
-    limit = tolerance**2
-    cells = found.drop("rank").unionByName(masses.selectExpr("node", "node AS neighbour", "unproposed AS similarity"))
-    doubtful = masses.where(f"unproposed > {limit}").selectExpr("node AS neighbour", "unproposed")
-    if doubtful.isEmpty():
-        return _strongest(cells, F.sum("similarity"), k)
-
-    unfinished = lookup_join(found.where("node != neighbour"), doubtful, "neighbour")
-    unfinished = unfinished.join(masses.select("node", "long"), "node").where(f"long * unproposed > {limit}")
-    wanted = unfinished.groupBy("node").agg(F.collect_list("neighbour").alias("neighbours"))
-    remainder = (
-        lookup_join(long_histories, wanted, "node")
-        .withColumn("neighbour", F.explode("neighbours"))
-        .join(rest, ["cookie", "neighbour"])
-        .selectExpr("node", "neighbour", "value * other AS similarity")
-    )
-    return _strongest(cells.unionByName(remainder), F.sum("similarity"), k)
+    work = "sum(double(degree))", f"sum(double(least(degree, {leading})))", "max(degree)"
+    n_whole, n_cut, max_degree = (measured or 0 for measured in entries.selectExpr(*work).first())
+    if n_cut >= (1 - min_saving) * n_whole:
+        return _similarities(entries, entries, k, max_degree, Tiling())
+    return _similarities_by_leaders(entries, k, leading, tolerance)
 
 
 def knn_scores(
@@ -147,6 +131,37 @@ def _similarities(entries: DataFrame, partners: DataFrame, k: int, max_partners:
     return top_products(left, right, k, max_partners, tiling).toDF("node", "rank", "neighbour", "similarity")
 
 
+def _similarities_by_leaders(entries: DataFrame, k: int, leading: int, tolerance: float) -> DataFrame:
+    """The best neighbours among the users' ``leading`` nodes, completed where they may lack over ``tolerance``."""
+    long_histories = entries.where(f"degree > {leading}")
+    leaders = materialize(keep_first(long_histories, leading, ["cookie"], [F.abs("value").desc(), "node"]).drop("rank"))
+    rest = long_histories.join(leaders, PAIR, "left_anti").selectExpr("cookie", "node AS neighbour", "value AS other")
+    squares = long_histories.selectExpr("node", "value * value AS long", "value * value AS unproposed").unionByName(
+        leaders.selectExpr("node", "0D AS long", "-value * value AS unproposed")
+    )
+    found, masses = materialize_all(
+        _similarities(entries, entries.where(f"degree <= {leading}").unionByName(leaders), k, leading, Tiling()),
+        squares.groupBy("node").agg(F.sum("long").alias("long"), F.sum("unproposed").alias("unproposed")),
+    )
+
+    limit = tolerance**2
+    cells = found.drop("rank").unionByName(masses.selectExpr("node", "node AS neighbour", "unproposed AS similarity"))
+    doubtful = masses.where(f"unproposed > {limit}").selectExpr("node AS neighbour", "unproposed")
+    if doubtful.isEmpty():
+        return _strongest(cells, F.sum("similarity"), k)
+
+    unfinished = lookup_join(found.where("node != neighbour"), doubtful, "neighbour")
+    unfinished = unfinished.join(masses.select("node", "long"), "node").where(f"long * unproposed > {limit}")
+    wanted = unfinished.groupBy("node").agg(F.collect_list("neighbour").alias("neighbours"))
+    remainder = (
+        lookup_join(long_histories, wanted, "node")
+        .withColumn("neighbour", F.explode("neighbours"))
+        .join(rest, ["cookie", "neighbour"])
+        .selectExpr("node", "neighbour", "value * other AS similarity")
+    )
+    return _strongest(cells.unionByName(remainder), F.sum("similarity"), k)
+
+
 def _similarities_with_giants(
     entries: DataFrame, giants: Sequence, k: int, max_degree: int, tiling: Tiling
 ) -> DataFrame:

@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -110,22 +112,44 @@ def test_approximate_neighbours_are_within_their_tolerance_and_lose_little(spark
     weights = weight_matrix()
     cosines = similarities(weights)
     pairs = as_interactions(spark, weights)
-    rows = neighbours.approx_item_neighbours(pairs, 5, leading=15, tolerance=tolerance).collect()
+    rows = neighbours.approx_item_neighbours(pairs, 5, leading=15, tolerance=tolerance, min_saving=0).collect()
     assert len(ranked_lists(rows, "node", "neighbour")) == 60
     assert all(-1e-9 < cosines[row.node, row.neighbour] - row.similarity < tolerance + 1e-9 for row in rows)
     best = sum(cosines[node, other] for node, _, other, _ in best_cells(cosines, 5) if node != other)
     assert sum(row.similarity for row in rows if row.node != row.neighbour) > 0.9 * best
 
 
-def test_approximate_neighbours_are_exact_and_need_no_repair_without_long_histories(spark, capsys):
+def test_approximate_neighbours_are_exact_and_need_no_repair_without_long_histories(spark, monkeypatch):
     weights = weight_matrix()
-    found = neighbours.approx_item_neighbours(as_interactions(spark, weights), 5, leading=60)
-    found.explain()
-    assert "Join" not in capsys.readouterr().out
+    monkeypatch.delattr(neighbours, "_similarities_by_leaders")
+    found = neighbours.approx_item_neighbours(as_interactions(spark, weights), 5, leading=60, min_saving=0)
     assert rows_of(found) == best_cells(similarities(weights), 5)
 
 
-def test_approximate_neighbours_of_a_crawled_log(spark, market):
+def test_cut_histories_need_no_repair_if_no_pair_is_doubtful(spark, capsys):
+    pairs = as_interactions(spark, weight_matrix())
+    neighbours.approx_item_neighbours(pairs, 5, leading=15, tolerance=1.1, min_saving=0).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("margin, is_exact", [(0.01, True), (-0.01, False)], ids=["too little saved", "enough saved"])
+def test_histories_are_cut_only_if_that_saves_enough(spark, margin, is_exact):
+    weights = weight_matrix()
+    degrees = np.count_nonzero(weights, axis=1)
+    saving = 1 - degrees @ np.minimum(degrees, 8) / (degrees @ degrees)
+    found = neighbours.approx_item_neighbours(as_interactions(spark, weights), 5, 8, min_saving=saving + margin)
+    assert (rows_of(found) == best_cells(similarities(weights), 5)) == is_exact
+
+
+def test_no_interactions_have_no_approximate_neighbours(spark):
+    assert neighbours.approx_item_neighbours(as_interactions(spark, np.zeros((1, 1)))).collect() == []
+
+
+@pytest.mark.parametrize("always_cut", [False, True], ids=["by cost", "always cut"])
+def test_approximate_neighbours_of_a_crawled_log(spark, market, monkeypatch, always_cut):
+    if always_cut:
+        cutting = partial(neighbours.approx_item_neighbours, min_saving=0)
+        monkeypatch.setattr(neighbours, "approx_item_neighbours", cutting)
     stated = market.table(queries.TFIDF_NEIGHBOURS_SQL).to_pylist()
     exact = {(row["node"], row["neighbour"]): row["similarity"] for row in stated}
     rows = queries.approx_item_neighbours(spark, market.path).collect()
