@@ -80,6 +80,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         owner.remove_all()
 
 
+@contextmanager
+def stored_in_parts(frame: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """``frame`` as a table that lasts for the block. A filter on ``partition_by`` opens only the files it needs."""
+    owner = OwnFolders(frame.sparkSession)
+    try:
+        yield _store_parts(frame, partition_by, owner.new(shared_folder(frame.sparkSession), "clickweave"))
+    finally:
+        owner.remove_all()
+
+
 class Generations:
     """The successive states of an iteration, as Parquet tables of which only the last ``keep`` stay readable."""
 
@@ -89,8 +99,13 @@ class Generations:
     def store(self, frame: DataFrame, partition_by: str) -> DataFrame:
         """Write the next state. A filter on ``partition_by`` then opens only the files that it needs."""
         folder = self._own.new(shared_folder(self._spark), "clickweave")
-        frame.write.partitionBy(partition_by).parquet(folder)
+        state = _store_parts(frame, partition_by, folder)
         self._folders.append(folder)
         if len(self._folders) > self._keep:
             self._own.remove(self._folders.pop(0))
-        return self._spark.read.schema(frame.schema).parquet(folder)
+        return state
+
+
+def _store_parts(frame: DataFrame, partition_by: str, folder: str) -> DataFrame:
+    frame.write.partitionBy(partition_by).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -6,6 +6,9 @@ slots and nodes the rest. The number of tasks follows from the data alone, never
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from clickweave.functions.columns import PAIR
 from clickweave.operators.batches import batch_number
 from clickweave.operators.ordering import number_rows
 from clickweave.operators.skew import KeyLoad, bounded_join, by_block
+from clickweave.sources.scratch import stored_in_parts
 from clickweave.training.parcels import PARCELS, to_rows
 from clickweave.training.schedule import Schedule
 from clickweave.training.steps import work_parcels
@@ -46,6 +50,11 @@ class Dealer(ABC):
     def n_batches(self, step: int) -> int:
         return len(range(step, self._n_batches, self.n_steps or 1))
 
+    @contextmanager
+    def dealt(self, epoch: int, steps_per_job: int) -> Iterator[Callable[[range], DataFrame]]:
+        """Within the block, gives the ``work`` for each successive run of ``steps_per_job`` steps of the epoch."""
+        yield partial(self.work, epoch)
+
     @abstractmethod
     def work(self, epoch: int, steps: range) -> DataFrame:
         """The ``work_parcels`` of all tasks for some consecutive steps of an epoch."""
@@ -62,6 +71,16 @@ class GlobalBatches(Dealer):
     random draws depend on the number of tasks.
     """
 
+    @contextmanager
+    def dealt(self, epoch, steps_per_job):
+        """An epoch of several jobs is dealt once and stored in parts, so more updates take no more passes."""
+        if self.n_steps <= steps_per_job:
+            yield partial(self.work, epoch)
+            return
+        work = self.work(epoch, range(self.n_steps)).withColumn("job", F.expr(f"step div {steps_per_job}"))
+        with stored_in_parts(work, "job") as parts:
+            yield lambda steps: parts.where(F.col("job") == steps.start // steps_per_job).drop("job")
+
     def work(self, epoch, steps):
         n_tasks, dtype = self.n_tasks, self._schedule.dtype
 

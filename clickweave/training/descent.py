@@ -141,11 +141,13 @@ class _Trainer:
         self.epoch += 1
         dealer, schedule = self._dealer, self._schedule
         shared = self._objective, schedule.optimiser, schedule.seed, self._n_nodes, self.epoch
-        for first in range(0, dealer.n_steps, _STEPS_PER_CHECKPOINT):
-            numbers = range(first, min(first + _STEPS_PER_CHECKPOINT, dealer.n_steps))
-            steps = [Step(*shared, number, self._updates + number + 1, dealer.n_batches(number)) for number in numbers]
-            parcels = in_session(self._parcels.unionByName(dealer.work(self.epoch, numbers)), self._step_session)
-            self._parcels = in_session(run_steps(parcels, steps, dealer.n_tasks).checkpoint(), self._slots.sparkSession)
+        with dealer.dealt(self.epoch, _STEPS_PER_CHECKPOINT) as work_of:
+            for first in range(0, dealer.n_steps, _STEPS_PER_CHECKPOINT):
+                numbers = range(first, min(first + _STEPS_PER_CHECKPOINT, dealer.n_steps))
+                steps = [Step(*shared, n, self._updates + n + 1, dealer.n_batches(n)) for n in numbers]
+                parcels = in_session(self._parcels.unionByName(work_of(numbers)), self._step_session)
+                moved = run_steps(parcels, steps, dealer.n_tasks).checkpoint()
+                self._parcels = in_session(moved, self._slots.sparkSession)
         self._updates += dealer.n_steps
 
     def snapshot(self) -> Snapshot:

@@ -2,6 +2,8 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from clickweave.operators.embeddings import random_start
 from clickweave.operators.interactions import pair_counts, training_examples
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
+from clickweave.training.dealing import GlobalBatches
 from clickweave.training.descent import descend
 from clickweave.training.objectives import Bpr, InBatchLogistic
 from clickweave.training.optimisers import Adagrad, Adam
@@ -98,6 +101,25 @@ def test_any_division_of_the_work_equals_plain_adam(examples, steps, bounds):
     assert {row[:2]: row.loss for row in trajectory.batch_losses.collect()} == pytest.approx(losses, rel=1e-10)
 
 
+def test_an_epoch_of_many_updates_reads_its_examples_once_and_leaves_no_table(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ids = "id AS cookie", "id % 7 AS node", "id AS user_slot", "300 + id % 7 AS node_slot"
+    rows = spark.range(300).selectExpr(*ids, "1D AS weight", "1D AS target")
+    dealer = GlobalBatches(rows.mapInArrow(counted, rows.schema), Schedule(1, 15, Adam(), None), 300, 300, 7)
+    jobs = [range(8), range(8, 16), range(16, 20)]
+    with dealer.dealt(1, 8) as work_of:
+        dealt, files = [sorted(work_of(steps).collect()) for steps in jobs], work_of(jobs[0]).inputFiles()
+    assert n_read.value == 300
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert dealt == [sorted(dealer.work(1, steps).collect()) for steps in jobs]
+
+
 def test_a_rare_id_learns_as_fast_among_a_million_batches_as_in_one():
     def first_move(optimiser: Adam, n_batches: int) -> float:
         vectors = np.zeros((1, 1))
