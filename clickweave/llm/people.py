@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm import person_names as names
 from clickweave.llm.documents import bind, whole_text
-from clickweave.operators.skew import lookup_join
+from clickweave.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from clickweave.sources.scratch import store
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -119,7 +119,8 @@ def name_words(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """
     spans = spans.withColumn("words", F.regexp_extract_all("span", F.lit(NAME_WORD), 0))
     wanted = spans.dropDuplicates(["span"]).select("span", F.explode("words").alias("word"))
-    common = lookup_join(wanted.withColumn("lowered", F.lower("word")), _common_words(docs), "lowered")
+    wanted = wanted.withColumn("lowered", F.lower("word"))
+    common = lookup_join(wanted, common_words(docs, wanted), "lowered")
     spans = lookup_join(spans, store(common.groupBy("span").agg(F.collect_set("word").alias("common"))), "span", "left")
 
     before, words, name = F.col("before"), F.col("words"), F.col("name")
@@ -162,10 +163,17 @@ def name_words(spans: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("scope", stem(word).alias("value"), pool.alias("pool"), is_wordlike.alias("is_wordlike"))
 
 
-def _common_words(docs: DataFrame) -> DataFrame:
-    """The ``lowered`` words that are often written so."""
+def common_words(docs: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lowered`` words that ``docs`` often write so, including all such among the ``wanted`` ones.
+
+    Up to ``max_broadcast`` wanted words are broadcast as hashes, so that the rest of the vocabulary is never shuffled.
+    Beyond that, every word is counted.
+    """
     spellings = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(_TELLING_USE), 0))
     uses = docs.select(F.explode(spellings).alias("spelling")).withColumn("lowered", F.lower("spelling"))
+    hashes = store(wanted.select(F.xxhash64("lowered").alias("hash")).distinct())
+    if hashes.count() <= max_broadcast:
+        uses = uses.join(F.broadcast(hashes), F.xxhash64("lowered") == F.col("hash"), "left_semi")
     shares = uses.groupBy("lowered").agg(F.expr("avg(int(spelling = lowered)) AS share"))
     return shares.where(F.col("share") >= _COMMON_SHARE).select("lowered")
 
