@@ -26,7 +26,7 @@ from clickweave.llm.segments import Pigeonhole
 from clickweave.llm.set_screening import screen
 from clickweave.llm.set_tiles import arrange_tiles, tile_forests, tile_pairs
 from clickweave.llm.shingles import TokenSets
-from clickweave.operators.skew import bounded_join, lookup_join
+from clickweave.operators.skew import bounded_join, lookup_join, spread
 from clickweave.sources.scratch import store, table_owner, temporary_tables
 
 SHINGLE_WORDS = 5
@@ -139,7 +139,8 @@ def bucket_entries(sets: DataFrame, pigeonhole: Pigeonhole) -> DataFrame:
     index = store(lookup_join(postings, shared, "signature"))
 
     choices = index.where(F.col("segment") != _GUEST).join(sets.select("node", "n_shingles"), "node")
-    choices = choices.repartition("node").sortWithinPartitions("node", "segment")
+    # A set must be allocated whole. Each part of a divided one would decline as many units as the set may in all.
+    choices = spread(choices, "node").sortWithinPartitions("node", "segment")
     probes = choices.mapInArrow(partial(_probe, pigeonhole=pigeonhole), choices.schema)
     entry = "node", "xxhash64(signature, deleted) AS bucket", "if(deleted, n_deleted, n_whole) AS n_listed"
     probes = store(probes.selectExpr(*entry, "true AS probing"))

@@ -12,6 +12,7 @@ from clickweave.llm.jaccard import bucket_entries, drop_similar, similar_groups,
 from clickweave.llm.segments import Pigeonhole
 from clickweave.llm.set_screening import screen
 from clickweave.llm.shingles import TokenSets
+from clickweave.session import side_session
 from tests.llm.corpus import documents, lower, odd_rows, prose, split, unordered, words
 
 FOUR_FIFTHS = Pigeonhole(Fraction(4, 5))
@@ -81,6 +82,21 @@ def test_pairs_equal_brute_force_for_other_settings_without_broadcasts(spark, co
     assert len(expected) > 50 and unordered(found.collect()) == unordered(expected)
 
 
+def test_no_link_is_lost_when_a_join_becomes_a_broadcast_while_it_runs(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxRecordsPerFile": "500",
+        }
+    )
+    late = side_session(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
+    base = words(150, 500)
+    rows = variants(3, 10) + [(1_000 + n, " ".join([*base[:n], "other", *base[n + n % 11 :]])) for n in range(60)]
+    found = similar_groups(documents(late, rows), block_tokens=5_000)
+    assert unordered(found.collect()) == unordered(plain_groups(rows, 5, Fraction(4, 5)))
+
+
 def test_a_tie_links_and_links_chain(spark):
     base = words(129, 1)
     rows = [(3, base[:84]), (2, base[:104]), (1, base), (4, base[:67])]
