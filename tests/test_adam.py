@@ -1,6 +1,7 @@
 """The two-tower models against Adam on one machine."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,10 +16,11 @@ from clickweave.operators.embeddings import random_start
 from clickweave.operators.interactions import pair_counts, training_examples
 from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
-from clickweave.training.dealing import GlobalBatches
+from clickweave.training.dealing import DividedBatches, GlobalBatches
 from clickweave.training.descent import descend
 from clickweave.training.objectives import Bpr, InBatchLogistic
 from clickweave.training.optimisers import Adagrad, Adam
+from clickweave.training.parcels import from_rows
 from clickweave.training.schedule import LehmerOrder, Schedule
 from tests import plain_adam
 from tests.plain_adam import Example, assert_same_vectors
@@ -120,6 +122,17 @@ def test_an_epoch_of_many_updates_reads_its_examples_once_and_leaves_no_table(sp
     assert dealt == [sorted(dealer.work(1, steps).collect()) for steps in jobs]
 
 
+def test_divided_batches_ask_for_each_ordinary_user_once_in_a_step(spark):
+    users = spark.range(1_200).selectExpr("if(id < 400, 0, 1 + id % 40) AS cookie", "id AS node")
+    rows = users.selectExpr("*", "cookie AS user_slot", "41 + node AS node_slot", "1D AS weight", "1D AS target")
+    dealer = DividedBatches(rows, Schedule(1, 30, Adam(), 1, max_task_examples=200), 1_200, 41, 1_200)
+    parcels = from_rows(dealer.work(1, range(1)).toArrow())
+    asked = Counter(slot for parcel in parcels if parcel.kind == "request" for slot in parcel.arrays[0].tolist())
+    assert asked[0] == dealer.n_tasks == 6 and {asked[user] for user in range(1, 41)} == {1}
+    batches, *_, sizes = map(np.concatenate, zip(*(parcel.arrays for parcel in parcels if parcel.kind == "examples")))
+    assert len(batches) == 1_200 and (np.bincount(batches)[batches] == sizes).all()
+
+
 def test_a_rare_id_learns_as_fast_among_a_million_batches_as_in_one():
     def first_move(optimiser: Adam, n_batches: int) -> float:
         vectors = np.zeros((1, 1))
