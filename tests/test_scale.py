@@ -108,3 +108,17 @@ def test_summaries_add_up_through_a_tree(spark):
     numbers = spark.range(1_000, numPartitions=7)
     total = sum_summaries(numbers, lambda batch: np.bincount(np.asarray(batch["id"]) % 2), (2,), fan_in=2)
     assert total.tolist() == [500, 500]
+
+
+def test_large_summaries_are_merged_before_they_are_gathered(spark, monkeypatch):
+    numbers, gathered, size = spark.range(1_000, numPartitions=7), [], 300_000
+    to_arrow = type(numbers).toArrow
+
+    def recorded(frame):
+        gathered.append(to_arrow(frame))
+        return gathered[-1]
+
+    monkeypatch.setattr(type(numbers), "toArrow", recorded)
+    total = sum_summaries(numbers, lambda batch: np.bincount(np.asarray(batch["id"]) % 2, minlength=size), (size,))
+    assert total[:2].tolist() == [500, 500] and not total[2:].any()
+    assert sum(table.nbytes for table in gathered) < 1.1 * total.nbytes
