@@ -18,7 +18,7 @@ from clickweave.sources.inputs import Inputs
 from clickweave.sources.scratch import materialize
 from clickweave.training.dealing import DividedBatches, GlobalBatches
 from clickweave.training.descent import descend
-from clickweave.training.objectives import Bpr, InBatchLogistic
+from clickweave.training.objectives import Bpr, InBatchLogistic, LabelledLogistic
 from clickweave.training.optimisers import Adagrad, Adam
 from clickweave.training.parcels import from_rows
 from clickweave.training.schedule import LehmerOrder, Schedule
@@ -133,6 +133,14 @@ def test_divided_batches_ask_for_each_ordinary_user_once_in_a_step(spark):
     assert len(batches) == 1_200 and (np.bincount(batches)[batches] == sizes).all()
 
 
+def test_divided_batches_give_the_vectors_and_losses_of_whole_ones(spark):
+    rows = spark.range(900).selectExpr("if(id < 300, 0, id % 47) AS cookie", "id % 311 AS node", "id % 2 AS target")
+    schedules = (Schedule(2, 50, Adam(0.01), 2, double_precision=True, max_task_examples=size) for size in (900, 120))
+    whole, divided = (descend(rows, random_start(rows, 4), LabelledLogistic(), schedule) for schedule in schedules)
+    assert_same_vectors(both_sides(divided.embeddings.stacked()), both_sides(whole.embeddings.stacked()), 1e-9)
+    np.testing.assert_allclose(rows_of(divided.batch_losses), rows_of(whole.batch_losses), rtol=1e-10)
+
+
 def test_a_rare_id_learns_as_fast_among_a_million_batches_as_in_one():
     def first_move(optimiser: Adam, n_batches: int) -> float:
         vectors = np.zeros((1, 1))
