@@ -6,7 +6,9 @@ import pytest
 from clickweave.queries import training
 from clickweave.sources.files import exists
 from clickweave.sources.scratch import Generations, materialize
+from clickweave.training import als
 from clickweave.training.als import factorise
+from clickweave.training.bundles import bundled, unbundled
 from tests.support import both_sides, final_plan, seen_beats_unseen, vectors_of
 
 WIDTH, PENALTY = 6, 0.01
@@ -80,3 +82,28 @@ def test_the_objective_falls_with_every_iteration(spark, market):
     rows = sorted(training.als_loss_history(spark, market.path).collect())
     assert [row.iteration for row in rows] == list(range(1, 11))
     assert np.all(np.diff([rows[0].zero_loss, *(row.loss for row in rows), 0]) < 0)
+
+
+def test_vectors_travel_in_one_row_for_each_block(spark):
+    rows = spark.range(900, numPartitions=1).selectExpr("id", "array(float(id)) AS v", "array(int(id % 2), 2) blocks")
+    sent = bundled(rows).toArrow()
+    assert sent["block"].to_pylist() == [0, 1, 2]
+    for ids, received in zip([range(0, 900, 2), range(1, 900, 2), range(900)], unbundled(sent.to_batches())):
+        assert received.to_pylist() == [{"id": key, "v": [key]} for key in ids]
+
+
+def test_slices_and_short_chains_leave_the_factors_as_they_are(interactions, monkeypatch):
+    whole = factorise(interactions, WIDTH, 3)
+    monkeypatch.setattr(als, "_MAX_SLICE_NUMBERS", 20 * WIDTH)
+    monkeypatch.setattr(als, "_MAX_CHAINED_BYTES", 1)
+    sliced = factorise(interactions, WIDTH, 3)
+    assert sliced.losses == pytest.approx(whole.losses)
+    for side, expected in zip(factors(sliced), factors(whole)):
+        np.testing.assert_allclose(side, expected, atol=1e-5)
+
+
+def test_blocks_without_ids_pass_the_objective_on_and_ids_may_be_text(spark, monkeypatch):
+    views = spark.range(40).selectExpr("concat('u', id) AS cookie", "'only' AS node", "1D + id % 3 AS weight")
+    expected = factorise(views, 2, 3).losses
+    monkeypatch.setattr(als, "_MIN_BLOCK_PAIRS", 1)
+    assert factorise(views, 2, 3).losses == pytest.approx(expected, rel=1e-4)
