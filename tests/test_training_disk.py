@@ -1,6 +1,7 @@
 """What a gradient run keeps on disk while it goes on."""
 
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -71,3 +72,21 @@ def test_shards_that_stay_in_place_give_the_same_result(pairs, monkeypatch, obje
         trajectory = descent.descend(pairs, random_start(pairs, 4), objective, schedule)
         results.append((rows_of(trajectory.embeddings.stacked()), rows_of(trajectory.batch_losses)))
     assert results[0] == results[1]
+
+
+def test_a_job_of_many_steps_in_place_holds_the_files_and_shards_of_one(spark, pairs, monkeypatch):
+    held, steps_in_place, context = [], descent.steps_in_place, spark.sparkContext._jsc
+
+    @contextmanager
+    def measured(*arguments):
+        before, cached = file_sizes(spark), set(context.getPersistentRDDs())
+        with steps_in_place(*arguments) as parcels:
+            yield parcels
+            added = (size for path, size in file_sizes(spark).items() if path not in before and "shuffle" in path.name)
+            held.append((sum(added), len(set(context.getPersistentRDDs()) - cached)))
+
+    monkeypatch.setattr(descent, "_MAX_CARRIED_BYTES", 0)
+    monkeypatch.setattr(descent, "steps_in_place", measured)
+    descent.descend(pairs, random_start(pairs, WIDTH), InBatchLogistic(), Schedule(1, 500, Adam(), 8))
+    ((shuffled, n_cached),) = held
+    assert 0 < shuffled < STATE_BYTES / 2 and n_cached == 1
