@@ -1,6 +1,9 @@
 """The memory that a task of a sparse matrix product needs."""
 
+import subprocess
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,3 +38,17 @@ def test_heavy_rows_fill_the_blocks_evenly(spark):
     loads = dict(placed.groupBy("block").sum("width").collect())
     assert sum(loads.values()) == 40_000 and max(loads.values()) <= 1_500 and set(loads) <= set(range(40))
     assert placed.select("row", "block").distinct().count() == 80
+
+
+def test_vetoes_take_little_more_memory_than_one_copy_of_the_links():
+    # Arrow reports only the peak of a whole process.
+    script = """
+import numpy as np, pyarrow as pa
+from clickweave.functions.arrays import to_lists
+from clickweave.operators.products import _with_vetoes
+sizes, entries = np.full(50_000, 40), np.arange(2_000_000)
+links = pa.table({"link": entries[:50_000], "column": to_lists(entries, sizes), "value": to_lists(entries / 2, sizes)})
+assert len(_with_vetoes(links, pa.array(entries[:50_010]))) == 50_010
+print(pa.default_memory_pool().max_memory() / links.nbytes)
+"""
+    assert float(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])) < 1.3
