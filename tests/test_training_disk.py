@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from clickweave.models.factors import LogisticTwoTower
 from clickweave.operators.embeddings import random_start
 from clickweave.sources.scratch import shared_folder
 from clickweave.training import descent
@@ -90,3 +91,14 @@ def test_a_job_of_many_steps_in_place_holds_the_files_and_shards_of_one(spark, p
     descent.descend(pairs, random_start(pairs, WIDTH), InBatchLogistic(), Schedule(1, 500, Adam(), 8))
     ((shuffled, n_cached),) = held
     assert 0 < shuffled < STATE_BYTES / 2 and n_cached == 1
+
+
+def stored_tables(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("clickweave-*"))
+
+
+def test_a_fit_leaves_only_the_tables_that_its_model_reads(spark, pairs):
+    before = stored_tables(spark)
+    model = LogisticTwoTower(width=4, epochs=1, steps_per_epoch=1).fit(pairs.selectExpr("*", "0 AS is_contact"))
+    read = {Path(file).parent.name for table in (model.user_vectors, model.seen) for file in table.inputFiles()}
+    assert len(read) == 2 and {table.name for table in stored_tables(spark) - before} == read
