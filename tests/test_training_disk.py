@@ -2,12 +2,15 @@
 
 import time
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from clickweave.models.factors import LogisticTwoTower
+from clickweave.models.presets import preset
 from clickweave.operators.embeddings import random_start
+from clickweave.queries import training
 from clickweave.sources.scratch import shared_folder
 from clickweave.training import descent
 from clickweave.training.objectives import Bpr, InBatchLogistic
@@ -102,3 +105,16 @@ def test_a_fit_leaves_only_the_tables_that_its_model_reads(spark, pairs):
     model = LogisticTwoTower(width=4, epochs=1, steps_per_epoch=1).fit(pairs.selectExpr("*", "0 AS is_contact"))
     read = {Path(file).parent.name for table in (model.user_vectors, model.seen) for file in table.inputFiles()}
     assert len(read) == 2 and {table.name for table in stored_tables(spark) - before} == read
+
+
+def test_loss_histories_keep_the_tables_of_one_model_at_a_time(spark, market, monkeypatch):
+    before, held, release = stored_tables(spark), [], descent._Trainer.release
+
+    def recorded(trainer):
+        held.append(stored_tables(spark) - before)
+        release(trainer)
+
+    monkeypatch.setattr(descent._Trainer, "release", recorded)
+    monkeypatch.setattr(training, "preset", partial(preset, epochs=1, steps_per_epoch=1))
+    assert training.two_tower_loss_history(spark, market.path).count() == 2
+    assert all(held) and held[0].isdisjoint(held[1]) and stored_tables(spark) == before
