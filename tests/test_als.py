@@ -9,6 +9,7 @@ from clickweave.sources.scratch import Generations, materialize
 from clickweave.training import als
 from clickweave.training.als import factorise
 from clickweave.training.bundles import bundled, unbundled
+from clickweave.training.least_squares import merge_plain, solve_ids
 from tests.support import both_sides, final_plan, seen_beats_unseen, vectors_of
 
 WIDTH, PENALTY = 6, 0.01
@@ -107,3 +108,23 @@ def test_blocks_without_ids_pass_the_objective_on_and_ids_may_be_text(spark, mon
     expected = factorise(views, 2, 3).losses
     monkeypatch.setattr(als, "_MIN_BLOCK_PAIRS", 1)
     assert factorise(views, 2, 3).losses == pytest.approx(expected, rel=1e-4)
+
+
+def test_merged_plain_pairs_make_smaller_systems_with_the_same_solutions(weights):
+    others, base = np.random.default_rng(1).normal(size=(50, WIDTH)), 50 * np.eye(WIDTH)
+    pairs = np.nonzero(weights)[1], weights[weights > 0], np.count_nonzero(weights, axis=1)
+    partners = np.vstack([others, np.zeros((len(weights), WIDTH))])
+    merged = merge_plain(partners, *pairs)
+    assert merged[2].tolist() == ((weights > 1).sum(axis=1) + 1).tolist()
+    (expected, minima), (vectors, lowered) = solve_ids(base, others, *pairs), solve_ids(base, partners, *merged)
+    np.testing.assert_allclose(vectors, expected, atol=1e-12)
+    assert lowered + len(pairs[0]) - len(merged[0]) == pytest.approx(minima)
+
+
+@pytest.mark.parametrize("max_block_pairs", [300, 100], ids=["two blocks", "hot ids in pieces"])
+def test_merged_plain_pairs_leave_the_factors_as_they_are(weights, interactions, monkeypatch, max_block_pairs):
+    expected = factors(factorise(interactions, WIDTH, 2))
+    monkeypatch.setattr(als, "_MIN_MERGED_PAIRS", 0)
+    merged = factorise(interactions, WIDTH, 2, max_block_pairs=max_block_pairs)
+    np.testing.assert_allclose(np.vstack(factors(merged)), np.vstack(expected), atol=1e-5)
+    assert merged.losses[-1] == pytest.approx(objective(weights, *expected))
