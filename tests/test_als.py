@@ -128,3 +128,18 @@ def test_merged_plain_pairs_leave_the_factors_as_they_are(weights, interactions,
     merged = factorise(interactions, WIDTH, 2, max_block_pairs=max_block_pairs)
     np.testing.assert_allclose(np.vstack(factors(merged)), np.vstack(expected), atol=1e-5)
     assert merged.losses[-1] == pytest.approx(objective(weights, *expected))
+
+
+def test_single_views_of_a_few_nodes_travel_as_totals(spark, monkeypatch):
+    weight = "if(id % 100 = 0, 11D, 1D) AS weight"
+    views = spark.range(600).selectExpr("concat('u', id div 2) AS cookie", "id % 5 AS node", weight)
+    expected, n_sent = factorise(views, 2, 2), []
+
+    def counted(rows):
+        n_sent.append(rows.where("sums IS NULL").selectExpr("sum(size(blocks))").first()[0])
+        return bundled(rows)
+
+    monkeypatch.setattr(als, "_MIN_MERGED_PAIRS", 0)
+    monkeypatch.setattr(als, "bundled", counted)
+    assert factorise(views, 2, 2).losses == pytest.approx(expected.losses, rel=1e-5)
+    assert n_sent == [5, 6 + 5, 5, 6 + 5]
