@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from clickweave.models.factors import LogisticTwoTower
+from clickweave.models.factors import LogisticTwoTower, Warp
 from clickweave.models.presets import preset
 from clickweave.operators.embeddings import random_start
 from clickweave.queries import training
@@ -118,3 +118,11 @@ def test_loss_histories_keep_the_tables_of_one_model_at_a_time(spark, market, mo
     monkeypatch.setattr(training, "preset", partial(preset, epochs=1, steps_per_epoch=1))
     assert training.two_tower_loss_history(spark, market.path).count() == 2
     assert all(held) and held[0].isdisjoint(held[1]) and stored_tables(spark) == before
+
+
+def test_earlier_epochs_keep_only_the_vectors_of_the_validation_sample(pairs):
+    trajectory, scores = Warp(width=4, epochs=2, validation_users=3).validated_descent(pairs)
+    first = scores.where("epoch = 1")
+    n_nodes = first.select("node").distinct().count()
+    assert [state.count() for state in trajectory.states.values()] == [3 + n_nodes, N_USERS + 31]
+    assert rows_of(first) == rows_of(Warp(width=4, epochs=1, validation_users=3).validated_descent(pairs)[1])
