@@ -5,11 +5,11 @@ from collections import Counter
 import numpy as np
 
 from clickweave.operators.embeddings import random_start
-from clickweave.training import dealing
+from clickweave.training import dealing, descent, steps
 from clickweave.training.descent import descend
 from clickweave.training.objectives import Bpr
 from clickweave.training.optimisers import Adagrad
-from clickweave.training.parcels import from_rows
+from clickweave.training.parcels import Parcel, delivered, from_rows
 from clickweave.training.schedule import Schedule
 from tests.support import rows_of
 
@@ -38,3 +38,28 @@ def test_blocks_that_share_a_task_learn_what_they_would_apart(spark, monkeypatch
         losses.append(rows_of(trajectory.batch_losses))
     np.testing.assert_allclose(*vectors, atol=1e-9)
     np.testing.assert_allclose(*losses, atol=1e-9)
+
+
+def test_resident_blocks_learn_the_same_with_a_divided_user_and_a_stored_state(spark, monkeypatch):
+    pairs = spark.range(120).selectExpr("if(id < 50, -1, id % 20) AS cookie", f"id % {N_NODES} AS node")
+    schedule, results = Schedule(2, 20, Adagrad(0.3, 0.1), max_task_examples=50, pool_nodes=31), []
+    monkeypatch.setattr(descent, "_MAX_JOB_STEPS", 3)
+    for max_carried in (N_PAIRS, 0):
+        monkeypatch.setattr(descent, "_MAX_CARRIED_EXAMPLES", max_carried)
+        trajectory = descend(pairs, random_start(pairs, 4), Bpr(), schedule, keep_epochs=True)
+        results.append((rows_of(trajectory.scores(pairs)), rows_of(trajectory.batch_losses)))
+    assert results[0] == results[1]
+
+
+def test_steps_in_place_shuffle_neither_examples_nor_user_vectors(spark, monkeypatch):
+    pairs, shuffled = pairs_of(spark), []
+
+    def recorded(parcels, n_tasks):
+        shuffled.extend(Parcel(*parcel) for parcel in parcels.collect() if parcel[0] not in ("block", "shard"))
+        return delivered(parcels, n_tasks)
+
+    monkeypatch.setattr(descent, "_MAX_CARRIED_BYTES", 0)
+    monkeypatch.setattr(steps, "delivered", recorded)
+    descend(pairs, random_start(pairs, 4), Bpr(), Schedule(1, 20, Adagrad(), 1, max_task_examples=800))
+    assert {parcel.kind for parcel in shuffled} == {"request", "vectors", "gradients"}
+    assert min(parcel.arrays[0].min() for parcel in shuffled) >= N_USERS
