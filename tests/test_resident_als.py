@@ -82,3 +82,14 @@ def test_users_share_a_task_with_the_nodes_of_their_taste(spark):
 def test_a_crawler_does_not_draw_all_nodes_into_its_task(spark):
     pairs = placed(pairs_of(spark, np.ones((1, 4_000))), 4)
     assert len(pairs) == 4_000 and pairs.node_task.value_counts().max() < 1_300
+
+
+def test_more_users_of_the_same_nodes_add_no_traffic(spark, monkeypatch, shuffles):
+    monkeypatch.setattr(als, "_MAX_CARRIED_PAIRS", 0)
+    n_numbers = []
+    for n_pairs in (1_000, 10_000):
+        pairs = spark.range(n_pairs).selectExpr("id div 5 AS cookie", "id % 5 AS node", "2D + id % 3 AS weight")
+        factorise(pairs, 4, 1, max_block_pairs=n_pairs // 2)
+        n_numbers.append(sum(array.size for parcels in shuffles[-2:] for parcel in parcels for array in parcel.arrays))
+    # Each of the five nodes sends one vector, and receives one triangle and one right side.
+    assert n_numbers == [5 * (4 + 10 + 4)] * 2
