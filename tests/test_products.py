@@ -52,3 +52,27 @@ assert len(_with_vetoes(links, pa.array(entries[:50_010]))) == 50_010
 print(pa.default_memory_pool().max_memory() / links.nbytes)
 """
     assert float(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])) < 1.3
+
+
+def test_a_whole_tile_takes_little_more_memory_than_one_copy_of_its_links():
+    script = """
+import tracemalloc, numpy as np, pyarrow as pa
+from clickweave.functions.arrays import to_lists
+from clickweave.operators.products import _multiply_tile
+
+def batches():
+    for links in np.arange(60_000).reshape(30, -1):
+        columns, sizes = ((links[:, None] + np.arange(100)) % 5_000).ravel(), np.full(len(links), 100)
+        left = {"row": links % 50, "link": links, "value": np.ones(len(links)), "whole": links >= 0}
+        right = {"right_column": to_lists(-columns << 33, sizes), "right_value": to_lists(columns / 2, sizes)}
+        both = pa.concat_tables([pa.table(left), pa.table({"link": links, **right})], promote_options="default")
+        yield from both.combine_chunks().to_batches()
+
+next(batches())
+tracemalloc.start()
+cells = pa.Table.from_batches(_multiply_tile(["value"], 1, False, batches())).sort_by("row").to_pydict()
+assert cells["row"] == list(range(50))
+assert set(cells["column"]) == {-4_999 << 33} and set(cells["sparse"]) == {24 * 4_999 / 2}
+print((tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()) / (16 * 6_000_000))
+"""
+    assert float(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])) < 1.2
